@@ -1,4 +1,4 @@
-"""Quantiles and dominant values of visit columns, each from one pass."""
+"""Quantiles and dominant values of visit columns."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import present
 from carestrata.functions.text import visit_code
-from carestrata.operators.subtotals import subtotals
+from carestrata.session import shuffle_partitions
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 4000
@@ -21,32 +22,40 @@ def amount_quantiles(visits: DataFrame) -> DataFrame:
 
     Each estimate is an amount of the group whose position is off by at most a 4000th of the group.
     """
-    amounts = visits.dropna(subset="total_amount").select(visit_code(), "total_amount")
+    amounts = visits.where(present("total_amount")).select(visit_code(), "total_amount")
     estimates = F.percentile_approx("total_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     measures = [
-        F.count("*").alias("n_amounts"),
+        F.count("total_amount").alias("n_amounts"),
         F.min("total_amount").alias("min_amount"),
         *[estimates[place].alias(name) for place, name in enumerate(_QUANTILES)],
         F.max("total_amount").alias("max_amount"),
     ]
-    return subtotals(amounts, "breakdown", {"code": ["code"]}, measures)
+    per_code = amounts.groupBy(F.lit("code").alias("breakdown"), "code").agg(*measures)
+    return per_code.unionByName(amounts.agg(F.lit("total").alias("breakdown"), *measures), allowMissingColumns=True)
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The dominant values of each text column, with their estimated number of rows.
 
-    A frequent-items sketch is off by under a 4000th of the column's non-null rows, in any row order. So
-    every value with over a 500th of them is listed, and none with under a 1000th.
+    The frequent-items sketches are off by under a 2000th of the column's non-null rows, in any row order.
+    So every value with over a 500th of them is listed, and none with under a 1000th.
     """
     return reduce(DataFrame.unionByName, [_heavy_values(rows, column) for column in columns])
 
 
 def _heavy_values(rows: DataFrame, column: str) -> DataFrame:
     tracked = F.lit(_TRACKED_VALUES)
+    frequent = F.call_function("approx_top_k", F.col(column), tracked, tracked)
+    # Sketches are merged per group of input partitions, so that no single task has to read them all.
+    merger = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(rows.sparkSession)))
     return (
-        rows.dropna(subset=column)
-        .agg(F.count("*").alias("n_rows"), F.call_function("approx_top_k", F.col(column), F.lit(1000), tracked).alias("top"))
-        .select("n_rows", F.inline("top").alias("heavy_value", "estimated_rows"))
+        rows.where(present(column))
+        .withColumn("merger", merger)
+        .groupBy("merger")
+        .agg(frequent.alias("frequent"))
+        .select(F.lit(column).alias("column_name"), F.inline("frequent").alias("heavy_value", "rows"))
+        .groupBy("column_name", "heavy_value")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("n_rows", rows.agg(F.count(column)).scalar())
         .where(F.col("estimated_rows") >= F.col("n_rows") * _HEAVY_SHARE)
-        .select(F.lit(column).alias("column_name"), "heavy_value", "estimated_rows", "n_rows")
     )

@@ -5,14 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import zero_if_null
 from carestrata.schemas import TOTAL
 
 
-def zero_if_null(value: Column | str) -> Column:
-    """The number, or zero where there is none."""
-    return F.coalesce(value, F.lit(0))
-
-
 def count_sum(counts: Column | str) -> Column:
     """The sum of partial counts; 0 without any."""
     return zero_if_null(F.sum(counts))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import EXTENDED_FORMATS, parse_date
+from carestrata.functions.nulls import present, zero_if_null
 from carestrata.functions.text import folded_or_null
 from carestrata.identity.matching import IDENTITY, UNKNOWN_BIRTH_DATE
 from carestrata.operators.joins import lookup_join
@@ -50,10 +51,8 @@ class LinkageModel:
 
     def weight_column(self) -> Column:
         """The log odds of rows that hold one level per field."""
-        weights = [
-            F.when(F.col(field) == level, weight).otherwise(0.0) for (field, level), weight in self.level_weights.items()
-        ]
-        return reduce(add, weights, F.lit(self.prior_weight))
+        weights = [F.when(F.col(field) == level, weight) for (field, level), weight in self.level_weights.items()]
+        return reduce(add, map(zero_if_null, weights), F.lit(self.prior_weight))
 
 
 def link_records(raw_patients: DataFrame) -> DataFrame:
@@ -67,7 +66,8 @@ def link_records(raw_patients: DataFrame) -> DataFrame:
     records = materialize(_records(raw_patients))
     candidates = materialize(_compared(_candidate_pairs(records)))
     model = fit_model(_pattern_counts(candidates), _pattern_counts(_compared(_random_pairs(records))))
-    evidence = F.struct(model.weight_column().alias("match_weight"), *[F.col(f).alias(f"{f}_agreement") for f in FIELDS])
+    agreements = [F.col(field).alias(f"{field}_agreement") for field in FIELDS]
+    evidence = F.struct(model.weight_column().alias("match_weight"), *agreements)
     probability = 1 / (1 + F.pow(F.lit(2.0), -F.col("best.match_weight")))
     return (
         candidates.groupBy("patient_id_a", "patient_id_b")
@@ -106,7 +106,7 @@ def _records(raw_patients: DataFrame) -> DataFrame:
     birth_date = F.nullif(parse_date("dob", _BIRTH_FORMATS), F.lit(UNKNOWN_BIRTH_DATE))
     gender = F.left(folded_or_null("gender"), F.lit(1))
     return (
-        raw_patients.dropna(subset="patient_id")
+        raw_patients.where(present("patient_id"))
         .select("patient_id", *names, F.date_format(birth_date, "yyyyMMdd").alias("birth_date"), gender.alias("gender"))
         .dropna(thresh=2, subset=list(IDENTITY))
         .distinct()
@@ -120,9 +120,9 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
 
     # Wrapped in a struct, a missing field equals a missing field.
     identity = F.struct(*IDENTITY).alias("identity")
-    equal = lookup_join(records.select(identity, record.alias("a")), identities.select(identity, "record"), ["identity"])
-    pairs = [equal.drop("identity").toDF("a", "b"), _nearly_equal(identities), _equal_but_for_a_gap(identities)]
-    return reduce(DataFrame.unionByName, pairs)
+    representatives = identities.select(identity, F.col("record").alias("b"))
+    equal = lookup_join(records.select(identity, record.alias("a")), representatives, ["identity"]).drop("identity")
+    return equal.unionByName(_nearly_equal(identities)).unionByName(_equal_but_for_a_gap(identities))
 
 
 def _by_field(identities: DataFrame) -> DataFrame:
@@ -133,12 +133,12 @@ def _by_field(identities: DataFrame) -> DataFrame:
         others = F.concat(one, F.lit(_SEPARATOR), other)
         return F.struct(F.lit(field).alias("field"), F.col(field).alias("value"), others.alias("others"))
 
-    return identities.select(F.inline(F.array(*map(split_off, IDENTITY))), "record").dropna(subset="others")
+    return identities.select(F.inline(F.array(*map(split_off, IDENTITY))), "record").where(present("others"))
 
 
 def _nearly_equal(identities: DataFrame) -> DataFrame:
     shared = ["field", "value"]
-    complete = _by_field(identities).dropna(subset="value")
+    complete = _by_field(identities).where(present("value"))
     pairs = materialize(similar_texts(complete, shared, "others", _CLOSE_EDITS))
     for side in "ab":
         pairs = lookup_join(pairs, complete.toDF(*shared, f"text_{side}", side), [*shared, f"text_{side}"], "inner")

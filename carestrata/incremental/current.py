@@ -6,6 +6,7 @@ Ties in load time are broken by the raw values, so the choice never depends on r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import present
 from carestrata.operators.checks import require_pass
 from carestrata.operators.keyed import greatest_per_key, upsert
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
@@ -19,7 +20,7 @@ _VISIT_PRECEDENCE = ("created_at", "total_amount", "patient_id", "visit_date", "
 
 def current_patients(raw_patients: DataFrame) -> DataFrame:
     """The last loaded raw row of each non-null patient id."""
-    return greatest_per_key(raw_patients.dropna(subset="patient_id"), ["patient_id"], ["created_at", *PATIENT_DETAILS])
+    return greatest_per_key(raw_patients.where(present("patient_id")), ["patient_id"], ["created_at", *PATIENT_DETAILS])
 
 
 def current_visits(raw_visits: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def merge_patients(table: Table, batch: DataFrame, batch_id: str) -> bool:
 
     The table's ``action`` column says what the latest merge did to each row.
     """
-    changes = greatest_per_key(batch.dropna(subset="patient_id"), ["patient_id"], ["arrival_id"])
+    changes = greatest_per_key(batch.where(present("patient_id")), ["patient_id"], ["arrival_id"])
     return table.merge(batch_id, lambda stored: upsert(stored, changes, "patient_id", PATIENT_DETAILS))
 
 

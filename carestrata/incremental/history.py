@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import load_date
-from carestrata.functions.measures import zero_if_null
+from carestrata.functions.nulls import present, zero_if_null
 from carestrata.incremental.current import PATIENT_DETAILS
 from carestrata.operators.keyed import greatest_per_key
 from carestrata.operators.ordered import GREATEST, LEAST, SUM, asof_join, with_earlier
@@ -25,7 +25,7 @@ def patient_versions(raw_patients: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive and null for the current version. Returning to earlier details opens a new
     version. Rows without an id or a load time are left out.
     """
-    hot = find_hot_keys(raw_patients.dropna(subset=_LOAD), PATIENT_KEY)
+    hot = find_hot_keys(raw_patients.where(present(*_LOAD)), PATIENT_KEY)
     loads = _patient_loads(raw_patients).withColumnRenamed("created_at", "valid_from")
     since, details = F.col("valid_from"), F.struct(*_TRACKED)
 
@@ -83,4 +83,4 @@ def summaries_as_of(patients: DataFrame, visits: DataFrame, dates: Sequence[date
 
 def _patient_loads(raw_patients: DataFrame) -> DataFrame:
     """One staged row per patient id and load time."""
-    return STG_PATIENTS.apply(greatest_per_key(raw_patients.dropna(subset=_LOAD), _LOAD, PATIENT_DETAILS))
+    return STG_PATIENTS.apply(greatest_per_key(raw_patients.where(present(*_LOAD)), _LOAD, PATIENT_DETAILS))

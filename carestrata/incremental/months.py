@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
 from carestrata.functions.dates import month_of
+from carestrata.operators.skew import row_scatter
 from carestrata.schemas import RAW_VISITS, TEXT, columns
 from carestrata.storage.folders import Folder, draft_in
 from carestrata.storage.tables import checked_batch_id
@@ -26,8 +27,12 @@ def refresh_months(folder: Folder, visits: DataFrame, batch_id: str) -> list[str
     it, so a repeated or resumed refresh doubles nothing. Returns the month folders that changed.
     """
     batch = f"batch_id={checked_batch_id(batch_id)}"
-    # Rebalancing gives a small month one file, and spreads a large month over many tasks.
-    by_month = visits.withColumn("visit_month", month_of("visit_date")).hint("rebalance", "visit_month")
+    # In equal ranges, a small month gets one file while a large one is written by many tasks.
+    by_month = (
+        visits.withColumns({"visit_month": month_of("visit_date"), "_tie": row_scatter(visits)})
+        .repartitionByRange("visit_month", "_tie")
+        .drop("_tie")
+    )
     with draft_in(folder) as draft:
         by_month.write.mode("append").partitionBy("visit_month").parquet(draft.uri)
         stale = [month for month in draft.names("visit_month=") if not (folder / f"{month}/{batch}").exists()]

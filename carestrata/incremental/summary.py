@@ -21,25 +21,25 @@ from carestrata.plans.summary import (
 )
 from carestrata.storage.warehouse import Warehouse
 
-# Partial visit totals are rolled up to one row per id once this many increments have piled up.
-_COMPACT_AFTER = 50
-
 
 def concerning(rows: DataFrame, batch: DataFrame, how: Literal["semi", "anti"] = "semi") -> DataFrame:
     """The rows whose patient id, null included, occurs in ``batch``; with ``anti``, all other rows."""
     # Wrapped in a struct, a null id matches itself like any other.
     key = F.struct("patient_id").alias("_id")
-    return lookup_join(rows.select("*", key), batch.select("patient_id").distinct().select(key), ["_id"], how).drop("_id")
+    ids = batch.select("patient_id").distinct().select(key)
+    return lookup_join(rows.select("*", key), ids, ["_id"], how).drop("_id")
 
 
 class IncrementalSummary:
     """The summary table, and two staging tables from which any patient's rows can be recomputed.
 
     One holds the keys of every patient row. The other holds visit totals per id, also for ids that are
-    not registered yet, so that a late patient takes earlier visits. Old visits are never read again.
+    not registered yet, so that a late patient takes earlier visits. Old visits are never read again,
+    and the totals are rolled up to one row per id whenever ``compact_after`` increments have piled up.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = SUMMARY):
+    def __init__(self, warehouse: Warehouse, name: str = SUMMARY, compact_after: int = 50):
+        self._compact_after = compact_after
         self.table = warehouse.analytics.table(name)
         self.table.create_if_missing(summary_schema(*SUMMARY_KEYS, *SUMMARY_MEASURES))
         self._patients = warehouse.staging.table(f"{name}_patient_rows")
@@ -80,5 +80,5 @@ class IncrementalSummary:
 
     def _compact_totals(self) -> None:
         separate = self._totals.appended_ids()
-        if len(separate) >= _COMPACT_AFTER and separate <= self.table.batch_ids():
+        if len(separate) >= self._compact_after and separate <= self.table.batch_ids():
             self._totals.merge(f"compaction-{uuid4().hex}", lambda totals: combine_totals(totals, PATIENT_KEY))

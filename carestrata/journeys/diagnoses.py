@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import share
+from carestrata.functions.nulls import present
 from carestrata.functions.text import visit_code
 from carestrata.journeys.timeline import DAY, comes_back, dated_visits
 from carestrata.operators.baskets import frequent_pairs, frequent_sets
@@ -21,7 +22,7 @@ def return_rates(visits: DataFrame, days: int) -> DataFrame:
     """Per code, the cases (patient and date) followed by a visit 1 to ``days`` later, under any or the same code."""
     seen = dated_visits(visits).select(*DAY, visit_code())
     followed_days = seen.select(*DAY).distinct().withColumn("returned", comes_back(days)).where("returned")
-    cases = seen.dropna(subset="code").distinct().withColumn("same_code", comes_back(days, "code"))
+    cases = seen.where(present("code")).distinct().withColumn("same_code", comes_back(days, "code"))
     return (
         cases.join(followed_days, list(DAY), "left")
         .groupBy("code")
@@ -38,8 +39,8 @@ def transitions(visits: DataFrame) -> DataFrame:
     """How often, how likely and how soon each code follows each other one in a patient's coded visits."""
     order = ["visit_date", "visit_id", "code"]
     step = F.struct(*order)
-    steps = dated_visits(visits).select(*DAY, "visit_id", visit_code()).dropna(subset="code")
-    hot = find_hot_keys(visits.dropna(subset="patient_id"), PATIENT_KEY)
+    steps = dated_visits(visits).select(*DAY, "visit_id", visit_code()).where(present("code"))
+    hot = find_hot_keys(visits.where(present("patient_id")), PATIENT_KEY)
     from_code_total = F.sum("transitions").over(Window.partitionBy("from_code"))
     return (
         with_earlier(steps, "previous", GREATEST, step, PATIENT_KEY, order, hot)
@@ -58,8 +59,9 @@ def transitions(visits: DataFrame) -> DataFrame:
 def comorbidities(visits: DataFrame, min_patients: int) -> DataFrame:
     """Pairs of codes, listed or not, that at least ``min_patients`` both have, with their lift over chance."""
     diagnosed, n_patients = _diagnosed(visits.select("patient_id", visit_code()))
-    pairs = frequent_pairs(diagnosed, min_patients).toDF("code_a", "code_b", "patients_both", "patients_a", "patients_b")
-    both, first, second = (F.col(name).cast("double") for name in ("patients_both", "patients_a", "patients_b"))
+    counts = ["patients_both", "patients_a", "patients_b"]
+    pairs = frequent_pairs(diagnosed, min_patients).toDF("code_a", "code_b", *counts)
+    both, first, second = (F.col(name).cast("double") for name in counts)
     return pairs.withColumn("lift", share(both * n_patients, first * second))
 
 
@@ -78,5 +80,5 @@ def diagnosis_sets(visits: DataFrame, codes: DataFrame, min_patients: int, min_s
 
 def _diagnosed(patient_codes: DataFrame) -> tuple[DataFrame, int]:
     """The distinct pairs of patient and code, stored, and the number of patients among them."""
-    pairs = materialize(patient_codes.dropna().distinct())
+    pairs = materialize(patient_codes.where(present(*patient_codes.columns)).distinct())
     return pairs, pairs.select("patient_id").distinct().count()

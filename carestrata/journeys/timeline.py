@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.dates import month_of
 from carestrata.functions.measures import share, summed_measures, visit_measures
+from carestrata.functions.nulls import present
+from carestrata.plans.staging import with_known_date
 
 DAY = ("patient_id", "visit_date")
 
 
 def dated_visits(visits: DataFrame) -> DataFrame:
     """The staged visits that have a place in somebody's history: those with a patient id and a date."""
-    return visits.where(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
+    return with_known_date(visits.where(present("patient_id")))
 
 
 def patient_days(visits: DataFrame, *further_measures: Column) -> DataFrame:

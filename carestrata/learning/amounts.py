@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import zero_if_null
+from carestrata.functions.nulls import present, zero_if_null
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.quantiles import exact_quantiles
 from carestrata.sources.codes import with_listed_code
@@ -17,26 +17,26 @@ _PRIOR_CHARGES = 0.25
 
 
 def with_usual_amount(visits: DataFrame, charges: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``usual_amount``: what a visit with that diagnosis typically costs, learned from positive ``charges``.
+    """Add the code list's columns and ``usual_amount``: a diagnosis's typical cost among positive ``charges``.
 
     A listed code gets the median of its charges, which slipped decimal points do not move, drawn toward
     its chapter's level where it has few. Null and unlisted codes get the median of all such charges.
     """
+    # Wrapped in a struct, the null of an unlisted code is a key like any other.
     group = F.struct("listed_code").alias("_group")
-    grouped_charges = with_listed_code(charges.select("diagnosis_code", "total_amount"), codes).select(group, "total_amount")
+    grouped_charges = with_listed_code(charges.select("diagnosis_code", "total_amount"), codes).select("*", group)
     medians = exact_quantiles(grouped_charges, ["_group"], "total_amount", _MEDIAN)
 
     # One row per listed code and one for the rest, so these windows are no larger than the code list.
     listed = codes.select(F.col("diagnosis_code").alias("listed_code"), "chapter")
-    groups = listed.unionByName(codes.sparkSession.range(1).select(), allowMissingColumns=True).select(group, "chapter")
+    the_rest = codes.sparkSession.range(0, 1, 1, 1).select(F.lit(None), F.lit(None))
+    groups = listed.union(the_rest).select(group, "chapter").join(medians, "_group", "left")
     own_level, weight = F.log("median"), zero_if_null("n_values")
     chapter_level = F.avg(own_level).over(Window.partitionBy("chapter"))
     prior = F.coalesce(chapter_level, F.avg(own_level).over(Window.partitionBy()), F.lit(0.0))
     level = (weight * zero_if_null(own_level) + _PRIOR_CHARGES * prior) / (weight + _PRIOR_CHARGES)
-    usual = materialize(groups.join(medians, "_group", "left").select("_group", F.round(F.exp(level), 2).alias("usual_amount")))
-
-    grouped_visits = with_listed_code(visits, codes).select(*visits.columns, group)
-    return lookup_join(grouped_visits, usual, ["_group"]).drop("_group")
+    usual = materialize(groups.select("_group", F.round(F.exp(level), 2).alias("usual_amount")))
+    return lookup_join(with_listed_code(visits, codes).select("*", group), usual, ["_group"]).drop("_group")
 
 
 def impute_amounts(raw_visits: DataFrame, codes: DataFrame, is_training: Column) -> DataFrame:
@@ -46,9 +46,9 @@ def impute_amounts(raw_visits: DataFrame, codes: DataFrame, is_training: Column)
     """
     amount, learned_from = F.col("total_amount"), is_training.eqNullSafe(True)
     kind = F.when(amount.isNull(), "missing").when((amount > 0) & ~learned_from, "test")
-    wanted = raw_visits.withColumn("kind", kind).dropna(subset="kind").drop("created_at")
+    wanted = raw_visits.withColumn("kind", kind).where(present("kind")).drop("created_at")
     estimates = with_usual_amount(wanted, raw_visits.where((amount > 0) & learned_from), codes)
-    return estimates.withColumnRenamed("usual_amount", "estimated_amount")
+    return estimates.select(*wanted.columns, F.col("usual_amount").alias("estimated_amount"))
 
 
 def evaluate(estimates: DataFrame, raw_visits: DataFrame, is_training: Column) -> dict[str, float | None]:

@@ -7,11 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import zero_if_null
+from carestrata.functions.nulls import zero_if_null
 from carestrata.learning.amounts import with_usual_amount
 from carestrata.operators.ordered import SUM, with_earlier
 from carestrata.plans.summary import registered_ids
-from carestrata.sources.codes import with_listed_code
 from carestrata.storage.scratch import materialize
 
 TRAITS = ("volume", "pace", "markup", "markup_spread", "refunds", "unbilled", "unlisted_codes", "chronic_share")
@@ -35,7 +34,7 @@ def rank_billing(patients: DataFrame, visits: DataFrame, codes: DataFrame) -> Da
     correlation = covariance / np.outer(spread, spread) + _RIDGE * np.eye(len(TRAITS))
     whitening = np.linalg.inv(np.linalg.cholesky(correlation))
 
-    deviations = [(F.col(trait) - centre) / scale for trait, centre, scale in zip(TRAITS, mean.tolist(), spread.tolist())]
+    deviations = [(F.col(trait) - float(mean[place])) / float(spread[place]) for place, trait in enumerate(TRAITS)]
     axes = [reduce(add, [z * weight for z, weight in zip(deviations, row) if weight]) for row in whitening.tolist()]
     reasons = [F.struct(F.abs(z), F.lit(trait).alias("trait")) for trait, z in zip(TRAITS, deviations)]
     scored = profiles.withColumns(
@@ -50,7 +49,7 @@ def _profiles(visits: DataFrame, codes: DataFrame) -> DataFrame:
     """One row of traits per patient id. Markup is the logarithm of a charge over its code's usual amount."""
     amount = F.col("total_amount")
     facts = visits.select("patient_id", "visit_date", "diagnosis_code", amount)
-    priced = with_listed_code(with_usual_amount(facts, facts.where(amount > 0), codes), codes)
+    priced = with_usual_amount(facts, facts.where(amount > 0), codes)
 
     rows = F.count("*")
     markup = F.when(amount > 0, F.log(amount.cast("double") / F.col("usual_amount")))

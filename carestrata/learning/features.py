@@ -1,4 +1,4 @@
-"""What the models share: visit facts, demographics and feature vectors."""
+"""What the models share: demographics and feature vectors."""
 
 from collections.abc import Iterable
 
@@ -28,8 +28,8 @@ def demographics(raw_patients: DataFrame) -> DataFrame:
 def demographic_features(day: Column) -> list[Column]:
     """Features on a given day of rows that were left-joined to :func:`demographics`."""
     age = age_in_years(F.col("birth_date"), day)
-    capped_age = F.when(age > _OLDEST_AGE, _OLDEST_AGE).otherwise(age)
-    return [capped_age, age.isNull(), folded("gender").startswith("F"), F.col("is_registered")]
+    decade = F.floor(F.when(age > _OLDEST_AGE, _OLDEST_AGE).otherwise(age) / 10)
+    return [decade, age.isNull(), folded("gender").startswith("F"), F.col("is_registered")]
 
 
 def feature_vector(features: Iterable[Column]) -> Column:

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import count_sum, share, zero_if_null
+from carestrata.functions.measures import count_sum, share
+from carestrata.functions.nulls import zero_if_null
+from carestrata.plans.staging import with_known_date
 from carestrata.sources.codes import with_listed_code
 from carestrata.storage.scratch import materialize
 
@@ -28,7 +30,7 @@ def forecast_visits(visits: DataFrame, codes: DataFrame, cutoff: date, days: int
     day_no = F.datediff("visit_date", F.lit(cutoff)).alias("day_no")
     first_day_no = -_YEAR_DAYS - _RECENT_DAYS
     counts = (
-        with_listed_code(visits.select("visit_id", "diagnosis_code", day_no), codes, "inner")
+        with_listed_code(with_known_date(visits).select("visit_id", "diagnosis_code", day_no), codes, "inner")
         .where(F.col("day_no").between(first_day_no, days - 1))
         .groupBy("chapter", "day_no")
         .agg(F.count("visit_id").alias("visits"))
@@ -46,9 +48,9 @@ def forecast_visits(visits: DataFrame, codes: DataFrame, cutoff: date, days: int
     season = (visits_in(-_YEAR_DAYS, ahead) + _SEASON_PRIOR_VISITS) / (then_before + _SEASON_PRIOR_VISITS)
     has_full_history = visits_in(first_day_no, 7) > 0
     weekly = visits_in(-_RECENT_DAYS, _RECENT_DAYS) * 7 / _RECENT_DAYS * F.when(has_full_history, season).otherwise(1)
-    weekday_share, chapter_share = (
-        share(visits_in(-_YEAR_DAYS, _YEAR_DAYS, part), visits_in(-_YEAR_DAYS, _YEAR_DAYS)) for part in ("weekday", "chapter")
-    )
+    last_year = -_YEAR_DAYS, _YEAR_DAYS
+    weekday_share = share(visits_in(*last_year, "weekday"), visits_in(*last_year))
+    chapter_share = share(visits_in(*last_year, "chapter"), visits_in(*last_year))
     forecasts = daily.select(
         "chapter",
         F.date_add(F.lit(cutoff), "day_no").alias("visit_date"),

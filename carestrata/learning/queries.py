@@ -14,7 +14,9 @@ from carestrata.sources.inputs import read_input
 _log = logging.getLogger(__name__)
 
 
-def patient_segments(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1), segments: int = 5) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1), segments: int = 5
+) -> DataFrame:
     """Each patient's segment, learned from how often, how costly and how recent the visits are."""
     return segment_patients(staged_visits(spark, data_dir), as_of, segments)
 
@@ -47,7 +49,9 @@ def impute_visit_amounts(spark: SparkSession, data_dir: str, cutoff: date = date
     return estimates
 
 
-def daily_visit_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1), days: int = 28) -> DataFrame:
+def daily_visit_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1), days: int = 28
+) -> DataFrame:
     """Forecast and actual daily visits per diagnosis chapter from the cutoff on, for staffing."""
     codes = read_input(spark, data_dir, "diagnosis_codes")
     forecasts = forecast.forecast_visits(staged_visits(spark, data_dir), codes, cutoff, days)

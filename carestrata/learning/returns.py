@@ -13,6 +13,15 @@ from carestrata.learning.features import demographic_features, demographics, fea
 from carestrata.sources.codes import with_listed_code
 from carestrata.storage.scratch import materialize
 
+# Features are coarse, so that many days look alike and the regression trains on one weighted row for them.
+_STEPS_PER_LOG_UNIT = {
+    "total_visits": 2,
+    "total_spent": 0.5,
+    "gap": 1,
+    "days_month": 2,
+    "days_year": 2,
+    "chronic_days_year": 1,
+}
 _RIDGE = 0.001
 _RISK_BINS = 1000
 
@@ -26,26 +35,29 @@ def predict_returns(
     features look only at that day and the year before it.
     """
     day = F.col("visit_date")
-    followed_up = day < first_day - timedelta(days=days)
-    tested = day.between(first_day, last_day)
-    examples = materialize(
-        _day_features(visits, codes, days)
-        .where(followed_up | tested)
-        .join(demographics(raw_patients), "patient_id", "left")
-    )
+    followed_up, tested = day < first_day - timedelta(days=days), day.between(first_day, last_day)
     features = [
-        *map(log_scale, ("total_visits", "total_spent", "gap", "days_month", "days_year", "chronic_days_year")),
+        *[F.rint(log_scale(name) * steps) for name, steps in _STEPS_PER_LOG_UNIT.items()],
         F.col("is_chronic"),
         F.col("gap").isNull(),
         *demographic_features(day),
     ]
-    examples = examples.select(*DAY, "returned", feature_vector(features))
-
-    training = examples.where(followed_up).withColumn("label", F.col("returned").cast("double"))
+    names = [f"feature_{number}" for number in range(len(features))]
+    examples = materialize(
+        _day_features(visits, codes, days)
+        .where(followed_up | tested)
+        .join(demographics(raw_patients), "patient_id", "left")
+        .select(*DAY, "returned", *[feature.alias(name) for feature, name in zip(features, names)])
+    )
+    vector = feature_vector(map(F.col, names))
+    test = examples.where(tested).select(*DAY, "returned", vector)
+    training = materialize(examples.where(followed_up).groupBy(*names, "returned").count())
     if training.isEmpty():
-        return examples.where(tested).select(*DAY, "returned", F.lit(0.5).alias("risk"))
-    model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(training)
-    return model.transform(examples.where(tested)).select(*DAY, "returned", vector_to_array("probability")[1].alias("risk"))
+        return test.select(*DAY, "returned", F.lit(0.5).alias("risk"))
+
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-4)
+    model = regression.fit(training.select(vector, F.col("returned").cast("double").alias("label"), "count"))
+    return model.transform(test).select(*DAY, "returned", vector_to_array("probability")[1].alias("risk"))
 
 
 def evaluate(predictions: DataFrame) -> dict[str, float | None]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.measures import log_scale
 from carestrata.learning.features import feature_vector
+from carestrata.plans.staging import with_known_date
 from carestrata.plans.summary import visit_totals
 from carestrata.storage.scratch import materialize
 
@@ -17,8 +18,8 @@ _MEASURES = ("total_visits", "total_spent", "days_since")
 def segment_patients(visits: DataFrame, as_of: date, segments: int, seed: int = 0) -> DataFrame:
     """Each patient's measures before ``as_of``, and a k-means ``segment`` of their standardized logarithms."""
     days_since = F.datediff(F.lit(as_of), "latest_visit_date")
-    totals = visit_totals(visits.where(F.col("visit_date") < as_of)).withColumn("days_since", days_since)
-    patients = materialize(totals.select("patient_id", *_MEASURES))
+    totals = visit_totals(with_known_date(visits).where(F.col("visit_date") < as_of))
+    patients = materialize(totals.withColumn("days_since", days_since).select("patient_id", *_MEASURES))
 
     logs = [log_scale(measure) for measure in _MEASURES]
     n_patients, *moments = patients.agg(F.count("*"), *[F.struct(F.avg(x), F.stddev_pop(x)) for x in logs]).first()

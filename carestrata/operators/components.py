@@ -27,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = passes.pop()
     while passes:
-        components = materialize(_renamed(passes.pop(), "component", components))
+        components = _renamed(passes.pop(), "component", components)
+        if passes:
+            components = materialize(components)
     return components
 
 
@@ -43,11 +45,9 @@ def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
         shuffled = F.xxhash64(end, F.lit(pass_no)) if pass_no else F.lit(0)
         return F.struct(shuffled.alias("order"), F.col(end).alias("node"))
 
-    return (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(place("one"), place("other")).alias("at"))
-        .groupBy("node")
-        .agg(F.min("at")["node"].alias("component"))
-    )
+    first_end = F.least(place("one"), place("other")).alias("first_end")
+    ends = edges.select(F.explode(F.array("one", "other")).alias("node"), first_end)
+    return ends.groupBy("node").agg(F.min("first_end")["node"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:

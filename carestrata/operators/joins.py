@@ -11,11 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.skew import HotKeys, find_hot_keys, row_scatter
-from carestrata.session import shuffle_partitions
-
-# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-_SALTS_PER_PARTITION = 4
+from carestrata.operators.skew import HotKeys, find_hot_keys
 
 
 def lookup_join(
@@ -31,7 +27,7 @@ def lookup_join(
     shuffle with the hot keys salted. Where ``rows`` is costly to compute, pass the table it comes from
     as ``skew_from``, and the hot keys are sampled there. Null keys match nothing.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows if skew_from is None else skew_from, keys)
     rows, lookup, salt = _salt(rows, lookup, hot, "_salt")
@@ -53,7 +49,7 @@ def fan_out_join(
     return pairs.unionByName(alone, allowMissingColumns=True)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
@@ -63,7 +59,4 @@ def _salt(skewed: DataFrame, other: DataFrame, hot: HotKeys, name: str) -> tuple
     """Both sides with a salt column, and that column's name as a further join key, if any key is hot."""
     if not hot:
         return skewed, other, []
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(skewed.sparkSession)
-    one_salt = F.when(hot.matches(), F.pmod(row_scatter(skewed), F.lit(salts))).otherwise(0).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0)))
-    return skewed.withColumn(name, one_salt), other.withColumn(name, every_salt), [name]
+    return skewed.withColumn(name, hot.one_salt(skewed)), other.withColumn(name, hot.every_salt()), [name]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import fits_broadcast
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``, then by the remaining columns; nulls are lowest.
@@ -28,12 +30,17 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, values: Sequence[str
         .when(after.isNull() | before.eqNullSafe(after), "unchanged")
         .otherwise("updated")
     )
-    return (
-        target.select(key, F.struct(*values).alias("_before"))
-        .join(changes.select(key, F.struct(*values).alias("_after")), key, "full")
-        .select(key, F.coalesce(after, before).alias("_row"), action.alias("action"))
-        .select(key, "_row.*", "action")
-    )
+    old = target.select(key, F.struct(*values).alias("_before"))
+    new = changes.select(key, F.struct(*values).alias("_after"))
+    if fits_broadcast(new):
+        # A full join cannot broadcast, and would shuffle the whole target for the sake of a small batch.
+        known = old.join(F.broadcast(new), key, "semi").select(key)
+        inserted = new.join(F.broadcast(known), key, "anti")
+        matched = old.join(F.broadcast(new), key, "left").unionByName(inserted, allowMissingColumns=True)
+    else:
+        matched = old.join(new, key, "full")
+    merged = matched.select(key, F.coalesce(after, before).alias("_row"), action.alias("action"))
+    return merged.select(key, "_row.*", "action")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import present
 from carestrata.operators.skew import HotKeys, find_hot_keys, row_scatter
 from carestrata.session import shuffle_partitions
 from carestrata.storage.scratch import materialize
@@ -63,7 +64,7 @@ def asof_join(
     and no pairs are formed, so the work stays linear when a key is hot on both.
     """
     details = [since, *(column for column in history.columns if column not in (*keys, since))]
-    known = history.dropna(subset=[*keys, since]).select(
+    known = history.where(present(*keys, since)).select(
         *keys, F.col(since).alias(at), F.struct(*details).alias("_known"), F.lit(False).alias("_asks")
     )
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import quantile_position
+from carestrata.functions.nulls import present
 from carestrata.operators.joins import lookup_join
 from carestrata.storage.scratch import materialize
 
@@ -22,7 +23,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles
     """
     number = F.col(column).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    values = rows.select(*keys, column).dropna().withColumn("_band", band)
+    values = rows.select(*keys, column).where(present(*keys, column)).withColumn("_band", band)
 
     wanted = [
         F.struct(F.lit(name).alias("_name"), quantile_position(F.col("n_values"), quantile).alias("_position"))

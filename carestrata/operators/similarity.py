@@ -1,34 +1,35 @@
 """Finding all pairs of texts within a few edits of each other, without comparing all pairs.
 
-Cut a text into k + 1 pieces: k edits leave at least one of them intact, and nearly in its place (Li,
-Deng, Wang and Feng, "Pass-Join", 2011). So every text is *filed* under its pieces, and *probes* for the
-pieces that a text of the same or a slightly smaller length would have. Only texts that meet in such a
-block are compared. Where many texts share a piece, what remains of them must again be within k edits,
-so a crowded block is cut again. No pair is ever lost.
+Every text is *filed* in the block of its length, and *probes* the blocks of the same and slightly
+smaller lengths. Only texts that meet in a block are compared, and a crowded block is first cut up. Of a
+text's k + 1 pieces, k edits leave at least one intact and nearly in its place (Li, Deng, Wang and Feng,
+"Pass-Join", 2011), so each piece makes a smaller block. What remains of two texts that share a piece
+must again be within k edits, so that block can be cut in turn. No pair is ever lost.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import floor_div
+from carestrata.functions.nulls import present
 from carestrata.operators.joins import lookup_join
 from carestrata.storage.scratch import materialize
 
 # Each cut multiplies a block's entries, so a block must be this much fuller to be worth one more.
-_CROWD_GROWTH = 3
+_CROWD_GROWTH = 2
 
 
-def similar_texts(rows: DataFrame, keys: Sequence[str], column: str, max_edits: int, crowd: int = 32) -> DataFrame:
+def similar_texts(rows: DataFrame, keys: Sequence[str], column: str, max_edits: int, crowd: int = 64) -> DataFrame:
     """(keys, text_a, text_b, edits) for the different texts of one key that are at most ``max_edits`` apart.
 
     An edit inserts, deletes or replaces one code point, and ``text_a`` sorts before ``text_b``. A block
-    with more than ``crowd`` filed texts is cut again, which changes only the cost.
+    with more than ``crowd`` filed texts is cut, which changes only the cost.
     """
-    texts = materialize(rows.select(*keys, F.col(column).alias("text")).dropna().distinct())
-    entries = _cut(_whole_entries(texts, keys, max_edits), max_edits)
+    texts = rows.where(present(*keys, column)).select(*keys, F.col(column).alias("text")).distinct()
+    entries = _whole_entries(materialize(texts.withColumn("letters", _letter_bits("text"))), keys, max_edits)
     settled = []
     while True:
         # With at most max_edits characters left, the filed texts of a block all match one another.
@@ -41,14 +42,24 @@ def similar_texts(rows: DataFrame, keys: Sequence[str], column: str, max_edits:
         crowd *= _CROWD_GROWTH
 
 
+def _letter_bits(text: str) -> Column:
+    """Which characters the text holds, folded into 64 bits. An edit flips at most two of them."""
+
+    def with_bit(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(letter), F.lit(64))))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), with_bit)
+
+
 def _whole_entries(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
     """Uncut entries. ``width`` is the length of the block's filed texts, ``rest`` the part still to cut."""
-    roles = [(False, 0), *((True, surplus) for surplus in range(max_edits + 1))]
-    as_columns = [
-        F.struct(F.lit(probes).alias("probes"), (F.length("text") - surplus).alias("width")) for probes, surplus in roles
-    ]
+
+    def role(probes: bool, surplus: int) -> Column:
+        return F.struct(F.lit(probes).alias("probes"), (F.length("text") - surplus).alias("width"))
+
+    roles = [role(False, 0), *(role(True, surplus) for surplus in range(max_edits + 1))]
     return (
-        texts.select("*", F.inline(F.array(*as_columns)))
+        texts.select("*", F.inline(F.array(*roles)))
         .where(F.col("width") >= 0)
         .withColumns({"block": F.xxhash64(*keys, "width"), "rest": F.col("text")})
     )
@@ -83,11 +94,13 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    probing = entries.where("probes").select("block", *keys, "text")
-    filed = entries.where(~F.col("probes")).select("block", F.struct(*keys, "text").alias("filed"))
+    probing = entries.where("probes").select("block", *keys, "text", "letters")
+    filed = entries.where(~F.col("probes")).select("block", F.struct(*keys, "text", "letters").alias("filed"))
     text, other = F.col("text"), F.col("filed.text")
-    candidates = lookup_join(probing, filed, ["block"], "inner").where(
-        F.struct(F.length(text), text) > F.struct(F.length(other), other)
+    candidates = (
+        lookup_join(probing, filed, ["block"], "inner")
+        .where(F.bit_count(F.col("letters").bitwiseXOR(F.col("filed.letters"))) <= 2 * max_edits)
+        .where(F.struct(F.length(text), text) > F.struct(F.length(other), other))
     )
     for key in keys:
         candidates = candidates.where(F.col(key) == F.col("filed")[key])

@@ -2,21 +2,62 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestrata.functions.measures import count_sum
+from carestrata.functions.nulls import present
 
-def subtotals(rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]], measures: Sequence[Column]) -> DataFrame:
-    """``measures`` for every group of each named level, and one ``total`` row even without any input.
+# The columns that each named level groups on.
+Levels = Mapping[str, Sequence[str]]
+
+_TOTAL = "total"
+
+
+def subtotals(rows: DataFrame, label: str, levels: Levels, measures: Sequence[Column]) -> DataFrame:
+    """``measures`` for every group of each level, and one ``total`` row even without any input.
 
     The column ``label`` names a row's level, which tells a group of nulls from a column not grouped on.
+    One row of nulls is added to the total to keep it there, so the measures must ignore nulls.
     """
-    dimensions = list(dict.fromkeys(column for level in levels.values() for column in level))
+    dimensions = _dimensions(levels)
+
+    def group(name: str, level: Sequence[str]) -> Column:
+        kept = [F.when(F.lit(column in level), F.col(column)).alias(column) for column in dimensions]
+        return F.struct(F.lit(name).alias(label), *kept)
+
+    groups = F.array(*[group(name, level) for name, level in {**levels, _TOTAL: ()}.items()])
+    empty_total = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(_TOTAL).alias(label))
+    return (
+        rows.select(F.inline(groups), *rows.drop(*dimensions).columns)
+        .unionByName(empty_total, allowMissingColumns=True)
+        .groupBy(label, *dimensions)
+        .agg(*measures)
+    )
+
+
+def subtotals_with_members(
+    rows: DataFrame, label: str, levels: Levels, sums: Sequence[Column], member: str, members: str
+) -> DataFrame:
+    """Like :func:`subtotals`, and also ``members``: each group's exact number of distinct non-null ``member``.
+
+    ``rows`` has one row per member and finest group, and each of ``sums`` adds up the column of its name.
+    A distinct count would shuffle these rows once per level. Here one shuffle marks each member's first
+    row in every group, and the marks add up like the sums.
+    """
+    dimensions = _dimensions(levels)
+
+    def is_first(level: Sequence[str]) -> Column:
+        group = F.struct(member, *level)
+        order = [*level, *(column for column in dimensions if column not in level)]
+        return present(member) & ~group.eqNullSafe(F.lag(group).over(Window.partitionBy(member).orderBy(*order)))
+
+    all_levels = {**levels, _TOTAL: ()}
+    marks = {f"_first_in_{name}": is_first(level) for name, level in all_levels.items()}
+    finest = rows.withColumns(marks).groupBy(*dimensions).agg(*sums, *[F.count_if(mark).alias(mark) for mark in marks])
+    own_mark = F.coalesce(*[F.when(F.col(label) == name, F.col(mark)) for name, mark in zip(all_levels, marks)])
+    return subtotals(finest, label, levels, [*sums, count_sum(own_mark).alias(members)])
 
-    def grouping_id(level: Sequence[str]) -> int:
-        return sum(1 << bit for bit, column in enumerate(reversed(dimensions)) if column not in level)
 
-    level_name = F.coalesce(*[F.when(F.grouping_id() == grouping_id(level), name) for name, level in levels.items()])
-    groups = rows.groupingSets(list(levels.values()), *dimensions).agg(level_name.alias(label), *measures)
-    total = rows.agg(F.lit("total").alias(label), *measures)
-    return groups.unionByName(total, allowMissingColumns=True).select(label, *dimensions, *total.columns[1:])
+def _dimensions(levels: Levels) -> list[str]:
+    return list(dict.fromkeys(column for level in levels.values() for column in level))

@@ -1,8 +1,8 @@
 """The build: verify the sources, publish the staging views, replace the summary, and check it."""
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -41,7 +41,7 @@ def build(
                 if not retries_left:
                     raise
                 _log.warning("%s failed and is retried in %s s: %.500s", step.__name__, retry_delay_seconds, error)
-                time.sleep(retry_delay_seconds)
+                sleep(retry_delay_seconds)
 
     run(publish_staging)
     run(publish_summary, model)

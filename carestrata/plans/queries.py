@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import amount_sum, zero_if_null
+from carestrata.functions.measures import amount_sum
+from carestrata.functions.nulls import zero_if_null
 from carestrata.functions.text import full_name
 from carestrata.operators.checks import null_rows, repeated_values
 from carestrata.plans.build import build, publish_staging, publish_summary

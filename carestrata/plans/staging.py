@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.functions.dates import parse_date_sql
+from carestrata.functions.nulls import present
 from carestrata.functions.quoting import sql_name
 from carestrata.schemas import RAW_TABLES
 from carestrata.sources.inputs import read_input
@@ -46,6 +48,12 @@ STG_VISITS = StagingModel("stg_visits", "raw_visits", {"visit_date": f"{parse_da
 STAGING_MODELS = (STG_PATIENTS, STG_VISITS)
 
 
+def with_known_date(visits: DataFrame) -> DataFrame:
+    """The staged visits whose date parsed."""
+    # Spark copies an expression into every filter on it. Behind a generator, the date is parsed only once.
+    return visits.withColumn("visit_date", F.explode(F.array("visit_date"))).where(present("visit_date"))
+
+
 def staged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's patients with names upper-cased and ``dob`` parsed into ``birth_date``."""
     return STG_PATIENTS.apply(read_input(spark, data_dir, STG_PATIENTS.source))

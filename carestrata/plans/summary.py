@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from carestrata.functions.measures import summed_measures, visit_measures
+from carestrata.functions.nulls import present
 from carestrata.functions.text import full_name
 from carestrata.operators.checks import check_report, not_null, unique
 from carestrata.operators.joins import fan_out_join, lookup_join
@@ -50,7 +51,7 @@ def patient_summary(patients: DataFrame, visits: DataFrame) -> DataFrame:
 def visit_totals(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The summary's three measures for each non-null patient id of staged visits, registered or not."""
     return (
-        visits.where(F.col("patient_id").isNotNull())
+        visits.where(present("patient_id"))
         .groupBy(*by, "patient_id")
         .agg(*visit_measures(), F.max("visit_date").alias("latest_visit_date"))
     )
@@ -78,7 +79,7 @@ def patient_groups(patients: DataFrame) -> DataFrame:
 
 def registered_ids(patients: DataFrame) -> DataFrame:
     """Each non-null patient id once."""
-    return patients.select("patient_id").dropna().distinct()
+    return patients.where(present("patient_id")).select("patient_id").distinct()
 
 
 def patient_visits(patients: DataFrame, visits: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import count_sum, zero_if_null
+from carestrata.functions.measures import count_sum
+from carestrata.functions.nulls import zero_if_null
 from carestrata.operators.checks import accepted_values, check_report, not_null, parses_as_date, relationships, unique
 from carestrata.schemas import TEXT
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import load_date, parse_date
+from carestrata.functions.nulls import present
 from carestrata.functions.text import text_shape
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.summary import PATIENT_KEY
@@ -15,7 +16,7 @@ def date_texts(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFrame:
     """(source_column, date_text, n_rows) for each distinct non-null date text, so that it is parsed once."""
 
     def counted(rows: DataFrame, column: str) -> DataFrame:
-        counts = rows.dropna(subset=column).groupBy(F.col(column).alias("date_text")).agg(F.count("*").alias("n_rows"))
+        counts = rows.where(present(column)).groupBy(F.col(column).alias("date_text")).agg(F.count("*").alias("n_rows"))
         return counts.select(F.lit(column).alias("source_column"), "*")
 
     return counted(raw_patients, "dob").unionByName(counted(raw_visits, "visit_date"))
@@ -39,7 +40,7 @@ def unparsed_shapes(texts: DataFrame) -> DataFrame:
 
 def implausible_dates(patients: DataFrame, visits: DataFrame) -> DataFrame:
     """Staged visits dated after their own load day or before the earliest birth date under their id."""
-    births = patients.dropna(subset="patient_id").groupBy("patient_id").agg(F.min("birth_date").alias("birth_date"))
+    births = patients.where(present("patient_id")).groupBy("patient_id").agg(F.min("birth_date").alias("birth_date"))
     shown = ["visit_id", "patient_id", "visit_date", "created_at"]
     day = F.col("visit_date")
     return (

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import amount_sum, count_sum, summed_measures, visit_measures, zero_if_null
+from carestrata.functions.measures import amount_sum, count_sum, summed_measures, visit_measures
+from carestrata.functions.nulls import present, zero_if_null
 from carestrata.functions.text import folded
 from carestrata.operators.checks import repeated_values
 from carestrata.operators.joins import lookup_join
@@ -34,7 +35,7 @@ def reconcile(patients: DataFrame, visits: DataFrame, summary: DataFrame) -> Dat
 
     The last is measured on the given summary, so the equation is a check of that table.
     """
-    patient_rows = patients.dropna(subset="patient_id").groupBy("patient_id").count()
+    patient_rows = patients.where(present("patient_id")).groupBy("patient_id").count()
     has_id, copies = F.col("patient_id").isNotNull(), zero_if_null("count")
     times_taken = {
         "raw": F.lit(1),
@@ -71,7 +72,7 @@ def repeated_patients(patients: DataFrame, visits: DataFrame) -> DataFrame:
         return F.min(value_or_null) != F.max(value_or_null)
 
     repeated = (
-        patient_groups(patients.dropna(subset="patient_id"))
+        patient_groups(patients.where(present("patient_id")))
         .groupBy("patient_id")
         .agg(
             F.sum("patient_rows").alias("raw_rows"),
@@ -96,7 +97,7 @@ def repeated_visits(raw_visits: DataFrame) -> DataFrame:
     # Few ids repeat, so they are found first and only their rows are compared.
     repeated_ids = repeated_values(raw_visits, "visit_id").select("visit_id")
     versions = (
-        lookup_join(raw_visits.dropna(subset="visit_id"), repeated_ids, ["visit_id"], "semi")
+        lookup_join(raw_visits.where(present("visit_id")), repeated_ids, ["visit_id"], "semi")
         .groupBy("visit_id", "patient_id", "visit_date", "diagnosis_code", "total_amount")
         .agg(F.count("*").alias("copies"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     )

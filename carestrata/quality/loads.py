@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.dates import load_date, month_of
 from carestrata.functions.measures import amount_sum, count_sum, quantile_position
+from carestrata.functions.nulls import present
+from carestrata.plans.staging import with_known_date
 
 _BASELINE_WEEKS = 4
 
@@ -19,7 +21,7 @@ _BASELINE_WEEKS = 4
 def load_lag(visits: DataFrame, late_after_days: int) -> DataFrame:
     """Per visit month, exact quantiles of the days from a staged visit to its load, and what came late."""
     lags = (
-        visits.dropna(subset=["visit_date", "created_at"])
+        with_known_date(visits.where(present("created_at")))
         .groupBy(month_of("visit_date").alias("visit_month"), F.datediff(load_date(), "visit_date").alias("lag"))
         .agg(F.count("*").alias("rows"), amount_sum().alias("amount"))
     )
@@ -50,7 +52,7 @@ def load_anomalies(tables: Mapping[str, DataFrame], factor: float) -> DataFrame:
     A day is ``low`` or ``high`` if it misses their mean by more than ``factor``.
     """
     load_days = [
-        rows.dropna(subset="created_at").select(F.lit(name).alias("table_name"), load_date().alias("day"))
+        rows.where(present("created_at")).select(F.lit(name).alias("table_name"), load_date().alias("day"))
         for name, rows in tables.items()
     ]
     next_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))

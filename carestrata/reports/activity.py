@@ -4,16 +4,19 @@ Visits are first reduced to one row per patient and group, so a catch-all accoun
 later steps than any other patient.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import age_in_years, month_of
 from carestrata.functions.measures import floor_div, share, summed_measures, visit_measures
+from carestrata.functions.nulls import present
 from carestrata.functions.text import visit_code
 from carestrata.operators.joins import lookup_join
-from carestrata.operators.subtotals import subtotals
+from carestrata.operators.subtotals import subtotals_with_members
+from carestrata.plans.staging import with_known_date
 from carestrata.plans.summary import PATIENT_KEY
 from carestrata.sources.codes import with_listed_code
+from carestrata.storage.scratch import materialize
 
 _AGE_BAND_YEARS = 10
 
@@ -28,7 +31,7 @@ def spend_by_diagnosis(visits: DataFrame, codes: DataFrame) -> DataFrame:
         .agg(*visit_measures())
     )
     levels = {"code": code_level, "category": ["chapter", "category"], "chapter": ["chapter"]}
-    return subtotals(per_patient, "rollup_level", levels, _measures_with_patients())
+    return subtotals_with_members(per_patient, "rollup_level", levels, summed_measures(), "patient_id", "patients")
 
 
 def spend_by_demographics(current_patients: DataFrame, visits: DataFrame) -> DataFrame:
@@ -40,12 +43,12 @@ def spend_by_demographics(current_patients: DataFrame, visits: DataFrame) -> Dat
     age_band = (floor_div(age, _AGE_BAND_YEARS) * _AGE_BAND_YEARS).cast("int").alias("age_band")
     details = current_patients.select("patient_id", "gender", "birth_date")
     per_patient = (
-        lookup_join(visits.select("patient_id", "visit_id", "visit_date", "total_amount"), details, PATIENT_KEY, "inner")
+        lookup_join(visits.drop("diagnosis_code", "created_at"), details, PATIENT_KEY, "inner")
         .groupBy("patient_id", "gender", age_band)
         .agg(*visit_measures())
     )
     levels = {"both": ["age_band", "gender"], "age": ["age_band"], "gender": ["gender"]}
-    return subtotals(per_patient, "breakdown", levels, _measures_with_patients())
+    return subtotals_with_members(per_patient, "breakdown", levels, summed_measures(), "patient_id", "patients")
 
 
 def monthly_trend(visits: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def monthly_trend(visits: DataFrame) -> DataFrame:
     year_so_far = Window.partitionBy(F.year(month)).orderBy(month)
     year_before = Window.partitionBy(F.month(month)).orderBy(F.year(month)).rangeBetween(-1, -1)
     return (
-        visits.dropna(subset="visit_date")
+        with_known_date(visits)
         .groupBy("patient_id", month_of("visit_date").alias("visit_month"))
         .agg(*visit_measures())
         .withColumn("is_first", is_first)
@@ -72,12 +75,8 @@ def monthly_trend(visits: DataFrame) -> DataFrame:
 
 def top_diagnoses(visits: DataFrame, places: int) -> DataFrame:
     """Each month's most frequent codes, listed or not, with their share of the month's coded visits."""
-    per_code = (
-        visits.withColumns({"visit_month": month_of("visit_date"), "code": visit_code()})
-        .dropna(subset=["visit_month", "code"])
-        .groupBy("visit_month", "code")
-        .agg(*visit_measures())
-    )
+    counted = visits.groupBy(month_of("visit_date").alias("visit_month"), visit_code()).agg(*visit_measures())
+    per_code = materialize(counted).where(present("visit_month", "code"))
     month_totals = per_code.groupBy("visit_month").agg(F.sum("total_visits").alias("month_visits"))
     # With the rank as the only window function, Spark keeps each task's best codes before it shuffles.
     place = F.row_number().over(Window.partitionBy("visit_month").orderBy(F.desc("total_visits"), "code"))
@@ -88,7 +87,3 @@ def top_diagnoses(visits: DataFrame, places: int) -> DataFrame:
         .join(month_totals, "visit_month")
         .select("visit_month", "place", "code", "total_visits", "total_spent", visit_share.alias("visit_share"))
     )
-
-
-def _measures_with_patients() -> list[Column]:
-    return [*summed_measures(), F.count_distinct("patient_id").alias("patients")]

@@ -34,7 +34,8 @@ def match_refunds(visits: DataFrame) -> DataFrame:
     refunds = materialize(sized.where(amount < 0))
     # Refunds are rare, so only the few charges of a refunded size are kept and put in order.
     candidates = lookup_join(sized.where(amount > 0), refunds.select(*keys).distinct(), keys, "semi")
-    charges = materialize(candidates.select(*keys, "visit_date", "visit_id")).toDF(*keys, "charge_date", "charge_visit_id")
+    charge_names = {"visit_id": "charge_visit_id", "visit_date": "charge_date"}
+    charges = materialize(candidates.drop("total_amount").withColumnsRenamed(charge_names))
     return asof_join(refunds, charges, keys, at="visit_date", since="charge_date").select(
         "visit_id",
         "patient_id",

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import amount_sum, ceil_div, floor_div, share, zero_if_null
+from carestrata.functions.measures import amount_sum, ceil_div, floor_div, share
+from carestrata.functions.nulls import present, zero_if_null
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.keyed import greatest_per_key
 from carestrata.operators.ordered import SUM, with_earlier
+from carestrata.plans.staging import with_known_date
 from carestrata.plans.summary import PATIENT_KEY, registered_ids, visit_totals
 from carestrata.sources.codes import with_listed_code
 
@@ -64,7 +66,7 @@ def concentration(patients: DataFrame, visits: DataFrame) -> DataFrame:
 def latest_visits(patients: DataFrame, visits: DataFrame) -> DataFrame:
     """Each registered patient with the id, diagnosis and amount of the latest dated visit, if there is one."""
     precedence = ["visit_date", "created_at", "visit_id", "total_amount", "diagnosis_code"]
-    latest = greatest_per_key(visits.dropna(subset="patient_id"), PATIENT_KEY, precedence).dropna(subset="visit_date")
+    latest = greatest_per_key(visits.where(present("patient_id")), PATIENT_KEY, precedence).where(present("visit_date"))
     return (
         registered_ids(patients)
         .join(latest.withColumnRenamed("visit_date", "latest_visit_date"), "patient_id", "left")
@@ -74,10 +76,10 @@ def latest_visits(patients: DataFrame, visits: DataFrame) -> DataFrame:
 
 def overdue_chronic(patients: DataFrame, visits: DataFrame, codes: DataFrame, as_of: date, days: int) -> DataFrame:
     """Registered patients with a chronic diagnosis whose last visit before ``as_of`` is over ``days`` ago."""
-    past = visits.select("patient_id", "visit_date", "diagnosis_code").where(F.col("visit_date") < as_of)
+    dated = with_known_date(visits.select("patient_id", "visit_date", "diagnosis_code"))
     chronic_code, last_seen = F.col("chronic_code"), F.max("last_date")
     return (
-        with_listed_code(past, codes)
+        with_listed_code(dated.where(F.col("visit_date") < as_of), codes)
         .groupBy("patient_id", F.when(F.col("is_chronic"), F.col("listed_code")).alias("chronic_code"))
         .agg(F.max("visit_date").alias("last_date"))
         .groupBy("patient_id")

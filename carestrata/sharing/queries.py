@@ -4,10 +4,11 @@ import logging
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import amount_sum, zero_if_null
+from carestrata.functions.measures import amount_sum
+from carestrata.functions.nulls import zero_if_null
 from carestrata.plans.staging import staged_patients, staged_visits
 from carestrata.plans.summary import patient_summary
 from carestrata.sharing.export import export_summary
@@ -39,11 +40,10 @@ def sample_patients_with_visits(spark: SparkSession, data_dir: str, fraction: fl
     raw_patients, raw_visits = read_input(spark, data_dir, "raw_patients"), read_input(spark, data_dir, "raw_visits")
     write_sample(raw_patients, raw_visits, sample_dir, fraction, seed)
 
-    patients = read_input(spark, sample_dir, "raw_patients").groupBy("patient_id").agg(F.count("*").alias("patient_rows"))
-    visits = (
-        read_input(spark, sample_dir, "raw_visits")
-        .groupBy("patient_id")
-        .agg(F.count("*").alias("visit_rows"), amount_sum().alias("amount_total"))
-    )
+    def per_id(name: str) -> GroupedData:
+        return read_input(spark, sample_dir, name).groupBy("patient_id")
+
+    patients = per_id("raw_patients").agg(F.count("*").alias("patient_rows"))
+    visits = per_id("raw_visits").agg(F.count("*").alias("visit_rows"), amount_sum().alias("amount_total"))
     measures = {name: zero_if_null(name) for name in ("visit_rows", "amount_total")}
     return patients.join(visits, "patient_id", "left").withColumns(measures)

@@ -14,9 +14,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     blocks' line counts meet in one place to give each block its starting number.
     """
     block = ["file_name", "file_block_start"]
+    # Spark gives the name as in a URI, where a plus sign is not an encoded space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = materialize(
         spark.read.text(folder).select(
-            *[f"_metadata.{name}" for name in block],
+            file_name.alias("file_name"),
+            "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )

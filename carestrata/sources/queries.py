@@ -6,7 +6,8 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.measures import amount_sum, count_sum, zero_if_null
+from carestrata.functions.measures import amount_sum, count_sum
+from carestrata.functions.nulls import zero_if_null
 from carestrata.schemas import RAW_TABLES, TOTAL
 from carestrata.sources.deliveries import patient_json_loader, visit_csv_loader
 from carestrata.sources.inputs import read_input, read_next_batches

@@ -14,6 +14,7 @@ again without a metastore. Use one writer per table, on a file system that renam
 import json
 import re
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,8 @@ def checked_batch_id(batch_id: str) -> str:
 
 def register_parquet(spark: SparkSession, name: str, uri: str, schema: StructType, defaults: Mapping[str, str]) -> None:
     """Point the external table ``name`` at the Parquet files under ``uri``. No file is touched."""
+    _require_replaceable(spark, name)
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view or a managed table")
         if spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(uri)}")
             return
@@ -92,7 +92,7 @@ class Table:
     def create_if_missing(self, schema: StructType, defaults: Mapping[str, str] | None = None) -> None:
         """Start the table without rows. ``defaults`` maps columns to SQL for ``INSERT`` to fill them with."""
         if not self.exists():
-            with draft_in(self.folder) as draft:
+            with self._draft() as draft:
                 self._publish(draft, self._next_version(), schema, defaults or {}, set())
 
     def replace(
@@ -106,7 +106,7 @@ class Table:
         ``audit`` is given the written rows before anybody else can see them.
         """
         target = self._next_version()
-        with draft_in(self.folder) as draft:
+        with self._draft() as draft:
             base = (draft / "base").uri
             rows.write.parquet(base)
             if audit:
@@ -119,7 +119,7 @@ class Table:
         self.create_if_missing(rows.schema)
         if batch_id in self.batch_ids():
             return False
-        with draft_in(self.folder) as draft:
+        with self._draft() as draft:
             rows.write.mode("append").parquet(draft.uri)
             draft.rename(self._current() / (_BATCH_PREFIX + batch_id))
         self.spark.catalog.refreshTable(self.name)
@@ -134,7 +134,7 @@ class Table:
         if checked_batch_id(batch_id) in applied:
             return False
         rows = update(self.read())
-        with draft_in(self.folder) as draft:
+        with self._draft() as draft:
             rows.write.parquet((draft / "base").uri)
             self._publish(draft, target, rows.schema, _manifest(self._current())["defaults"], applied | {batch_id})
         return True
@@ -146,6 +146,10 @@ class Table:
         schema = StructType.fromJson(manifest["schema"])
         register_parquet(self.spark, self.name, version.uri, schema, manifest["defaults"])
 
+    def _draft(self) -> AbstractContextManager[OwnFolder]:
+        _require_replaceable(self.spark, self.name)
+        return draft_in(self.folder)
+
     def _publish(
         self, draft: OwnFolder, target: Folder, schema: StructType, defaults: Mapping[str, str], batch_ids: set[str]
     ) -> None:
@@ -171,5 +175,11 @@ class Table:
         return self.folder / f"v{last + 1:08d}"
 
 
+def _require_replaceable(spark: SparkSession, name: str) -> None:
+    """Dropping a managed table would remove its files, so only an external table's name is ever taken over."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is taken by a view or a managed table")
+
+
 def _manifest(version: Folder) -> dict:
     return json.loads(version.read_text(_MANIFEST))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from carestrata.functions.nulls import present
 from carestrata.incremental.summary import IncrementalSummary, concerning
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
@@ -63,8 +64,8 @@ def start_early_visits(
     only the early ones are kept and looked at again.
     """
     load = ["patient_id", "created_at"]
-    patients = raw_patients.select(*load).dropna()
-    visits = raw_visits.select("visit_id", "patient_id", "total_amount", "created_at").dropna(subset=load)
+    patients = raw_patients.select(*load).where(present(*load))
+    visits = raw_visits.select("visit_id", "patient_id", "total_amount", "created_at").where(present(*load))
     first_loads = warehouse.staging.table(f"{EARLY_VISITS}_first_loads")
     first_loads.create_if_missing(patients.schema)
     early = warehouse.analytics.table(EARLY_VISITS)
@@ -74,7 +75,7 @@ def start_early_visits(
         loaded_at = F.col("patient_loaded_at")
         status = F.when(loaded_at.isNull(), "waiting").when(loaded_at > F.col("created_at"), "resolved")
         known = lookup_join(candidates, first_loads.read().toDF("patient_id", "patient_loaded_at"), PATIENT_KEY)
-        return known.select(*visits.columns, loaded_at, status.alias("status")).dropna(subset="status")
+        return known.select(*visits.columns, loaded_at, status.alias("status")).where(present("status"))
 
     def store(new_patients: DataFrame, new_visits: DataFrame, batch_id: str) -> bool:
         first_loads.merge(batch_id, lambda stored: _first_loads(stored.unionByName(new_patients), PATIENT_KEY))
