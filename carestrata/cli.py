@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carestrata.catalogue import all_queries
+from carestrata.incremental import current
 from carestrata.operators.checks import ChecksFailed
 from carestrata.plans.build import build
 from carestrata.plans.staging import STAGING_MODELS
@@ -20,7 +21,7 @@ from carestrata.sharing.export import export_summary
 from carestrata.sharing.queries import SECRET_VARIABLE
 from carestrata.sources.deliveries import patient_json_loader, visit_csv_loader
 from carestrata.sources.lines import read_lines
-from carestrata.sources.raw import append_raw, reload_sources
+from carestrata.sources.raw import append_raw, read_source, reload_sources
 from carestrata.storage.folders import Folder
 from carestrata.storage.warehouse import Warehouse
 from carestrata.streaming import patients, visits
@@ -30,6 +31,10 @@ from carestrata.streaming.runner import read_landing
 CHECKS_FAILED = 3
 
 _LOADERS = {"raw_patients": patient_json_loader, "raw_visits": visit_csv_loader}
+_MERGES = {
+    "current_patients": ("raw_patients", current.store_current_patients, current.merge_patients),
+    "current_visits": ("raw_visits", current.store_current_visits, current.merge_visits),
+}
 _STREAMS = {
     visits.STAGED_VISITS: (visits.start_staging, ["raw_visits"]),
     visits.DISTINCT_VISITS: (visits.start_dropping_copies, ["raw_visits"]),
@@ -81,6 +86,17 @@ def _build(options: argparse.Namespace) -> None:
     build(_warehouse(options), options.report_only, options.retries, options.retry_delay).show(truncate=False)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Merge a numbered Parquet batch into a table of current rows, which starts from the raw table."""
+    warehouse = _warehouse(options)
+    source, store, merge = _MERGES[options.table]
+    table = warehouse.analytics.table(options.table)
+    if not table.exists():
+        store(table, read_source(warehouse, source))
+    if not merge(table, warehouse.spark.read.parquet(options.path), options.batch_id):
+        _log.info("batch %s is already merged", options.batch_id)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in <landing>/raw_patients and <landing>/raw_visits."""
     warehouse = _warehouse(options)
@@ -170,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--retries", type=int, default=1)
     rebuild.add_argument("--retry-delay", type=float, default=60, metavar="SECONDS")
 
+    merge = warehouse_command("merge", _merge)
+    merge.add_argument("table", choices=_MERGES)
+    merge.add_argument("path")
+    merge.add_argument("--batch-id", required=True, help="a batch with this id is merged only once")
+
     stream = warehouse_command("stream", _stream)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("landing")

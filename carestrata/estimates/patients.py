@@ -47,7 +47,8 @@ def active_patients(visits: DataFrame, spans: Sequence[int]) -> DataFrame:
     from_end = block.orderBy(F.desc("day"), expires).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begun = F.hll_union_agg(F.when(~expires, digest)).over(from_start)
     unexpired = F.hll_union_agg(F.when(expires, digest)).over(from_end)
-    in_period = F.hll_union(begun, unexpired, allowDifferentLgConfigK=True)
+    # The union of no digests has fewer registers, and would coarsen the other one.
+    in_period = F.when(F.hll_sketch_estimate(unexpired) > 0, F.hll_union(begun, unexpired)).otherwise(begun)
     return (
         entries.withColumn("patients", F.hll_sketch_estimate(in_period))
         .where(~expires)

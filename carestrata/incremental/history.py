@@ -10,7 +10,7 @@ from carestrata.functions.dates import load_date
 from carestrata.functions.nulls import present, zero_if_null
 from carestrata.incremental.current import PATIENT_DETAILS
 from carestrata.operators.keyed import greatest_per_key
-from carestrata.operators.ordered import GREATEST, LEAST, SUM, asof_join, with_earlier
+from carestrata.operators.ordered import asof_join, with_earlier
 from carestrata.operators.skew import find_hot_keys
 from carestrata.plans.staging import STG_PATIENTS
 from carestrata.plans.summary import PATIENT_KEY, combine_totals, summarize_totals, summary_keys, visit_totals
@@ -30,10 +30,10 @@ def patient_versions(raw_patients: DataFrame) -> DataFrame:
     since, details = F.col("valid_from"), F.struct(*_TRACKED)
 
     dated_details = F.struct(since, details.alias("details"))
-    loads = with_earlier(loads, "previous", GREATEST, dated_details, PATIENT_KEY, [since], hot)
+    loads = with_earlier(loads, "previous", F.max, dated_details, PATIENT_KEY, [since], hot)
     versions = loads.where(~details.eqNullSafe(F.col("previous.details"))).drop("previous")
-    versions = with_earlier(versions, "earlier_versions", SUM, F.lit(1), PATIENT_KEY, [since], hot)
-    versions = with_earlier(versions, "valid_to", LEAST, since, PATIENT_KEY, [since.desc()], hot)
+    versions = with_earlier(versions, "earlier_versions", F.sum, F.lit(1), PATIENT_KEY, [since], hot)
+    versions = with_earlier(versions, "valid_to", F.min, since, PATIENT_KEY, [since.desc()], hot)
     return versions.select(
         "patient_id",
         (zero_if_null("earlier_versions") + 1).cast("int").alias("version_no"),

@@ -2,7 +2,6 @@
 
 from functools import reduce
 from typing import Literal
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from carestrata.plans.summary import (
 )
 from carestrata.storage.warehouse import Warehouse
 
+COMPACT_AFTER = 50
+
 
 def concerning(rows: DataFrame, batch: DataFrame, how: Literal["semi", "anti"] = "semi") -> DataFrame:
     """The rows whose patient id, null included, occurs in ``batch``; with ``anti``, all other rows."""
@@ -35,10 +36,10 @@ class IncrementalSummary:
 
     One holds the keys of every patient row. The other holds visit totals per id, also for ids that are
     not registered yet, so that a late patient takes earlier visits. Old visits are never read again,
-    and the totals are rolled up to one row per id whenever ``compact_after`` increments have piled up.
+    and both tables are compacted whenever ``compact_after`` increments have piled up.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = SUMMARY, compact_after: int = 50):
+    def __init__(self, warehouse: Warehouse, name: str = SUMMARY, compact_after: int = COMPACT_AFTER):
         self._compact_after = compact_after
         self.table = warehouse.analytics.table(name)
         self.table.create_if_missing(summary_schema(*SUMMARY_KEYS, *SUMMARY_MEASURES))
@@ -60,7 +61,7 @@ class IncrementalSummary:
         if visits is not None:
             self._totals.append(visit_totals(visits), increment_id)
         applied = self.table.merge(increment_id, lambda summary: self._refreshed(summary, increment_id))
-        self._compact_totals()
+        self._compact()
         return applied
 
     def _refreshed(self, summary: DataFrame, increment_id: str) -> DataFrame:
@@ -78,7 +79,9 @@ class IncrementalSummary:
         recomputed = summarize_totals(concerning(patients, affected), affected_totals)
         return concerning(summary, affected, "anti").unionByName(recomputed)
 
-    def _compact_totals(self) -> None:
-        separate = self._totals.appended_ids()
+    def _compact(self) -> None:
+        separate = self._patients.appended_ids() | self._totals.appended_ids()
+        # An increment that stopped midway must stay readable by itself until it is completed.
         if len(separate) >= self._compact_after and separate <= self.table.batch_ids():
-            self._totals.merge(f"compaction-{uuid4().hex}", lambda totals: combine_totals(totals, PATIENT_KEY))
+            self._patients.compact()
+            self._totals.compact(lambda totals: combine_totals(totals, PATIENT_KEY))

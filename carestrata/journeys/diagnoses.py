@@ -11,7 +11,7 @@ from carestrata.functions.nulls import present
 from carestrata.functions.text import visit_code
 from carestrata.journeys.timeline import DAY, comes_back, dated_visits
 from carestrata.operators.baskets import frequent_pairs, frequent_sets
-from carestrata.operators.ordered import GREATEST, with_earlier
+from carestrata.operators.ordered import with_earlier
 from carestrata.operators.skew import find_hot_keys
 from carestrata.plans.summary import PATIENT_KEY
 from carestrata.sources.codes import with_listed_code
@@ -43,7 +43,7 @@ def transitions(visits: DataFrame) -> DataFrame:
     hot = find_hot_keys(visits.where(present("patient_id")), PATIENT_KEY)
     from_code_total = F.sum("transitions").over(Window.partitionBy("from_code"))
     return (
-        with_earlier(steps, "previous", GREATEST, step, PATIENT_KEY, order, hot)
+        with_earlier(steps, "previous", F.max, step, PATIENT_KEY, order, hot)
         # Copies of a visit are neighbours in this order, so dropping them here saves a shuffle.
         .where(F.col("previous") != step)
         .groupBy(F.col("previous.code").alias("from_code"), F.col("code").alias("to_code"))

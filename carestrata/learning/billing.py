@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import zero_if_null
 from carestrata.learning.amounts import with_usual_amount
-from carestrata.operators.ordered import SUM, with_earlier
+from carestrata.operators.ordered import with_earlier
 from carestrata.plans.summary import registered_ids
 from carestrata.storage.scratch import materialize
 
@@ -40,7 +40,7 @@ def rank_billing(patients: DataFrame, visits: DataFrame, codes: DataFrame) -> Da
     scored = profiles.withColumns(
         {"score": F.sqrt(reduce(add, [axis**2 for axis in axes])), "main_reason": F.greatest(*reasons)["trait"]}
     )
-    ranked = with_earlier(scored, "ahead", SUM, F.lit(1), [], [F.desc("score"), "patient_id"])
+    ranked = with_earlier(scored, "ahead", F.sum, F.lit(1), [], [F.desc("score"), "patient_id"])
     review_rank = (zero_if_null("ahead") + 1).alias("review_rank")
     return ranked.select(review_rank, "patient_id", "score", "main_reason", "visit_rows", *TRAITS)
 

@@ -1,11 +1,10 @@
 """Running aggregates over ordered groups of any size, and the as-of join built on them.
 
 A window function sorts a whole group in one task. Here a hot group is cut into ranges of its order
-instead: each range is windowed by itself and then combined with the total of the ranges before it.
+instead, and each range is windowed by itself, starting from the total of the ranges before it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,18 +14,8 @@ from carestrata.operators.skew import HotKeys, find_hot_keys, row_scatter
 from carestrata.session import shuffle_partitions
 from carestrata.storage.scratch import materialize
 
-
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate function, and how two of its results, either of them null, combine into one."""
-
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-SUM = Fold(F.sum, lambda one, other: F.coalesce(one + other, one, other))
-GREATEST = Fold(F.max, F.greatest)
-LEAST = Fold(F.min, F.least)
+# An aggregate function that gives the same result on partial results: F.sum, F.min or F.max.
+Fold = Callable[[Column], Column]
 
 
 def with_earlier(
@@ -40,14 +29,14 @@ def with_earlier(
 ) -> DataFrame:
     """Add ``name``: the ``fold`` of ``value`` over the rows of the same key that come earlier in ``order``.
 
-    It is null in a group's first row. ``SUM`` gives running totals and positions; ``GREATEST`` of a
-    struct that starts with the order columns gives the previous row. Keys must not be null. Without
-    keys the whole table is one group. Hot keys are sampled from ``rows`` unless they are given.
+    It is null in a group's first row. A sum gives running totals and positions; the maximum of a struct
+    that starts with the order columns gives the previous row. Without keys the whole table is one
+    group. Hot keys are sampled from ``rows`` unless they are given.
     """
     if not keys:
         return _by_range(rows, name, fold, value, keys, order)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    in_group = fold.aggregate(value).over(_earlier_rows(keys, order))
+    in_group = fold(value).over(_earlier_rows(keys, order))
     if not hot:
         return rows.withColumn(name, in_group)
     ordinary = rows.where(~hot.matches()).withColumn(name, in_group)
@@ -68,7 +57,7 @@ def asof_join(
         *keys, F.col(since).alias(at), F.struct(*details).alias("_known"), F.lit(False).alias("_asks")
     )
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    matched = with_earlier(timeline, "_match", GREATEST, F.col("_known"), keys, [at, "_asks"], hot)
+    matched = with_earlier(timeline, "_match", F.max, F.col("_known"), keys, [at, "_asks"], hot)
     return matched.where("_asks").select(*rows.columns, "_match.*")
 
 
@@ -83,16 +72,18 @@ def _by_range(
     ranged = materialize(
         rows.withColumn("_tie", row_scatter(rows))
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_tie")
-        .select(*rows.columns, F.spark_partition_id().alias("_range"))
+        .select(*rows.columns, value.alias("_value"), F.spark_partition_id().alias("_range"))
     )
     part = [*keys, "_range"]
-    carried = (
+    folded_values = fold(F.col("_value"))
+    opening_rows = (
         ranged.groupBy(*part)
-        .agg(fold.aggregate(value).alias("_total"))
-        .select(*part, fold.aggregate(F.col("_total")).over(_earlier_rows(keys, ["_range"])).alias("_carried"))
+        .agg(folded_values.alias("_value"))
+        .withColumns({"_value": folded_values.over(_earlier_rows(keys, ["_range"])), "_opens": F.lit(True)})
     )
     return (
-        ranged.withColumn("_in_range", fold.aggregate(value).over(_earlier_rows(part, order)))
-        .join(carried, part, "left")
-        .select(*rows.columns, fold.combine(F.col("_carried"), F.col("_in_range")).alias(name))
+        ranged.unionByName(opening_rows, allowMissingColumns=True)
+        .withColumn(name, folded_values.over(_earlier_rows(part, [F.desc("_opens"), *order])))
+        .where(F.col("_opens").isNull())
+        .select(*rows.columns, name)
     )

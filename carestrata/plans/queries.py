@@ -14,9 +14,9 @@ from carestrata.plans.staging import STG_PATIENTS, STG_VISITS, StagingModel, sta
 from carestrata.plans.summary import (
     SUMMARY,
     patient_groups,
-    patient_summary,
     patient_visits,
     registered_ids,
+    summary_of_inputs,
     visit_totals,
 )
 from carestrata.schemas import RAW_TABLES, TOTAL
@@ -102,12 +102,12 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient ids that have more than one summary row, and so fail the uniqueness check."""
-    return repeated_values(_summary(spark, data_dir), "patient_id")
+    return repeated_values(summary_of_inputs(spark, data_dir), "patient_id")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows without a patient id, which fail the not-null check."""
-    return null_rows(_summary(spark, data_dir), "patient_id")
+    return null_rows(summary_of_inputs(spark, data_dir), "patient_id")
 
 
 def patient_visits_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +158,6 @@ def null_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patient_summary(staged_patients(spark, data_dir), staged_visits(spark, data_dir))
-
-
 def _warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     for name in RAW_TABLES:

@@ -12,7 +12,7 @@ Aggregation", 1995), so only partial totals are shuffled and a catch-all account
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
@@ -21,6 +21,7 @@ from carestrata.functions.nulls import present
 from carestrata.functions.text import full_name
 from carestrata.operators.checks import check_report, not_null, unique
 from carestrata.operators.joins import fan_out_join, lookup_join
+from carestrata.plans.staging import staged_patients, staged_visits
 from carestrata.schemas import TEXT, TOTAL, columns
 
 SUMMARY = "fct_patient_summary"
@@ -48,6 +49,11 @@ def patient_summary(patients: DataFrame, visits: DataFrame) -> DataFrame:
     return summarize_totals(summary_keys(patients), visit_totals(visits))
 
 
+def summary_of_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of a folder of inputs, without publishing anything."""
+    return patient_summary(staged_patients(spark, data_dir), staged_visits(spark, data_dir))
+
+
 def visit_totals(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The summary's three measures for each non-null patient id of staged visits, registered or not."""
     return (

@@ -1,9 +1,10 @@
-"""When rows are loaded: how late, and whether a day's volume is what it should be.
+"""When rows are loaded: how late, what is still to come, and whether a day's volume is what it should be.
 
 Rows are first counted per day, so every window here holds at most one row per calendar day.
 """
 
 from collections.abc import Mapping
+from datetime import date
 from fractions import Fraction
 from functools import reduce
 
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import load_date, month_of
-from carestrata.functions.measures import amount_sum, count_sum, quantile_position
+from carestrata.functions.measures import amount_sum, count_sum, quantile_position, share
 from carestrata.functions.nulls import present
 from carestrata.plans.staging import with_known_date
+from carestrata.storage.scratch import materialize
 
 _BASELINE_WEEKS = 4
 
@@ -46,6 +48,39 @@ def load_lag(visits: DataFrame, late_after_days: int) -> DataFrame:
     )
 
 
+def month_completeness(visits: DataFrame, as_of: date, open_months: int) -> DataFrame:
+    """For each of the ``open_months`` before that of ``as_of``: the rows loaded, and those to expect in the end.
+
+    The earlier, settled months show what share of a month's rows is loaded by the same age. Only loads
+    before the month of ``as_of`` are used, and only those at most ``open_months`` after the visit's month.
+    """
+    this_month, visit_month = month_of(F.lit(as_of)), month_of("visit_date")
+    delay, age = F.col("delay"), F.months_between(this_month, "visit_month").cast("int") - 1
+    counts = materialize(
+        visits.where(load_date() < this_month)
+        .groupBy(visit_month.alias("visit_month"), month_of(load_date()).alias("load_month"))
+        .count()
+    )
+    counts = counts.withColumn("delay", F.months_between("load_month", "visit_month").cast("int"))
+    counts = counts.withColumn("age", age).where(delay.between(0, open_months))
+
+    loaded_by_age = count_sum(F.when(delay <= F.col("age"), F.col("count")))
+    shares = (
+        counts.where(F.col("age") >= open_months)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(open_months - 1))))
+        .groupBy("age")
+        .agg(share(loaded_by_age, F.sum("count")).alias("loaded_share"))
+    )
+    expected_rows = share(F.col("loaded_rows"), F.col("loaded_share"))
+    return (
+        counts.where(F.col("age") < open_months)
+        .groupBy("visit_month", "age")
+        .agg(F.sum("count").alias("loaded_rows"))
+        .join(shares, "age", "left")
+        .select("visit_month", "loaded_rows", "loaded_share", expected_rows.alias("expected_rows"))
+    )
+
+
 def load_anomalies(tables: Mapping[str, DataFrame], factor: float) -> DataFrame:
     """Each table's loaded rows on every calendar day, against the same weekday of the four weeks before.
 

@@ -1,6 +1,7 @@
 """Data-quality reports on a folder of inputs."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,13 @@ def late_visit_lag(spark: SparkSession, data_dir: str, late_after_days: int = 30
     return loads.load_lag(staged_visits(spark, data_dir), late_after_days)
 
 
+def open_month_estimates(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1), open_months: int = 12
+) -> DataFrame:
+    """How complete each recent month is, and how many rows it should have once the late ones are in."""
+    return loads.month_completeness(staged_visits(spark, data_dir), as_of, open_months)
+
+
 def daily_load_anomalies(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Each day's loaded rows against the same weekday in earlier weeks, to spot missed or doubled loads."""
     return loads.load_anomalies(_raw_tables(spark, data_dir), factor)

@@ -9,7 +9,7 @@ from carestrata.functions.measures import amount_sum, ceil_div, floor_div, share
 from carestrata.functions.nulls import present, zero_if_null
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.keyed import greatest_per_key
-from carestrata.operators.ordered import SUM, with_earlier
+from carestrata.operators.ordered import with_earlier
 from carestrata.plans.staging import with_known_date
 from carestrata.plans.summary import PATIENT_KEY, registered_ids, visit_totals
 from carestrata.sources.codes import with_listed_code
@@ -39,7 +39,7 @@ def concentration(patients: DataFrame, visits: DataFrame) -> DataFrame:
     ids = registered_ids(patients)
     n_patients = ids.count()
     spends = ids.join(visit_totals(visits), "patient_id", "left").groupBy(zero_if_null("total_spent").alias("spent"))
-    runs = with_earlier(spends.count(), "ahead", SUM, F.col("count"), [], [F.desc("spent")])
+    runs = with_earlier(spends.count(), "ahead", F.sum, F.col("count"), [], [F.desc("spent")])
 
     ahead, percent = zero_if_null("ahead"), F.col("top_percent")
     through = ahead + F.col("count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.incremental.current import current_patients
 from carestrata.plans.staging import STG_PATIENTS, staged_patients, staged_visits
-from carestrata.plans.summary import patient_summary
+from carestrata.plans.summary import summary_of_inputs
 from carestrata.reports import activity, billing, patients
 from carestrata.sources.inputs import read_input
 from carestrata.storage.scratch import materialize
@@ -35,8 +35,7 @@ def top_diagnoses_per_month(spark: SparkSession, data_dir: str, places: int = 10
 
 def top_spenders(spark: SparkSession, data_dir: str, ranks: int = 100) -> DataFrame:
     """The summary rows with the highest spend, ties included."""
-    summary = patient_summary(staged_patients(spark, data_dir), staged_visits(spark, data_dir))
-    return patients.highest_spend(materialize(summary), ranks)
+    return patients.highest_spend(materialize(summary_of_inputs(spark, data_dir)), ranks)
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

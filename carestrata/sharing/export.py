@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import keyed_token
@@ -18,13 +18,24 @@ def pseudonymize(summary: DataFrame, secret: str) -> DataFrame:
     return summary.select(
         keyed_token(F.col("patient_id"), secret).alias("patient_token"),
         "gender",
-        F.year("birth_date").alias("birth_year"),
+        _birth_year(),
         "total_visits",
         "total_spent",
-        F.year("latest_visit_date").alias("latest_visit_year"),
+        _latest_visit_year(),
     )
 
 
+def small_groups(summary: DataFrame, min_patients: int) -> DataFrame:
+    """The exported combinations of gender, birth year and latest visit year that too few patients share.
+
+    Somebody who knows these three facts about a person could pick out that person's row despite the
+    token. A row without an id counts as a patient of its own.
+    """
+    patients = F.count_distinct("patient_id") + F.count_if(F.col("patient_id").isNull())
+    groups = summary.groupBy("gender", _birth_year(), _latest_visit_year()).agg(patients.alias("patients"))
+    return groups.where(F.col("patients") < min_patients)
+
+
 def export_summary(summary: DataFrame, folder: Folder, secret: str) -> Folder:
     """Write the pseudonymous summary to ``<folder>/current``, and return that folder.
 
@@ -38,3 +49,11 @@ def export_summary(summary: DataFrame, folder: Folder, secret: str) -> Folder:
             (folder / current.name).rename(folder / f"_superseded/{uuid4().hex}")
         draft.rename(current)
     return current
+
+
+def _birth_year() -> Column:
+    return F.year("birth_date").alias("birth_year")
+
+
+def _latest_visit_year() -> Column:
+    return F.year("latest_visit_date").alias("latest_visit_year")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.measures import amount_sum
 from carestrata.functions.nulls import zero_if_null
-from carestrata.plans.staging import staged_patients, staged_visits
-from carestrata.plans.summary import patient_summary
-from carestrata.sharing.export import export_summary
+from carestrata.plans.summary import summary_of_inputs
+from carestrata.sharing.export import export_summary, small_groups
 from carestrata.sharing.sample import write_sample
 from carestrata.sources.inputs import read_input
 from carestrata.storage.scratch import scratch_folder
@@ -30,10 +29,15 @@ def pseudonymous_summary_export(spark: SparkSession, data_dir: str, secret: str
     if not secret:
         _log.warning("%s is not set, so this export's tokens will match no other export", SECRET_VARIABLE)
         secret = secrets.token_hex()
-    summary = patient_summary(staged_patients(spark, data_dir), staged_visits(spark, data_dir))
+    summary = summary_of_inputs(spark, data_dir)
     return spark.read.parquet(export_summary(summary, scratch_folder(spark, "export"), secret).uri)
 
 
+def export_disclosure_risks(spark: SparkSession, data_dir: str, min_patients: int = 5) -> DataFrame:
+    """The groups in the pseudonymous export that are small enough to single a person out."""
+    return small_groups(summary_of_inputs(spark, data_dir), min_patients)
+
+
 def sample_patients_with_visits(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Store a sample of patients with all their records and visits, and measure each patient in it."""
     sample_dir = scratch_folder(spark, "sample").uri

@@ -19,6 +19,8 @@ from carestrata.storage.scratch import materialize
 from carestrata.storage.tables import Table
 from carestrata.storage.warehouse import Warehouse
 
+REJECTED = "rejected"
+
 _BATCH_PREFIX = "files-"
 _ORIGIN = columns(file_name=TEXT, line_no=LongType(), loaded_at=MOMENT)
 _QUARANTINE = StructType([*_ORIGIN, *columns(line_text=TEXT, reason=TEXT)])
@@ -50,23 +52,25 @@ class FileLoader:
         batch_id = _BATCH_PREFIX + uuid4().hex
         pending = lookup_join(lines, self.outcomes.read().select("file_name"), ["file_name"], "anti")
         stamped = pending.distinct().withColumn("loaded_at", moment(load_time(lines.sparkSession)))
-        records = materialize(self._parse(stamped))
-
         is_bad = ~F.col("status").isin(LOADED, HEADER)
-        is_rejected = F.lit(whole_files) & (F.col("bad_records") > 0)
+        records = materialize(self._parse(stamped).withColumn("line_text", F.when(is_bad, F.col("line_text"))))
+
         outcomes = records.groupBy("file_name", "loaded_at").agg(
             F.count_if(F.col("status") != HEADER).alias("records"),
             F.count_if(is_bad).alias("bad_records"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
+            F.when(F.bool_or(is_bad) & whole_files, REJECTED).otherwise(LOADED).alias("status"),
         )
         good = records.where(F.col("status") == LOADED).select(*self._stored_schema.names)
         if whole_files:
-            good = lookup_join(good, outcomes.where(is_rejected).select("file_name"), ["file_name"], "anti")
+            outcomes = materialize(outcomes)
+            rejected_files = outcomes.where(F.col("status") == REJECTED).select("file_name")
+            good = lookup_join(good, rejected_files, ["file_name"], "anti")
         else:
             bad = records.where(is_bad).withColumnRenamed("status", "reason").select(*_QUARANTINE.names)
             self._append_missing_files(self.quarantine, bad, batch_id)
         self._append_missing_files(self._target, good, batch_id)
-        self.outcomes.append(outcomes.withColumn("status", F.when(is_rejected, "rejected").otherwise(LOADED)), batch_id)
+        self.outcomes.append(outcomes, batch_id)
 
     def loaded_rows(self) -> DataFrame:
         """The raw rows that came from files, each with its file_name, line_no and loaded_at."""
@@ -80,7 +84,8 @@ class FileLoader:
 
     def _append_missing_files(self, table: Table, rows: DataFrame, batch_id: str) -> None:
         """Append ``rows``, except for files that a stopped load stored without recording their outcome."""
-        unrecorded = {each for each in table.batch_ids() if each.startswith(_BATCH_PREFIX)} - self.outcomes.batch_ids()
+        file_loads = {each for each in table.appended_ids() if each.startswith(_BATCH_PREFIX)}
+        unrecorded = file_loads - self.outcomes.batch_ids()
         if unrecorded:
             stored_files = table.read(_ORIGIN, unrecorded).select("file_name").distinct()
             rows = lookup_join(rows, stored_files, ["file_name"], "anti")

@@ -1,22 +1,36 @@
-"""Reading the input tables, which lie side by side in one folder as ``<name>.parquet``."""
+"""Reading the input tables of one folder.
 
-from pyspark.sql import DataFrame, SparkSession
+An input is the Parquet file or folder ``<name>.parquet``, or a stored table of that name. So the folder
+of a warehouse's raw layer is a folder of inputs too, and every query can run on it.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from carestrata.schemas import INPUTS, verify_schema
+from carestrata.storage.folders import Folder
+from carestrata.storage.tables import versions
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input lies as plain Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path under which an input's Parquet files lie."""
+    table = Folder(spark, data_dir) / name
+    stored = versions(table)
+    return (table / stored[-1]).uri if stored else input_path(data_dir, name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema. A missing table is an error."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+    return _scan(spark.read.schema(INPUTS[name]), locate_input(spark, data_dir, name))
 
 
 def read_verified_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_input`, but a column that the files lack is an error too, instead of all nulls."""
-    verify_schema(name, spark.read.parquet(input_path(data_dir, name)).schema)
+    verify_schema(name, _scan(spark.read, locate_input(spark, data_dir, name)).schema)
     return read_input(spark, data_dir, name)
 
 
@@ -26,3 +40,8 @@ def read_next_batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
         "raw_patients": read_input(spark, data_dir, "new_patients").drop("arrival_id"),
         "raw_visits": read_input(spark, data_dir, "new_visits").drop("arrival_id"),
     }
+
+
+def _scan(reader: DataFrameReader, path: str) -> DataFrame:
+    # The subfolders of a stored table are batches, while those of plain Parquet are partitions.
+    return reader.parquet(path, recursiveFileLookup=not path.endswith(".parquet"))

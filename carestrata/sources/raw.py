@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from carestrata.schemas import MOMENT, RAW_TABLES, SchemaMismatch, verify_schema
-from carestrata.sources.inputs import input_path, read_verified_input
+from carestrata.sources.inputs import locate_input, read_verified_input
 from carestrata.storage.tables import Table
 from carestrata.storage.warehouse import Warehouse
 
@@ -63,8 +63,9 @@ def reload_sources(warehouse: Warehouse, data_dir: str) -> None:
 
 def attach_source(warehouse: Warehouse, data_dir: str, name: str) -> None:
     """Publish an input as a raw table where it lies, for builds that need not change or copy it."""
-    schema = read_verified_input(warehouse.spark, data_dir, name).schema
-    warehouse.raw.attach(name, input_path(data_dir, name), schema)
+    path = locate_input(warehouse.spark, data_dir, name)
+    verify_schema(name, warehouse.spark.read.parquet(path, recursiveFileLookup=True).schema)
+    warehouse.raw.attach(name, path, RAW_TABLES[name])
 
 
 def read_source(warehouse: Warehouse, name: str) -> DataFrame:

@@ -21,7 +21,8 @@ _CSV_RECORD = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(_VISIT_FIELDS) - 1}}}\z"
 _PLAIN_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 _PATIENT_FIELDS = columns(**dict.fromkeys(RAW_PATIENTS.names, TEXT))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEALED_LINE = columns(values=ArrayType(_PATIENT_FIELDS), damaged=TEXT)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def parse_visit_csv(lines: DataFrame) -> DataFrame:
@@ -55,21 +56,24 @@ def parse_patient_json(lines: DataFrame) -> DataFrame:
     time, while an explicit null stays null.
     """
     line = F.col("line_text")
-    # Spark ignores whatever follows the first JSON value. Parsed inside an array, the line must lead
-    # straight to a closing element, which holds the line's own hash so that no line can imitate it.
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(',{"patient_id":"'), seal, F.lit('"}]'))
-    parsed = lines.withColumn("_values", F.from_json(sealed, ArrayType(_PATIENT_FIELDS), _STRICT_JSON))
-    record, closing = F.get("_values", 0), F.get("_values", 1)
+    # Spark ignores whatever follows the first JSON value. So the line is parsed inside an array, where it
+    # must be the only element between two seals. These hold its own hash, which no line can imitate.
+    mark = F.xxhash64(line).cast("string")
+    seal = F.concat(F.lit('{"patient_id":"'), mark, F.lit('"}'))
+    sealed = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
+    parsed = lines.withColumn("_json", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON))
+    opening, record, closing = (F.get("_json.values", place) for place in range(3))
+    is_sealed = opening["patient_id"].eqNullSafe(mark) & closing["patient_id"].eqNullSafe(mark)
+    is_one_object = is_sealed & record.isNotNull() & F.col("_json.damaged").isNull()
 
     given_text = record["created_at"]
     given = parse_moment(given_text)
     status = (
-        F.when(record.isNull() | ~closing["patient_id"].eqNullSafe(seal), "malformed")
+        F.when(~is_one_object, "malformed")
         .when(given_text.isNotNull() & given.isNull(), "bad_timestamp")
         .otherwise(LOADED)
     )
     omitted = ~F.array_contains(F.json_object_keys(line), "created_at")
     created_at = F.when(given_text.isNotNull(), given).when(omitted, F.col("loaded_at"))
     fields = {name: record[name] for name in RAW_PATIENTS.names}
-    return parsed.withColumns({**fields, "status": status, "created_at": created_at}).drop("_values")
+    return parsed.withColumns({**fields, "status": status, "created_at": created_at}).drop("_json")

@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 

@@ -37,6 +37,11 @@ def checked_batch_id(batch_id: str) -> str:
     return batch_id
 
 
+def versions(folder: Folder) -> list[str]:
+    """The names of the versions in a table's folder, oldest first; none if no table is stored there."""
+    return [name for name in folder.names() if _VERSION.fullmatch(name)]
+
+
 def register_parquet(spark: SparkSession, name: str, uri: str, schema: StructType, defaults: Mapping[str, str]) -> None:
     """Point the external table ``name`` at the Parquet files under ``uri``. No file is touched."""
     _require_replaceable(spark, name)
@@ -65,7 +70,7 @@ class Table:
         self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(versions(self.folder))
 
     def read(self, schema: StructType | None = None, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The rows stored at this moment, or only those of some appended batches.
@@ -87,7 +92,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention job may remove."""
-        return [(self.folder / name).uri for name in self._versions()[:-1]]
+        return [(self.folder / name).uri for name in versions(self.folder)[:-1]]
 
     def create_if_missing(self, schema: StructType, defaults: Mapping[str, str] | None = None) -> None:
         """Start the table without rows. ``defaults`` maps columns to SQL for ``INSERT`` to fill them with."""
@@ -117,11 +122,13 @@ class Table:
         """Add all of ``rows`` or none. Returns False, and adds nothing, for a batch id seen before."""
         batch_id = checked_batch_id(batch_id or uuid4().hex)
         self.create_if_missing(rows.schema)
-        if batch_id in self.batch_ids():
+        version = self._current()
+        target = version / (_BATCH_PREFIX + batch_id)
+        if target.exists() or batch_id in _manifest(version)["batch_ids"]:
             return False
         with self._draft() as draft:
             rows.write.mode("append").parquet(draft.uri)
-            draft.rename(self._current() / (_BATCH_PREFIX + batch_id))
+            draft.rename(target)
         self.spark.catalog.refreshTable(self.name)
         return True
 
@@ -139,6 +146,10 @@ class Table:
             self._publish(draft, target, rows.schema, _manifest(self._current())["defaults"], applied | {batch_id})
         return True
 
+    def compact(self, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the many small files of appended batches as a few large ones. The batches' ids are kept."""
+        self.merge(f"compaction-{uuid4().hex}", rewrite)
+
     def register(self) -> None:
         """Point the catalog name at the newest version."""
         version = self._current()
@@ -161,17 +172,14 @@ class Table:
         if len(self._written) > _VERSIONS_KEPT:
             self._written.pop(0).remove()
 
-    def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if _VERSION.fullmatch(name)]
-
     def _current(self) -> Folder:
-        versions = self._versions()
-        if not versions:
+        stored = versions(self.folder)
+        if not stored:
             raise FileNotFoundError(f"nothing is stored for {self.name} in {self.folder.uri}")
-        return self.folder / versions[-1]
+        return self.folder / stored[-1]
 
     def _next_version(self) -> Folder:
-        last = max((int(name[1:]) for name in self._versions()), default=0)
+        last = max((int(name[1:]) for name in versions(self.folder)), default=0)
         return self.folder / f"v{last + 1:08d}"
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from carestrata.functions.nulls import present
-from carestrata.incremental.summary import IncrementalSummary, concerning
+from carestrata.incremental.summary import COMPACT_AFTER, IncrementalSummary, concerning
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
 from carestrata.plans.summary import PATIENT_KEY, SUMMARY_KEYS, summary_keys
@@ -49,7 +49,10 @@ def start_key_checks(warehouse: Warehouse, raw_patients: DataFrame, every: str |
             batch = seen.read(batch_ids=[batch_id])
             return concerning(stored, batch, "anti").unionByName(key_warnings(concerning(seen.read(), batch)))
 
-        return warnings.merge(batch_id, refreshed)
+        is_new = warnings.merge(batch_id, refreshed)
+        if len(seen.appended_ids()) >= COMPACT_AFTER:
+            seen.compact(lambda rows: _first_loads(rows, SUMMARY_KEYS))
+        return is_new
 
     keys = summary_keys(STG_PATIENTS.apply(raw_patients), ["created_at"])
     return start_stream(warehouse, KEY_WARNINGS, keys, store, every)

@@ -45,6 +45,21 @@ def test_from_inputs_to_an_export(run, awkward_dir, tmp_path, monkeypatch, capsy
     assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["check_report", "fct_patient_summary"]
 
 
+def test_a_batch_is_merged_once(run, awkward_dir, tmp_path):
+    run("load", awkward_dir)
+    for _ in range(2):
+        assert run("merge", "current_visits", f"{awkward_dir}/new_visits.parquet", "--batch-id", "next") == 0
+    run("sql", "TABLE {analytics}.current_visits", "--out", tmp_path / "out")
+    assert_same(pq.read_table(tmp_path / "out"), expected(awkward_dir, "incremental", "merged_visits"))
+
+
+def test_queries_run_on_a_warehouses_raw_layer(run, awkward_dir, tmp_path):
+    run("load", awkward_dir)
+    (raw_layer,) = (tmp_path / "warehouse").glob("raw_*")
+    assert main(["query", "spend_reconciliation", str(raw_layer), "--out", str(tmp_path / "out")]) == 0
+    assert_same(pq.read_table(tmp_path / "out"), expected(awkward_dir, "quality", "reconciliation"))
+
+
 def test_delivered_files_reach_the_staging_view(run, tmp_path, capsys):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "one.jsonl").write_text('{"patient_id": "P1", "first_name": "ané"}\nnot a record\n')

@@ -16,7 +16,7 @@ from carestrata.operators.checks import ChecksFailed, check_report, not_null, re
 from carestrata.operators.components import connected_components
 from carestrata.operators.joins import fan_out_join, lookup_join
 from carestrata.operators.keyed import changed_rows
-from carestrata.operators.ordered import GREATEST, LEAST, SUM, asof_join, with_earlier
+from carestrata.operators.ordered import asof_join, with_earlier
 from carestrata.operators.quantiles import exact_quantiles
 from carestrata.operators.similarity import similar_texts
 from carestrata.operators.skew import find_hot_keys
@@ -78,12 +78,12 @@ def test_join_with_keys_hot_on_either_side_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize(("fold", "keys"), [(SUM, ["key"]), (GREATEST, ["key"]), (LEAST, ["key"]), (SUM, [])])
+@pytest.mark.parametrize(("fold", "keys"), [(F.sum, ["key"]), (F.max, ["key"]), (F.min, ["key"]), (F.sum, [])])
 def test_running_folds_equal_a_plain_window(spark, fold, keys):
-    rows = frame(spark, skewed_rows(4, 300, ["hot", "warm"]), "key string, n int")
+    rows = frame(spark, skewed_rows(4, 300, ["hot", "warm", None]), "key string, n int")
     value = F.when(~F.col("n").between(100, 220), F.hash("n"))
     earlier = Window.partitionBy(*keys).orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.withColumn("so_far", fold.aggregate(value).over(earlier))
+    plain = rows.withColumn("so_far", fold(value).over(earlier))
     assert bag(with_earlier(rows, "so_far", fold, value, keys, [F.desc("n")])) == bag(plain)
 
 

@@ -54,6 +54,7 @@ STATEMENTS = {
     "repeated_patient_ids": ("quality", "repeated_patients"),
     "repeated_visit_ids": ("quality", "repeated_visits"),
     "late_visit_lag": ("quality", "load_lag"),
+    "open_month_estimates": ("quality", "month_completeness"),
     "daily_load_anomalies": ("quality", "load_anomalies"),
     "diagnosis_spend_rollup": ("reports", "spend_by_diagnosis"),
     "spend_by_age_and_gender": ("reports", "spend_by_demographics"),
@@ -75,6 +76,7 @@ STATEMENTS = {
     "frequent_diagnosis_sets": ("journeys", "diagnosis_sets"),
     "patient_identity_clusters": ("identity", "persons"),
     "similar_patient_names": ("identity", "similar_ids"),
+    "export_disclosure_risks": ("sharing", "small_groups"),
 }
 QUERIES = all_queries()
 SETTINGS = {"small_dir": {}, "awkward_dir": AT_SCALE, "empty_dir": {}}

@@ -27,6 +27,18 @@ def parsed(spark, parse, texts, *columns):
     return [row[1:] for row in sorted(tuples(records.select("line_no", *columns)))]
 
 
+def damaged(line, characters):
+    """Many made-up corruptions of a line, each with up to three characters inserted, replaced or cut."""
+    rng, variants = random.Random(0), set()
+    for _ in range(20_000):
+        text = line
+        for _ in range(rng.randrange(1, 4)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", *characters]) + text[place + rng.randrange(2) :]
+        variants.add(text)
+    return sorted(variants)
+
+
 def delivered(spark, files):
     rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(["header", *texts], 1)]
     return frame(spark, rows, FILE_LINES)
@@ -101,6 +113,27 @@ def test_a_json_line_is_exactly_one_strict_object(spark):
     assert parsed(spark, parse_patient_json, broken, "status") == [("malformed",)] * len(broken)
 
 
+def test_damaged_json_is_judged_as_a_strict_parser_judges_it(spark):
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    lines = damaged('{"dob":"a\\n","x":[1,{"y":""}],"gender":""}', '{}[]":,\\\t1 ')
+    lines += ['{"dob":"\\x}', '{}],"values":[{}']
+    statuses = parsed(spark, parse_patient_json, lines, "status")
+    assert [line for line, (status,) in zip(lines, statuses) if (status == "loaded") != is_object(line)] == []
+
+
+def test_damaged_csv_that_loads_has_the_fields_that_a_strict_reader_finds(spark):
+    lines = damaged('a,"b,""c",,"",1', '", \\a')
+    found = parsed(spark, parse_visit_csv, lines, "status", "visit_id", "patient_id", "visit_date", "diagnosis_code")
+    loaded = {line: fields for line, (status, *fields) in zip(lines, found) if status != "malformed"}
+    assert 100 < len(loaded) < len(lines) - 100
+    assert loaded == {line: [field or None for field in next(csv.reader([line], strict=True))[:-1]] for line in loaded}
+
+
 def test_json_values_keys_and_load_time(spark):
     lines = {
         '{"dob": "a", "dob": "b", "DOB": "c"}': ("b", LOADED_AT),
