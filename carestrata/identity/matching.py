@@ -24,7 +24,7 @@ def persons(raw_patients: DataFrame, visits: DataFrame) -> DataFrame:
 
     Ids are linked by records with the same names and birth date, through chains of any length.
     """
-    identities = _identities(raw_patients)
+    identities = materialize(_identities(raw_patients))
     # Linking each id to the least id of its identity connects the same ids as linking all pairs would.
     anchors = identities.groupBy(*IDENTITY).agg(F.min("patient_id").alias("anchor"), F.count("*").alias("ids"))
     links = lookup_join(identities, anchors.where(F.col("ids") > 1), IDENTITY, "inner").select("patient_id", "anchor")

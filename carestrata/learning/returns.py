@@ -32,7 +32,7 @@ def predict_returns(
     """(patient_id, visit_date, returned, risk) for each patient day from ``first_day`` through ``last_day``.
 
     A logistic regression is trained on the days whose whole follow-up lies before ``first_day``. A day's
-    features look only at that day and the year before it.
+    features look only at that day and earlier ones.
     """
     day = F.col("visit_date")
     followed_up, tested = day < first_day - timedelta(days=days), day.between(first_day, last_day)

@@ -8,10 +8,17 @@ scattered over many tasks, and the matching rows of the other side are copied to
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.operators.skew import HotKeys, find_hot_keys
+from carestrata.functions.nulls import present
+from carestrata.operators.skew import find_hot_keys, hot_key_rows, row_scatter
+from carestrata.session import shuffle_partitions
+from carestrata.storage.scratch import materialize
+
+# Salts fall on tasks by hash, so it takes many more salts than tasks to load the tasks evenly.
+_SALTS_PER_TASK = 4
+_FEWEST_SALTS = 128
 
 
 def lookup_join(
@@ -30,23 +37,38 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(rows if skew_from is None else skew_from, keys)
-    rows, lookup, salt = _salt(rows, lookup, hot, "_salt")
-    return rows.join(lookup, [*keys, *salt], how).drop(*salt)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    salts = F.when(hot.matches(), _salts_for(F.lit(hot.most_rows), rows.sparkSession)).otherwise(1)
+    scattered = rows.withColumn("_salt", F.pmod(row_scatter(rows), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
-    """Join two tables in which a key may be hot on either side, or on both."""
-    salted_left, salted_right, left_salt = _salt(left, right, find_hot_keys(left, keys), "_left_salt")
-    salted_right, salted_left, right_salt = _salt(salted_right, salted_left, find_hot_keys(right, keys), "_right_salt")
-    salts = [*left_salt, *right_salt]
-    if how == "inner" or not right_salt:
-        return salted_left.join(salted_right, [*keys, *salts], how).drop(*salts)
-    # One copy of a left row cannot tell whether another found a partner, so lone rows are found apart.
-    pairs = salted_left.join(salted_right, [*keys, *salts]).drop(*salts)
-    alone = lookup_join(left, right.select(*keys).distinct(), keys, "anti")
-    return pairs.unionByName(alone, allowMissingColumns=True)
+    """Join two tables that may both have many rows per key.
+
+    A few thousand rows on each side already give too many pairs for one task, and a sample would miss
+    that. So the keys are counted, and a key that gives too many rows is scattered on its larger side.
+    """
+    right = right.where(present(*keys))
+    heavy = _heavy_keys(left, right, keys)
+    if heavy.isEmpty():
+        return left.join(right, list(keys), how)
+
+    def salted(rows: DataFrame, side: str) -> DataFrame:
+        salts, is_copied = F.coalesce("_salts", F.lit(1)), F.col("_smaller_side").eqNullSafe(side)
+        own_salt = F.array(F.pmod(row_scatter(rows), salts))
+        salt = F.explode(F.when(is_copied, F.sequence(F.lit(0), salts - 1)).otherwise(own_salt))
+        marked = lookup_join(rows.withColumn("_key", F.struct(*keys)), heavy, ["_key"])
+        return marked.select(*rows.columns, is_copied.alias(f"_{side}_copied"), salt.alias("_salt"))
+
+    # A left row is copied only if it has partners, so a copy that met none of them is no lone row.
+    is_spare_copy = F.col("_left_copied") & F.col("_right_copied").isNull()
+    joined = salted(left, "left").join(salted(right, "right"), [*keys, "_salt"], how)
+    return joined.where(~is_spare_copy).drop("_salt", "_left_copied", "_right_copied")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -55,8 +77,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def _salt(skewed: DataFrame, other: DataFrame, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with a salt column, and that column's name as a further join key, if any key is hot."""
-    if not hot:
-        return skewed, other, []
-    return skewed.withColumn(name, hot.one_salt(skewed)), other.withColumn(name, hot.every_salt()), [name]
+def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that give or hold too many rows, each as a struct so that a null key can be looked up too."""
+    n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    n_rows = F.greatest(n_left, F.lit(1)).cast("double") * F.greatest(n_right, F.lit(1))
+    salts = _salts_for(F.col("_rows"), left.sparkSession)
+    return materialize(
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(n_rows.alias("_rows"), F.when(n_left < n_right, "left").otherwise("right").alias("_smaller_side"))
+        .where(F.col("_rows") > hot_key_rows(left.sparkSession))
+        .select(F.struct(*keys).alias("_key"), salts.alias("_salts"), "_smaller_side")
+    )
+
+
+def _salts_for(n_rows: Column, spark: SparkSession) -> Column:
+    tasks = F.least(F.ceil(n_rows / hot_key_rows(spark)), F.lit(shuffle_partitions(spark)))
+    return F.greatest(tasks * _SALTS_PER_TASK, F.lit(_FEWEST_SALTS))

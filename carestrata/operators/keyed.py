@@ -34,6 +34,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, values: Sequence[str
     new = changes.select(key, F.struct(*values).alias("_after"))
     if fits_broadcast(new):
         # A full join cannot broadcast, and would shuffle the whole target for the sake of a small batch.
+        # As keys are unique, the known keys are no more than the batch and fit a broadcast too.
         known = old.join(F.broadcast(new), key, "semi").select(key)
         inserted = new.join(F.broadcast(known), key, "anti")
         matched = old.join(F.broadcast(new), key, "left").unionByName(inserted, allowMissingColumns=True)

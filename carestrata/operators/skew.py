@@ -3,32 +3,28 @@
 Which keys count as hot decides only how the work is spread, never the result.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.quoting import sql_name
-from carestrata.session import shuffle_partitions
 
 HOT_KEY_ROWS = "spark.carestrata.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Any further key holds under a ten-thousandth of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 10_000
-# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the hot values of some key columns, and how many salts they need. False if there are none."""
+    """Hashes of the hot values of some key columns, and the estimated rows of the hottest. False if none."""
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
-    salts: int
+    most_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -38,31 +34,26 @@ class HotKeys:
         key = ", ".join(map(sql_name, self.columns))
         return F.expr(f"xxhash64({key}) IN ({', '.join(f'{each}L' for each in self.hashes)})")
 
-    def one_salt(self, rows: DataFrame) -> Column:
-        """A salt that spreads the rows of each hot key, and is 0 for all other keys."""
-        return F.when(self.matches(), F.pmod(row_scatter(rows), F.lit(self.salts))).otherwise(0).cast("int")
 
-    def every_salt(self) -> Column:
-        """A generator that repeats a row once for each salt that its key can have."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.matches(), self.salts - 1).otherwise(0)))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is too much for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys, null included, that a sample puts above ``spark.carestrata.hotKeyRows`` rows."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    """The keys, null included, that a sample of the key columns shows to be hot."""
+    hot_rows = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     heaviest = (
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key"))
-        .count()
-        .where(F.col("count") > hot_rows * fraction)
-        .orderBy(F.desc("count"))
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > hot_rows)
+        .orderBy(F.desc("rows"))
         .take(_MOST_HOT_KEYS)
     )
-    tasks_needed = math.ceil(max((row["count"] for row in heaviest), default=1) / (hot_rows * fraction))
-    salts = _SALTS_PER_TASK * min(tasks_needed, shuffle_partitions(rows.sparkSession))
-    return HotKeys(tuple(keys), tuple(row.key for row in heaviest), salts)
+    return HotKeys(tuple(keys), tuple(each.key for each in heaviest), heaviest[0].rows if heaviest else 0)
 
 
 def row_scatter(rows: DataFrame) -> Column:

@@ -54,17 +54,15 @@ def month_completeness(visits: DataFrame, as_of: date, open_months: int) -> Data
     The earlier, settled months show what share of a month's rows is loaded by the same age. Only loads
     before the month of ``as_of`` are used, and only those at most ``open_months`` after the visit's month.
     """
-    this_month, visit_month = month_of(F.lit(as_of)), month_of("visit_date")
-    delay, age = F.col("delay"), F.months_between(this_month, "visit_month").cast("int") - 1
-    counts = materialize(
-        visits.where(load_date() < this_month)
-        .groupBy(visit_month.alias("visit_month"), month_of(load_date()).alias("load_month"))
-        .count()
+    this_month = month_of(F.lit(as_of))
+    months = month_of("visit_date").alias("visit_month"), month_of(load_date()).alias("load_month")
+    counts = (
+        materialize(visits.where(load_date() < this_month).groupBy(*months).count())
+        .withColumn("delay", F.months_between("load_month", "visit_month").cast("int"))
+        .withColumn("age", F.months_between(this_month, "visit_month").cast("int") - 1)
+        .where(F.col("delay").between(0, open_months))
     )
-    counts = counts.withColumn("delay", F.months_between("load_month", "visit_month").cast("int"))
-    counts = counts.withColumn("age", age).where(delay.between(0, open_months))
-
-    loaded_by_age = count_sum(F.when(delay <= F.col("age"), F.col("count")))
+    loaded_by_age = count_sum(F.when(F.col("delay") <= F.col("age"), F.col("count")))
     shares = (
         counts.where(F.col("age") >= open_months)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(open_months - 1))))

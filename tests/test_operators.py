@@ -63,10 +63,11 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_salting_spreads_even_exact_copies(spark):
-    copies = spark.range(0, 6400, 1, 64).select(F.least("id", F.lit(0)).alias("key"))
+@pytest.mark.parametrize("key", range(-4, 1))
+def test_salting_spreads_even_exact_copies(spark, key):
+    copies = spark.range(0, 6400, 1, 64).select(F.least("id", F.lit(key)).alias("key"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert largest_partition(lookup_join(copies, spark.range(3).toDF("key"), ["key"], "inner")) < 6400 / 3
+        assert largest_partition(lookup_join(copies, spark.range(-4, 3).toDF("key"), ["key"], "inner")) < 6400 / 3
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -77,6 +78,12 @@ def test_join_with_keys_hot_on_either_side_equals_a_plain_join(spark, how):
     assert bag(fan_out_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
+def test_a_key_that_is_large_only_in_its_pairs_is_spread(spark):
+    left, right = (spark.range(2000).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(n)) for n in "ab")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert largest_partition(fan_out_join(left, right, ["key"])) < 2000 * 2000 / 3
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize(("fold", "keys"), [(F.sum, ["key"]), (F.max, ["key"]), (F.min, ["key"]), (F.sum, [])])
 def test_running_folds_equal_a_plain_window(spark, fold, keys):

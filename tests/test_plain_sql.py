@@ -1,12 +1,15 @@
 """Every query with an exact result, against its statement in plain SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from carestrata.catalogue import all_queries
+from carestrata.plain_sql import plain_sql
 from carestrata.session import session_settings
-from tests.support import AT_SCALE, assert_same, expected
+from tests.support import AT_SCALE, assert_same, bag, expected, physical_plan, run_sql
 
 STATEMENTS = {
     "source_scan": ("sources", "raw_visits"),
@@ -86,14 +89,16 @@ SETTINGS = {"small_dir": {}, "awkward_dir": AT_SCALE, "empty_dir": {}}
 def runs(spark, request):
     """A folder of inputs and the selected queries' pending results. Such small jobs are run side by side."""
     data_dir = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     names = [params["name"] for params in selected if params["runs"] == request.param]
     with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         yield data_dir, {name: pool.submit(result_of, name, spark, data_dir) for name in names}
 
 
 def result_of(name, spark, data_dir):
-    return QUERIES[name](spark, data_dir).toArrow()
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    return result.toArrow()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -102,3 +107,29 @@ def test_query_equals_its_statement(runs, empty_dir, name):
     wanted = expected(data_dir, *STATEMENTS[name])
     assert len(wanted) > 0 or data_dir == empty_dir
     assert_same(results[name].result(), wanted)
+
+
+@pytest.mark.parametrize(
+    ("name", "parameters", "default_sql", "changed_sql"),
+    [
+        ("summary_at_past_loads", {"dates": [date(year, 1, 1) for year in (2027, 2025, 2026)]}, "2024-01", "2027-01"),
+        ("late_visit_lag", {"late_after_days": 1}, "> 30", "> 1"),
+        ("daily_load_anomalies", {"factor": 4}, " 2 THEN", " 4 THEN"),
+        ("top_diagnoses_per_month", {"places": 2}, "<= 10", "<= 2"),
+        ("top_spenders", {"ranks": 330}, "<= 100", "<= 330"),
+        ("overdue_chronic_patients", {"as_of": date(2025, 6, 1)}, "2026-01-01", "2025-06-01"),
+        ("amount_outliers", {"factor": 1.5}, "+ 3 * (", "+ 1.5 * ("),
+        ("care_episodes", {"quiet_days": 7}, "> 30", "> 7"),
+        ("index_visit_windows", {"period_days": 90}, "+ 30", "+ 90"),
+        ("return_rate_by_diagnosis", {"days": 3}, "+ 30", "+ 3"),
+        ("comorbidity_pairs", {"min_patients": 2}, ">= 5", ">= 2"),
+        ("frequent_diagnosis_sets", {"min_patients": 2, "min_support": 0.02}, "10, n / 200", "2, n / 50"),
+        ("similar_patient_names", {"max_edits": 0}, "edits <= 2", "edits <= 0"),
+    ],
+)
+def test_parameters_change_the_result_as_they_change_the_statement(
+    spark, small_dir, name, parameters, default_sql, changed_sql
+):
+    wanted = run_sql(small_dir, plain_sql(*STATEMENTS[name]).replace(default_sql, changed_sql))
+    assert bag(wanted) != bag(expected(small_dir, *STATEMENTS[name]))
+    assert_same(QUERIES[name](spark, small_dir, **parameters), wanted)

@@ -1,16 +1,19 @@
 """Each streaming job on awkward rows, in three batches, with a crash just before the second is committed."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carestrata.plans.staging import staged_patients
+from carestrata.plans.summary import summary_keys
 from carestrata.schemas import RAW_TABLES
 from carestrata.streaming import patients, visits
 from carestrata.streaming.runner import read_landing
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same, bag, expected, stop
+from tests.support import arrow_table, assert_same, bag, expected, physical_plan, stop
 
 TABLES = awkward_tables()
 
@@ -78,6 +81,11 @@ def test_key_warnings_do_not_depend_on_arrival(run_with_crash, warehouse, awkwar
     assert_same(stored, expected(awkward_dir, "streaming", "key_warnings"))
 
 
+def test_key_warnings_keep_two_rows_per_id_before_they_rank(spark, awkward_dir):
+    keys = summary_keys(staged_patients(spark, awkward_dir), ["created_at"])
+    assert re.search(r"WindowGroupLimit .* 2, Partial", physical_plan(patients.key_warnings(keys)))
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_early_visits_are_resolved_by_load_time_alone(run_with_crash, warehouse, awkward_dir):
     stored = run_with_crash(patients.start_early_visits, warehouse.analytics.table(patients.EARLY_VISITS), *RAW_TABLES)
