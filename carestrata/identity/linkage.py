@@ -59,9 +59,9 @@ def link_records(raw_patients: DataFrame) -> DataFrame:
     """Candidate pairs of ids with ``match_probability``, ``match_weight`` and how each field agrees.
 
     Candidates share one of first name, last name and birth date and are within two edits on the other
-    two together, or share two while one record lacks the third. Ids whose records agree on all three are
-    each paired with the least of them, which stands for them in other pairs. So the result grows with
-    the records, not with their square, and is meant to be clustered at a chosen probability.
+    two together, or share two while the third is missing or changed. Records that share two or all three
+    are each paired with one anchor of their group, not with one another. So the result grows with the
+    records, not with their square, and is meant to be clustered at a chosen probability.
     """
     records = materialize(_records(raw_patients))
     candidates = materialize(_compared(_candidate_pairs(records)))
@@ -122,7 +122,7 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     identity = F.struct(*IDENTITY).alias("identity")
     representatives = identities.select(identity, F.col("record").alias("b"))
     equal = lookup_join(records.select(identity, record.alias("a")), representatives, ["identity"]).drop("identity")
-    return equal.unionByName(_nearly_equal(identities)).unionByName(_equal_but_for_a_gap(identities))
+    return equal.unionByName(_nearly_equal(identities)).unionByName(_equal_in_two_fields(identities))
 
 
 def _by_field(identities: DataFrame) -> DataFrame:
@@ -145,11 +145,16 @@ def _nearly_equal(identities: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _equal_but_for_a_gap(identities: DataFrame) -> DataFrame:
-    known, has_gap = ["field", "others"], F.col("value").isNull()
-    complete = _by_field(identities).where(~has_gap).select(*known, F.col("record").alias("a"))
-    gapped = _by_field(identities).where(has_gap).select(*known, F.col("record").alias("b"))
-    return lookup_join(complete, gapped, known, "inner").select("a", "b")
+def _equal_in_two_fields(identities: DataFrame) -> DataFrame:
+    """Each such group's pairs with one anchor: the record that lacks the third field, else the least in it."""
+    shared = ["field", "others"]
+    members = _by_field(identities)
+    anchors = (
+        members.groupBy(*shared)
+        .agg(F.min(F.struct("value", "record"))["record"].alias("b"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    return lookup_join(members, materialize(anchors), shared, "inner").select(F.col("record").alias("a"), "b")
 
 
 def _random_pairs(records: DataFrame) -> DataFrame:

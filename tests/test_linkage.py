@@ -31,6 +31,7 @@ def test_miswritten_duplicates_are_found_and_namesakes_are_not(spark):
         lambda first, last, dob: (misspelt(first), last, wrong_year(dob)),
         lambda first, last, dob: (first, last, f"{dob[5:7]}/{dob[8:]}/{dob[:4]}"),
         lambda first, last, dob: (None, last, dob),
+        lambda first, last, dob: (first, name(), dob),
     ]
     first_names, last_names = [name() for _ in range(150)], [name() for _ in range(400)]
     records, duplicates = [], set()
