@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.summary import (
     PATIENT_KEY,
-    SUMMARY,
     SUMMARY_KEYS,
     SUMMARY_MEASURES,
     combine_totals,
@@ -32,14 +31,15 @@ def concerning(rows: DataFrame, batch: DataFrame, how: Literal["semi", "anti"] =
 
 
 class IncrementalSummary:
-    """The summary table, and two staging tables from which any patient's rows can be recomputed.
+    """The summary of all increments so far; the first increment is usually everything already loaded.
 
-    One holds the keys of every patient row. The other holds visit totals per id, also for ids that are
-    not registered yet, so that a late patient takes earlier visits. Old visits are never read again,
-    and both tables are compacted whenever ``compact_after`` increments have piled up.
+    Any patient's rows can be recomputed from two staging tables. One holds the keys of every patient row.
+    The other holds visit totals per id, also for ids that are not registered yet, so that a late patient
+    takes earlier visits without these being read again. Both are compacted whenever ``compact_after``
+    increments have piled up.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = SUMMARY, compact_after: int = COMPACT_AFTER):
+    def __init__(self, warehouse: Warehouse, name: str = "incremental_summary", compact_after: int = COMPACT_AFTER):
         self._compact_after = compact_after
         self.table = warehouse.analytics.table(name)
         self.table.create_if_missing(summary_schema(*SUMMARY_KEYS, *SUMMARY_MEASURES))

@@ -49,13 +49,13 @@ INPUTS = {
 }
 
 
-def verify_schema(name: str, found: StructType) -> None:
-    """Raise unless ``found`` has every column declared for the input ``name``, with its type."""
+def verify_schema(name: str, found: StructType, declared: StructType | None = None) -> None:
+    """Raise unless ``found`` has every declared column with its type; by default those of the input ``name``."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
-        for field in INPUTS[name]
-        if types.get(field.name) != field.dataType.simpleString()
+        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name.lower(), 'missing')}"
+        for field in declared or INPUTS[name]
+        if types.get(field.name.lower()) != field.dataType.simpleString()
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")

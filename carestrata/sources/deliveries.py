@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from carestrata.functions.nulls import present
 from carestrata.operators.joins import lookup_join
 from carestrata.schemas import MOMENT, RAW_TABLES, TEXT, columns
 from carestrata.sources.raw import load_time, moment, raw_table
@@ -49,6 +50,7 @@ class FileLoader:
         its file instead, and nothing of that file is stored. Outcomes are recorded last, so running
         again after a stop completes the load.
         """
+        self._forget_if_reloaded()
         batch_id = _BATCH_PREFIX + uuid4().hex
         pending = lookup_join(lines, self.outcomes.read().select("file_name"), ["file_name"], "anti")
         stamped = pending.distinct().withColumn("loaded_at", moment(load_time(lines.sparkSession)))
@@ -74,7 +76,7 @@ class FileLoader:
 
     def loaded_rows(self) -> DataFrame:
         """The raw rows that came from files, each with its file_name, line_no and loaded_at."""
-        return self._target.read(self._stored_schema).where(F.col("file_name").isNotNull())
+        return self._target.read(self._stored_schema).where(present("file_name"))
 
     def line_outcomes(self) -> DataFrame:
         """Every stored or quarantined record with its ``status``; only stored ones have field values."""
@@ -82,10 +84,15 @@ class FileLoader:
         set_aside = self.quarantine.read().select(*_ORIGIN.names, F.col("reason").alias("status"))
         return stored.unionByName(set_aside, allowMissingColumns=True)
 
+    def _forget_if_reloaded(self) -> None:
+        """Reloading the raw table discards the rows of all files, so these may then be loaded again."""
+        if not _file_loads(self.outcomes.batch_ids()) <= self._target.batch_ids():
+            for table in (self.quarantine, self.outcomes):
+                table.replace(table.read().limit(0))
+
     def _append_missing_files(self, table: Table, rows: DataFrame, batch_id: str) -> None:
         """Append ``rows``, except for files that a stopped load stored without recording their outcome."""
-        file_loads = {each for each in table.appended_ids() if each.startswith(_BATCH_PREFIX)}
-        unrecorded = file_loads - self.outcomes.batch_ids()
+        unrecorded = _file_loads(table.appended_ids()) - self.outcomes.batch_ids()
         if unrecorded:
             stored_files = table.read(_ORIGIN, unrecorded).select("file_name").distinct()
             rows = lookup_join(rows, stored_files, ["file_name"], "anti")
@@ -100,3 +107,7 @@ def visit_csv_loader(warehouse: Warehouse) -> FileLoader:
 def patient_json_loader(warehouse: Warehouse) -> FileLoader:
     """The loader of JSON-lines files into ``raw_patients``."""
     return FileLoader(warehouse, "raw_patients", parse_patient_json)
+
+
+def _file_loads(batch_ids: set[str]) -> set[str]:
+    return {each for each in batch_ids if each.startswith(_BATCH_PREFIX)}

@@ -70,6 +70,10 @@ def attach_source(warehouse: Warehouse, data_dir: str, name: str) -> None:
 
 def read_source(warehouse: Warehouse, name: str) -> DataFrame:
     """A raw table by name. It is an error if the table is missing or lacks a declared column."""
+    table = warehouse.raw.table(name)
+    if table.exists():
+        # Another process may have loaded rows since this session last listed the table's files.
+        table.register()
     rows = warehouse.raw.read(name)
     verify_schema(name, rows.schema)
     return rows

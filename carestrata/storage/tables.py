@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carestrata.functions.quoting import sql_name, sql_text
+from carestrata.schemas import verify_schema
 from carestrata.storage.folders import Folder, OwnFolder, draft_in
 
 _MANIFEST = "_manifest.json"
@@ -46,7 +47,9 @@ def register_parquet(spark: SparkSession, name: str, uri: str, schema: StructTyp
     """Point the external table ``name`` at the Parquet files under ``uri``. No file is touched."""
     _require_replaceable(spark, name)
     if spark.catalog.tableExists(name):
-        if spark.table(name).schema.simpleString() == schema.simpleString():
+        known = spark.table(name).schema
+        with_default = {field.name for field in known if "CURRENT_DEFAULT" in field.metadata}
+        if known.simpleString() == schema.simpleString() and with_default == set(defaults):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(uri)}")
             return
         spark.sql(f"DROP TABLE {name}")
@@ -123,9 +126,10 @@ class Table:
         batch_id = checked_batch_id(batch_id or uuid4().hex)
         self.create_if_missing(rows.schema)
         version = self._current()
-        target = version / (_BATCH_PREFIX + batch_id)
-        if target.exists() or batch_id in _manifest(version)["batch_ids"]:
+        target, manifest = version / (_BATCH_PREFIX + batch_id), _manifest(version)
+        if target.exists() or batch_id in manifest["batch_ids"]:
             return False
+        verify_schema(self.name, rows.schema, StructType.fromJson(manifest["schema"]))
         with self._draft() as draft:
             rows.write.mode("append").parquet(draft.uri)
             draft.rename(target)

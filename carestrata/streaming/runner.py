@@ -1,6 +1,6 @@
 """Reading landing folders as streams, and running a stream into warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from carestrata.session import session_settings
 from carestrata.storage.warehouse import Warehouse
 
 # State that grows with the data belongs on disk, and only its changes should be uploaded after a batch.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every state partition is saved after every batch, so a few rows of state should not have thousands.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def start_stream(
     store: Callable[[DataFrame, str], bool],
     every: str | None,
     output_mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch of ``rows`` to ``store``, with a batch id that is the same if the batch is replayed.
 
@@ -49,7 +51,7 @@ def start_stream(
 
     progress = warehouse.root / f"_streams/{name}"
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress.uri).foreachBatch(handle)
-    with session_settings(rows.sparkSession, _LARGE_STATE if large_state else {}):
+    with session_settings(rows.sparkSession, settings or {}):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -8,7 +8,7 @@ from carestrata.functions.dates import load_date
 from carestrata.functions.measures import amount_sum
 from carestrata.plans.staging import STG_VISITS
 from carestrata.storage.warehouse import Warehouse
-from carestrata.streaming.runner import start_stream
+from carestrata.streaming.runner import LARGE_STATE, SMALL_STATE, start_stream
 
 STAGED_VISITS = "staged_visits"
 DISTINCT_VISITS = "distinct_visits"
@@ -40,7 +40,7 @@ def start_dropping_copies(warehouse: Warehouse, raw_visits: DataFrame, every: st
         .where("is_new")
         .select(*raw_visits.columns)
     )
-    return start_stream(warehouse, DISTINCT_VISITS, unseen, table.append, every, "update", large_state=True)
+    return start_stream(warehouse, DISTINCT_VISITS, unseen, table.append, every, "update", LARGE_STATE)
 
 
 def start_load_monitor(warehouse: Warehouse, raw_visits: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -66,4 +66,4 @@ def start_load_monitor(warehouse: Warehouse, raw_visits: DataFrame, every: str |
     def store(all_days: DataFrame, batch_id: str) -> bool:
         return table.merge(batch_id, lambda _: all_days)
 
-    return start_stream(warehouse, LOAD_MONITOR, counts, store, every, "complete")
+    return start_stream(warehouse, LOAD_MONITOR, counts, store, every, "complete", SMALL_STATE)

@@ -13,6 +13,7 @@ from carestrata.plans.summary import SUMMARY, patient_summary
 from carestrata.schemas import RAW_PATIENTS, RAW_VISITS
 from carestrata.session import session_settings
 from carestrata.sources.raw import append_raw, reload_raw
+from carestrata.storage.warehouse import Warehouse
 from tests.support import bag, failing, frame, physical_plan
 
 CLEAN_PATIENTS = [("E1", "ana", "lee", "F", "1990-02-28"), ("E2", "bo", "kim", "M", "2000-02-29")]
@@ -93,6 +94,14 @@ def test_a_stopped_write_is_retried_after_a_minute_with_the_old_table_intact(spa
     assert bag(loaded.analytics.read(SUMMARY)) == bag(CLEAN_SUMMARY + ODD_SUMMARY)
 
 
+def test_a_build_sees_what_another_process_loaded(spark, loaded):
+    build(loaded)
+    elsewhere = Warehouse(spark.newSession(), loaded.root.uri, *[loaded.raw.schema] * 3)
+    append_raw(elsewhere, "raw_patients", frame(spark, ODD_PATIENTS[:1], RAW_PATIENTS))
+    build(loaded)
+    assert bag(loaded.analytics.read(SUMMARY)) == bag(CLEAN_SUMMARY + ODD_SUMMARY[:1])
+
+
 def test_a_second_failure_fails_the_run(loaded):
     attempts = []
 

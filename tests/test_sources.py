@@ -14,7 +14,7 @@ from carestrata.session import session_settings
 from carestrata.sources.deliveries import visit_csv_loader
 from carestrata.sources.inputs import input_path, read_verified_input
 from carestrata.sources.lines import read_lines
-from carestrata.sources.raw import append_raw, attach_source, moment, raw_table, read_source
+from carestrata.sources.raw import append_raw, attach_source, moment, raw_table, read_source, reload_raw
 from carestrata.sources.records import parse_patient_json, parse_visit_csv
 from tests.support import bag, frame, stop, tuples
 
@@ -86,6 +86,13 @@ def test_an_attached_source_is_not_appended_to(spark, warehouse, awkward_dir):
     assert not read_source(warehouse, "raw_visits").isEmpty()
 
 
+def test_a_source_that_is_reloaded_after_being_attached_stamps_inserts(spark, warehouse, awkward_dir):
+    attach_source(warehouse, awkward_dir, "raw_visits")
+    reload_raw(warehouse, "raw_visits", spark.range(0).toDF("visit_id"))
+    spark.sql(f"INSERT INTO {warehouse.raw.qualified('raw_visits')} (visit_id) VALUES ('a')")
+    assert read_source(warehouse, "raw_visits").first().created_at
+
+
 def test_csv_fields_come_back_as_they_were_written(spark):
     rng = random.Random(0)
     records = [["".join(rng.choices('a "\\,\t#\'é𝔓;', k=rng.randrange(5))) for _ in range(4)] for _ in range(3000)]
@@ -170,6 +177,15 @@ def test_a_load_that_stopped_before_recording_is_completed_without_doubling(spar
     assert bag(counts) == bag([("first", 2, 1), ("second", 2, 1)])
 
 
+def test_files_load_again_after_the_raw_table_was_reloaded(spark, warehouse):
+    loader, lines = visit_csv_loader(warehouse), delivered(spark, {"file": ["a,,,,1", "cut"]})
+    loader.load(lines)
+    reload_raw(warehouse, "raw_visits", frame(spark, [("b",)], "visit_id string"))
+    loader.load(lines)
+    assert bag(read_source(warehouse, "raw_visits").select("visit_id")) == bag("ab")
+    assert loader.outcomes.read().count() == loader.quarantine.read().count() == 1
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"long file.csv": [f"line {n}" * (n % 4) for n in range(600)], "a+b 5%é.csv": ["", "only"]}
     for name, lines in files.items():

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from carestrata.schemas import SchemaMismatch
 from carestrata.storage.folders import Folder
 from carestrata.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from carestrata.storage.tables import Table
@@ -46,6 +47,13 @@ def test_batches_are_whole_and_applied_once(spark, warehouse):
     assert ids(warehouse.raw.read("numbers")) == [0, 2, 10]
 
 
+def test_a_batch_of_other_types_is_refused(spark, warehouse):
+    table = warehouse.raw.table("numbers")
+    table.append(spark.range(1))
+    with pytest.raises(SchemaMismatch):
+        table.append(spark.range(1).selectExpr("'one' AS id"))
+
+
 def test_a_merge_fails_rather_than_undo_another_writer(spark, warehouse):
     table = warehouse.raw.table("numbers")
     table.replace(spark.range(1))
