@@ -68,10 +68,11 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowS
 def _by_range(
     rows: DataFrame, name: str, fold: Fold, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
+    n_ranges = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the ranges are stored before two branches rely on them.
     ranged = materialize(
         rows.withColumn("_tie", row_scatter(rows))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_tie")
+        .repartitionByRange(n_ranges, *keys, *order, "_tie")
         .select(*rows.columns, value.alias("_value"), F.spark_partition_id().alias("_range"))
     )
     part = [*keys, "_range"]
@@ -83,6 +84,8 @@ def _by_range(
     )
     return (
         ranged.unionByName(opening_rows, allowMissingColumns=True)
+        # Hashed to tasks, some ranges would share one while others stood idle.
+        .repartitionById(n_ranges, "_range")
         .withColumn(name, folded_values.over(_earlier_rows(part, [F.desc("_opens"), *order])))
         .where(F.col("_opens").isNull())
         .select(*rows.columns, name)

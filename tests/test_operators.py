@@ -94,6 +94,13 @@ def test_running_folds_equal_a_plain_window(spark, fold, keys):
     assert bag(with_earlier(rows, "so_far", fold, value, keys, [F.desc("n")])) == bag(plain)
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_one_ordered_group_is_shared_evenly_by_all_tasks(spark, keys):
+    rows = spark.range(8000).withColumn("key", F.least("id", F.lit(0)))
+    assert largest_partition(with_earlier(rows, "ahead", F.sum, F.lit(1), keys, ["id"]).where("ahead = id")) < 1300
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_asof_join_takes_the_greatest_row_not_after_the_time(spark):
     rng = random.Random(5)
