@@ -105,6 +105,11 @@ def _stream(options: argparse.Namespace) -> None:
     start(warehouse, *streams, every=options.every).awaitTermination()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the small files that a stream has appended to its table. Stop the stream first."""
+    _warehouse(options).staging.table(options.table).compact()
+
+
 def _export(options: argparse.Namespace) -> None:
     """Export the pseudonymous summary to <folder>/current, keyed by $CARESTRATA_EXPORT_SECRET."""
     secret = os.environ.get(SECRET_VARIABLE)
@@ -197,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
     stream.add_argument("--files", type=int, help="most files per batch")
 
+    appended_by_streams = [visits.STAGED_VISITS, visits.DISTINCT_VISITS]
+    warehouse_command("compact", _compact).add_argument("table", choices=appended_by_streams)
+
     warehouse_command("export", _export).add_argument("folder")
 
     sql = warehouse_command("sql", _sql)

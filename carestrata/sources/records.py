@@ -18,6 +18,8 @@ _VISIT_FIELDS = columns(visit_id=TEXT, patient_id=TEXT, visit_date=TEXT, diagnos
 # RFC 4180: a field is quoted, with inner quotes doubled, or holds no quote, comma or line break.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _CSV_RECORD = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(_VISIT_FIELDS) - 1}}}\z"
+# By default the reader swallows a NUL before a quote; a line break cannot occur within a line.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 _PLAIN_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 _PATIENT_FIELDS = columns(**dict.fromkeys(RAW_PATIENTS.names, TEXT))
@@ -32,7 +34,7 @@ def parse_visit_csv(lines: DataFrame) -> DataFrame:
     fields are null, amounts are rounded half away from zero, and dates stay text.
     """
     line = F.col("line_text")
-    record = F.when(line.rlike(_CSV_RECORD), F.from_csv(line, _VISIT_FIELDS.toDDL(), {"escape": '"'}))
+    record = F.when(line.rlike(_CSV_RECORD), F.from_csv(line, _VISIT_FIELDS.toDDL(), _CSV_OPTIONS))
     fields = lines.withColumn("_record", record).withColumns(
         {name: F.nullif(F.col("_record")[name], F.lit("")) for name in _VISIT_FIELDS.names}
     )

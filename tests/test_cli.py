@@ -72,6 +72,8 @@ def test_a_stream_catches_up_and_stops(run, awkward_dir, tmp_path):
     (tmp_path / "landing" / "raw_visits").mkdir(parents=True)
     shutil.copy(f"{awkward_dir}/raw_visits.parquet", tmp_path / "landing" / "raw_visits")
     assert run("stream", "staged_visits", tmp_path / "landing") == 0
+    assert run("compact", "staged_visits") == 0
+    assert run("stream", "staged_visits", tmp_path / "landing") == 0
     assert run("sql", "TABLE {stg}.staged_visits", "--out", tmp_path / "out") == 0
     assert_same(pq.read_table(tmp_path / "out"), expected(awkward_dir, "plans", "staged_visits"))
 

@@ -95,13 +95,14 @@ def test_a_source_that_is_reloaded_after_being_attached_stamps_inserts(spark, wa
 
 def test_csv_fields_come_back_as_they_were_written(spark):
     rng = random.Random(0)
-    records = [["".join(rng.choices('a "\\,\t#\'é𝔓;', k=rng.randrange(5))) for _ in range(4)] for _ in range(3000)]
+    characters = "a \"\\,\t#'é𝔓;\0\r\ufeff\u2028"
+    records = [["".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(4)] for _ in range(3000)]
     records.append(['a "long", note ' * 2000, "", "", ""])
     text = io.StringIO()
     for record in records:
         csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow([*record, "1"])
     fields = ["visit_id", "patient_id", "visit_date", "diagnosis_code"]
-    found = parsed(spark, parse_visit_csv, text.getvalue().splitlines(), "status", *fields)
+    found = parsed(spark, parse_visit_csv, text.getvalue().split("\r\n")[:-1], "status", *fields)
     assert found == [("loaded", *[field or None for field in record]) for record in records]
 
 
