@@ -20,6 +20,7 @@ from carestrata.session import build_session
 from carestrata.sharing.export import export_summary
 from carestrata.sharing.queries import SECRET_VARIABLE
 from carestrata.sources.deliveries import patient_json_loader, visit_csv_loader
+from carestrata.sources.inputs import has_input, read_verified_input
 from carestrata.sources.lines import read_lines
 from carestrata.sources.raw import append_raw, read_source, reload_sources
 from carestrata.storage.folders import Folder
@@ -61,8 +62,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Replace both raw tables from a folder of inputs."""
-    reload_sources(_warehouse(options), options.data_dir)
+    """Replace both raw tables from a folder of inputs, and the code list if the folder has one."""
+    warehouse, codes = _warehouse(options), "diagnosis_codes"
+    reload_sources(warehouse, options.data_dir)
+    if has_input(warehouse.spark, options.data_dir, codes):
+        warehouse.raw.table(codes).replace(read_verified_input(warehouse.spark, options.data_dir, codes))
 
 
 def _append(options: argparse.Namespace) -> None:

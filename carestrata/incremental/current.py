@@ -11,6 +11,7 @@ from carestrata.operators.checks import require_pass
 from carestrata.operators.keyed import greatest_per_key, upsert
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
 from carestrata.plans.summary import key_report, patient_summary
+from carestrata.schemas import verify_schema
 from carestrata.storage.tables import Table
 
 PATIENT_DETAILS = ("first_name", "last_name", "gender", "dob")
@@ -44,12 +45,14 @@ def merge_patients(table: Table, batch: DataFrame, batch_id: str) -> bool:
 
     The table's ``action`` column says what the latest merge did to each row.
     """
+    verify_schema("new_patients", batch.schema)
     changes = greatest_per_key(batch.where(present("patient_id")), ["patient_id"], ["arrival_id"])
     return table.merge(batch_id, lambda stored: upsert(stored, changes, "patient_id", PATIENT_DETAILS))
 
 
 def merge_visits(table: Table, batch: DataFrame, batch_id: str) -> bool:
     """Like :func:`merge_patients`, except that visits without an id match nothing and are all kept."""
+    verify_schema("new_visits", batch.schema)
     changes = greatest_per_key(batch.where(_has_visit_id()), ["visit_id"], ["arrival_id"])
 
     def without_id(rows: DataFrame, action: str) -> DataFrame:

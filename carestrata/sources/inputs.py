@@ -23,6 +23,11 @@ def locate_input(spark: SparkSession, data_dir: str, name: str) -> str:
     return (table / stored[-1]).uri if stored else input_path(data_dir, name)
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds this input."""
+    return Folder(spark, locate_input(spark, data_dir, name)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema. A missing table is an error."""
     return _scan(spark.read.schema(INPUTS[name]), locate_input(spark, data_dir, name))

@@ -56,8 +56,9 @@ def test_a_batch_is_merged_once(run, awkward_dir, tmp_path):
 def test_queries_run_on_a_warehouses_raw_layer(run, awkward_dir, tmp_path):
     run("load", awkward_dir)
     (raw_layer,) = (tmp_path / "warehouse").glob("raw_*")
-    assert main(["query", "spend_reconciliation", str(raw_layer), "--out", str(tmp_path / "out")]) == 0
-    assert_same(pq.read_table(tmp_path / "out"), expected(awkward_dir, "quality", "reconciliation"))
+    for name, statement in (("spend_reconciliation", "reconciliation"), ("raw_source_checks", "source_check_report")):
+        assert main(["query", name, str(raw_layer), "--out", str(tmp_path / name)]) == 0
+        assert_same(pq.read_table(tmp_path / name), expected(awkward_dir, "quality", statement))
 
 
 def test_delivered_files_reach_the_staging_view(run, tmp_path, capsys):

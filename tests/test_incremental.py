@@ -1,13 +1,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carestrata.incremental import current
 from carestrata.incremental.months import read_months, refresh_months
 from carestrata.incremental.summary import IncrementalSummary
 from carestrata.operators.checks import ChecksFailed
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
-from carestrata.schemas import RAW_PATIENTS, RAW_VISITS
+from carestrata.schemas import RAW_PATIENTS, RAW_VISITS, SchemaMismatch
 from carestrata.sources.inputs import read_input
 from carestrata.storage.folders import Folder
 from tests.awkward import awkward_tables
@@ -56,6 +57,19 @@ def test_a_replayed_visit_batch_adds_not_even_rows_without_an_id(spark, warehous
     assert_same(table.read(), expected(awkward_dir, "incremental", "merged_visits"))
 
 
+def test_a_merge_that_cannot_finish_leaves_the_table(spark, warehouse, awkward_dir):
+    table, batch = warehouse.analytics.table("visits"), read_input(spark, awkward_dir, "new_visits")
+    current.store_current_visits(table, read_input(spark, awkward_dir, "raw_visits"))
+    before = bag(table.read())
+    with pytest.raises(SchemaMismatch):
+        current.merge_visits(table, batch.withColumn("total_amount", F.col("total_amount").cast("double")), "next")
+    with pytest.raises(Exception, match="stopped by the test"):
+        unreadable = F.when(F.col("arrival_id") > 50, F.raise_error("stopped by the test")).otherwise("P1")
+        current.merge_visits(table, batch.withColumn("patient_id", unreadable), "next")
+    assert bag(warehouse.analytics.read("visits")) == before
+    assert current.merge_visits(table, batch, "next")
+
+
 def test_patients_merged_again_under_another_batch_id_stay_as_they_are(spark, warehouse, awkward_dir):
     table, batch = warehouse.analytics.table("patients"), read_input(spark, awkward_dir, "new_patients")
     current.store_current_patients(table, read_input(spark, awkward_dir, "raw_patients"))

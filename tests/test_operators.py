@@ -19,7 +19,7 @@ from carestrata.operators.keyed import changed_rows
 from carestrata.operators.ordered import asof_join, with_earlier
 from carestrata.operators.quantiles import exact_quantiles
 from carestrata.operators.similarity import similar_texts
-from carestrata.operators.skew import find_hot_keys
+from carestrata.operators.skew import find_hot_keys, row_scatter
 from carestrata.session import session_settings
 from tests.support import bag, frame, tuples
 
@@ -78,6 +78,12 @@ def test_join_with_keys_hot_on_either_side_equals_a_plain_join(spark, how):
     assert bag(fan_out_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
+def test_a_rerun_task_scatters_rows_to_the_same_places_in_any_order(spark):
+    rows = frame(spark, skewed_rows(11, 200, ["hot"]), "key string, n int").repartition(4, "n")
+    reordered = rows.sortWithinPartitions(F.desc("n"))
+    assert bag(rows.select("n", row_scatter(rows))) == bag(reordered.select("n", row_scatter(reordered)))
+
+
 def test_a_key_that_is_large_only_in_its_pairs_is_spread(spark):
     left, right = (spark.range(2000).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(n)) for n in "ab")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
