@@ -22,9 +22,9 @@ from carestrata.llm.html_blocks import PROSE_TAGS, Block, Element, read_blocks
 THRESHOLD = 0.35
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 # The share of its surroundings' ratios that passes into a box, inside an article and elsewhere.
-_INTO_ARTICLE_BOX, _INTO_BOX = 0.6, 0.2
+_INTO_ARTICLE_BOX, _INTO_BOX = 0.8, 0.2
 # What a path outside the article counts for, on a page that marks up an article.
-_OUTSIDE_ARTICLE = 0.2
+_OUTSIDE_ARTICLE = 0.05
 
 
 @dataclass(eq=False)
@@ -127,7 +127,7 @@ def _share_passed_into(element: Element) -> float:
 def _fuse(path: _Path) -> float:
     own_words = 1 - path.link_chars / path.n_chars
     placement = 1.0 if path.example.in_article else _OUTSIDE_ARTICLE
-    return sqrt(path.text_ratio * (1 + path.mark_ratio)) * own_words * placement
+    return path.text_ratio * (1 + path.mark_ratio) * own_words * placement
 
 
 def _headline(blocks: list[Block], chosen: list[int]) -> list[int]:
