@@ -1,6 +1,7 @@
 """The current version of every patient and visit, kept up to date by merging batches.
 
-Ties in load time are broken by the raw values, so the choice never depends on row order.
+Ties in load time are broken by the raw values, so the choice never depends on row order. A merge writes
+only the rows that it inserts or updates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import present
 from carestrata.operators.checks import require_pass
-from carestrata.operators.keyed import greatest_per_key, upsert
+from carestrata.operators.keyed import effective_changes, greatest_per_key
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
 from carestrata.plans.summary import key_report, patient_summary
 from carestrata.schemas import verify_schema
+from carestrata.storage.patches import Keying, adding, replacing
 from carestrata.storage.tables import Table
 
 PATIENT_DETAILS = ("first_name", "last_name", "gender", "dob")
 VISIT_DETAILS = ("patient_id", "visit_date", "diagnosis_code", "total_amount")
 _VISIT_PRECEDENCE = ("created_at", "total_amount", "patient_id", "visit_date", "diagnosis_code")
+_UNTOUCHED = {"action": "'unchanged'"}
 
 
 def current_patients(raw_patients: DataFrame) -> DataFrame:
@@ -30,14 +33,21 @@ def current_visits(raw_visits: DataFrame) -> DataFrame:
     return latest.unionByName(raw_visits.where(~_has_visit_id()))
 
 
+def last_arrivals(new_patients: DataFrame) -> DataFrame:
+    """The last row to arrive of each non-null patient id in a numbered batch."""
+    return greatest_per_key(new_patients.where(present("patient_id")), ["patient_id"], ["arrival_id"])
+
+
 def store_current_patients(table: Table, raw_patients: DataFrame) -> None:
     """Start, or start again, the table that :func:`merge_patients` keeps."""
-    table.replace(current_patients(raw_patients).select("patient_id", *PATIENT_DETAILS, _action("inserted")))
+    rows = current_patients(raw_patients).select("patient_id", *PATIENT_DETAILS, _inserted())
+    table.replace(rows, keying=Keying(["patient_id"], _UNTOUCHED))
 
 
 def store_current_visits(table: Table, raw_visits: DataFrame) -> None:
     """Start, or start again, the table that :func:`merge_visits` keeps."""
-    table.replace(current_visits(raw_visits).select("visit_id", *VISIT_DETAILS, _action("inserted")))
+    rows = current_visits(raw_visits).select("visit_id", *VISIT_DETAILS, _inserted())
+    table.replace(rows, keying=Keying(["visit_id"], _UNTOUCHED))
 
 
 def merge_patients(table: Table, batch: DataFrame, batch_id: str) -> bool:
@@ -46,23 +56,15 @@ def merge_patients(table: Table, batch: DataFrame, batch_id: str) -> bool:
     The table's ``action`` column says what the latest merge did to each row.
     """
     verify_schema("new_patients", batch.schema)
-    changes = greatest_per_key(batch.where(present("patient_id")), ["patient_id"], ["arrival_id"])
-    return table.merge(batch_id, lambda stored: upsert(stored, changes, "patient_id", PATIENT_DETAILS))
+    return table.patch(batch_id, lambda stored: _upsert(stored, last_arrivals(batch), "patient_id", PATIENT_DETAILS))
 
 
 def merge_visits(table: Table, batch: DataFrame, batch_id: str) -> bool:
     """Like :func:`merge_patients`, except that visits without an id match nothing and are all kept."""
     verify_schema("new_visits", batch.schema)
     changes = greatest_per_key(batch.where(_has_visit_id()), ["visit_id"], ["arrival_id"])
-
-    def without_id(rows: DataFrame, action: str) -> DataFrame:
-        return rows.where(~_has_visit_id()).select("visit_id", *VISIT_DETAILS, _action(action))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        with_id = upsert(stored.where(_has_visit_id()), changes, "visit_id", VISIT_DETAILS)
-        return with_id.unionByName(without_id(stored, "unchanged")).unionByName(without_id(batch, "inserted"))
-
-    return table.merge(batch_id, merged)
+    without_id = adding(batch.where(~_has_visit_id()).select("visit_id", *VISIT_DETAILS, _inserted()))
+    return table.patch(batch_id, lambda stored: _upsert(stored, changes, "visit_id", VISIT_DETAILS).union(without_id))
 
 
 def publish_deduplicated_summary(table: Table, raw_patients: DataFrame, raw_visits: DataFrame) -> None:
@@ -76,5 +78,9 @@ def _has_visit_id() -> Column:
     return F.col("visit_id").isNotNull() & (F.col("visit_id") != "")
 
 
-def _action(action: str) -> Column:
-    return F.lit(action).alias("action")
+def _upsert(stored: DataFrame, changes: DataFrame, key: str, details: tuple[str, ...]) -> DataFrame:
+    return replacing(effective_changes(stored, changes, key, details), is_new=F.col("action") == "inserted")
+
+
+def _inserted() -> Column:
+    return F.lit("inserted").alias("action")

@@ -1,11 +1,9 @@
 """A patient summary that is updated from increments and always equals a full rebuild."""
 
-from functools import reduce
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import present
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.summary import (
     PATIENT_KEY,
@@ -17,17 +15,17 @@ from carestrata.plans.summary import (
     summary_schema,
     visit_totals,
 )
+from carestrata.storage.patches import Keying, adding, replacing
+from carestrata.storage.tables import COMPACT_AFTER, Table
 from carestrata.storage.warehouse import Warehouse
 
-COMPACT_AFTER = 50
-
 
-def concerning(rows: DataFrame, batch: DataFrame, how: Literal["semi", "anti"] = "semi") -> DataFrame:
-    """The rows whose patient id, null included, occurs in ``batch``; with ``anti``, all other rows."""
+def concerning(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows whose patient id, null included, occurs in ``batch``."""
     # Wrapped in a struct, a null id matches itself like any other.
     key = F.struct("patient_id").alias("_id")
     ids = batch.select("patient_id").distinct().select(key)
-    return lookup_join(rows.select("*", key), ids, ["_id"], how).drop("_id")
+    return lookup_join(rows.select("*", key), ids, ["_id"], "semi").drop("_id")
 
 
 class IncrementalSummary:
@@ -35,14 +33,14 @@ class IncrementalSummary:
 
     Any patient's rows can be recomputed from two staging tables. One holds the keys of every patient row.
     The other holds visit totals per id, also for ids that are not registered yet, so that a late patient
-    takes earlier visits without these being read again. Both are compacted whenever ``compact_after``
-    increments have piled up.
+    takes earlier visits without these being read again. An increment writes only the summary rows that it
+    concerns. All three tables are compacted whenever ``compact_after`` increments have piled up.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "incremental_summary", compact_after: int = COMPACT_AFTER):
         self._compact_after = compact_after
         self.table = warehouse.analytics.table(name)
-        self.table.create_if_missing(summary_schema(*SUMMARY_KEYS, *SUMMARY_MEASURES))
+        self.table.create_if_missing(summary_schema(*SUMMARY_KEYS, *SUMMARY_MEASURES), keying=Keying(SUMMARY_KEYS))
         self._patients = warehouse.staging.table(f"{name}_patient_rows")
         self._patients.create_if_missing(summary_schema(*SUMMARY_KEYS))
         self._totals = warehouse.staging.table(f"{name}_visit_totals")
@@ -60,24 +58,24 @@ class IncrementalSummary:
             self._patients.append(summary_keys(patients), increment_id)
         if visits is not None:
             self._totals.append(visit_totals(visits), increment_id)
-        applied = self.table.merge(increment_id, lambda summary: self._refreshed(summary, increment_id))
+        applied = self.table.patch(increment_id, lambda _: self._recomputed(increment_id), self._compact_after)
         self._compact()
         return applied
 
-    def _refreshed(self, summary: DataFrame, increment_id: str) -> DataFrame:
+    def _recomputed(self, increment_id: str) -> DataFrame:
+        """The patch for one increment. Summary rows appear and change, but never go."""
         patients, totals = self._patients.read(), self._totals.read()
         if not self.table.batch_ids():
-            return summarize_totals(patients, combine_totals(totals, PATIENT_KEY))
+            return adding(summarize_totals(patients, combine_totals(totals, PATIENT_KEY)))
+
+        def arrived(table: Table) -> DataFrame:
+            return table.read(batch_ids=table.appended_ids() & {increment_id})
 
-        increments = [
-            table.read(batch_ids=[increment_id]).select("patient_id")
-            for table in (self._patients, self._totals)
-            if increment_id in table.appended_ids()
-        ]
-        affected = reduce(DataFrame.union, increments)
-        affected_totals = combine_totals(concerning(totals, affected), PATIENT_KEY)
-        recomputed = summarize_totals(concerning(patients, affected), affected_totals)
-        return concerning(summary, affected, "anti").unionByName(recomputed)
+        new_patients, has_id = arrived(self._patients), present("patient_id")
+        ids = new_patients.select("patient_id").union(arrived(self._totals).select("patient_id")).where(has_id)
+        # Rows without an id take no visits, so only the new ones among them need a summary row.
+        keys = concerning(patients.where(has_id), ids).unionByName(new_patients.where(~has_id))
+        return replacing(summarize_totals(keys, combine_totals(concerning(totals, ids), PATIENT_KEY)))
 
     def _compact(self) -> None:
         separate = self._patients.appended_ids() | self._totals.appended_ids()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.measures import ceil_div
 from carestrata.operators.joins import lookup_join
 from carestrata.session import shuffle_partitions
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize, materialize_steps
 
 _MASK_BITS = 63
 
@@ -53,7 +53,10 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     it, so baskets are never gathered by item, and only counts are shuffled. Items must come from a
     bounded list, as a basket's frequent items form one array.
     """
-    contents = contents.toDF("basket", "item")
+    return materialize_steps(lambda: _sets_by_size(contents.toDF("basket", "item"), min_baskets))
+
+
+def _sets_by_size(contents: DataFrame, min_baskets: int) -> DataFrame:
     singles = contents.select("basket", F.array("item").alias("items"), "item")
     levels = [_frequent(singles, min_baskets)]
     baskets = (

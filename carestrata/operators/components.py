@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize, materialize_steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that the two columns of ``links`` connect to another node.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. The result is a stored table.
     """
+    return materialize_steps(lambda: _contracted(links))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     edges = _distinct_edges(links.toDF("one", "other"))
     passes = []
     while not passes or not edges.isEmpty():

@@ -1,11 +1,11 @@
-"""Tables with one row per key: choosing that row, merging changes in, and comparing two states."""
+"""Tables with one row per key: choosing that row, finding what a batch changes, and comparing two states."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import fits_broadcast
+from carestrata.operators.joins import lookup_join
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,30 +18,19 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """``target`` after inserting or replacing the rows of ``changes``; both have one row per non-null key.
+def effective_changes(target: DataFrame, changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """The rows of ``changes`` that would alter ``target``; both have one row per non-null key.
 
-    A change replaces all ``values``, even with nulls. The added column ``action`` says whether the row
-    was ``inserted``, ``updated`` or left ``unchanged``.
+    A change replaces all ``values``, even with nulls. The added column ``action`` says whether the row would be
+    ``inserted`` or ``updated``. A small stored batch is broadcast, so the target is scanned but not shuffled.
     """
-    before, after = F.col("_before"), F.col("_after")
-    action = (
-        F.when(before.isNull(), "inserted")
-        .when(after.isNull() | before.eqNullSafe(after), "unchanged")
-        .otherwise("updated")
+    known = lookup_join(target, changes.select(key), [key], "semi", skew_from=changes)
+    before = F.col("_before")
+    return (
+        changes.join(known.select(key, F.struct(*values).alias("_before")), key, "left")
+        .where(~before.eqNullSafe(F.struct(*values)))
+        .select(key, *values, F.when(before.isNull(), "inserted").otherwise("updated").alias("action"))
     )
-    old = target.select(key, F.struct(*values).alias("_before"))
-    new = changes.select(key, F.struct(*values).alias("_after"))
-    if fits_broadcast(new):
-        # A full join cannot broadcast, and would shuffle the whole target for the sake of a small batch.
-        # As keys are unique, the known keys are no more than the batch and fit a broadcast too.
-        known = old.join(F.broadcast(new), key, "semi").select(key)
-        inserted = new.join(F.broadcast(known), key, "anti")
-        matched = old.join(F.broadcast(new), key, "left").unionByName(inserted, allowMissingColumns=True)
-    else:
-        matched = old.join(new, key, "full")
-    merged = matched.select(key, F.coalesce(after, before).alias("_row"), action.alias("action"))
-    return merged.select(key, "_row.*", "action")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,12 +26,20 @@ class Folder:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the path."""
+        return self._path.depth()
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
@@ -65,10 +73,11 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

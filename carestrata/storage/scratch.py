@@ -1,6 +1,9 @@
 """Working space on shared storage, for intermediate results that must outlive any one executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +11,17 @@ from carestrata.storage.folders import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
 
     Only a local session may leave that setting unset; it then works in the temporary folder.
     """
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         shared = f"file://{tempfile.gettempdir()}"
     folder = OwnFolder(Folder(spark, shared), f"carestrata-{purpose}")
@@ -29,7 +34,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").uri
+    return _stored(rows, _scoped_tables.get())
+
+
+def materialize_steps(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and remove the scratch tables that it needed on the way."""
+    outer = _scoped_tables.get()
+    with scratch_scope():
+        return _stored(compute(), outer)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes in a ``with`` block when the block ends."""
+    tables: list[OwnFolder] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for table in tables:
+            table.remove()
+
+
+def _stored(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "step")
+    if scope is not None:
+        scope.append(folder)
+    path = (folder / "rows").uri
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,30 +3,39 @@
 Overwriting a Parquet table in place loses it when the write fails. Here every write goes to a hidden
 draft folder, which one rename turns into the table's next version or into one more batch of it::
 
-    fct_patient_summary/v00000007/_manifest.json    columns, and the batches already merged in
-                                 /base/             the rows written with this version
-                                 /batch-<id>/       one folder for each appended batch
+    fct_patient_summary/v00000007/_manifest.json          columns, and the batches already merged in
+                                 /rows/base/              the rows written with this version
+                                 /rows/added/batch-<id>/  one folder for each appended batch or patch
 
-The catalog name then points at the newest version. The folders are the truth, so a table can be opened
-again without a metastore. Use one writer per table, on a file system that renames folders atomically.
+The catalog name then points at the newest version's rows; for a keyed table it is a view that applies the
+patches. The folders are the truth, so a table can be opened again without a metastore. Use one writer per
+table, on a file system that renames folders atomically.
 """
 
 import json
 import re
 from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.functions.quoting import sql_name, sql_text
 from carestrata.schemas import verify_schema
 from carestrata.storage.folders import Folder, OwnFolder, draft_in
+from carestrata.storage.patches import NUMBER, Keying, patch_schema, patched_sql
+from carestrata.storage.scratch import scratch_scope
+
+COMPACT_AFTER = 50
 
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v[0-9]{8}")
+_ROWS, _BASE, _ADDED = "rows", "rows/base", "rows/added"
 _BATCH_PREFIX = "batch-"
+_PATCHED_VIEW = "stored rows with their patches applied"
 # Of the versions that one process writes, this many stay for queries that are still reading them.
 _VERSIONS_KEPT = 5
 
@@ -45,8 +54,10 @@ def versions(folder: Folder) -> list[str]:
 
 def register_parquet(spark: SparkSession, name: str, uri: str, schema: StructType, defaults: Mapping[str, str]) -> None:
     """Point the external table ``name`` at the Parquet files under ``uri``. No file is touched."""
-    _require_replaceable(spark, name)
-    if spark.catalog.tableExists(name):
+    holder = _require_replaceable(spark, name)
+    if holder == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    elif holder:
         known = spark.table(name).schema
         with_default = {field.name for field in known if "CURRENT_DEFAULT" in field.metadata}
         if known.simpleString() == schema.simpleString() and with_default == set(defaults):
@@ -63,8 +74,29 @@ def register_parquet(spark: SparkSession, name: str, uri: str, schema: StructTyp
     )
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    schema: StructType
+    defaults: Mapping[str, str]
+    keying: Keying | None
+    batch_ids: Collection[str] = ()
+
+    @classmethod
+    def of(cls, version: Folder) -> "_Manifest":
+        found = json.loads(version.read_text(_MANIFEST))
+        keying = found["keying"] and Keying(**found["keying"])
+        return cls(StructType.fromJson(found["schema"]), found["defaults"], keying, found["batch_ids"])
+
+    def write(self, version: Folder) -> None:
+        content = {**asdict(self), "schema": self.schema.jsonValue(), "batch_ids": sorted(self.batch_ids)}
+        version.write_text(_MANIFEST, json.dumps(content))
+
+
 class Table:
-    """A stored table, published in the catalog under the qualified ``name``."""
+    """A stored table, published in the catalog under the qualified ``name``.
+
+    A table that is created with a ``keying`` takes patches; any other takes appended batches.
+    """
 
     def __init__(self, name: str, folder: Folder):
         self.name = name
@@ -75,39 +107,53 @@ class Table:
     def exists(self) -> bool:
         return bool(versions(self.folder))
 
+    def version(self) -> str:
+        """The name of the newest version."""
+        return self._current().name
+
     def read(self, schema: StructType | None = None, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The rows stored at this moment, or only those of some appended batches.
 
         A batch may carry columns beyond the table's; ask for them with ``schema``.
         """
         version = self._current()
-        folders = [version] if batch_ids is None else [version / (_BATCH_PREFIX + each) for each in batch_ids]
-        reader = self.spark.read.schema(schema or StructType.fromJson(_manifest(version)["schema"]))
-        return reader.option("recursiveFileLookup", True).parquet(*[folder.uri for folder in folders])
+        manifest = _Manifest.of(version)
+        schema = schema or manifest.schema
+        if batch_ids is not None:
+            return self._scan(schema, *(_batch_folder(version, each) for each in batch_ids))
+        if not manifest.keying:
+            return self._scan(schema, version / _ROWS)
+        select = patched_sql("{base}", "{patches}", schema.names, manifest.keying, len(_appended_ids(version)))
+        base, patches = self._scan(schema, version / _BASE), self._scan(patch_schema(schema), version / _ADDED)
+        return self.spark.sql(select, base=base, patches=patches)
 
     def appended_ids(self) -> set[str]:
         """The batches appended to the newest version, which can still be read one by one."""
-        return {name.removeprefix(_BATCH_PREFIX) for name in self._current().names(_BATCH_PREFIX)}
+        return _appended_ids(self._current())
 
     def batch_ids(self) -> set[str]:
-        """All batches appended or merged since the table was last replaced."""
-        return self.appended_ids() | set(_manifest(self._current())["batch_ids"])
+        """All batches appended, patched or merged in since the table was last replaced."""
+        version = self._current()
+        return _appended_ids(version) | set(_Manifest.of(version).batch_ids)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention job may remove."""
         return [(self.folder / name).uri for name in versions(self.folder)[:-1]]
 
-    def create_if_missing(self, schema: StructType, defaults: Mapping[str, str] | None = None) -> None:
+    def create_if_missing(
+        self, schema: StructType, defaults: Mapping[str, str] | None = None, keying: Keying | None = None
+    ) -> None:
         """Start the table without rows. ``defaults`` maps columns to SQL for ``INSERT`` to fill them with."""
         if not self.exists():
             with self._draft() as draft:
-                self._publish(draft, self._next_version(), schema, defaults or {}, set())
+                self._publish(draft, self._next_version(), _Manifest(schema, defaults or {}, keying))
 
     def replace(
         self,
         rows: DataFrame,
         defaults: Mapping[str, str] | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        keying: Keying | None = None,
     ) -> None:
         """Make ``rows`` the whole content. If the write or ``audit`` raises, the table stays as it was.
 
@@ -115,66 +161,102 @@ class Table:
         """
         target = self._next_version()
         with self._draft() as draft:
-            base = (draft / "base").uri
-            rows.write.parquet(base)
+            rows.write.parquet((draft / _BASE).uri)
             if audit:
-                audit(self.spark.read.schema(rows.schema).parquet(base))
-            self._publish(draft, target, rows.schema, defaults or {}, set())
+                audit(self._scan(rows.schema, draft / _BASE))
+            self._publish(draft, target, _Manifest(rows.schema, defaults or {}, keying))
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> bool:
         """Add all of ``rows`` or none. Returns False, and adds nothing, for a batch id seen before."""
         batch_id = checked_batch_id(batch_id or uuid4().hex)
         self.create_if_missing(rows.schema)
         version = self._current()
-        target, manifest = version / (_BATCH_PREFIX + batch_id), _manifest(version)
-        if target.exists() or batch_id in manifest["batch_ids"]:
+        target, manifest = _batch_folder(version, batch_id), _Manifest.of(version)
+        if target.exists() or batch_id in manifest.batch_ids:
             return False
-        verify_schema(self.name, rows.schema, StructType.fromJson(manifest["schema"]))
+        verify_schema(self.name, rows.schema, patch_schema(manifest.schema) if manifest.keying else manifest.schema)
         with self._draft() as draft:
             rows.write.mode("append").parquet(draft.uri)
             draft.rename(target)
-        self.spark.catalog.refreshTable(self.name)
+        if manifest.keying:
+            self.register()
+        else:
+            self.spark.catalog.refreshTable(self.name)
+        return True
+
+    def patch(self, batch_id: str, change: Callable[[DataFrame], DataFrame], compact_after: int = COMPACT_AFTER) -> bool:
+        """Apply the patch ``change(rows)`` to a keyed table. Returns False, and does nothing, for a known batch id.
+
+        Only the patch is written, until ``compact_after`` of them have piled up and are folded into the base.
+        """
+        version = self._current()
+        manifest, patches = _Manifest.of(version), _appended_ids(version)
+        if not manifest.keying:
+            raise ValueError(f"{self.name} has no key to patch it by")
+        if checked_batch_id(batch_id) in {*patches, *manifest.batch_ids}:
+            return False
+        with scratch_scope():
+            if not (version / _BASE).names():
+                return self.merge(batch_id, lambda nothing: change(nothing).select(*manifest.schema.names))
+            numbered = change(self.read()).withColumn(NUMBER, F.lit(len(patches) + 1))
+            self.append(numbered.select(*patch_schema(manifest.schema).names), batch_id)
+        if len(patches) + 1 >= compact_after:
+            self.compact()
         return True
 
     def merge(self, batch_id: str, update: Callable[[DataFrame], DataFrame]) -> bool:
-        """Replace the rows by ``update(rows)``. Returns False, and does nothing, for a batch id seen before.
+        """Replace all rows by ``update(rows)``. Returns False, and does nothing, for a batch id seen before.
 
         The id is stored by the same rename as the rows, so a batch is applied exactly once.
         """
         target, applied = self._next_version(), self.batch_ids()
         if checked_batch_id(batch_id) in applied:
             return False
-        rows = update(self.read())
+        manifest, rows = _Manifest.of(self._current()), update(self.read())
         with self._draft() as draft:
-            rows.write.parquet((draft / "base").uri)
-            self._publish(draft, target, rows.schema, _manifest(self._current())["defaults"], applied | {batch_id})
+            rows.write.parquet((draft / _BASE).uri)
+            self._publish(draft, target, replace(manifest, schema=rows.schema, batch_ids=applied | {batch_id}))
         return True
 
     def compact(self, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the many small files of appended batches as a few large ones. The batches' ids are kept."""
+        """Rewrite the many small files of batches or patches as a few large ones. The batches' ids are kept."""
         self.merge(f"compaction-{uuid4().hex}", rewrite)
 
+    def discard_own_versions(self, keep: int = 1) -> None:
+        """Of the versions written through this handle, remove all but the newest ``keep``."""
+        while len(self._written) > max(keep, 1):
+            self._written.pop(0).remove()
+
     def register(self) -> None:
         """Point the catalog name at the newest version."""
         version = self._current()
-        manifest = _manifest(version)
-        schema = StructType.fromJson(manifest["schema"])
-        register_parquet(self.spark, self.name, version.uri, schema, manifest["defaults"])
+        manifest = _Manifest.of(version)
+        if not manifest.keying:
+            register_parquet(self.spark, self.name, (version / _ROWS).uri, manifest.schema, manifest.defaults)
+            return
+        base, patches = (f"{self.name.removesuffix('`')}__{part}`" for part in ("base", "patches"))
+        register_parquet(self.spark, base, (version / _BASE).uri, manifest.schema, {})
+        register_parquet(self.spark, patches, (version / _ADDED).uri, patch_schema(manifest.schema), {})
+        if _require_replaceable(self.spark, self.name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.name}")
+        select = patched_sql(base, patches, manifest.schema.names, manifest.keying, len(_appended_ids(version)))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {sql_text(_PATCHED_VIEW)} AS {select}")
+
+    def _scan(self, schema: StructType, *folders: Folder) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[folder.uri for folder in folders], recursiveFileLookup=True)
 
     def _draft(self) -> AbstractContextManager[OwnFolder]:
         _require_replaceable(self.spark, self.name)
         return draft_in(self.folder)
 
-    def _publish(
-        self, draft: OwnFolder, target: Folder, schema: StructType, defaults: Mapping[str, str], batch_ids: set[str]
-    ) -> None:
-        manifest = {"schema": schema.jsonValue(), "defaults": dict(defaults), "batch_ids": sorted(batch_ids)}
-        draft.write_text(_MANIFEST, json.dumps(manifest))
+    def _publish(self, draft: OwnFolder, target: Folder, manifest: _Manifest) -> None:
+        for part in (_BASE, _ADDED):
+            (draft / part).create()
+        manifest.write(draft)
         draft.rename(target)
-        self.register()
         self._written.append(draft)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).remove()
+        self.register()
+        self.discard_own_versions(_VERSIONS_KEPT)
 
     def _current(self) -> Folder:
         stored = versions(self.folder)
@@ -187,11 +269,22 @@ class Table:
         return self.folder / f"v{last + 1:08d}"
 
 
-def _require_replaceable(spark: SparkSession, name: str) -> None:
-    """Dropping a managed table would remove its files, so only an external table's name is ever taken over."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is taken by a view or a managed table")
+def _batch_folder(version: Folder, batch_id: str) -> Folder:
+    return version / f"{_ADDED}/{_BATCH_PREFIX}{batch_id}"
+
 
+def _appended_ids(version: Folder) -> set[str]:
+    return {name.removeprefix(_BATCH_PREFIX) for name in (version / _ADDED).names(_BATCH_PREFIX)}
 
-def _manifest(version: Folder) -> dict:
-    return json.loads(version.read_text(_MANIFEST))
+
+def _require_replaceable(spark: SparkSession, name: str) -> str | None:
+    """What has the name now: nothing, an ``EXTERNAL`` table, or the ``VIEW`` of a keyed table.
+
+    Dropping a managed table would remove its files, so any other holder of the name is an error.
+    """
+    if not spark.catalog.tableExists(name):
+        return None
+    holder = spark.catalog.getTable(name)
+    if holder.tableType != "EXTERNAL" and (holder.tableType, holder.description) != ("VIEW", _PATCHED_VIEW):
+        raise ValueError(f"{name} is taken by a view or a managed table")
+    return holder.tableType

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,9 +14,15 @@ from carestrata.storage.folders import Folder
 from carestrata.storage.scratch import scratch_folder
 from carestrata.storage.tables import Table, register_parquet
 
+_log = logging.getLogger(__name__)
+
 
 class Layer:
-    """A catalog schema, created if missing. Tables stored by earlier sessions get their names back."""
+    """A catalog schema, created if missing.
+
+    Tables stored by earlier sessions get their names back. A damaged one is skipped, so that the others stay
+    usable and it can itself be replaced.
+    """
 
     def __init__(self, root: Folder, schema: str):
         self.spark = root.spark
@@ -23,7 +31,10 @@ class Layer:
         self._tables: dict[str, Table] = {}
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {sql_text(self.folder.uri)}")
         for table in self.stored_tables():
-            table.register()
+            try:
+                table.register()
+            except (Py4JJavaError, ValueError, KeyError) as error:
+                _log.warning("%s cannot be opened until it is replaced: %.300s", table.name, error)
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
@@ -73,6 +84,9 @@ class Warehouse:
             Layer(self.root, default if custom is None else custom.strip()) for custom in (raw, staging, analytics)
         )
 
+    def stored_tables(self) -> list[Table]:
+        return [table for layer in (self.raw, self.staging, self.analytics) for table in layer.stored_tables()]
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse with schema names of its own, whose files last until the application ends."""

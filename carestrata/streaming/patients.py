@@ -1,7 +1,7 @@
 """Jobs on a stream of raw patients, alone or together with the stream of raw visits.
 
 A new row can change results that are already stored, so these jobs keep what they know in tables and
-merge each batch into them.
+patch the patients that each batch concerns.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from carestrata.functions.nulls import present
-from carestrata.incremental.summary import COMPACT_AFTER, IncrementalSummary, concerning
+from carestrata.incremental.summary import IncrementalSummary, concerning
 from carestrata.operators.joins import lookup_join
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
 from carestrata.plans.summary import PATIENT_KEY, SUMMARY_KEYS, summary_keys
 from carestrata.schemas import MOMENT, TEXT, columns
+from carestrata.storage.patches import Keying, adding, removing, replacing
+from carestrata.storage.scratch import materialize
+from carestrata.storage.tables import COMPACT_AFTER
 from carestrata.storage.warehouse import Warehouse
 from carestrata.streaming.runner import start_paired_stream, start_stream
 
@@ -40,16 +43,17 @@ def start_key_checks(warehouse: Warehouse, raw_patients: DataFrame, every: str |
     """Keep the analytics table ``key_warnings``: the ids on which the next build's checks would fail."""
     seen = warehouse.staging.table(f"{KEY_WARNINGS}_seen")
     warnings = warehouse.analytics.table(KEY_WARNINGS)
-    warnings.create_if_missing(columns(patient_id=TEXT, check_name=TEXT, n_records=LongType(), failing_since=MOMENT))
+    schema = columns(patient_id=TEXT, check_name=TEXT, n_records=LongType(), failing_since=MOMENT)
+    warnings.create_if_missing(schema, keying=Keying(PATIENT_KEY))
 
     def store(arrived: DataFrame, batch_id: str) -> bool:
         seen.append(_first_loads(arrived, SUMMARY_KEYS), batch_id)
 
-        def refreshed(stored: DataFrame) -> DataFrame:
-            batch = seen.read(batch_ids=[batch_id])
-            return concerning(stored, batch, "anti").unionByName(key_warnings(concerning(seen.read(), batch)))
+        # More rows never cure a failing id, so no warning is ever removed.
+        def refreshed(_: DataFrame) -> DataFrame:
+            return replacing(key_warnings(concerning(seen.read(), seen.read(batch_ids=[batch_id]))))
 
-        is_new = warnings.merge(batch_id, refreshed)
+        is_new = warnings.patch(batch_id, refreshed)
         if len(seen.appended_ids()) >= COMPACT_AFTER:
             seen.compact(lambda rows: _first_loads(rows, SUMMARY_KEYS))
         return is_new
@@ -64,25 +68,20 @@ def start_early_visits(
     """Keep the analytics table ``early_visits``: visits loaded before their patient, ``waiting`` or ``resolved``.
 
     A patient's first load time can only move earlier. So a visit that was not early never becomes so, and
-    only the early ones are kept and looked at again.
+    only the early ones are kept. They are looked at again when their patient's first load time moves.
     """
     load = ["patient_id", "created_at"]
     patients = raw_patients.select(*load).where(present(*load))
     visits = raw_visits.select("visit_id", "patient_id", "total_amount", "created_at").where(present(*load))
     first_loads = warehouse.staging.table(f"{EARLY_VISITS}_first_loads")
-    first_loads.create_if_missing(patients.schema)
+    first_loads.create_if_missing(patients.schema, keying=Keying(PATIENT_KEY))
     early = warehouse.analytics.table(EARLY_VISITS)
-    early.create_if_missing(StructType([*visits.schema, *columns(patient_loaded_at=MOMENT, status=TEXT)]))
-
-    def still_early(candidates: DataFrame) -> DataFrame:
-        loaded_at = F.col("patient_loaded_at")
-        status = F.when(loaded_at.isNull(), "waiting").when(loaded_at > F.col("created_at"), "resolved")
-        known = lookup_join(candidates, first_loads.read().toDF("patient_id", "patient_loaded_at"), PATIENT_KEY)
-        return known.select(*visits.columns, loaded_at, status.alias("status")).where(present("status"))
+    schema = StructType([*visits.schema, *columns(patient_loaded_at=MOMENT, status=TEXT)])
+    early.create_if_missing(schema, keying=Keying(PATIENT_KEY))
 
     def store(new_patients: DataFrame, new_visits: DataFrame, batch_id: str) -> bool:
-        first_loads.merge(batch_id, lambda stored: _first_loads(stored.unionByName(new_patients), PATIENT_KEY))
-        return early.merge(batch_id, lambda stored: still_early(stored.select(*visits.columns).unionByName(new_visits)))
+        first_loads.patch(batch_id, lambda stored: _earlier_loads(stored, new_patients))
+        return early.patch(batch_id, lambda stored: _early_changes(stored, first_loads.read(), new_patients, new_visits))
 
     return start_paired_stream(warehouse, EARLY_VISITS, patients, visits, store, every)
 
@@ -111,5 +110,25 @@ def key_warnings(keys: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_loads(stored: DataFrame, new_patients: DataFrame) -> DataFrame:
+    """The patch with the first load times that a batch brings or moves."""
+    arrived = materialize(_first_loads(new_patients, PATIENT_KEY))
+    compared = arrived.join(concerning(stored, arrived).toDF("patient_id", "known_at"), "patient_id", "left")
+    is_new = F.col("known_at").isNull()
+    return replacing(compared.where(is_new | (F.col("created_at") < F.col("known_at"))), is_new)
+
+
+def _early_changes(stored: DataFrame, first_loads: DataFrame, new_patients: DataFrame, new_visits: DataFrame) -> DataFrame:
+    """The patch with a batch's early visits, and with the stored ones whose patient it loads first."""
+    ids = materialize(new_patients.select("patient_id").union(new_visits.select("patient_id")).distinct())
+    loads = materialize(concerning(first_loads, ids).toDF("patient_id", "first_load"))
+    first_load = F.col("first_load")
+    outdated = lookup_join(stored, loads, PATIENT_KEY, "inner").where(~first_load.eqNullSafe(F.col("patient_loaded_at")))
+    judged = outdated.select(*new_visits.columns, first_load).unionByName(lookup_join(new_visits, loads, PATIENT_KEY))
+    status = F.when(first_load.isNull(), "waiting").when(first_load > F.col("created_at"), "resolved")
+    still_early = judged.withColumns({"patient_loaded_at": first_load, "status": status}).where(present("status"))
+    return adding(still_early).unionByName(removing(outdated.select("patient_id").distinct()), allowMissingColumns=True)
+
+
 def _first_loads(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("created_at").alias("created_at"))

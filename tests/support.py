@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from carestrata.operators.skew import HOT_KEY_ROWS
 from carestrata.plain_sql import plain_sql
 from carestrata.schemas import INPUTS
+from carestrata.storage.folders import Folder
 
 # Makes small inputs take the paths of huge ones: nothing is broadcast, and a few rows make a key hot.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "5"}
@@ -86,3 +87,15 @@ def stop(*_arguments: object, **_options: object) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(folder: Folder) -> dict[Path, int]:
+    """The Parquet files under a local folder, with the time at which each was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder.uri.removeprefix("file:")).rglob("*.parquet")}
+
+
+def written_since(before: Mapping[Path, int], folder: Folder, column: str) -> list:
+    """A column of all files that are new under the folder, once the earlier ones are found untouched."""
+    now = stored_files(folder)
+    assert before.items() <= now.items()
+    return [value for path in now.keys() - before.keys() for value in pq.read_table(path)[column].to_pylist()]

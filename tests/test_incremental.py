@@ -8,11 +8,11 @@ from carestrata.incremental.months import read_months, refresh_months
 from carestrata.incremental.summary import IncrementalSummary
 from carestrata.operators.checks import ChecksFailed
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
-from carestrata.schemas import RAW_PATIENTS, RAW_VISITS, SchemaMismatch
+from carestrata.schemas import NEW_PATIENTS, NEW_VISITS, RAW_PATIENTS, RAW_VISITS, SchemaMismatch
 from carestrata.sources.inputs import read_input
 from carestrata.storage.folders import Folder
 from tests.awkward import awkward_tables
-from tests.support import assert_same, bag, expected, frame, stop
+from tests.support import assert_same, bag, expected, frame, physical_plan, stop, stored_files, written_since
 
 TABLES = awkward_tables()
 
@@ -41,7 +41,7 @@ def test_an_increment_that_stopped_midway_is_completed_later(spark, warehouse, a
     before = bag(summary.table.read())
     interrupted = "b", patients(spark, slice(100, None)), visits(spark, slice(200, -3))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(summary.table, "merge", stop)
+        patch.setattr(summary.table, "patch", stop)
         summary.apply(*interrupted)
     assert bag(summary.table.read()) == before
 
@@ -50,6 +50,37 @@ def test_an_increment_that_stopped_midway_is_completed_later(spark, warehouse, a
     assert_same(summary.table.read(), expected(awkward_dir, "plans", "patient_summary"))
 
 
+def test_a_one_patient_increment_writes_only_that_patients_rows(spark, warehouse):
+    summary = IncrementalSummary(warehouse)
+    summary.apply("start", patients(spark, slice(None)), visits(spark, slice(None)))
+    before = stored_files(warehouse.root)
+    summary.apply("visit", visits=STG_VISITS.apply(frame(spark, [("V", "QUIET1", "2026-02-01")], RAW_VISITS)))
+    assert written_since(before, warehouse.root, "patient_id") == ["QUIET1"] * 2
+    before = stored_files(warehouse.root)
+    summary.apply("no-id", patients=STG_PATIENTS.apply(frame(spark, [(None, "new", "comer")], RAW_PATIENTS)))
+    assert written_since(before, warehouse.root, "full_name") == ["NEW COMER"] * 2
+
+
+@pytest.mark.parametrize(
+    ("store", "merge", "source", "schema", "row"),
+    [
+        (current.store_current_patients, current.merge_patients, "raw_patients", NEW_PATIENTS, (0, "QUIET1", "new")),
+        (current.store_current_visits, current.merge_visits, "raw_visits", NEW_VISITS, (0, "QUIET1", "V0")),
+    ],
+)
+def test_a_one_row_merge_writes_one_row_and_is_read_without_a_shuffle_of_the_rest(
+    spark, warehouse, awkward_dir, store, merge, source, schema, row
+):
+    table = warehouse.analytics.table("current")
+    store(table, read_input(spark, awkward_dir, source))
+    before, n_rows = stored_files(table.folder), table.read().count()
+    merge(table, frame(spark, [row], schema), "one")
+    assert written_since(before, table.folder, "patient_id") == ["QUIET1"]
+    for rows in (table.read(), warehouse.analytics.read("current")):
+        assert bag(rows.select("action")) == {("updated",): 1, ("unchanged",): n_rows - 1}
+        assert "SortMergeJoin" not in physical_plan(rows)
+
+
 def test_a_replayed_visit_batch_adds_not_even_rows_without_an_id(spark, warehouse, awkward_dir):
     table, batch = warehouse.analytics.table("visits"), read_input(spark, awkward_dir, "new_visits")
     current.store_current_visits(table, read_input(spark, awkward_dir, "raw_visits"))

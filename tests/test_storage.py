@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from carestrata.schemas import SchemaMismatch
 from carestrata.storage.folders import Folder
-from carestrata.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from carestrata.storage.patches import Keying, adding, removing, replacing
+from carestrata.storage.scratch import CHECKPOINT_DIR, materialize, materialize_steps, scratch_folder
 from carestrata.storage.tables import Table
 from carestrata.storage.warehouse import Layer, Warehouse
-from tests.support import bag, failing, stop, tuples
+from tests.support import bag, failing, frame, stop, tuples
 
 
 def ids(rows):
@@ -47,6 +48,36 @@ def test_batches_are_whole_and_applied_once(spark, warehouse):
     assert ids(warehouse.raw.read("numbers")) == [0, 2, 10]
 
 
+def test_patches_add_replace_and_remove_by_key_before_and_after_compaction(spark, warehouse):
+    def rows(*values):
+        return frame(spark, values, "key string, n int")
+
+    table = warehouse.analytics.table("keyed")
+    table.create_if_missing(rows().schema, keying=Keying(["key"]))
+    steps = [
+        (adding(rows(("a", 1), ("a", 2), (None, 3), ("b", 4))), [1, 2, 3, 4]),
+        (replacing(rows(("a", 5), (None, 6), (None, 7))), [4, 5, 6, 7]),
+        (adding(rows(("a", 8))).union(removing(rows(("b",)))), [5, 6, 7, 8]),
+        (removing(rows(("a",))).union(adding(rows(("a", 9), ("b", 10)))), [6, 7, 9, 10]),
+        (replacing(rows((None, 11))), [9, 10, 11]),
+    ]
+    for number, (patch, wanted) in enumerate(steps):
+        assert table.patch(f"p{number}", lambda _, patch=patch: patch, compact_after=3)
+        assert ids(table.read().select("n")) == ids(warehouse.analytics.read("keyed").select("n")) == wanted
+    assert table.appended_ids() == {"p4"} and not table.patch("p1", stop)
+    table.replace(spark.range(1))
+    assert ids(warehouse.analytics.read("keyed")) == [0]
+
+
+def test_a_damaged_table_blocks_no_other_and_can_be_replaced(spark, warehouse):
+    for name in ("damaged", "sound"):
+        warehouse.raw.table(name).replace(spark.range(2))
+    next(Path(warehouse.raw.table("damaged").folder.uri.removeprefix("file:")).rglob("_manifest.json")).unlink()
+    reopened = Layer(warehouse.root, warehouse.raw.schema)
+    reopened.table("damaged").replace(spark.range(1))
+    assert [ids(reopened.read(name)) for name in ("damaged", "sound")] == [[0], [0, 1]]
+
+
 def test_a_batch_of_other_types_is_refused(spark, warehouse):
     table = warehouse.raw.table("numbers")
     table.append(spark.range(1))
@@ -124,6 +155,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert bag(rows) == bag(spark.range(3))
 
 
+def test_the_tables_behind_a_finished_step_are_removed(spark):
+    def stored():
+        return set(Folder(spark, spark.conf.get(CHECKPOINT_DIR)).names())
+
+    given = materialize(spark.range(3))
+    before = stored()
+    result = materialize_steps(lambda: materialize_steps(lambda: materialize(given)).union(materialize(given)))
+    assert len(stored() - before) == 1 and ids(result) == [0, 0, 1, 1, 2, 2] and ids(given) == [0, 1, 2]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -1,6 +1,7 @@
 """Each streaming job on awkward rows, in three batches, with a crash just before the second is committed."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from carestrata.schemas import RAW_TABLES
 from carestrata.streaming import patients, visits
 from carestrata.streaming.runner import read_landing
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same, bag, expected, physical_plan, stop
+from tests.support import arrow_table, assert_same, bag, expected, physical_plan, stop, stored_files, written_since
 
 TABLES = awkward_tables()
 
@@ -90,3 +91,20 @@ def test_key_warnings_keep_two_rows_per_id_before_they_rank(spark, awkward_dir):
 def test_early_visits_are_resolved_by_load_time_alone(run_with_crash, warehouse, awkward_dir):
     stored = run_with_crash(patients.start_early_visits, warehouse.analytics.table(patients.EARLY_VISITS), *RAW_TABLES)
     assert_same(stored, expected(awkward_dir, "streaming", "early_visits"))
+
+
+@pytest.mark.parametrize("start", [patients.start_summary, patients.start_key_checks, patients.start_early_visits])
+def test_a_one_patient_batch_writes_only_that_patients_rows(spark, warehouse, tmp_path, start):
+    sources = ["raw_patients"] if start is patients.start_key_checks else list(RAW_TABLES)
+
+    def land_and_catch_up(tables, file_name):
+        for name in tables:
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(tables[name], RAW_TABLES[name]), tmp_path / name / file_name)
+        start(warehouse, *[read_landing(spark, str(tmp_path / name), name) for name in sources]).awaitTermination()
+
+    land_and_catch_up({name: TABLES[name] for name in sources}, "all.parquet")
+    before, published = stored_files(warehouse.root), stored_files(warehouse.analytics.folder)
+    land_and_catch_up({"raw_patients": [("P39", name, "x", None, None, datetime(2024, 6, 1)) for name in "ab"]}, "1.parquet")
+    assert set(written_since(before, warehouse.root, "patient_id")) == {"P39"}
+    assert written_since(published, warehouse.analytics.folder, "patient_id")
