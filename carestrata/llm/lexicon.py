@@ -1,12 +1,13 @@
 """Log-odds of words between toxic and clean documents, with Dirichlet priors.
 
-A word's prior is the posterior of its longest telling stem, a stem's that of the next shorter one, and at the
-root stands the share of toxic text (after Monroe, Colaresi and Quinn, "Fightin' words", 2008). A rare form of an
-insult thus scores like its stem, while a common harmless word overrules the stem that it happens to have.
+A word's prior is the posterior of its longest telling stem, and a stem's prior is the share of toxic text (after
+Monroe, Colaresi and Quinn, "Fightin' words", 2008). A rare form of an insult thus scores like its stem, while a
+common harmless word overrules the stem that it happens to have. Each different word has one vote on its stems, so
+the beginning of a single insult, however frequent, says nothing about other words.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log
 
 import numpy as np
@@ -16,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import zero_if_null
-from carestrata.llm.blocks import blocks, run_bounds
+from carestrata.llm.blocks import blocks, offsets_of, run_bounds
 from carestrata.llm.tokens import Tokens, most_common, places_in, split_runs, utf8_bytes
 from carestrata.storage.scratch import materialize
 
-PRIOR_DOCUMENTS = 2.0
+PRIOR_WEIGHT = 1.0
 MAX_ENTRIES = 100_000
 _STEM_LENGTHS = range(3, 9)
+# One long document in a rare language would otherwise cast all the votes on that language's stems.
+_FEWEST_WITNESSES = 4
+_COUNTS = "token string, uses long, toxic long, witnesses long"
 # Stands for the rest of a word after its stem; no word contains it.
 _GOES_ON = "-"
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
@@ -31,19 +35,26 @@ _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and stems with their log-odds. Whatever it lacks is neutral."""
+    """Words and stems with their clean and toxic counts, side by side. Whatever it lacks is neutral."""
 
     entries: pa.Array
-    log_odds: np.ndarray
+    counts: np.ndarray
+    prior_counts: np.ndarray
+    general_log_odds: float
 
     def scores(self, words: pa.Array) -> np.ndarray:
-        """The log-odds of each word, or else of its longest stem."""
-        scores = np.zeros(len(words))
+        """The log-odds of each word, or else of its longest stem, beyond those of words in general."""
+        clean, toxic = (self.counts + self.prior_counts).T
+        log_odds, scores = np.log(toxic / clean) - self.general_log_odds, np.zeros(len(words))
         for forms in _forms(words):
             places = places_in(forms, self.entries)
-            scores[places >= 0] = self.log_odds[places[places >= 0]]
+            scores[places >= 0] = log_odds[places[places >= 0]]
         return scores
 
+    def without_example(self, is_toxic: bool) -> "Lexicon":
+        """The lexicon as it would score the words of one training document had it not seen that document."""
+        return replace(self, counts=np.maximum(self.counts - [not is_toxic, is_toxic], 0))
+
 
 def split_letters(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
     """The runs of letters and digits, and the bytes and text bounds that their places refer to.
@@ -54,39 +65,45 @@ def split_letters(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
     return split_runs(data, bounds, _IS_WORD_BYTE[data]), data, bounds
 
 
-def fit_lexicon(examples: DataFrame, prior: float = PRIOR_DOCUMENTS, max_entries: int = MAX_ENTRIES) -> Lexicon:
+def fit_lexicon(examples: DataFrame, prior: float = PRIOR_WEIGHT, max_entries: int = MAX_ENTRIES) -> Lexicon:
     """The lexicon of a stored table of ``text`` and ``is_toxic``, neither of them null.
 
-    A form counts once per document. It is telling if it leans to the toxic side by more than chance would make
-    any form of so many do. The lexicon has up to ``max_entries`` telling forms, and as many that go on from
-    these. The ``prior`` weighs as much as so many documents. Without both kinds of example it is empty.
+    A word counts once per document, and a ``prior`` weighs as much as so many documents or votes. A word or stem is
+    telling if it leans further to the toxic side than chance would make any one of so many. The lexicon has up to
+    ``max_entries`` telling stems, and as many words that are telling or have such a stem. Without both kinds of
+    example it is empty.
     """
-    per_block = examples.select("is_toxic", "text").mapInArrow(_count_forms, "token string, uses long, toxic long")
-    forms = materialize(per_block.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")))
-    is_word = ~F.col("token").endswith(_GOES_ON)
-    totals = (zero_if_null(F.sum(F.when(is_word, F.col(name)))) for name in ("toxic", "uses"))
-    n_toxic, n_all, n_tested = forms.agg(*totals, F.count_if(F.col("uses") > 2)).first()
-    if not 0 < n_toxic < n_all:
-        return Lexicon(pa.array([], pa.string()), np.zeros(0))
-
+    totals = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"), F.bit_or("witnesses").alias("witnesses")
+    # Each toxic document sets one of 64 bits, so the bits of a stem never overstate the documents behind it.
+    witness = F.call_function("shiftleft", F.col("is_toxic").cast("long"), F.pmod(F.hash("text"), F.lit(64)))
+    per_block = examples.select(witness.alias("witness"), "text").mapInArrow(_count_words, _COUNTS)
+    words = materialize(per_block.groupBy("token").agg(*totals))
+    n_all, n_toxic, n_tested = words.agg(*totals[:2], F.count_if(F.col("uses") > 2)).first()
+    if not n_toxic or n_toxic == n_all:
+        return Lexicon(pa.array([], pa.string()), np.zeros((0, 2)), np.zeros((0, 2)), 0.0)
     share = n_toxic / n_all
-    leans_toxic = F.col("toxic") > share * F.col("uses")
-    telling = materialize(most_common(forms.where(leans_toxic & (_surprise(share) > log(n_tested + 1))), max_entries))
-    stems = F.array(*(F.concat(F.left("token", F.lit(length)), F.lit(_GOES_ON)) for length in _STEM_LENGTHS))
-    longer = forms.withColumn("stem", F.explode(stems)).join(F.broadcast(telling.select(F.col("token").alias("stem"))), "stem", "semi")
-    longer = most_common(materialize(longer.select(*forms.columns).distinct()), max_entries)
+    is_telling = (F.col("toxic") > share * F.col("uses")) & (_surprise(share) > log(n_tested + 1))
+
+    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda length: length < F.length("token"))
+    stemmed = words.withColumn("stem", F.explode(F.transform(lengths, lambda n: F.concat(F.left("token", n), F.lit(_GOES_ON)))))
+    votes = stemmed.withColumns({"token": F.col("stem"), "uses": F.lit(1), "toxic": F.col("toxic") / F.col("uses")})
+    stems = votes.groupBy("token").agg(*totals).where(is_telling & (F.bit_count("witnesses") >= _FEWEST_WITNESSES))
+    stems = most_common(materialize(stems), max_entries)
+    rates = stems.select("token", (F.col("toxic") + prior * share) / (F.col("uses") + prior)).toDF("stem", "rate")
+
+    stem_rate = F.max_by("rate", F.when(F.col("rate").isNotNull(), F.length("stem"))).alias("stem_rate")
+    with_stem = stemmed.join(F.broadcast(rates), "stem")
+    listed = with_stem.unionByName(words.where(is_telling), allowMissingColumns=True).groupBy(*words.columns).agg(stem_rate)
+    listed = most_common(materialize(listed), max_entries).unionByName(stems, allowMissingColumns=True)
 
-    rates: dict[str, float] = {}
-    for form, uses, toxic in sorted(set(telling.union(longer).collect()), key=lambda row: len(row.token.rstrip(_GOES_ON))):
-        shorter = (form[:length] + _GOES_ON for length in reversed(range(len(form.rstrip(_GOES_ON)))))
-        expected = next((rates[stem] for stem in shorter if stem in rates), share)
-        rates[form] = (toxic + prior * expected) / (uses + prior)
-    rate = np.array(list(rates.values()))
-    return Lexicon(pa.array(list(rates), pa.string()), np.log(rate / share) - np.log((1 - rate) / (1 - share)))
+    entries, *numbers = listed.select("token", "uses", "toxic", F.coalesce("stem_rate", F.lit(share))).toArrow().columns
+    uses, toxic, expected = (column.to_numpy() for column in numbers)
+    counts, prior_counts = np.column_stack([uses - toxic, toxic]), prior * np.column_stack([1 - expected, expected])
+    return Lexicon(entries.combine_chunks(), counts, prior_counts, log(share / (1 - share)))
 
 
 def _surprise(share: float) -> Column:
-    """The log-likelihood ratio of a form's own share of toxic documents against the general one."""
+    """The log-likelihood ratio of a row's own toxic share against the general one."""
 
     def term(observed: Column, expected_share: float) -> Column:
         return zero_if_null(observed * F.log(observed / (F.col("uses") * expected_share)))
@@ -104,18 +121,12 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
     yield words
 
 
-def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        words, is_toxic = split_letters(block["text"])[0], block["is_toxic"].to_numpy(zero_copy_only=False)
-        codes, owners = _distinct_pairs(words.codes, words.owners, len(block))
-        for forms in _forms(words.distinct):
-            coded = forms.dictionary_encode()
-            of_word = coded.indices.fill_null(-1).to_numpy()[codes]
-            found, holders = _distinct_pairs(of_word[of_word >= 0], owners[of_word >= 0], len(block))
-            counts = (np.bincount(each, minlength=len(coded.dictionary)) for each in (found, found[is_toxic[holders]]))
-            yield pa.record_batch([coded.dictionary, *counts], names=["token", "uses", "toxic"])
-
-
-def _distinct_pairs(codes: np.ndarray, owners: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(codes.astype(np.int64) * n_owners + owners)
-    return np.divmod(pairs[run_bounds(pairs)[:-1]], n_owners)
+        words = split_letters(block["text"])[0]
+        folded = pc.utf8_lower(words.distinct).dictionary_encode()
+        pairs = np.sort(folded.indices.to_numpy().astype(np.int64)[words.codes] * len(block) + words.owners)
+        codes, owners = np.divmod(pairs[run_bounds(pairs)[:-1]], len(block))
+        bits, bounds = block["witness"].to_numpy()[owners], run_bounds(codes)
+        counts = np.diff(bounds), np.diff(offsets_of(bits != 0)[bounds]), np.bitwise_or.reduceat(bits, bounds[:-1])
+        yield pa.record_batch([folded.dictionary, *counts], names=["token", "uses", "toxic", "witnesses"])

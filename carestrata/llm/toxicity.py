@@ -23,7 +23,7 @@ from carestrata.llm.lexicon import Lexicon, fit_lexicon, split_letters
 from carestrata.llm.segments import Segment, maximal_segments
 from carestrata.llm.selection import bounded_sample
 from carestrata.llm.shingles import shingle_sets
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 TRAINING_ROWS = 200_000
@@ -32,6 +32,8 @@ SIGNIFICANCE = 0.05
 _WORD_COST, _FLOOR = 0.25, 1.0
 # Scores are added as whole numbers of this size, so a result does not depend on the rows around it.
 _UNIT = 1e-3
+# Of the prior on the logistic curve: a standard deviation of 10.
+_PRECISION = 0.01
 _RESULTS = ("n_words", "passages", "score")
 
 
@@ -58,16 +60,22 @@ class ToxicityModel:
     intercept: float
 
 
+@scratch_scope()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
     At most ``training_rows`` labelled ids are used, chosen by hash. Null ids and labels are ignored, and an id with
-    both labels is toxic. Copies and most near copies count once, lest their harmless words look toxic. Without
-    examples of both kinds, every text scores their smoothed share of toxic ones, and 0 without any.
+    both labels is toxic. Copies and most near copies count once, lest their harmless words look toxic. For the
+    calibration each example is scanned with its own word counts taken out. Without a toxic example every text
+    scores 0, and with no other kind nearly 1.
     """
     examples = materialize(_examples(docs, labels, training_rows))
     lexicon = fit_lexicon(examples)
-    scanned = materialize(_scan(examples, lexicon, ["is_toxic"]))
+    clean, toxic = (
+        _scan(examples.where(F.col("is_toxic") == kind), lexicon.without_example(kind), ["is_toxic"])
+        for kind in (False, True)
+    )
+    scanned = materialize(clean.union(toxic))
 
     excess = F.aggregate("passages", F.lit(0.0), lambda total, each: total + each["log_odds"] - _FLOOR)
     sums = (zero_if_null(F.sum(each)) + 1 for each in (F.size("passages"), excess, "n_words"))
@@ -158,21 +166,20 @@ def _evidence() -> Column:
 
 
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve. Platt's softened targets keep it finite when the classes part."""
-    n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
-    if not n_toxic:
+    """Slope and intercept of a logistic curve. A wide normal prior keeps them finite when the classes part."""
+    if not is_toxic.any():
         return 0.0, -np.inf
-    targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     inputs = np.column_stack([evidence, np.ones(len(evidence))])
 
     def loss(weights: np.ndarray) -> float:
-        return (np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights)).sum()
+        log_odds = inputs @ weights
+        return (np.logaddexp(0, log_odds) - is_toxic * log_odds).sum() + _PRECISION * weights @ weights / 2
 
     weights = np.zeros(2)
     for _ in range(100):
         predicted = np.exp(-np.logaddexp(0, -inputs @ weights))
-        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None])
-        step = np.linalg.lstsq(curvature, inputs.T @ (targets - predicted))[0]
+        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None]) + _PRECISION * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (is_toxic - predicted) - _PRECISION * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights = weights + step
