@@ -130,14 +130,12 @@ def _quotas(totals: DataFrame, recipe: Recipe) -> DataFrame:
         weight.alias("weight"),
         quota.cast("long").alias("quota"),
         F.ceil((F.col("source_tokens") + F.col("docs")) / recipe.block_tokens).alias("n_blocks"),
-    ).withColumn("last_epoch", F.expr("quota DIV source_tokens"))
+    ).withColumns({"last_epoch": F.expr("quota DIV source_tokens"), "room": F.expr("quota % source_tokens")})
 
 
 def _stops(placed: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source, the first document of the last pass that the quota has no room for."""
-    last_pass = placed.select(
-        "origin", "tokens", (F.col("quota") % F.col("source_tokens")).alias("room"), *_order(F.col("last_epoch"), recipe)
-    )
+    last_pass = placed.select("origin", "tokens", "room", *_order(F.col("last_epoch"), recipe))
     last_blocks = materialize(_first_overflow(last_pass, ["origin"], "block_order"))
     inside = lookup_join(last_pass.drop("room"), last_blocks, ["origin", "block_order"], "inner")
     stops = _first_overflow(inside, ["origin", "block_order"], "doc_order")
@@ -156,7 +154,7 @@ def _uses(docs: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
     packed = docs.select(F.struct("*").alias("row"), *_placement(recipe))
     planned = _with_block(lookup_join(packed, plan.withColumn("origin", F.struct("source")), ["origin"], "inner"))
     last = F.col("last_epoch")
-    n_uses = last + (F.struct(*_order(last, recipe)) < F.col("stop")).cast("long")
+    n_uses = last + ((F.col("room") > 0) & (F.struct(*_order(last, recipe)) < F.col("stop"))).cast("long")
     return planned.withColumn("epoch", F.explode(F.when(n_uses > 0, F.sequence(F.lit(0), n_uses - 1))))
 
 
