@@ -128,10 +128,10 @@ def refine(unigrams: Unigrams, words: DataFrame) -> Unigrams:
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_probs))
         for batch in batches:
-            counts = batch["train_uses"].to_numpy()
-            uses[-1] += counts[_is_end(batch["token"])].sum()
+            counts, is_end = batch["train_uses"].to_numpy(), _is_end(batch["token"])
+            uses[-1] += counts[is_end].sum()
             for rows, lattice in _lattices(trie, batch["token"]):
-                uses += lattice.expected_uses(log_probs, counts[rows])
+                uses += lattice.expected_uses(log_probs, np.where(is_end[rows], 0, counts[rows]))
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     expected = words.select("token", "train_uses").mapInArrow(expect, "piece long, uses double")
