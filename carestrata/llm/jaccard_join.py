@@ -120,7 +120,7 @@ class _Join:
         """
         entries = self._unlabelled()
         pairs = self._strip_pairs(entries)
-        classes = materialize(connected_components(self._links(_diagonal_seats(entries, pairs), True).drop("overlap")))
+        classes = connected_components(self._links(_diagonal_seats(entries, pairs), True).drop("overlap"))
         large = materialize(pairs.where(F.col("own.parts") > 1).select("bucket").distinct())
         if large.isEmpty():
             return classes
@@ -135,7 +135,7 @@ class _Join:
             return classes
 
         merges = connected_components(self._links(_all_seats(entries, pairs), True).drop("overlap"))
-        merges = materialize(merges.toDF("component", "merged"))
+        merges = merges.toDF("component", "merged")
         newcomers = merges.toDF("node", "component").join(classes, "node", "anti")
         renamed = lookup_join(classes, merges, ["component"]).select("node", F.coalesce("merged", "component"))
         return newcomers.union(renamed)
