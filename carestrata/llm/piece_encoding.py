@@ -9,8 +9,8 @@ each block of texts, where they are segmented once too. Neither join shuffles a
 """
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +21,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from carestrata.functions.quoting import sql_name
-from carestrata.llm.blocks import blocks, flatten, lists, map_texts, offsets_of, run_bounds, text_or_empty
+from carestrata.llm.blocks import blocks, flatten, lists, map_texts, offsets_of, text_or_empty
 from carestrata.llm.tokens import Tokens, most_common, places_in, split_runs, utf8_bytes
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize, scratch_scope
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 TABLE_CHUNKS = 1 << 19
-_DECODED_AT_ONCE = 1 << 20
 
 
 class PieceModel:
@@ -65,20 +64,21 @@ def encode(
     rows and null ids are encoded like any other, and an empty table gives no rows. A model whose pieces can
     span words is refused.
     """
-    _require_word_bounds(model)
-    table = docs.sparkSession.sparkContext.broadcast(chunk_table(docs, model, table_chunks).toArrow().combine_chunks())
+    encoder = _encoder(docs, model, table_chunks)
+    return map_texts(docs, lambda texts: [encoder(texts)], "ids array<int>", keep)
 
-    def join_ids(texts: pa.Array) -> list[pa.Array]:
-        chunks = _split_chunks(texts)
-        places = places_in(chunks.distinct, table.value["token"])
-        is_rare = places < 0
-        known_ids = table.value["ids"].take(places[~is_rare]).cast(pa.list_(pa.int32())).chunks
-        ids = pa.concat_arrays([*known_ids, _segment(model, chunks.distinct.filter(is_rare))])
-        row_of = np.where(is_rare, len(ids) - is_rare.sum() + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
-        id_bounds, in_order = flatten(ids.take(row_of[chunks.codes]))
-        return [lists(id_bounds[chunks.bounds], in_order)]
 
-    return map_texts(docs, join_ids, "ids array<int>", keep)
+def round_trip(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), table_chunks: int = TABLE_CHUNKS
+) -> DataFrame:
+    """Like :func:`encode`, with the text that the ids decode to as ``decoded``, and in one Python worker per task."""
+    encoder = _encoder(docs, model, table_chunks)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder(texts)
+        return [ids, _spell(model, ids)]
+
+    return map_texts(docs, there_and_back, "ids array<int>, decoded string", keep)
 
 
 def decode(encoded: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -92,12 +92,7 @@ def decode(encoded: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds, ids = _without_nulls(batch["ids"])
-            for first, end in pairwise(run_bounds(bounds[:-1] // _DECODED_AT_ONCE).tolist()):
-                rows = (ids[start:stop] for start, stop in pairwise(bounds[first : end + 1]))
-                texts = pa.array([model.processor.decode(row) if len(row) else "" for row in rows], pa.string())
-                carried = batch.slice(first, end - first).columns[: len(kept)]
-                yield pa.record_batch([*carried, texts], names=schema.names)
+            yield pa.record_batch([*batch.columns[: len(kept)], _spell(model, batch["ids"])], names=schema.names)
 
     return given.mapInArrow(spell, schema)
 
@@ -115,6 +110,26 @@ def chunk_table(docs: DataFrame, model: PieceModel, limit: int = TABLE_CHUNKS) -
     return map_texts(common, lambda chunks: [_segment(model, chunks)], "ids array<int>", ["token"], column="token")
 
 
+def _encoder(docs: DataFrame, model: PieceModel, table_chunks: int) -> Callable[[pa.Array], pa.ListArray]:
+    """The function that joins a block of texts to the chunk table of ``docs``."""
+    _require_word_bounds(model)
+    with scratch_scope():
+        common = chunk_table(docs, model, table_chunks).toArrow().combine_chunks()
+    table = docs.sparkSession.sparkContext.broadcast(common)
+
+    def join_ids(texts: pa.Array) -> pa.ListArray:
+        chunks = _split_chunks(texts)
+        places = places_in(chunks.distinct, table.value["token"])
+        is_rare = places < 0
+        known_ids = table.value["ids"].take(places[~is_rare]).cast(pa.list_(pa.int32())).chunks
+        ids = pa.concat_arrays([*known_ids, _segment(model, chunks.distinct.filter(is_rare))])
+        row_of = np.where(is_rare, len(ids) - is_rare.sum() + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+        id_bounds, in_order = flatten(ids.take(row_of[chunks.codes]))
+        return lists(id_bounds[chunks.bounds], in_order)
+
+    return join_ids
+
+
 def _split_chunks(texts: pa.Array) -> Tokens:
     """Cut at the first space of each run. That space is left out, as the model marks the start of its input."""
     data, bounds = utf8_bytes(texts)
@@ -136,12 +151,13 @@ def _segment(model: PieceModel, chunks: pa.Array) -> pa.ListArray:
     return lists(offsets_of(lengths), np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()))
 
 
-def _without_nulls(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _spell(model: PieceModel, ids: pa.ListArray) -> pa.Array:
     values = ids.flatten()
     bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     if values.null_count:
         bounds = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[bounds]
-    return bounds, values.drop_null().to_numpy()
+    rows = np.split(values.drop_null().to_numpy(), bounds[1:])[:-1]
+    return pa.array([model.processor.decode(row) if len(row) else "" for row in rows], pa.string())
 
 
 def _require_word_bounds(model: PieceModel) -> None:

@@ -11,7 +11,7 @@ from carestrata.llm.license_scan import UNKNOWN, find_licenses
 from carestrata.llm.lm_scoring import Unigrams, score_documents
 from carestrata.llm.mixing import Recipe, plan_mixture, schedule_mixture
 from carestrata.llm.multi_index import Searcher, build_index
-from carestrata.llm.piece_encoding import PieceModel, decode, encode
+from carestrata.llm.piece_encoding import PieceModel, round_trip
 from carestrata.llm.secret_scan import GENERIC_RULES, find_secrets
 from carestrata.llm.tables import read_table
 from carestrata.llm.tokens import word_count
@@ -45,15 +45,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str, model_path: str | N
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    model = PieceModel.read(model_path)
-    encoded = encode(read_table(spark, data_dir, "documents"), model).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
+    return round_trip(read_table(spark, data_dir, "documents"), PieceModel.read(model_path)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode(encoded, model, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

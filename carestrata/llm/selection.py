@@ -12,9 +12,9 @@ _DEFAULT_FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 3
 
 
-def text_digest() -> Column:
-    """The SHA-256 of ``text`` as bytes; null counts as empty. With ``doc_id`` it tells rows apart."""
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+def text_digest(column: str = "text") -> Column:
+    """The SHA-256 of a text as bytes; null counts as empty. With ``doc_id`` it tells rows apart."""
+    return F.unhex(F.sha2(F.coalesce(column, F.lit("")), 256))
 
 
 def with_key_filter(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
