@@ -4,6 +4,7 @@ Run it as ``spark-submit corpus_pipeline.py <folder of inputs> <output folder>``
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from carestrata.llm.exact_dedup import drop_exact_copies
 from carestrata.llm.jaccard_join import drop_near_duplicates
 from carestrata.llm.mixing import mix_sources
-from carestrata.llm.piece_encoding import PieceModel, decode, encode
+from carestrata.llm.piece_encoding import PieceModel, round_trip
 from carestrata.llm.selection import text_digest
 from carestrata.llm.tables import read_table
 from carestrata.llm.toxicity import drop_toxic, fit_toxicity
 from carestrata.session import build_session
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,15 +42,13 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's id and source, its token ``ids``, and whether these decode to its text. Null counts as empty."""
-    model = PieceModel.read()
     digested = docs.select("doc_id", "source", "text", text_digest().alias("digest"))
-    encoded = encode(digested, model, keep=["doc_id", "source", "digest"])
-    return decode(encoded, model, keep=encoded.columns).select(
+    return round_trip(digested, PieceModel.read(), keep=["doc_id", "source", "digest"]).select(
         "doc_id",
         "source",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        (text_digest() == F.col("digest")).alias("round_trips"),
+        (text_digest("decoded") == F.col("digest")).alias("round_trips"),
     )
 
 
@@ -66,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each writes Parquet to the shared folder, and the next reads that."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_steps(partial(stage, spark, docs, sf_dir))
     return docs
 
 
