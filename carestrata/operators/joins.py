@@ -6,13 +6,14 @@ scattered over many tasks, and the matching rows of the other side are copied to
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import present
-from carestrata.operators.skew import find_hot_keys, hot_key_rows, row_scatter
+from carestrata.operators.skew import HotKeys, find_hot_keys, hot_key_rows, row_scatter
 from carestrata.session import shuffle_partitions
 from carestrata.storage.scratch import materialize
 
@@ -34,15 +35,31 @@ def lookup_join(
     shuffle with the hot keys salted. Where ``rows`` is costly to compute, pass the table it comes from
     as ``skew_from``, and the hot keys are sampled there. Null keys match nothing.
     """
+    return reduce(DataFrame.unionByName, lookup_branches(rows, lookup, keys, how, skew_from))
+
+
+def lookup_branches(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "semi", "anti"] = "left",
+    skew_from: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The result of :func:`lookup_join` in one or two parts that have no key in common.
+
+    Where null keys are hot, their rows go around the join and are the second part. Aggregating each part by
+    itself lets the first keep the join's partitioning.
+    """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return [rows.join(F.broadcast(lookup), list(keys), how)]
     hot = find_hot_keys(rows if skew_from is None else skew_from, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    salts = F.when(hot.matches(), _salts_for(F.lit(hot.most_rows), rows.sparkSession)).otherwise(1)
-    scattered = rows.withColumn("_salt", F.pmod(row_scatter(rows), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    matchable = rows.where(present(*keys)) if hot.with_nulls else rows
+    is_skewed = len(hot.hashes) > len(hot.with_nulls)
+    joined = _salted_join(matchable, lookup, hot, how) if is_skewed else matchable.join(lookup, list(keys), how)
+    if not hot.with_nulls or how in ("inner", "semi"):
+        return [joined]
+    # The optimizer turns a join with no rows into a projection.
+    return [joined, rows.where(~present(*keys)).join(lookup.limit(0), list(keys), how)]
 
 
 def fan_out_join(
@@ -72,9 +89,16 @@ def fan_out_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the planner's size of ``rows`` is nothing, or within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= max(plan.conf().autoBroadcastJoinThreshold(), 0)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    salts = F.when(hot.matches(), _salts_for(F.lit(hot.most_rows), rows.sparkSession)).otherwise(1)
+    scattered = rows.withColumn("_salt", F.pmod(row_scatter(rows), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*hot.columns, "_salt"], how).drop("_salt")
 
 
 def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import present
 from carestrata.functions.quoting import sql_name
 
 HOT_KEY_ROWS = "spark.carestrata.hotKeyRows"
@@ -20,11 +21,15 @@ _MOST_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the hot values of some key columns, and the estimated rows of the hottest. False if none."""
+    """Hashes of the hot values of some key columns, and the estimated rows of the hottest. False if none.
+
+    ``with_nulls`` are those of the hashes whose key has a null in it.
+    """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
     most_rows: float
+    with_nulls: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -47,13 +52,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     heaviest = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key"))
+        .groupBy(F.xxhash64(*keys).alias("key"), present(*keys).alias("is_whole"))
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") > hot_rows)
         .orderBy(F.desc("rows"))
         .take(_MOST_HOT_KEYS)
     )
-    return HotKeys(tuple(keys), tuple(each.key for each in heaviest), heaviest[0].rows if heaviest else 0)
+    with_nulls = tuple(each.key for each in heaviest if not each.is_whole)
+    return HotKeys(tuple(keys), tuple(each.key for each in heaviest), heaviest[0].rows if heaviest else 0, with_nulls)
 
 
 def row_scatter(rows: DataFrame) -> Column:

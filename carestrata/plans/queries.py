@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import amount_sum
-from carestrata.functions.nulls import zero_if_null
+from carestrata.functions.nulls import present, zero_if_null
 from carestrata.functions.text import full_name
 from carestrata.operators.checks import null_rows, repeated_values
 from carestrata.plans.build import build, publish_staging, publish_summary
@@ -14,6 +14,7 @@ from carestrata.plans.staging import STG_PATIENTS, STG_VISITS, StagingModel, sta
 from carestrata.plans.summary import (
     SUMMARY,
     patient_groups,
+    patient_summary,
     patient_visits,
     registered_ids,
     summary_of_inputs,
@@ -107,7 +108,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows without a patient id, which fail the not-null check."""
-    return null_rows(summary_of_inputs(spark, data_dir), "patient_id")
+    # Such rows take no visits, which the optimizer cannot tell.
+    summary = patient_summary(staged_patients(spark, data_dir), staged_visits(spark, data_dir).limit(0))
+    return null_rows(summary, "patient_id")
 
 
 def patient_visits_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +129,9 @@ def visit_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact amount billed under each patient id, net of refunds."""
-    return visit_totals(staged_visits(spark, data_dir)).select("patient_id", "total_spent")
+    """The exact amount billed under each patient id, net of refunds; null if none of its visits has an amount."""
+    visits = staged_visits(spark, data_dir).where(present("patient_id"))
+    return visits.groupBy("patient_id").agg(F.sum(F.col("total_amount").cast(TOTAL)).alias("total_spent"))
 
 
 def latest_visit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +154,9 @@ def full_name_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered patient's sum of amounts, null without any, beside the spend reported for it."""
-    sums = staged_visits(spark, data_dir).groupBy("patient_id").agg(F.sum(F.col("total_amount").cast(TOTAL)))
     return (
         registered_ids(staged_patients(spark, data_dir))
-        .join(sums.toDF("patient_id", "amount_sum"), "patient_id", "left")
+        .join(spend_sum(spark, data_dir).toDF("patient_id", "amount_sum"), "patient_id", "left")
         .withColumn("total_spent", zero_if_null("amount_sum"))
     )
 

@@ -1 +1 @@
-SELECT patient_id, total_spent FROM visit_totals
+SELECT patient_id, sum(total_amount) AS total_spent FROM visits WHERE patient_id IS NOT NULL GROUP BY ALL

@@ -11,6 +11,7 @@ Aggregation", 1995), so only partial totals are shuffled and a catch-all account
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from carestrata.functions.measures import summed_measures, visit_measures
 from carestrata.functions.nulls import present
 from carestrata.functions.text import full_name
 from carestrata.operators.checks import check_report, not_null, unique
-from carestrata.operators.joins import fan_out_join, lookup_join
+from carestrata.operators.joins import fan_out_join, lookup_branches
 from carestrata.plans.staging import staged_patients, staged_visits
 from carestrata.schemas import TEXT, TOTAL, columns
 
@@ -70,7 +71,8 @@ def combine_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def summarize_totals(keys: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The summary from :func:`summary_keys` and :func:`visit_totals`; one summary per value of ``by``."""
-    return combine_totals(lookup_join(keys, totals, [*by, "patient_id"]), [*by, *SUMMARY_KEYS])
+    branches = lookup_branches(keys, totals, [*by, "patient_id"])
+    return reduce(DataFrame.union, [combine_totals(branch, [*by, *SUMMARY_KEYS]) for branch in branches])
 
 
 def summary_keys(patients: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,15 +6,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from carestrata.operators.checks import ChecksFailed
+from carestrata.operators.checks import ChecksFailed, null_rows
+from carestrata.operators.skew import HOT_KEY_ROWS
 from carestrata.plans.build import build
+from carestrata.plans.queries import check_not_null, spend_sum
 from carestrata.plans.staging import staged_patients, staged_visits
-from carestrata.plans.summary import SUMMARY, patient_summary
+from carestrata.plans.summary import SUMMARY, patient_summary, summary_of_inputs
 from carestrata.schemas import RAW_PATIENTS, RAW_VISITS
 from carestrata.session import session_settings
 from carestrata.sources.raw import append_raw, reload_raw
 from carestrata.storage.warehouse import Warehouse
-from tests.support import bag, failing, frame, physical_plan
+from tests.support import assert_same, bag, expected, failing, frame, physical_plan, write_inputs
 
 CLEAN_PATIENTS = [("E1", "ana", "lee", "F", "1990-02-28"), ("E2", "bo", "kim", "M", "2000-02-29")]
 ODD_PATIENTS = [
@@ -128,3 +130,21 @@ def test_the_summary_shuffles_each_side_once_and_reads_only_what_it_needs(spark,
     assert plan.count("Exchange hashpartitioning") == 2
     assert "PushedFilters: [IsNotNull(patient_id)]" in plan
     assert not any(word in plan for word in ("diagnosis_code", "created_at", "Python"))
+
+
+def test_null_ids_go_around_the_join_when_they_alone_are_hot(spark, tmp_path):
+    patients = [(None, "no", f"id {n % 7}") for n in range(60)] + [(f"P{n}", "a", "b") for n in range(30)]
+    data_dir = write_inputs(tmp_path, {"raw_patients": patients, "raw_visits": [("V1", "P1"), ("V2", None)]})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "20"}):
+        summary = summary_of_inputs(spark, data_dir)
+        plan, check_plan = physical_plan(summary), physical_plan(check_not_null(spark, data_dir))
+        assert_same(summary, expected(data_dir, "plans", "patient_summary"))
+    assert "_salt" not in plan and plan.count("Join") == 1 and plan.count("Exchange hashpartitioning") == 3
+    assert "PushedFilters: [IsNull(patient_id)]" in physical_plan(null_rows(summary, "patient_id"))
+    assert "PushedFilters: [IsNull(patient_id)]" in check_plan and check_plan.count("FileScan") == 1
+
+
+def test_the_sum_of_no_amounts_is_null_and_that_of_cancelling_ones_zero(spark, tmp_path):
+    amounts = [("none", None), ("none", None), ("cancel", Decimal("5.10")), ("cancel", Decimal("-5.10")), ("cancel", None)]
+    data_dir = write_inputs(tmp_path, {"raw_visits": [("V", patient, None, None, amount) for patient, amount in amounts]})
+    assert bag(spend_sum(spark, data_dir)) == bag([("none", None), ("cancel", Decimal("0.00"))])
