@@ -23,7 +23,7 @@ def approx_active_patients(spark: SparkSession, data_dir: str, spans: Sequence[i
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of billed amounts, per diagnosis and overall."""
+    """The median and upper percentiles of billed amounts, per diagnosis and overall."""
     return amount_quantiles(staged_visits(spark, data_dir))
 
 

@@ -1,37 +1,43 @@
 """Quantiles and dominant values of visit columns."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import present
 from carestrata.functions.text import visit_code
+from carestrata.operators.quantiles import exact_quantiles
 from carestrata.session import shuffle_partitions
 
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 4000
+_PERCENTS = {"min_amount": 0, "p50": 50, "p90": 90, "p99": 99, "max_amount": 100}
 
 _HEAVY_SHARE = 1 / 700
 _TRACKED_VALUES = 10_000
 
 
 def amount_quantiles(visits: DataFrame) -> DataFrame:
-    """Per code and overall: the exact count and range of amounts, and estimates of three quantiles.
+    """Per code and overall: the count and range of amounts, and three quantiles.
 
-    Each estimate is an amount of the group whose position is off by at most a 4000th of the group.
+    A quantile sketch per input split would have to be merged in one task for the overall row. Counts in
+    bands of amounts add up in parallel instead, and make the quantiles exact.
     """
-    amounts = visits.where(present("total_amount")).select(visit_code(), "total_amount")
-    estimates = F.percentile_approx("total_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    measures = [
-        F.count("total_amount").alias("n_amounts"),
-        F.min("total_amount").alias("min_amount"),
-        *[estimates[place].alias(name) for place, name in enumerate(_QUANTILES)],
-        F.max("total_amount").alias("max_amount"),
-    ]
-    per_code = amounts.groupBy(F.lit("code").alias("breakdown"), "code").agg(*measures)
-    return per_code.unionByName(amounts.agg(F.lit("total").alias("breakdown"), *measures), allowMissingColumns=True)
+
+    def group(breakdown: str, code: Column) -> Column:
+        return F.struct(F.lit(breakdown).alias("breakdown"), code.cast("string").alias("code"))
+
+    overall = group("total", F.lit(None))
+    amounts = visits.select(F.explode(F.array(group("code", visit_code()), overall)).alias("group"), "total_amount")
+    quantiles = {name: Fraction(percent, 100) for name, percent in _PERCENTS.items()}
+    without_amounts = visits.sparkSession.range(0, 1, 1, 1).select(overall.alias("group"), F.lit(0).alias("n_values"))
+    return (
+        exact_quantiles(amounts, ["group"], "total_amount", quantiles)
+        .unionByName(without_amounts, allowMissingColumns=True)
+        .groupBy("group.breakdown", "group.code")
+        .agg(F.max("n_values").alias("n_amounts"), *[F.max(name).alias(name) for name in quantiles])
+    )
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -52,9 +52,15 @@ def impute_amounts(raw_visits: DataFrame, codes: DataFrame, is_training: Column)
 
 
 def evaluate(estimates: DataFrame, raw_visits: DataFrame, is_training: Column) -> dict[str, float | None]:
-    """The approximate median absolute error on the held-out charges, beside that of the training median."""
+    """The median absolute error on the held-out charges, beside that of answering the training median."""
     amount = F.col("total_amount").cast("double")
-    constant = raw_visits.where((amount > 0) & is_training).agg(F.percentile_approx(amount, 0.5, 1000)).first()[0]
+    constant = _medians(raw_visits.where((amount > 0) & is_training), {"amount": amount})["amount"]
     answers = {"test_error": F.col("estimated_amount"), "baseline_error": F.lit(constant).cast("double")}
-    errors = [F.percentile_approx(F.abs(answer - amount), 0.5, 1000).alias(name) for name, answer in answers.items()]
-    return estimates.where(F.col("kind") == "test").agg(*errors).first().asDict()
+    errors = {name: F.round(F.abs(answer - amount), 2) for name, answer in answers.items()}
+    return _medians(estimates.where(F.col("kind") == "test"), errors)
+
+
+def _medians(rows: DataFrame, values: dict[str, Column]) -> dict[str, float | None]:
+    named = [F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()]
+    found = exact_quantiles(rows.select(F.inline(F.array(*named))), ["name"], "value", _MEDIAN)
+    return dict.fromkeys(values) | dict(found.select("name", "median").collect())

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import count_sum, share
@@ -11,10 +11,11 @@ from carestrata.plans.staging import with_known_date
 from carestrata.sources.codes import with_listed_code
 from carestrata.storage.scratch import materialize
 
-# Whole weeks, so that weekdays line up.
-_YEAR_DAYS = 364
+_YEAR_DAYS = 365.25
 _RECENT_DAYS = 56
-# Last year's seasonal change is trusted by half when it rests on this many visits.
+# Visits count for half as much with every year of age.
+_YEARLY_WEIGHT = 0.5
+# The seasonal change of earlier years is trusted by half when it rests on this many visits.
 _SEASON_PRIOR_VISITS = 200
 
 
@@ -22,43 +23,73 @@ def forecast_visits(visits: DataFrame, codes: DataFrame, cutoff: date, days: int
     """Actual, forecast and baseline visits of every listed chapter on each of the ``days`` from ``cutoff``.
 
     The forecast multiplies four things learned from visits before the cutoff: the weekly volume of the last
-    eight weeks, how that volume changed at this time last year, the weekday's share and the chapter's
-    share. Pooling chapters in the first three keeps the noise of small ones out. The baseline repeats
-    the last week.
+    eight weeks, how that volume changed at this time in every earlier year, the weekday's share and the
+    chapter's share. The whole history counts, weighted by its age. Pooling chapters in the first three keeps
+    the noise of small ones out. The baseline repeats the last week.
     """
-    # After this step there is one row per chapter and day of little more than a year.
-    day_no = F.datediff("visit_date", F.lit(cutoff)).alias("day_no")
-    first_day_no = -_YEAR_DAYS - _RECENT_DAYS
-    counts = (
-        with_listed_code(with_known_date(visits).select("visit_id", "diagnosis_code", day_no), codes, "inner")
-        .where(F.col("day_no").between(first_day_no, days - 1))
-        .groupBy("chapter", "day_no")
+    day_no = F.col("day_no")
+    weekday = F.pmod(day_no, F.lit(7)).alias("weekday")
+    dated = with_known_date(visits).withColumn("day_no", F.datediff("visit_date", F.lit(cutoff)))
+    counts = materialize(
+        with_listed_code(dated.select("visit_id", "diagnosis_code", day_no), codes, "inner")
+        .groupBy("chapter", day_no)
         .agg(F.count("visit_id").alias("visits"))
     )
-    calendar = F.explode(F.sequence(F.lit(first_day_no), F.lit(days - 1))).alias("day_no")
-    grid = codes.select("chapter").distinct().select("chapter", calendar)
-    daily = grid.join(counts, ["chapter", "day_no"], "left").withColumn("weekday", F.pmod("day_no", F.lit(7)))
+    history = counts.where(day_no < 0).select("*", weekday)
+    weighted = F.sum(F.col("visits") * F.pow(F.lit(_YEARLY_WEIGHT), -day_no / _YEAR_DAYS))
+    recent, whole = history.agg(count_sum(F.when(day_no >= -_RECENT_DAYS, F.col("visits"))), weighted).first()
+    weekly = recent * 7 / _RECENT_DAYS * _seasonal_change(history, days)
 
-    def visits_in(start: int, length: int, *same: str) -> Column:
-        in_span = F.when(F.col("day_no").between(start, start + length - 1), F.col("visits"))
-        return zero_if_null(F.sum(in_span).over(Window.partitionBy(*same)))
+    def shares(column: str) -> DataFrame:
+        return history.groupBy(column).agg(share(weighted, F.lit(whole)).alias(f"{column}_share"))
 
-    ahead = min(days, _YEAR_DAYS)
-    then_before = visits_in(first_day_no, _RECENT_DAYS) * ahead / _RECENT_DAYS
-    season = (visits_in(-_YEAR_DAYS, ahead) + _SEASON_PRIOR_VISITS) / (then_before + _SEASON_PRIOR_VISITS)
-    has_full_history = visits_in(first_day_no, 7) > 0
-    weekly = visits_in(-_RECENT_DAYS, _RECENT_DAYS) * 7 / _RECENT_DAYS * F.when(has_full_history, season).otherwise(1)
-    last_year = -_YEAR_DAYS, _YEAR_DAYS
-    weekday_share = share(visits_in(*last_year, "weekday"), visits_in(*last_year))
-    chapter_share = share(visits_in(*last_year, "chapter"), visits_in(*last_year))
-    forecasts = daily.select(
-        "chapter",
-        F.date_add(F.lit(cutoff), "day_no").alias("visit_date"),
-        zero_if_null("visits").alias("actual_visits"),
-        zero_if_null(weekly * weekday_share * chapter_share).alias("forecast_visits"),
-        visits_in(-7, 7, "chapter", "weekday").alias("baseline_visits"),
+    last_week = history.where(day_no >= -7).select("chapter", "weekday", F.col("visits").alias("baseline_visits"))
+    calendar = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day_no")
+    return materialize(
+        codes.select("chapter")
+        .distinct()
+        .select("chapter", calendar)
+        .select("*", weekday)
+        .join(counts, ["chapter", "day_no"], "left")
+        .join(shares("chapter"), "chapter", "left")
+        .join(shares("weekday"), "weekday", "left")
+        .join(last_week, ["chapter", "weekday"], "left")
+        .select(
+            "chapter",
+            F.date_add(F.lit(cutoff), "day_no").alias("visit_date"),
+            zero_if_null("visits").alias("actual_visits"),
+            zero_if_null(weekly * F.col("weekday_share") * F.col("chapter_share")).alias("forecast_visits"),
+            zero_if_null("baseline_visits").alias("baseline_visits"),
+        )
     )
-    return materialize(forecasts.where(F.col("visit_date") >= cutoff))
+
+
+def _seasonal_change(history: DataFrame, days: int) -> float:
+    """The daily volume after the cutoff's anniversaries over that of the eight weeks before them."""
+    ahead = min(days, 52 * 7 - _RECENT_DAYS)
+    # Anniversaries lie whole weeks back so that weekdays line up, which moves them by up to four days.
+    years_ago = F.ceil((-F.col("day_no") - _RECENT_DAYS - 4) / _YEAR_DAYS).alias("years_ago")
+    since = (F.col("day_no") + F.round(F.col("years_ago") * _YEAR_DAYS / 7) * 7).alias("since")
+
+    def visits_in(start: int, length: int) -> Column:
+        return count_sum(F.when(F.col("since").between(start, start + length - 1), F.col("visits")))
+
+    weight = F.pow(F.lit(_YEARLY_WEIGHT), F.col("years_ago") - 1)
+    before, after = (
+        history.select("*", years_ago)
+        .select("*", since)
+        .where(F.col("years_ago") > 0)
+        .groupBy("years_ago")
+        .agg(
+            (weight * visits_in(-_RECENT_DAYS, _RECENT_DAYS)).alias("before"),
+            (weight * visits_in(0, ahead)).alias("after"),
+            (visits_in(-_RECENT_DAYS, 7) > 0).alias("had_begun"),
+        )
+        .where("had_begun")
+        .agg(count_sum("before"), count_sum("after"))
+        .first()
+    )
+    return (after + _SEASON_PRIOR_VISITS) / (before * ahead / _RECENT_DAYS + _SEASON_PRIOR_VISITS)
 
 
 def evaluate(forecasts: DataFrame) -> dict[str, float | None]:

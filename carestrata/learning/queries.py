@@ -1,4 +1,7 @@
-"""Models trained and tested on a folder of inputs. Each logs its test quality."""
+"""Models trained and tested on a folder of inputs.
+
+A model's test quality is logged, and travels with its result as the metadata of the learned column.
+"""
 
 import logging
 from datetime import date
@@ -24,8 +27,7 @@ def patient_segments(
 def next_year_spend_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
     """Each patient's predicted and actual spend in the year from the cutoff."""
     predictions = spend.predict_spend(*_patients_visits_and_codes(spark, data_dir), cutoff)
-    _log.info("spend model: %s", spend.evaluate(predictions))
-    return predictions
+    return _reported(predictions, "predicted_spent", spend.evaluate(predictions))
 
 
 def return_visit_risk(
@@ -37,16 +39,14 @@ def return_visit_risk(
 ) -> DataFrame:
     """For each patient day of the test period, the learned probability of a return and whether one came."""
     predictions = returns.predict_returns(*_patients_visits_and_codes(spark, data_dir), first_day, last_day, days)
-    _log.info("return risk: %s", returns.evaluate(predictions))
-    return predictions
+    return _reported(predictions, "risk", returns.evaluate(predictions))
 
 
 def impute_visit_amounts(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """Estimates for missing amounts and, as a test, for the charges not loaded before the cutoff."""
     raw_visits, is_training = read_input(spark, data_dir, "raw_visits"), load_date() < cutoff
     estimates = amounts.impute_amounts(raw_visits, read_input(spark, data_dir, "diagnosis_codes"), is_training)
-    _log.info("amount estimates: %s", amounts.evaluate(estimates, raw_visits, is_training))
-    return estimates
+    return _reported(estimates, "estimated_amount", amounts.evaluate(estimates, raw_visits, is_training))
 
 
 def daily_visit_forecast(
@@ -55,8 +55,7 @@ def daily_visit_forecast(
     """Forecast and actual daily visits per diagnosis chapter from the cutoff on, for staffing."""
     codes = read_input(spark, data_dir, "diagnosis_codes")
     forecasts = forecast.forecast_visits(staged_visits(spark, data_dir), codes, cutoff, days)
-    _log.info("visit forecast: %s", forecast.evaluate(forecasts))
-    return forecasts.drop("baseline_visits")
+    return _reported(forecasts.drop("baseline_visits"), "forecast_visits", forecast.evaluate(forecasts))
 
 
 def unusual_billing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +63,11 @@ def unusual_billing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.rank_billing(*_patients_visits_and_codes(spark, data_dir))
 
 
+def _reported(result: DataFrame, learned_column: str, quality: dict[str, float | None]) -> DataFrame:
+    _log.info("%s: %s", learned_column, quality)
+    return result.withMetadata(learned_column, {name: value for name, value in quality.items() if value is not None})
+
+
 def _patients_visits_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     raw_patients, codes = read_input(spark, data_dir, "raw_patients"), read_input(spark, data_dir, "diagnosis_codes")
     return raw_patients, staged_visits(spark, data_dir), codes

@@ -18,17 +18,16 @@ _BANDS_PER_LOG_UNIT = 50
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per non-null key: ``n_values``, and under each given name the value at position ``ceil(q * n)``.
 
-    Null values are ignored. A first pass counts values in coarse bands and finds the band that holds
-    each position; a second counts the distinct values of only those bands. Only counts are sorted.
+    The quantile 0 is the least value, and null values are ignored. A first pass counts values in coarse
+    bands and finds the band that holds each position; a second counts the distinct values of only those
+    bands. Only counts are sorted.
     """
     number = F.col(column).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
     values = rows.select(*keys, column).where(present(*keys, column)).withColumn("_band", band)
 
-    wanted = [
-        F.struct(F.lit(name).alias("_name"), quantile_position(F.col("n_values"), quantile).alias("_position"))
-        for name, quantile in quantiles.items()
-    ]
+    positions = {name: F.greatest(quantile_position(F.col("n_values"), q), F.lit(1)) for name, q in quantiles.items()}
+    wanted = [F.struct(F.lit(name).alias("_name"), position.alias("_position")) for name, position in positions.items()]
     group = Window.partitionBy(*keys)
     targets = materialize(
         values.groupBy(*keys, "_band")

@@ -51,31 +51,37 @@ def load_lag(visits: DataFrame, late_after_days: int) -> DataFrame:
 def month_completeness(visits: DataFrame, as_of: date, open_months: int) -> DataFrame:
     """For each of the ``open_months`` before that of ``as_of``: the rows loaded, and those to expect in the end.
 
-    The earlier, settled months show what share of a month's rows is loaded by the same age. Only loads
-    before the month of ``as_of`` are used, and only those at most ``open_months`` after the visit's month.
+    Each delay, in months from a visit to its load, is learned from all months old enough to show it (the chain
+    ladder of claims reserving). So ``open_months`` only says which months to list. Loads from the month of
+    ``as_of`` on are not known yet, and a visit loaded ahead of its month has no delay. Months before the first
+    load teach nothing, as none of their rows could come on time.
     """
     this_month = month_of(F.lit(as_of))
     months = month_of("visit_date").alias("visit_month"), month_of(load_date()).alias("load_month")
+    loads = materialize(visits.where(load_date() < this_month).groupBy(*months).count())
     counts = (
-        materialize(visits.where(load_date() < this_month).groupBy(*months).count())
-        .withColumn("delay", F.months_between("load_month", "visit_month").cast("int"))
+        loads.withColumn("delay", F.greatest(F.months_between("load_month", "visit_month").cast("int"), F.lit(0)))
         .withColumn("age", F.months_between(this_month, "visit_month").cast("int") - 1)
-        .where(F.col("delay").between(0, open_months))
+        .where(F.col("age") >= 0)
     )
-    loaded_by_age = count_sum(F.when(F.col("delay") <= F.col("age"), F.col("count")))
-    shares = (
-        counts.where(F.col("age") >= open_months)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(open_months - 1))))
+    # One row per month of age: of the rows loaded by that age, the share that was there a month earlier.
+    there_before = share(count_sum(F.when(F.col("delay") < F.col("age"), F.col("count"))), F.sum("count"))
+    steps = (
+        counts.where(F.col("visit_month") >= loads.agg(F.min("load_month")).scalar())
+        .withColumn("age", F.explode(F.sequence("delay", "age")))
         .groupBy("age")
-        .agg(share(loaded_by_age, F.sum("count")).alias("loaded_share"))
+        .agg(there_before.alias("there_before"))
     )
-    expected_rows = share(F.col("loaded_rows"), F.col("loaded_share"))
+    greater_ages = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+    loaded_share = F.coalesce(F.product("there_before").over(greater_ages), F.lit(1.0))
     return (
-        counts.where(F.col("age") < open_months)
-        .groupBy("visit_month", "age")
+        counts.groupBy("visit_month", "age")
         .agg(F.sum("count").alias("loaded_rows"))
-        .join(shares, "age", "left")
-        .select("visit_month", "loaded_rows", "loaded_share", expected_rows.alias("expected_rows"))
+        .join(steps, "age", "full")
+        .withColumn("loaded_share", loaded_share)
+        .where(present("visit_month") & (F.col("age") < open_months))
+        .select("visit_month", "loaded_rows", "loaded_share")
+        .withColumn("expected_rows", share(F.col("loaded_rows"), F.col("loaded_share")))
     )
 
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from carestrata.estimates import queries
-from tests.support import expected, tuples
+from tests.support import expected, physical_plan, tuples
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -33,7 +33,9 @@ def test_active_patients(spark, data_dir):
 
 def test_amount_quantiles(spark, data_dir):
     groups = {row[:2]: row[2] for row in tuples(expected(data_dir, "estimates", "sorted_amounts"))}
-    found = tuples(queries.approx_amount_quantiles(spark, data_dir))
+    result = queries.approx_amount_quantiles(spark, data_dir)
+    assert "SinglePartition" not in physical_plan(result)
+    found = tuples(result)
     assert len(found) == len(groups)
     for breakdown, code, n, least, *estimates, greatest in found:
         amounts = groups[breakdown, code]

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -23,11 +24,13 @@ MODELS = {
 
 
 def checked(spark, name, data_dir):
-    """The query's result as a pandas table, once its exact columns and its range are found right."""
+    """The query's result as a pandas table with its report as ``attrs``, once exact columns and range are right."""
     learned, statement = MODELS[name]
-    result = getattr(queries, name)(spark, data_dir).toArrow()
+    rows = getattr(queries, name)(spark, data_dir)
+    result = rows.toArrow()
     assert_same(result.drop_columns(learned), expected(data_dir, "learning", statement))
     result = result.to_pandas()
+    result.attrs = rows.schema[learned].metadata
     assert (np.isfinite(result[learned]) & (result[learned] >= 0)).all()
     return result
 
@@ -64,6 +67,8 @@ def test_predicted_spend_beats_the_best_constant(spark, medium_dir):
     result = checked(spark, "next_year_spend_model", medium_dir)
     actual, predicted = log_scale(result.actual_spent), log_scale(result.predicted_spent)
     assert ((actual - predicted) ** 2).mean() <= 0.85 * actual.var(ddof=0)
+    errors = {"test_error": ((actual - predicted) ** 2).mean(), "baseline_error": actual.var(ddof=0)}
+    assert result.attrs == pytest.approx(errors)
 
 
 def test_later_visits_do_not_change_predicted_spend(spark, small_dir, tmp_path):
@@ -98,6 +103,8 @@ def test_estimated_amounts_beat_the_median(spark, medium_dir):
     amounts, constant = test.total_amount.astype(float), float(np.median(training))
     assert (test.estimated_amount > 0).all()
     assert (amounts - test.estimated_amount).abs().median() <= 0.55 * (amounts - constant).abs().median()
+    answers = {"test_error": test.estimated_amount, "baseline_error": float(median_low(training))}
+    assert test.attrs == pytest.approx({name: median_low((amounts - each).abs()) for name, each in answers.items()})
 
 
 def is_training(visit):
@@ -137,6 +144,19 @@ def test_later_visits_do_not_change_the_forecast(spark, small_dir, tmp_path):
     assert whole == cut
 
 
+def test_visits_of_every_earlier_year_shape_the_forecast(spark, tmp_path):
+    def forecast_of(name, extra_days):
+        days = [date(2025, 9, 30) - timedelta(n) for n in range(1300)] * 3
+        visits = [("V", "P", str(day), code) for code, dated in (("A", days), ("B", extra_days)) for day in dated]
+        codes = [(code, code, code, None, False) for code in "AB"]
+        data_dir = write_inputs(tmp_path / name, {"raw_visits": visits, "diagnosis_codes": codes})
+        return dict(tuples(queries.daily_visit_forecast(spark, data_dir).groupBy("chapter").sum("forecast_visits")))
+
+    assert forecast_of("flat", []) == pytest.approx({"A": 84, "B": 0})
+    two, three = (forecast_of(str(year), [date(year, 10, 15)] * 100) for year in (2023, 2022))
+    assert sum(two.values()) > sum(three.values()) > 85 and two["B"] > three["B"] > 0
+
+
 def test_planted_billing_patterns_rank_in_the_top_percent(spark, medium_dir, tmp_path):
     tables = read_inputs(medium_dir)
     usual = [row for row in tables["raw_visits"][:400] if (row[4] or 0) > 0 and row[4] < 1000][:15]
