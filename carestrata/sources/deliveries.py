@@ -14,9 +14,10 @@ from pyspark.sql.types import LongType, StructType
 from carestrata.functions.nulls import present
 from carestrata.operators.joins import lookup_join
 from carestrata.schemas import MOMENT, RAW_TABLES, TEXT, columns
+from carestrata.sources.lines import read_lines
 from carestrata.sources.raw import load_time, moment, raw_table
 from carestrata.sources.records import HEADER, LOADED, parse_patient_json, parse_visit_csv
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize, scratch_scope
 from carestrata.storage.tables import Table
 from carestrata.storage.warehouse import Warehouse
 
@@ -43,6 +44,13 @@ class FileLoader:
         self.outcomes = warehouse.raw.table(f"{name}_files")
         self.outcomes.create_if_missing(_OUTCOMES)
 
+    @scratch_scope()
+    def load_folder(self, folder: str, whole_files: bool = False) -> None:
+        """Like :meth:`load` for the text files in and below a folder. Known files are not copied again."""
+        self._forget_if_reloaded()
+        self.load(read_lines(self.outcomes.spark, folder, self.outcomes.read()), whole_files)
+
+    @scratch_scope()
     def load(self, lines: DataFrame, whole_files: bool = False) -> None:
         """Load the files that have no recorded outcome yet.
 

@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
+from carestrata.storage.folders import Folder
 from carestrata.storage.scratch import materialize
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder's files as (file_name, line_no, line_text), numbered from 1.
+def read_lines(spark: SparkSession, folder: str, known_files: DataFrame | None = None) -> DataFrame:
+    """Every line of the files in and below the folder as (file_name, line_no, line_text), numbered from 1.
 
-    A large file is read in blocks by many tasks. Lines are numbered within their block, and only the
+    A file's name is its path below the folder. Those in the ``file_name`` column of ``known_files`` are left
+    out. A large file is read in blocks by many tasks. Lines are numbered within their block, and only the
     blocks' line counts meet in one place to give each block its starting number.
     """
     block = ["file_name", "file_block_start"]
-    # Spark gives the name as in a URI, where a plus sign is not an encoded space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = materialize(
-        spark.read.text(folder).select(
-            file_name.alias("file_name"),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    above = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{Folder(spark, folder).depth}}}/"
+    # Spark gives the path as a URI, where a plus sign is not an encoded space.
+    file_name = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", above, ""), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        file_name.alias("file_name"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
+    if known_files is not None:
+        lines = lookup_join(lines, known_files.select("file_name"), ["file_name"], "anti")
+    lines = materialize(lines)
     through_block = F.sum("block_lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = (
         lines.groupBy(*block)

@@ -4,7 +4,7 @@ Both parsers take rows of (file_name, line_no, line_text, loaded_at) and add ``s
 of a raw table. Only the columns of a line whose status is ``loaded`` mean anything.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,11 @@ _PLAIN_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _PATIENT_FIELDS = columns(**dict.fromkeys(RAW_PATIENTS.names, TEXT))
 _SEALED_LINE = columns(values=ArrayType(_PATIENT_FIELDS), damaged=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+# Whatever leads up to the next number outside a string, and that number if it stands where a value ends.
+_NEXT_JSON_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
 def parse_visit_csv(lines: DataFrame) -> DataFrame:
@@ -54,16 +59,19 @@ def parse_patient_json(lines: DataFrame) -> DataFrame:
     """Patients from JSON lines, with the status ``malformed``, ``bad_timestamp`` or ``loaded``.
 
     A line must be exactly one strict JSON object. Keys match exactly, the last of a repeated key counts,
-    and a value that is no string is kept as its JSON text. A missing ``created_at`` becomes the load
-    time, while an explicit null stays null.
+    and a value that is no string is kept as its JSON text, without spaces and with every number as written. A
+    missing ``created_at`` becomes the load time, while an explicit null stays null.
     """
     line = F.col("line_text")
     # Spark ignores whatever follows the first JSON value. So the line is parsed inside an array, where it
     # must be the only element between two seals. These hold its own hash, which no line can imitate.
-    mark = F.xxhash64(line).cast("string")
+    mark = F.col("_mark")
     seal = F.concat(F.lit('{"patient_id":"'), mark, F.lit('"}'))
-    sealed = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
-    parsed = lines.withColumn("_json", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON))
+    # Spark would pass a number through a double, so each goes through the parser as a string between marks.
+    shielded = F.regexp_replace(line, _NEXT_JSON_NUMBER, F.concat(F.lit('$1"<'), mark, F.lit("|$2|"), mark, F.lit('>"')))
+    sealed = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, shielded, seal), F.lit("]}"))
+    marked = lines.withColumn("_mark", F.xxhash64(line).cast("string"))
+    parsed = marked.withColumn("_json", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON))
     opening, record, closing = (F.get("_json.values", place) for place in range(3))
     is_sealed = opening["patient_id"].eqNullSafe(mark) & closing["patient_id"].eqNullSafe(mark)
     is_one_object = is_sealed & record.isNotNull() & F.col("_json.damaged").isNull()
@@ -77,5 +85,12 @@ def parse_patient_json(lines: DataFrame) -> DataFrame:
     )
     omitted = ~F.array_contains(F.json_object_keys(line), "created_at")
     created_at = F.when(given_text.isNotNull(), given).when(omitted, F.col("loaded_at"))
-    fields = {name: record[name] for name in RAW_PATIENTS.names}
-    return parsed.withColumns({**fields, "status": status, "created_at": created_at}).drop("_json")
+    fields = {name: _unshielded(record[name], mark) for name in RAW_PATIENTS.names}
+    return parsed.withColumns({**fields, "status": status, "created_at": created_at}).drop("_json", "_mark")
+
+
+def _unshielded(text: Column, mark: Column) -> Column:
+    """The text with its numbers bare again. Those inside a nested value still have their quotes."""
+    for before, after in (('"<', "|"), ("|", '>"'), ("<", "|"), ("|", ">")):
+        text = F.replace(text, F.concat(F.lit(before), mark, F.lit(after)))
+    return text

@@ -153,6 +153,28 @@ def test_json_values_keys_and_load_time(spark):
     assert found == [("loaded", *row) for row in lines.values()]
 
 
+def test_json_numbers_are_stored_as_written(spark):
+    values = ["19850612.0", "12345678901234567890.123", "1e999", "-0", "1.50E+2", '[1.10,{"a-1":-2e0},"3.0, 4"]']
+    lines = [f'{{"x": "\\" 1.0, \\\\", "dob": {value} , "y": 2.0}}' for value in values]
+    lines.append(json.dumps({"x": ["long 1, \\"] * 20_000, "dob": "1.0]"}))
+    assert parsed(spark, parse_patient_json, lines, "dob") == [(value,) for value in [*values, "1.0]"]]
+    # These lines are broken on purpose.
+    broken = ['{"dob": 1.}', '{"dob": -}', '{"dob": 01.5}', '{"dob": 1.5.2}', "{1.5: 2}", '{"dob": +1}', '{"dob": .5}']
+    assert parsed(spark, parse_patient_json, broken, "status") == [("malformed",)] * len(broken)
+
+
+def test_files_of_one_name_in_different_subfolders_each_load_once(spark, warehouse, tmp_path):
+    loader = visit_csv_loader(warehouse)
+    for days in ("12", "3"):
+        for day in days:
+            (tmp_path / f"day={day}").mkdir()
+            (tmp_path / f"day={day}" / "visits.csv").write_text(f"header\nV{day},,,,1\n")
+        loader.load_folder(str(tmp_path))
+    stored = loader.loaded_rows().select("file_name", "line_no", "visit_id")
+    assert bag(stored) == bag((f"day={day}/visits.csv", 2, f"V{day}") for day in "123")
+    assert read_lines(spark, str(tmp_path), loader.outcomes.read()).isEmpty()
+
+
 def test_whole_files_load_once_or_not_at_all(spark, warehouse):
     files = {"good": ["a,,,,1", "a,,,,1"], "bad": ["b,,,,1", "cut"]}
     visit_csv_loader(warehouse).load(delivered(spark, files), whole_files=True)
