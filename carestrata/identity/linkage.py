@@ -1,9 +1,10 @@
 """Probabilistic record linkage without labels (Fellegi and Sunter, "A Theory for Record Linkage", 1969).
 
 Two records are compared field by field, each field agreeing exactly, closely or not at all. How often
-each level occurs between different people is measured on random pairs. How often it occurs within one
-person, and how common such pairs are, is learned from the candidate pairs by expectation maximization.
-Spark forms and counts all pairs; the fit sees only the counts of at most 256 agreement patterns.
+each level occurs between different people is measured on random pairs, and corrected for how common the
+values at hand are. How often it occurs within one person, and how common such pairs are, is learned from the
+candidate pairs by expectation maximization. Spark forms and counts all pairs; the fit sees only the counts of
+256 agreement patterns, split by rarity in half bits.
 """
 
 import math
@@ -19,23 +20,26 @@ from pyspark.sql import functions as F
 from carestrata.functions.dates import EXTENDED_FORMATS, parse_date
 from carestrata.functions.nulls import present, zero_if_null
 from carestrata.functions.text import folded_or_null
+from carestrata.identity.candidates import alike_in_all_fields, close_dates, close_names
 from carestrata.identity.matching import IDENTITY, UNKNOWN_BIRTH_DATE
 from carestrata.operators.joins import lookup_join
-from carestrata.operators.similarity import similar_texts
-from carestrata.storage.scratch import materialize
+from carestrata.storage.scratch import materialize, materialize_steps
 
 FIELDS = (*IDENTITY, "gender")
 LEVELS = ("exact", "close", "different")
 
 _BIRTH_FORMATS = (*EXTENDED_FORMATS, "yyyy/M/d", "yyyyMMdd")
-_CLOSE_EDITS = 2
-_SEPARATOR = "\n"
 _RANDOM_GROUP_SIZE = 16
 _PRIOR_PAIRS = 0.5
 _EM_STEPS = 100
+# Nobody is expected to have more other identities than this, so n equally good rivals share that much belief.
+_ALIASES = 3
+# Pairs that their rivals hold below this probability say nothing about how one person's records differ.
+_LEARNED_FROM = 0.5
 
-# One level per field, in the order of FIELDS; None where either record lacks the field.
-Pattern = tuple[str | None, ...]
+# One level per field, in the order of FIELDS, with None where either record lacks the field; then, optionally,
+# the bits that the rarity of the values adds.
+Pattern = tuple[str | float | None, ...]
 
 
 @dataclass(frozen=True)
@@ -46,33 +50,47 @@ class LinkageModel:
     level_weights: Mapping[tuple[str, str], float]
 
     def probability(self, pattern: Pattern) -> float:
-        weight = self.prior_weight + sum(self.level_weights.get(each, 0.0) for each in zip(FIELDS, pattern))
-        return 1 / (1 + 2**-weight)
+        by_level = sum(self.level_weights.get(each, 0.0) for each in zip(FIELDS, pattern))
+        return 1 / (1 + 2 ** -(self.prior_weight + by_level + sum(pattern[len(FIELDS) :])))
 
     def weight_column(self) -> Column:
-        """The log odds of rows that hold one level per field."""
+        """The log odds of rows that hold one level per field, and their ``rarity``."""
         weights = [F.when(F.col(field) == level, weight) for (field, level), weight in self.level_weights.items()]
-        return reduce(add, map(zero_if_null, weights), F.lit(self.prior_weight))
+        return reduce(add, map(zero_if_null, weights), self.prior_weight + F.col("rarity"))
 
 
-def link_records(raw_patients: DataFrame) -> DataFrame:
+def link_records(raw_patients: DataFrame, min_probability: float = 0.1) -> DataFrame:
     """Candidate pairs of ids with ``match_probability``, ``match_weight`` and how each field agrees.
 
-    Candidates share one of first name, last name and birth date and are within two edits on the other
-    two together, or share two while the third is missing or changed. Records that share two or all three
-    are each paired with one anchor of their group, not with one another. So the result grows with the
-    records, not with their square, and is meant to be clustered at a chosen probability.
+    Candidates are equal or close in each of first name, last name and birth date, or equal in two while the
+    third is missing or changed. Ids with one identity are each paired with the least of them, so the result is
+    meant to be clustered at a chosen probability.
+
+    ``match_weight`` is the evidence of the pair alone, in which a common value counts for less than a rare one.
+    The probability of a pair with a missing or changed field is also shared among all identities that have its
+    other two. Where that leaves each less than ``min_probability``, as among hundreds of namesakes, those pairs
+    are not listed; the close ones among them still are.
     """
     records = materialize(_records(raw_patients))
-    candidates = materialize(_compared(_candidate_pairs(records)))
-    model = fit_model(_pattern_counts(candidates), _pattern_counts(_compared(_random_pairs(records))))
+    identities = materialize(records.groupBy(*IDENTITY).agg(F.min(F.struct("patient_id", *FIELDS)).alias("record")))
+    random_pairs = _pattern_counts(_compared(_random_pairs(records)), FIELDS)
+
+    def compared_candidates() -> DataFrame:
+        pairs = _candidate_pairs(records, identities, min(min_probability, _LEARNED_FROM))
+        return _with_rarity(materialize(_compared(pairs)), identities, _level_shares(random_pairs))
+
+    candidates = materialize_steps(compared_candidates)
+    learned_from = candidates.where(F.col("ceiling") >= _LEARNED_FROM)
+    weight = fit_model(_pattern_counts(learned_from, (*FIELDS, "rarity")), random_pairs).weight_column()
+    probability = F.least(1 / (1 + F.pow(F.lit(2.0), -F.col("match_weight"))), "ceiling").alias("match_probability")
     agreements = [F.col(field).alias(f"{field}_agreement") for field in FIELDS]
-    evidence = F.struct(model.weight_column().alias("match_weight"), *agreements)
-    probability = 1 / (1 + F.pow(F.lit(2.0), -F.col("best.match_weight")))
+    one_id, other_id = F.col("a.patient_id"), F.col("b.patient_id")
     return (
-        candidates.groupBy("patient_id_a", "patient_id_b")
-        .agg(F.max(evidence).alias("best"))
-        .select("patient_id_a", "patient_id_b", probability.alias("match_probability"), "best.*")
+        candidates.where(F.col("ceiling") >= min_probability)
+        .withColumn("match_weight", weight)
+        .groupBy(F.least(one_id, other_id).alias("patient_id_a"), F.greatest(one_id, other_id).alias("patient_id_b"))
+        .agg(F.max(F.struct(probability, "match_weight", *agreements)).alias("best"))
+        .select("patient_id_a", "patient_id_b", "best.*")
     )
 
 
@@ -113,48 +131,53 @@ def _records(raw_patients: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs of records as the struct columns ``a`` and ``b``."""
-    record = F.struct("patient_id", *FIELDS)
-    identities = materialize(records.groupBy(*IDENTITY).agg(F.min(record).alias("record")))
-
+def _candidate_pairs(records: DataFrame, identities: DataFrame, min_probability: float) -> DataFrame:
+    """Pairs of records as the struct columns ``a`` and ``b``, with the ``ceiling`` that their rivals leave them."""
     # Wrapped in a struct, a missing field equals a missing field.
     identity = F.struct(*IDENTITY).alias("identity")
-    representatives = identities.select(identity, F.col("record").alias("b"))
-    equal = lookup_join(records.select(identity, record.alias("a")), representatives, ["identity"]).drop("identity")
-    return equal.unionByName(_nearly_equal(identities)).unionByName(_equal_in_two_fields(identities))
+    members = records.select(identity, F.struct("patient_id", *FIELDS).alias("a"))
+    equal = lookup_join(members, identities.select(identity, F.col("record").alias("b")), ["identity"]).drop("identity")
+    alike = equal.unionByName(alike_in_all_fields(identities)).withColumn("ceiling", F.lit(1.0))
+    pairs = alike.unionByName(_equal_in_two_fields(identities, min_probability))
+    return pairs.groupBy("a", "b").agg(F.max("ceiling").alias("ceiling"))
 
 
-def _by_field(identities: DataFrame) -> DataFrame:
-    """Three rows per identity: one ``field`` and its ``value``, and the ``others`` as one text."""
+def _equal_in_two_fields(identities: DataFrame, min_probability: float) -> DataFrame:
+    """All pairs of the groups that share two fields, unless a group's own size leaves them too improbable."""
 
-    def split_off(field: str) -> Column:
+    def without(field: str) -> Column:
         one, other = (each for each in IDENTITY if each != field)
-        others = F.concat(one, F.lit(_SEPARATOR), other)
-        return F.struct(F.lit(field).alias("field"), F.col(field).alias("value"), others.alias("others"))
+        return F.struct(F.lit(field).alias("field"), F.col(one).alias("one"), F.col(other).alias("other"))
 
-    return identities.select(F.inline(F.array(*map(split_off, IDENTITY))), "record").where(present("others"))
-
-
-def _nearly_equal(identities: DataFrame) -> DataFrame:
-    shared = ["field", "value"]
-    complete = _by_field(identities).where(present("value"))
-    pairs = materialize(similar_texts(complete, shared, "others", _CLOSE_EDITS))
-    for side in "ab":
-        pairs = lookup_join(pairs, complete.toDF(*shared, f"text_{side}", side), [*shared, f"text_{side}"], "inner")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _equal_in_two_fields(identities: DataFrame) -> DataFrame:
-    """Each such group's pairs with one anchor: the record that lacks the third field, else the least in it."""
-    shared = ["field", "others"]
-    members = _by_field(identities)
-    anchors = (
+    shared = ["field", "one", "other"]
+    members = identities.select(F.inline(F.array(*map(without, IDENTITY))), "record").where(present(*shared))
+    groups = materialize(
         members.groupBy(*shared)
-        .agg(F.min(F.struct("value", "record"))["record"].alias("b"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+        .count()
+        .where(F.col("count") > 1)
+        .select(*shared, F.least(F.try_divide(F.lit(_ALIASES), F.col("count") - 1), F.lit(1.0)).alias("ceiling"))
+        .where(F.col("ceiling") >= min_probability)
     )
-    return lookup_join(members, materialize(anchors), shared, "inner").select(F.col("record").alias("a"), "b")
+    plausible = materialize(lookup_join(members, groups, shared, "inner"))
+    pairs = plausible.withColumnRenamed("record", "a").join(plausible.select(*shared, F.col("record").alias("b")), shared)
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b", "ceiling")
+
+
+def _with_rarity(compared: DataFrame, identities: DataFrame, by_chance: Mapping[tuple[str, str], float]) -> DataFrame:
+    """Add ``rarity``: how many bits less often strangers agree on these very values than on any, to half a bit."""
+    n_identities, bits = identities.count(), []
+    for field in IDENTITY:
+        counts = materialize(identities.groupBy(field).count())
+        for side in "ab":
+            valued = compared.withColumn("value", F.col(side)[field])
+            compared = lookup_join(valued, counts.toDF("value", f"{side}_{field}s"), ["value"]).drop("value")
+        level, exact, close = F.col(field), by_chance[field, "exact"], by_chance[field, "close"]
+        others = F.greatest(F.greatest(f"a_{field}s", f"b_{field}s") - 2, F.lit(0))
+        # The general chance of agreement weighs as much as one more bearer of the value.
+        share = (others + 1) / (n_identities + 1 / exact)
+        rarer = F.when(level == "exact", exact / share).when(level == "close", F.least(close / share, F.lit(1.0)))
+        bits.append(zero_if_null(F.log2(rarer)))
+    return compared.select("a", "b", "ceiling", *FIELDS, (F.round(2 * sum(bits)) / 2).alias("rarity"))
 
 
 def _random_pairs(records: DataFrame) -> DataFrame:
@@ -171,16 +194,12 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
     def level(field: str) -> Column:
         one, other = F.col("a")[field], F.col("b")[field]
-        edits = F.levenshtein(one, other, _CLOSE_EDITS)
-        # Replacing every letter of a very short value does not leave it close.
-        is_close = edits.between(1, F.greatest(F.length(one), F.length(other)) - 1)
+        is_close = (close_dates if field == "birth_date" else close_names)(one, other)
         return F.when(one == other, "exact").when(is_close, "close").when(one != other, "different").alias(field)
 
-    one_id, other_id = F.col("a.patient_id"), F.col("b.patient_id")
-    ids = F.least(one_id, other_id).alias("patient_id_a"), F.greatest(one_id, other_id).alias("patient_id_b")
-    return pairs.where(one_id != other_id).select(*ids, *map(level, FIELDS))
+    return pairs.where(F.col("a.patient_id") != F.col("b.patient_id")).select("*", *map(level, FIELDS))
 
 
-def _pattern_counts(compared: DataFrame) -> dict[Pattern, int]:
-    counts = compared.groupBy(*FIELDS).count().collect()
+def _pattern_counts(compared: DataFrame, columns: tuple[str, ...]) -> dict[Pattern, int]:
+    counts = compared.groupBy(*columns).count().collect()
     return {tuple(row[:-1]): row["count"] for row in sorted(counts, key=str)}

@@ -18,6 +18,6 @@ def similar_patient_names(spark: SparkSession, data_dir: str, max_edits: int = 2
     return similar_ids(read_input(spark, data_dir, "raw_patients"), max_edits)
 
 
-def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def probabilistic_patient_linkage(spark: SparkSession, data_dir: str, min_probability: float = 0.1) -> DataFrame:
     """How likely two ids are one person, learned without labels, when names and birth dates may be miswritten."""
-    return link_records(read_input(spark, data_dir, "raw_patients"))
+    return link_records(read_input(spark, data_dir, "raw_patients"), min_probability)

@@ -50,6 +50,55 @@ def test_miswritten_duplicates_are_found_and_namesakes_are_not(spark):
     assert len(accepted & duplicates) >= 0.95 * len(accepted)
 
 
+def probabilities(spark, records, **options):
+    return {link[:2]: link[2] for link in tuples(link_records(frame(spark, records, RAW_PATIENTS), **options))}
+
+
+def test_slips_in_several_fields_are_found_among_common_names_and_survive_namesakes(spark):
+    rng = random.Random(1)
+
+    def names(count):
+        spelt = ["".join(rng.choice("bdgklmnprstv") + rng.choice("aeiou") for _ in range(4)) for _ in range(count)]
+        return rng.choices(spelt, [1 / (rank + 3) for rank in range(count)], k=3000)
+
+    def slip(name):
+        place = rng.randrange(len(name) - 1)
+        return name[:place] + rng.choice([name[place + 1] + name[place], "x" + name[place + 1]]) + name[place + 2 :]
+
+    records, duplicates = [], set()
+    for n, (first, last) in enumerate(zip(names(120), names(400))):
+        year, (month, day), gender = rng.randrange(1930, 2010), rng.sample(range(1, 13), 2), rng.choice("FM")
+        day = day if n < 400 else rng.randrange(1, 29)
+        records.append((f"A{n}", first, last, gender, f"{year}-{month}-{day}"))
+        if n < 400:
+            slipped = slip(first), slip(last), rng.choice([f"{year}-{day}-{month}", f"{year ^ 1}-{month}-{day}"])
+            first, last, dob = (rng.choice(pair) for pair in zip((first, last, records[-1][4]), slipped))
+            records.append((f"B{n}", first, last, gender, dob))
+            duplicates.add((f"A{n}", f"B{n}"))
+    twins = [
+        ("maria keller 1975-03-12", "maria keller 1975-12-03"),
+        ("oliver schmidt 1966-04-17", "oliver schmdit 1966-04-18"),
+        ("katarina lindqvist 1959-09-21", "katerina lindquist 1959-09-22"),
+    ]
+    for n, pair in enumerate(twins):
+        records += [(f"{side}{n}", *each.split()[:2], "X", each.split()[2]) for side, each in zip("CD", pair)]
+
+    likely = {pair for pair, probability in probabilities(spark, records).items() if probability > 0.5}
+    assert {(f"C{n}", f"D{n}") for n in range(3)} <= likely
+    assert len(likely & duplicates) >= 0.97 * len(duplicates) and len(likely & duplicates) >= 0.95 * len(likely)
+
+    with_namesake = probabilities(spark, [*records, ("E", "maria", "keller", "X", "1940-07-30")])
+    assert all(with_namesake[pair] > 0.5 for pair in likely) and with_namesake["C0", "E"] < 0.5
+
+
+def test_a_crowd_of_namesakes_is_ruled_out_by_its_score_but_its_close_pairs_are_listed(spark):
+    crowd = [(f"P{n:02}", "john", "smith", "M", str(date(1930, 1, 1) + timedelta(401 * n))) for n in range(61)]
+    crowd.append(("Q", "john", "smith", "M", "1930-01-07"))
+    every_pair = probabilities(spark, crowd, min_probability=0)
+    assert len(every_pair) == 62 * 61 / 2 and sorted(every_pair.values())[-2] < 0.1
+    assert probabilities(spark, crowd) == {("P00", "Q"): every_pair["P00", "Q"]}
+
+
 def test_agreement_that_is_rare_by_chance_counts_for_more():
     same, vague = ("exact",) * 4, ("exact", "close", "close", "different")
     random_pairs = {
