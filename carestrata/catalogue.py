@@ -11,6 +11,8 @@ PACKAGES = (
     "sources",
     "plans",
     "incremental",
+    "dimensions",
+    "retention",
     "quality",
     "reports",
     "journeys",

@@ -10,18 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carestrata.catalogue import all_queries
+from carestrata.dimensions.star import StarSchema
 from carestrata.incremental import current
 from carestrata.operators.checks import ChecksFailed
 from carestrata.plans.build import build
-from carestrata.plans.staging import STAGING_MODELS
+from carestrata.plans.staging import STAGING_MODELS, STG_PATIENTS, STG_VISITS
 from carestrata.plans.summary import SUMMARY
+from carestrata.retention.purge import purge_expired
 from carestrata.schemas import RAW_TABLES
 from carestrata.session import build_session
 from carestrata.sharing.export import export_summary
 from carestrata.sharing.queries import SECRET_VARIABLE
 from carestrata.sources.deliveries import patient_json_loader, visit_csv_loader
 from carestrata.sources.inputs import has_input, read_verified_input
-from carestrata.sources.lines import read_lines
 from carestrata.sources.raw import append_raw, read_source, reload_sources
 from carestrata.storage.folders import Folder
 from carestrata.storage.warehouse import Warehouse
@@ -31,6 +32,7 @@ from carestrata.streaming.runner import read_landing
 # The exit code that tells bad data from a crash (1) and from a mistyped command (2).
 CHECKS_FAILED = 3
 
+_RETIRED_EXPORTS = "_retired_exports"
 _LOADERS = {"raw_patients": patient_json_loader, "raw_visits": visit_csv_loader}
 _MERGES = {
     "current_patients": ("raw_patients", current.store_current_patients, current.merge_patients),
@@ -81,7 +83,7 @@ def _load_files(options: argparse.Namespace) -> None:
     """Load a folder of delivered files: CSV into raw_visits, JSON lines into raw_patients."""
     warehouse = _warehouse(options)
     loader = _LOADERS[options.table](warehouse)
-    loader.load(read_lines(warehouse.spark, options.folder), options.whole_files)
+    loader.load_folder(options.folder, options.whole_files)
     loader.outcomes.read().orderBy("loaded_at", "bad_records", ascending=False).show(truncate=False)
 
 
@@ -101,6 +103,29 @@ def _merge(options: argparse.Namespace) -> None:
         _log.info("batch %s is already merged", options.batch_id)
 
 
+def _star(options: argparse.Namespace) -> None:
+    """Build the facts and dimensions from the raw layer once, add a folder's next batches, and check the keys."""
+    if bool(options.batches) != bool(options.batch_id):
+        raise SystemExit("give --batches and --batch-id together")
+    warehouse = _warehouse(options)
+    star, codes = StarSchema(warehouse), read_source(warehouse, "diagnosis_codes")
+    raw_patients, raw_visits = (read_source(warehouse, name) for name in RAW_TABLES)
+    star.load("start", STG_PATIENTS.apply(current.current_patients(raw_patients)), STG_VISITS.apply(raw_visits), codes)
+    if options.batches:
+        new_patients = current.last_arrivals(read_verified_input(warehouse.spark, options.batches, "new_patients"))
+        new_visits = read_verified_input(warehouse.spark, options.batches, "new_visits")
+        star.load(options.batch_id, STG_PATIENTS.apply(new_patients), STG_VISITS.apply(new_visits), codes)
+    star.check()
+
+
+def _purge(options: argparse.Namespace) -> None:
+    """Erase the patients last active before a date, and list the old folders that still hold their rows."""
+    leftovers = purge_expired(_warehouse(options), options.cutoff)
+    if leftovers:
+        _log.warning("the purge is complete only once the listed folders of earlier runs are removed")
+    print(*leftovers, sep="\n")
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in <landing>/raw_patients and <landing>/raw_visits."""
     warehouse = _warehouse(options)
@@ -110,8 +135,11 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the small files that a stream has appended to its table. Stop the stream first."""
-    _warehouse(options).staging.table(options.table).compact()
+    """Fold the batches or patches of a streamed or merged table into large files. Stop its writer first."""
+    stored = {table.folder.name: table for table in _warehouse(options).stored_tables()}
+    if options.table not in stored:
+        raise SystemExit(f"the warehouse has no table {options.table}")
+    stored[options.table].compact()
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -120,7 +148,8 @@ def _export(options: argparse.Namespace) -> None:
     if not secret:
         raise SystemExit(f"set {SECRET_VARIABLE} first")
     warehouse = _warehouse(options)
-    export_summary(warehouse.analytics.read(SUMMARY), Folder(warehouse.spark, options.folder), secret)
+    retired = Folder(warehouse.spark, options.retired) if options.retired else warehouse.root / _RETIRED_EXPORTS
+    export_summary(warehouse.analytics.read(SUMMARY), Folder(warehouse.spark, options.folder), secret, retired)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -134,10 +163,11 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    """List the folders of old table versions, for a retention job to remove."""
+    """List the folders of old table versions and retired exports, for a retention job to remove."""
     warehouse = _warehouse(options)
-    layers = (warehouse.raw, warehouse.staging, warehouse.analytics)
-    for uri in sorted({uri for layer in layers for table in layer.stored_tables() for uri in table.superseded()}):
+    retired = warehouse.root / _RETIRED_EXPORTS
+    old_versions = {uri for table in warehouse.stored_tables() for uri in table.superseded()}
+    for uri in sorted(old_versions | {(retired / name).uri for name in retired.names()}):
         print(uri)
 
 
@@ -200,16 +230,23 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("path")
     merge.add_argument("--batch-id", required=True, help="a batch with this id is merged only once")
 
+    star = warehouse_command("star", _star)
+    star.add_argument("--batches", metavar="FOLDER", help="folder of inputs with new_patients and new_visits")
+    star.add_argument("--batch-id", help="batches with this id are loaded only once")
+
+    warehouse_command("purge", _purge).add_argument("cutoff", type=date.fromisoformat)
+
     stream = warehouse_command("stream", _stream)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("landing")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
     stream.add_argument("--files", type=int, help="most files per batch")
 
-    appended_by_streams = [visits.STAGED_VISITS, visits.DISTINCT_VISITS]
-    warehouse_command("compact", _compact).add_argument("table", choices=appended_by_streams)
+    warehouse_command("compact", _compact).add_argument("table", choices=[*_STREAMS, *_MERGES])
 
-    warehouse_command("export", _export).add_argument("folder")
+    export = warehouse_command("export", _export)
+    export.add_argument("folder")
+    export.add_argument("--retired", metavar="FOLDER", help="where the previous export goes; else into the warehouse")
 
     sql = warehouse_command("sql", _sql)
     sql.add_argument("statement")

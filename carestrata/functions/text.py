@@ -3,7 +3,7 @@
 import hashlib
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Block size and inner and outer pad bytes of HMAC-SHA256 (RFC 2104).
@@ -37,7 +37,10 @@ def text_shape(text: Column | str) -> Column:
 
 
 def keyed_token(text: Column, secret: str) -> Column:
-    """The HMAC-SHA256 of the text under ``secret``, in hexadecimal; null stays null."""
+    """The HMAC-SHA256 of the text under ``secret``, in hexadecimal; null stays null.
+
+    The key enters the query as data, not as a literal, so plans and event logs do not show it.
+    """
     if not secret:
         raise ValueError("the secret must not be empty")
     key = secret.encode()
@@ -46,6 +49,13 @@ def keyed_token(text: Column, secret: str) -> Column:
 
     def digest(pad: int, message: Column) -> Column:
         padded_key = bytes(byte ^ pad for byte in key.ljust(_HMAC_BLOCK, b"\0"))
-        return F.sha2(F.concat(F.lit(padded_key), message), 256)
+        return F.sha2(F.concat(_unprinted(padded_key), message), 256)
 
     return digest(_OUTER_PAD, F.unhex(digest(_INNER_PAD, text.cast("binary"))))
+
+
+def _unprinted(value: bytes) -> Column:
+    """The value as the only row of a local relation. One made from a Python list would need Python on executors."""
+    spark = SparkSession.active()
+    rows = spark._jsparkSession.createDataset([value], spark._jvm.org.apache.spark.sql.Encoders.BINARY())
+    return DataFrame(rows.toDF(), spark).scalar()

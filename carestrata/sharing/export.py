@@ -12,8 +12,7 @@ from carestrata.storage.folders import Folder, draft_in
 def pseudonymize(summary: DataFrame, secret: str) -> DataFrame:
     """One row per summary row, with a keyed token for the id, no name, and years for dates.
 
-    Tokens match across exports that share the secret. The key is part of the query plan, so guard this
-    job's plans and event logs like the secret itself.
+    Tokens match across exports that share the secret.
     """
     return summary.select(
         keyed_token(F.col("patient_id"), secret).alias("patient_token"),
@@ -36,17 +35,21 @@ def small_groups(summary: DataFrame, min_patients: int) -> DataFrame:
     return groups.where(F.col("patients") < min_patients)
 
 
-def export_summary(summary: DataFrame, folder: Folder, secret: str) -> Folder:
+def export_summary(summary: DataFrame, folder: Folder, secret: str, retired: Folder) -> Folder:
     """Write the pseudonymous summary to ``<folder>/current``, and return that folder.
 
-    The previous export gives way only once the new one is complete, and goes to ``<folder>/_superseded``.
+    The previous export gives way only once the new one is complete. It may show removed patients and tokens
+    under an old secret, so it leaves ``folder`` for ``retired``: a place on the same file system that analysts
+    cannot read, and that a retention job empties.
     """
+    if f"{retired.uri}/".startswith(f"{folder.uri}/"):
+        raise ValueError("earlier exports must not be kept inside the export folder")
     current = folder / "current"
     with draft_in(folder) as draft:
         # In the summary's own order, a row's place in the file would hint at its id.
         pseudonymize(summary, secret).sortWithinPartitions("patient_token").write.mode("append").parquet(draft.uri)
         if current.exists():
-            (folder / current.name).rename(folder / f"_superseded/{uuid4().hex}")
+            (folder / current.name).rename(retired / uuid4().hex)
         draft.rename(current)
     return current
 

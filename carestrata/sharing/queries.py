@@ -29,8 +29,8 @@ def pseudonymous_summary_export(spark: SparkSession, data_dir: str, secret: str
     if not secret:
         _log.warning("%s is not set, so this export's tokens will match no other export", SECRET_VARIABLE)
         secret = secrets.token_hex()
-    summary = summary_of_inputs(spark, data_dir)
-    return spark.read.parquet(export_summary(summary, scratch_folder(spark, "export"), secret).uri)
+    summary, root = summary_of_inputs(spark, data_dir), scratch_folder(spark, "export")
+    return spark.read.parquet(export_summary(summary, root / "shared", secret, root / "retired").uri)
 
 
 def export_disclosure_risks(spark: SparkSession, data_dir: str, min_patients: int = 5) -> DataFrame:

@@ -37,12 +37,33 @@ def test_from_inputs_to_an_export(run, awkward_dir, tmp_path, monkeypatch, capsy
         run("export", tmp_path / "export")
     # This secret is made up for the test.
     monkeypatch.setenv(SECRET_VARIABLE, "made up")
-    assert run("export", tmp_path / "export") == 0
+    assert [run("export", tmp_path / "export") for _ in range(2)] == [0, 0]
     assert len(pq.read_table(tmp_path / "export" / "current")) == len(summary)
 
     capsys.readouterr()
     run("superseded")
-    assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["check_report", "fct_patient_summary"]
+    listed = [line.split("/")[-2] for line in capsys.readouterr().out.split()]
+    assert listed == ["_retired_exports", "check_report", "fct_patient_summary"]
+
+
+def test_a_warehouse_reopens_and_builds_after_a_table_is_overwritten_by_sql(run, awkward_dir, tmp_path):
+    run("load", awkward_dir)
+    run("sql", "INSERT OVERWRITE {raw}.raw_patients (patient_id) VALUES ('HOT')")
+    assert run("build") == 0
+    assert run("append", "raw_patients", f"{awkward_dir}/new_patients.parquet") == 0
+    run("sql", "TABLE {raw}.raw_patients", "--out", tmp_path / "out")
+    assert len(pq.read_table(tmp_path / "out")) == 1 + len(pq.read_table(f"{awkward_dir}/new_patients.parquet"))
+
+
+def test_a_purge_lists_what_earlier_runs_left_and_the_star_is_built_from_the_rest(run, awkward_dir, tmp_path, capsys):
+    run("load", awkward_dir)
+    assert run("purge", "2027-01-01") == 0
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["raw_patients", "raw_visits"]
+    assert run("star") == 0
+    counts = "SELECT (SELECT count(*) FROM {raw}.raw_visits) a, (SELECT count(*) FROM {analytics}.fct_visits) b"
+    run("sql", counts, "--out", tmp_path / "out")
+    (found,) = pq.read_table(tmp_path / "out").to_pylist()
+    assert 0 < found["a"] == found["b"] < len(pq.read_table(f"{awkward_dir}/raw_visits.parquet"))
 
 
 def test_a_batch_is_merged_once(run, awkward_dir, tmp_path):

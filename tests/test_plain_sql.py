@@ -47,6 +47,7 @@ STATEMENTS = {
     "patient_history": ("incremental", "patient_versions"),
     "visits_with_patient_as_loaded": ("incremental", "visits_with_known_patient"),
     "summary_at_past_loads": ("incremental", "past_summaries"),
+    "purge_expired_patients": ("retention", "rows_after_purge"),
     "raw_source_checks": ("quality", "source_check_report"),
     "raw_column_profile": ("quality", "column_profile"),
     "try_parse_date": ("quality", "dates_by_format"),
@@ -113,6 +114,7 @@ def test_query_equals_its_statement(runs, empty_dir, name):
     ("name", "parameters", "default_sql", "changed_sql"),
     [
         ("summary_at_past_loads", {"dates": [date(year, 1, 1) for year in (2027, 2025, 2026)]}, "2024-01", "2027-01"),
+        ("purge_expired_patients", {"cutoff": date(2025, 6, 1)}, "2024-01-01", "2025-06-01"),
         ("late_visit_lag", {"late_after_days": 1}, "> 30", "> 1"),
         ("daily_load_anomalies", {"factor": 4}, " 2 THEN", " 4 THEN"),
         ("top_diagnoses_per_month", {"places": 2}, "<= 10", "<= 2"),

@@ -5,11 +5,11 @@ import pytest
 
 from carestrata.plans.queries import fct_patient_summary
 from carestrata.sharing import queries
-from carestrata.sharing.export import export_summary
+from carestrata.sharing.export import export_summary, pseudonymize
 from carestrata.sharing.sample import write_sample
 from carestrata.sources.inputs import read_input
 from carestrata.storage.folders import Folder
-from tests.support import assert_same, bag, expected, tuples
+from tests.support import assert_same, bag, expected, tuples, written_since
 
 # These secrets are made up for the tests.
 SECRET, OTHER_SECRET = "first made-up secret", "second made-up secret"
@@ -26,16 +26,32 @@ def test_the_export_keeps_every_row_and_gives_each_id_one_token(spark, request,
 
 
 def test_a_new_export_replaces_the_old_and_tokens_follow_the_secret(spark, awkward_dir, tmp_path):
-    summary, folder = fct_patient_summary(spark, awkward_dir), Folder(spark, str(tmp_path))
+    summary, root = fct_patient_summary(spark, awkward_dir), Folder(spark, str(tmp_path))
 
     def tokens(secret):
-        return bag(spark.read.parquet(export_summary(summary, folder, secret).uri).select("patient_token").dropna())
+        exported = spark.read.parquet(export_summary(summary, root / "shared", secret, root / "retired").uri)
+        found = bag(exported.select("patient_token"))
+        assert bag(zip(written_since({}, root / "shared", "patient_token"))) == found
+        return bag(exported.select("patient_token").dropna())
 
     first, other, again = tokens(SECRET), tokens(OTHER_SECRET), tokens(SECRET)
     assert first == again and not first & other
     assert not any(SECRET.encode() in path.read_bytes() for path in Path(tmp_path).rglob("*") if path.is_file())
 
 
+def test_earlier_exports_cannot_be_kept_where_analysts_read(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(ValueError):
+        export_summary(spark.range(0), folder, SECRET, folder / "old")
+
+
+def test_no_plan_shows_the_key(spark, awkward_dir):
+    export = pseudonymize(fct_patient_summary(spark, awkward_dir), SECRET)
+    export.collect()
+    plans = export._jdf.queryExecution().toString().lower()
+    assert not any(bytes(byte ^ pad for byte in SECRET.encode()).hex() in plans for pad in (0, 0x36, 0x5C))
+
+
 def test_the_sample_is_a_tenth_with_whole_patients_and_stays_put_as_tables_grow(spark, small_dir, medium_dir):
     chosen, registered = {}, {}
     for data_dir in (small_dir, medium_dir):
