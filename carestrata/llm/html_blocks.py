@@ -89,7 +89,8 @@ def _mark_downwards(elements: list[Element]) -> None:
         is_named = element.tag == "form" or (element.tag != "main" and not _FURNITURE_NAMES.isdisjoint(element.names))
         is_furniture = element.tag in _FURNITURE_TAGS or (is_named and not wraps_article)
         element.in_furniture = element.parent.in_furniture or is_furniture
-        element.in_article = element.parent.in_article or (element.tag in ("article", "main") and not element.in_furniture)
+        is_article = element.tag in ("article", "main") and not element.in_furniture
+        element.in_article = element.parent.in_article or is_article
 
 
 @dataclass(frozen=True)

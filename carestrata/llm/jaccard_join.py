@@ -59,7 +59,8 @@ def near_duplicate_classes(
     alone = join.census.where(~join.may_link).withColumn("first", precedence)
     rows = lookup_join(join.census.where(join.may_link), first_of_text, ["digest"]).unionByName(alone)
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
-    return rows.select("doc_id", "digest", "n_shingles", F.col("first.doc_id").alias("component_id"), is_first.alias("kept"))
+    component_id = F.col("first.doc_id").alias("component_id")
+    return rows.select("doc_id", "digest", "n_shingles", component_id, is_first.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH) -> DataFrame:
@@ -78,7 +79,8 @@ def similar_pairs(
     join = _Join(docs, threshold, width, tile_sets)
     links = materialize(join.all_links())
     for end in ("one", "other"):
-        links = lookup_join(links, join.sets.select("node", "doc_id", "size").toDF(end, f"{end}_id", f"{end}_size"), [end])
+        named = join.sets.select("node", "doc_id", "size").toDF(end, f"{end}_id", f"{end}_size")
+        links = lookup_join(links, named, [end])
     ids = F.array_sort(F.array("one_id", "other_id"))
     similarity = F.col("overlap") / (F.col("one_size") + F.col("other_size") - F.col("overlap"))
     return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), similarity.alias("similarity"))
@@ -99,9 +101,9 @@ class _Join:
         self.census = materialize(shingle_census(docs, width))
         self.may_link = (F.col("n_shingles") > 0) & self._is_enough(F.col("n_shared"), F.col("n_shingles"))
 
-        one_per_text = materialize(self.census.where(self.may_link).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        one_per_text = self.census.where(self.may_link).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         shingled = map_texts(
-            texts_of(docs.select(F.col("doc_id").cast("long"), "text"), one_per_text),
+            texts_of(docs.select(F.col("doc_id").cast("long"), "text"), materialize(one_per_text)),
             lambda texts: [lists(*shingle_sets(texts, width))],
             "shingles array<long>",
             keep=["doc_id", "digest"],
@@ -149,7 +151,8 @@ class _Join:
 
     def _entries(self) -> DataFrame:
         postings = self.sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.xxhash64("node")).alias("bucket"))
+        first_holder = F.min(F.xxhash64("node")).alias("bucket")
+        counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), first_holder)
         shared = materialize(counted.where(F.col("holders") > 1))
         from_common_to_rare = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket"))
         # The slack keeps rounding from putting two sizes at exactly the threshold two bands apart.

@@ -73,35 +73,48 @@ def fit_lexicon(examples: DataFrame, prior: float = PRIOR_WEIGHT, max_entries: i
     ``max_entries`` telling stems, and as many words that are telling or have such a stem. Without both kinds of
     example it is empty.
     """
-    totals = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"), F.bit_or("witnesses").alias("witnesses")
-    # Each toxic document sets one of 64 bits, so the bits of a stem never overstate the documents behind it.
-    witness = F.call_function("shiftleft", F.col("is_toxic").cast("long"), F.pmod(F.hash("text"), F.lit(64)))
-    per_block = examples.select(witness.alias("witness"), "text").mapInArrow(_count_words, _COUNTS)
-    words = materialize(per_block.groupBy("token").agg(*totals))
-    n_all, n_toxic, n_tested = words.agg(*totals[:2], F.count_if(F.col("uses") > 2)).first()
+    words = materialize(_word_counts(examples))
+    n_all, n_toxic, n_tested = words.agg(F.sum("uses"), F.sum("toxic"), F.count_if(F.col("uses") > 2)).first()
     if not n_toxic or n_toxic == n_all:
         return Lexicon(pa.array([], pa.string()), np.zeros((0, 2)), np.zeros((0, 2)), 0.0)
     share = n_toxic / n_all
     is_telling = (F.col("toxic") > share * F.col("uses")) & (_surprise(share) > log(n_tested + 1))
 
-    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda length: length < F.length("token"))
-    stemmed = words.withColumn("stem", F.explode(F.transform(lengths, lambda n: F.concat(F.left("token", n), F.lit(_GOES_ON)))))
+    stemmed = words.withColumn("stem", F.explode(_stems(F.col("token"))))
     votes = stemmed.withColumns({"token": F.col("stem"), "uses": F.lit(1), "toxic": F.col("toxic") / F.col("uses")})
-    stems = votes.groupBy("token").agg(*totals).where(is_telling & (F.bit_count("witnesses") >= _FEWEST_WITNESSES))
+    stems = _totals(votes).where(is_telling & (F.bit_count("witnesses") >= _FEWEST_WITNESSES))
     stems = most_common(materialize(stems), max_entries)
     rates = stems.select("token", (F.col("toxic") + prior * share) / (F.col("uses") + prior)).toDF("stem", "rate")
 
-    stem_rate = F.max_by("rate", F.when(F.col("rate").isNotNull(), F.length("stem"))).alias("stem_rate")
-    with_stem = stemmed.join(F.broadcast(rates), "stem")
-    listed = with_stem.unionByName(words.where(is_telling), allowMissingColumns=True).groupBy(*words.columns).agg(stem_rate)
-    listed = most_common(materialize(listed), max_entries).unionByName(stems, allowMissingColumns=True)
-
+    listed = materialize(
+        stemmed.join(F.broadcast(rates), "stem")
+        .unionByName(words.where(is_telling), allowMissingColumns=True)
+        .groupBy(*words.columns)
+        .agg(F.max_by("rate", F.length("stem")).alias("stem_rate"))
+    )
+    listed = most_common(listed, max_entries).unionByName(stems, allowMissingColumns=True)
     entries, *numbers = listed.select("token", "uses", "toxic", F.coalesce("stem_rate", F.lit(share))).toArrow().columns
     uses, toxic, expected = (column.to_numpy() for column in numbers)
     counts, prior_counts = np.column_stack([uses - toxic, toxic]), prior * np.column_stack([1 - expected, expected])
     return Lexicon(entries.combine_chunks(), counts, prior_counts, log(share / (1 - share)))
 
 
+def _word_counts(examples: DataFrame) -> DataFrame:
+    # Each toxic document sets one of 64 bits, so the bits of a stem never overstate the documents behind it.
+    witness = F.call_function("shiftleft", F.col("is_toxic").cast("long"), F.pmod(F.hash("text"), F.lit(64)))
+    return _totals(examples.select(witness.alias("witness"), "text").mapInArrow(_count_words, _COUNTS))
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    sums = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")
+    return counts.groupBy("token").agg(*sums, F.bit_or("witnesses").alias("witnesses"))
+
+
+def _stems(word: Column) -> Column:
+    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda length: length < F.length(word))
+    return F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit(_GOES_ON)))
+
+
 def _surprise(share: float) -> Column:
     """The log-likelihood ratio of a row's own toxic share against the general one."""
 

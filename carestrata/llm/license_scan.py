@@ -73,10 +73,11 @@ def _identify(text: str, is_legal: re.Pattern, wordings: Sequence[tuple[str, re.
     for start, end in zip([0, *ends], [*ends, len(text)]):
         if not is_legal.search(text, start, end):
             continue
-        tags = [_Sentence("spdx_tag", *tag.span(), {"expression": tag[1]}) for tag in _SPDX_TAG.finditer(text, start, end)]
+        tags = _SPDX_TAG.finditer(text, start, end)
+        found = [_Sentence("spdx_tag", *tag.span(), {"expression": tag[1]}) for tag in tags]
         start = word.start() if (word := _FIRST_WORD.search(text, start, end)) else start
         known = _known_wordings(normalize_sentence(text[start:end]), wordings)
-        found = [*tags, *(_Sentence(identifier, start, end, details) for identifier, details in known)]
+        found += [_Sentence(identifier, start, end, details) for identifier, details in known]
         yield from found or [_Sentence(UNKNOWN, start, end, {})]
 
 

@@ -178,7 +178,8 @@ def _sum_over_tokens(rows: DataFrame, scored: DataFrame, broadcast_words: int) -
         return [words.counts, *sums, rare]
 
     results = f"n_words long, {', '.join(f'{name} double' for name in _SUMS)}, rare array<string>"
-    partial = materialize(map_texts(rows, sum_common, results, ["row"]).withColumn("row_no", F.monotonically_increasing_id()))
+    partial = map_texts(rows, sum_common, results, ["row"])
+    partial = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()))
     rare_words = partial.select("row_no", F.explode("rare").alias("token"))
     rest = (
         lookup_join(rare_words, scored.select("token", *_SUMS), ["token"], "inner")

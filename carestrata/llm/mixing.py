@@ -78,8 +78,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | No
     """
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0)).alias("tokens")
     sized = materialize(docs.select(*_placement(recipe), size))
-    totals = materialize(sized.groupBy("origin").agg(F.sum("tokens").alias("source_tokens"), F.count("*").alias("docs")))
-    quotas = _quotas(totals.where(F.col("source_tokens") > 0), recipe)
+    totals = sized.groupBy("origin").agg(F.sum("tokens").alias("source_tokens"), F.count("*").alias("docs"))
+    quotas = _quotas(materialize(totals.where(F.col("source_tokens") > 0)), recipe)
     stops = _stops(_with_block(lookup_join(sized, quotas, ["origin"], "inner")), recipe)
     plan = quotas.join(stops, "origin")
     return materialize(plan.select("origin.source", *plan.columns[1:]))

@@ -41,7 +41,9 @@ class MultiIndex:
     entries: DataFrame
 
 
-def build_index(vectors: DataFrame, sample_values: int = SAMPLE_VALUES, max_centroids: int = MAX_CENTROIDS) -> MultiIndex:
+def build_index(
+    vectors: DataFrame, sample_values: int = SAMPLE_VALUES, max_centroids: int = MAX_CENTROIDS
+) -> MultiIndex:
     """Index all usable rows of a table of ``vec_id`` and ``embedding``.
 
     The codebooks are fitted on a sample of at most ``sample_values`` numbers: 65,536 vectors of 64 dimensions by
@@ -164,7 +166,8 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
         return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0))
+    is_proper = F.forall("vector", is_finite) & F.exists("vector", lambda number: number != 0)
+    rows = rows.where(F.col("vec_id").isNotNull() & is_proper)
     return rows if dimensions is None else rows.where(F.size("vector") == dimensions)
 
 
@@ -186,7 +189,9 @@ def _rerank(batches: Iterable[pa.RecordBatch], k: int, dimensions: int) -> Itera
                 yield _nearest_entries(queries, ids, vectors, cells, k)
 
 
-def _nearest_entries(queries: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, k: int) -> pa.RecordBatch:
+def _nearest_entries(
+    queries: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, k: int
+) -> pa.RecordBatch:
     query_ids, (bounds, wanted) = queries["vec_id"].to_numpy(), flatten(queries["cells"])
     firsts, ends = np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, side="right")
     nearest, distances = [], []

@@ -56,7 +56,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a mixture as large as the corpus, with its place in the training order."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("n_tokens"), F.xxhash64("text").alias("text_hash")))
+    measures = word_count().alias("n_tokens"), F.xxhash64("text").alias("text_hash")
+    sized = materialize(docs.select("doc_id", "source", *measures))
     recipe = Recipe(identity=("doc_id", "text_hash"))
     return schedule_mixture(sized, plan_mixture(sized, recipe, F.col("n_tokens")), recipe).drop("text_hash")
 

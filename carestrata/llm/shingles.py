@@ -87,7 +87,8 @@ def shingle_census(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 def _parcels(block: pa.RecordBatch, block_id: int, width: int, n_ranges: int) -> pa.RecordBatch:
     bounds, hashes = shingle_sets(block["text"], width)
     order = np.argsort(hashes.view(np.uint64))
-    hashes, slots = hashes.view(np.uint64)[order], np.repeat(np.arange(len(block), dtype=np.int16), np.diff(bounds))[order]
+    slots = np.repeat(np.arange(len(block), dtype=np.int16), np.diff(bounds))
+    hashes, slots = hashes.view(np.uint64)[order], slots[order]
     is_repeated = _is_repeated(hashes)
     counts = [np.diff(bounds), np.bincount(slots[is_repeated], minlength=len(block))]
     roster = pa.StructArray.from_arrays([*block.columns[:2], *counts], ["doc_id", "digest", "n_shingles", "n_shared"])

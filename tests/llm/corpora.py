@@ -4,7 +4,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from itertools import combinations, count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,18 @@ from tests.support import frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators give to their results and working columns, and one that needs quoting.
 CLASHING_NAMES = (
-    *"score digest key row kept keep_id group_size count ids size node tokens token block epoch weight position".split(),
+    *"score digest key row kept keep_id group_size count ids size node tokens token block epoch weight".split(),
     *"length prefix claim origin draw quota stop vector cell rank n_tokens n_words n_shingles component_id".split(),
     *"held_out toxic is_toxic secrets licenses sentences passages concerned text_sha256 column_0 _word _salt".split(),
-    "odd.name",
+    *"position odd.name".split(),
 )
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def prose(seed: object, n_words: int) -> str:
     rng = random.Random(str(seed))
-    return " ".join(
-        "".join(rng.choice("bdklmnrst") + rng.choice("aeioué") for _ in range(rng.randint(1, 3))) for _ in range(n_words)
-    )
+    syllables = (rng.choice("bdklmnrst") + rng.choice("aeioué") for _ in count())
+    return " ".join("".join(islice(syllables, rng.randint(1, 3))) for _ in range(n_words))
 
 
 def edited(text: str, seed: object, n_edits: int) -> str:
@@ -81,7 +80,7 @@ def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
 def plain_links(texts: Sequence[str | None], percent: int = 75, width: int = 5) -> dict[tuple[int, int], float]:
     sets = [shingles(text, width) for text in texts]
     sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in combinations(range(len(sets)), 2))
-    return {(a, b): both / (total - both) for a, b, both, total in sizes if both and 100 * both >= percent * (total - both)}
+    return {(a, b): both / (n - both) for a, b, both, n in sizes if both and 100 * both >= percent * (n - both)}
 
 
 def plain_components(n_nodes: int, links: Iterable[tuple[int, int]]) -> list[int]:

@@ -11,7 +11,7 @@ from tests.support import bag, physical_plan, tuples
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     texts = ["alone", "abcd-1", "abcd-2", "abcd-2", "wxyz-2", "Abcd-2", "abcd-2 "]
     groups = exact_groups(numbered(spark, texts), prefix_bytes=4)
-    assert [digest is not None for digest in in_id_order(groups, "digest")] == [False, True, True, True, False, False, False]
+    assert [n for n, digest in enumerate(in_id_order(groups, "digest")) if digest] == [1, 2, 3]
     assert in_id_order(groups, "keep_id") == [0, 1, 3, 3, 4, 5, 6]
 
 
@@ -29,8 +29,10 @@ def test_of_odd_rows_exactly_one_per_text_stays(odd_docs, odd_rows):
         members.setdefault(text or "", []).append(doc_id)
     keepers = {text: max((n for n in ids if n is not None), default=None) for text, ids in members.items()}
 
-    groups = tuples(exact_groups(odd_docs, keep=["text", "kept"]).select("text", "doc_id", "keep_id", "group_size", "kept"))
-    assert bag(row[:4] for row in groups) == bag((t, n, keepers[t or ""], len(members[t or ""])) for n, t, *_ in odd_rows)
+    found = exact_groups(odd_docs, keep=["text", "kept"])
+    groups = tuples(found.select("text", "doc_id", "keep_id", "group_size", "kept"))
+    wanted = [(text, n, keepers[text or ""], len(members[text or ""])) for n, text, *_ in odd_rows]
+    assert bag(row[:4] for row in groups) == bag(wanted)
     assert bag((text or "", n) for text, n, *_, kept in groups if kept) == bag(keepers.items())
 
     remaining = drop_exact_copies(odd_docs)

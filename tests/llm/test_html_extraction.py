@@ -20,9 +20,11 @@ ARTICLE = f"<h1>Harbour open</h1><p>{FIRST}</p><h2>Cost</h2><p>{SECOND}</p><p>So
 WANTED = f"Harbour open\n{FIRST}\nCost\n{SECOND}\nSo.\n{THIRD}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(30)) + "</ul>"
 REMARK = "<p>I was there, and it was cold. Really, very cold!</p>"
+FRAGMENTS = "<p> </p> <li> <td> <tr> <a> <div> </div> <nav> <![ <!-- <? < > & &#x; x. <br>".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
-    f"<section id='comments'><article>{REMARK * 40}</article></section></main><aside>{REMARK}</aside><footer>End.</footer>",
+    f"<section id='comments'><article>{REMARK * 40}</article></section></main>"
+    f"<aside>{REMARK}</aside><footer>End.</footer>",
     "named boxes": f"<div class='topMenu'>{MENU}</div><div class='cookie-notice'>We use cookies, sorry.</div>"
     f"<div class='page has-sidebar'><div class='story'>{ARTICLE}<div class='ad'>Buy now, pay later.</div></div>"
     f"<div class='sidebar'>{REMARK * 9}</div></div><form><label>Your name, please.</label><input></form>",
@@ -49,7 +51,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p><b>open.<br><p>next<br>line.<br> <br>block", "open.\nnext line.\nblock"),
         ("<script>s = '</p>x'</script><style>p{}</style><!-- <p>y</p> --><p>kept<span hidden>z</span>", "kept"),
         ("<![if odd]><![weird[ x ]]></i></div><p>stray", "stray"),
-        (f"<article><p>{FIRST}<ul><li>one<li>two</ul><table><tr><td>1<td>2</table></article>", f"{FIRST}\none\ntwo\n1\n2"),
+        (f"<article><p>{FIRST}<ul><li>a<li>b</ul><table><tr><td>1<td>2</table></article>", f"{FIRST}\na\nb\n1\n2"),
         (f"<div class='ad'>{FIRST}</div><article><p>Of.</p></article>", "Of."),
         (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
         (MENU, ""),
@@ -62,7 +64,7 @@ def test_blocks_are_cleaned_and_broken_markup_is_tolerated(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> <div> </div> <nav> <![ <!-- <? < > & &#x; x. <br>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))

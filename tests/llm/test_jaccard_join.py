@@ -15,7 +15,8 @@ from carestrata.llm.tiles import bitmap_signatures, overlap_bounds, tile_links
 from tests.llm.corpora import edited, in_id_order, numbered, plain_components, plain_links, prose, shingles
 from tests.support import bag, tuples
 
-SETS = st.lists(st.sets(st.integers(-6, 6).map(lambda n: n * 2**59 + n % 3), min_size=1).map(sorted), min_size=1, max_size=9)
+MEMBERS = st.integers(-6, 6).map(lambda n: n * 2**59 + n % 3)
+SETS = st.lists(st.sets(MEMBERS, min_size=1).map(sorted), min_size=1, max_size=9)
 
 
 def tangled_texts():
@@ -25,7 +26,7 @@ def tangled_texts():
     texts += [edited(star, n, 2) for n in range(30)] + [star, star.upper(), f" {star}\n"]
     line = prose("chain", 400).split()
     texts += [" ".join(line[start : start + 74]) for start in range(0, 300, 10)]
-    texts += [" ".join(prose("growing", 300).split()[:length]) for length in (7, 8, 10, 13, 16, 20, 34, 44, 100, 132, 176)]
+    texts += [prose("growing", length) for length in (7, 8, 10, 13, 16, 20, 34, 44, 100, 132, 176)]
     texts += [f"{passage} {prose(n, n)}" for n in range(5, 45)] + [prose(("alone", n), 3 * n) for n in range(1, 20)]
     texts = list(dict.fromkeys(texts))
     random.Random(0).shuffle(texts)
@@ -60,7 +61,8 @@ def test_a_tile_gives_all_links_or_a_forest_that_spans_them(sets):
     tile = pa.table({**columns, "is_left": [True] * len(sets), "is_right": [True] * len(sets)})
     pairs = [(a, b, set(sets[a]), set(sets[b])) for b in range(len(sets)) for a in range(b)]
     wanted = {(a, b) for a, b, one, other in pairs if 2 * len(one & other) >= len(one | other)}
-    every, forest = ([tuple(sorted(row[:2])) for row in tuples(tile_links(tile, Fraction(1, 2), s))] for s in (False, True))
+    found = (tuples(tile_links(tile, Fraction(1, 2), spanning)) for spanning in (False, True))
+    every, forest = ([tuple(sorted(row[:2])) for row in links] for links in found)
     components = plain_components(len(sets), wanted)
     assert sorted(every) == sorted(wanted)
     assert plain_components(len(sets), forest) == components and len(forest) == len(sets) - len(set(components))
@@ -97,7 +99,7 @@ def test_pairs_equal_those_of_comparing_all_pairs(spark):
 
 def test_odd_rows_fall_into_their_classes(odd_docs, odd_rows):
     labels = plain_components(len(odd_rows), plain_links([row[1] for row in odd_rows]))
-    ids = {label: [row[0] for row, own in zip(odd_rows, labels) if own == label and row[0] is not None] for label in labels}
+    ids = {label: {row[0] for row, own in zip(odd_rows, labels) if own == label} - {None} for label in labels}
     first = {label: min(members, default=None) for label, members in ids.items()}
     classes = near_duplicate_classes(odd_docs).select("doc_id", "n_shingles", "component_id")
     assert bag(classes) == bag((row[0], len(shingles(row[1])), first[label]) for row, label in zip(odd_rows, labels))

@@ -57,7 +57,8 @@ def test_sentences_in_order_give_the_licence(spark):
 
 def test_a_foreign_clause_or_another_order_is_not_taken_for_the_licence(spark):
     terms = BSD.partition("reserved.")[2]
-    found = find_licenses(numbered(spark, [f"{terms} Redistribution for money is forbidden. {AS_IS}", ENDORSEMENT + terms]))
+    altered = f"{terms} Redistribution for money is forbidden. {AS_IS}"
+    found = find_licenses(numbered(spark, [altered, ENDORSEMENT + terms]))
     assert in_id_order(found, "licenses") == [[], []]
     assert in_id_order(found, "sentences")[0] == ["bsd_grant", "bsd_source", "bsd_binary", "unknown", "no_warranty"]
 
@@ -79,7 +80,7 @@ def test_odd_rows_each_give_a_row(odd_docs, odd_rows):
 
 
 def test_the_sample_documents_have_the_licences_that_they_name(spark, medium_dir):
-    names = {"under the MIT License": "MIT", "under CC BY-NC 4.0": "CC-BY-NC-4.0", "under the Apache License": "Apache-2.0"}
+    names = {"under the MIT License": "MIT", "under CC BY-NC 4.0": "CC-BY-NC-4.0", "under the Apache": "Apache-2.0"}
     found = {row[0]: row[1].split(",") for row in tuples(license_findings(spark, medium_dir))}
     texts = tuples(read_table(spark, medium_dir, "documents").select("doc_id", "text"))
     for wording, name in names.items():

@@ -24,7 +24,8 @@ TINY = Unigrams(PIECES, np.log(WEIGHTS / WEIGHTS.sum()))
 def segmentations(rest):
     if not rest:
         return [[]]
-    return [[n, *tail] for n, piece in enumerate(PIECES) if rest.startswith(piece) for tail in segmentations(rest[len(piece) :])]
+    tails = ((n, rest[len(piece) :]) for n, piece in enumerate(PIECES) if rest.startswith(piece))
+    return [[n, *path] for n, tail in tails for path in segmentations(tail)]
 
 
 def plain_marginal(word, probs):
@@ -44,7 +45,8 @@ def plain_base(texts, training_texts):
     counts = Counter(token for text in training_texts for token in [*words(text), None])
     whole = counts.total() + 0.1 * (len(counts) + 1)
     seen = [[counts[token] for token in [*words(text), None]] for text in texts]
-    return [(len(each), sum(map(bool, each)), counts.total(), sum(math.log10((c + 0.1) / whole) for c in each)) for each in seen]
+    scores = [sum(math.log10((count + 0.1) / whole) for count in each) for each in seen]
+    return [(len(each), sum(map(bool, each)), counts.total(), score) for each, score in zip(seen, scores)]
 
 
 @given(st.lists(st.text("abé", max_size=6), min_size=1, max_size=4, unique=True))
@@ -63,18 +65,21 @@ def test_scores_equal_a_plain_model_learnt_from_the_marked_rows(spark, broadcast
     uses = plain_uses(Counter(word for text in texts[:4] for word in words(text)), probs) + probs * len(probs)
     uses[-1] += 4
     learnt = uses / uses.sum()
-    wanted = [math.log10(learnt[-1] * math.prod(plain_marginal(word, learnt) for word in words(text))) for text in texts]
+    wanted = [math.log10(learnt[-1] * math.prod(plain_marginal(w, learnt) for w in words(text))) for text in texts]
 
-    scored = score_documents(numbered(spark, texts), TINY, F.col("doc_id") < 4, passes=1, broadcast_words=broadcast_words)
+    docs = numbered(spark, texts)
+    scored = score_documents(docs, TINY, F.col("doc_id") < 4, passes=1, broadcast_words=broadcast_words)
     rows = np.array(sorted(tuples(scored)))
-    assert rows[:, -1] == pytest.approx(wanted) and rows[:, 1:-1] == pytest.approx(np.array(plain_base(texts, texts[:4])))
+    assert rows[:, -1] == pytest.approx(wanted)
+    assert rows[:, 1:-1] == pytest.approx(np.array(plain_base(texts, texts[:4])))
 
 
 def test_learning_raises_the_likelihood_of_held_out_text_but_not_of_noise(spark, piece_model):
     docs = numbered(spark, [prose("held out", 300), "qx7#vw zz9%kj " * 100, *(prose(n, 300) for n in range(300))])
     unigrams = Unigrams.of(piece_model)
     assert np.exp(unigrams.log_probs).sum() == pytest.approx(1)
-    before, after = (in_id_order(score_documents(docs, unigrams, F.col("doc_id") > 1, passes=n), "score") for n in (0, 2))
+    scored = (score_documents(docs, unigrams, F.col("doc_id") > 1, passes=passes) for passes in (0, 2))
+    before, after = (in_id_order(each, "score") for each in scored)
     assert after[0] > 0.8 * before[0] and after[1] / 1400 < 2 * after[0] / len(prose("held out", 300))
 
 
@@ -82,7 +87,8 @@ def test_odd_rows_are_each_scored(odd_docs, odd_rows):
     rows = tuples(score_documents(odd_docs, TINY, F.col("doc_id") != 51, keep=["text", "score"], broadcast_words=50))
     training = [row[1] for row in odd_rows if row[0] not in (51, None)]
     assert Counter(row[0] for row in rows) == Counter(row[1] for row in odd_rows)
-    assert np.array([row[1:-1] for row in rows]) == pytest.approx(np.array(plain_base([row[0] for row in rows], training)))
+    wanted = plain_base([row[0] for row in rows], training)
+    assert np.array([row[1:-1] for row in rows]) == pytest.approx(np.array(wanted))
     assert all(-math.inf < row[-1] < 0 for row in rows)
 
 

@@ -38,7 +38,7 @@ def test_the_repetition_limit_overrules_the_target():
 def test_every_source_fills_its_quota_with_whole_blocks(spark):
     rng = random.Random(0)
     sources = ["hot"] * 1500 + ["middle"] * 300 + [None] * 60
-    rows = [(n, "", "en", source, rng.randrange(41)) for n, source in enumerate(sources)] + [(-1, "", "en", "void", None)]
+    rows = [(n, "", "en", source, rng.randrange(41)) for n, source in enumerate(sources)] + [(-1, "", "en", "void")]
     docs, recipe = documents(spark, rows), Recipe(block_tokens=200)
     plan = plan_mixture(docs, recipe, F.col("n_chars"))
     schedule = schedule_mixture(docs, plan, recipe)
@@ -48,7 +48,8 @@ def test_every_source_fills_its_quota_with_whole_blocks(spark):
 
     for source in planned:
         own = [use for use in uses if use.source == source.source]
-        assert source.weight == pytest.approx(source.source_tokens**source.exponent / sum(p.source_tokens**p.exponent for p in planned))
+        powers = sum(each.source_tokens**each.exponent for each in planned)
+        assert source.weight == pytest.approx(source.source_tokens**source.exponent / powers)
         assert source.quota - 40 < sum(use.n_chars for use in own) <= source.quota <= 4 * source.source_tokens
         assert set(Counter(use.doc_id for use in own).values()) <= {source.last_epoch, source.last_epoch + 1}
         assert len({(use.epoch, use.block) for use in own}) == len({use.position for use in own})

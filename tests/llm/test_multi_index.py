@@ -24,7 +24,8 @@ def recall(found, wanted):
 
 def test_the_heap_gives_every_cell_once_by_summed_distance():
     rng = np.random.default_rng(0)
-    codebooks, query = Codebooks(rng.normal(size=(7, 3)), rng.integers(2, size=(9, 2)).astype(float)), rng.normal(size=5)
+    codebooks = Codebooks(rng.normal(size=(7, 3)), rng.integers(2, size=(9, 2)).astype(float))
+    query = rng.normal(size=5)
     cells = list(codebooks.cells_by_distance(query))
     distances = [math.dist(query, [*codebooks.first[cell // 9], *codebooks.second[cell % 9]]) for cell in cells]
     assert sorted(cells) == list(range(63)) and distances == pytest.approx(sorted(distances))
@@ -46,7 +47,7 @@ def test_few_cells_give_the_recall_of_other_queries_in_clustered_data(spark):
 
 def test_visiting_all_cells_is_exact_with_odd_rows_and_a_hot_vector(spark):
     rng = np.random.default_rng(2)
-    rows = [(n, [1.0, 2.0, 3.0] if n % 3 == 0 else rng.integers(1, 5, size=3).astype(float).tolist()) for n in range(150)]
+    rows = [(n, rng.integers(1, 5, size=3).astype(float).tolist() if n % 3 else [1.0, 2.0, 3.0]) for n in range(150)]
     rows += [rows[0], rows[0], rows[1]]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [math.nan, 1.0, 1.0], [math.inf, 1.0, 1.0], [1.0, 2.0]]
     odd = [(None, [1.0, 2.0, 3.0]), *((-n, vector) for n, vector in enumerate(unusable, 1))]
@@ -66,4 +67,5 @@ def test_the_sample_embeddings_reach_the_recall_with_exact_distances(spark, medi
     rows = tuples(read_table(spark, medium_dir, "embeddings").select("vec_id", "embedding"))
     found, vectors = tuples(nearest_embeddings(spark, medium_dir)), dict(rows)
     assert recall(found, plain_neighbours(rows, [row for row in rows if row[0] % 100 == 0])) >= 0.9
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[q], vectors[n]) for q, _, n, _ in found], rel=1e-14)
+    distances = [math.dist(vectors[query], vectors[other]) for query, _, other, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances, rel=1e-14)

@@ -26,7 +26,8 @@ def test_the_table_has_each_distinct_chunk_once(spark, piece_model):
 
 
 def test_odd_rows_come_back_from_their_ids(odd_docs, odd_rows, piece_model):
-    decoded = decode(encode(odd_docs, piece_model, keep=["doc_id", "ids", "text"]), piece_model, keep=["doc_id", "text"])
+    encoded = encode(odd_docs, piece_model, keep=["doc_id", "ids", "text"])
+    decoded = decode(encoded, piece_model, keep=["doc_id", "text"])
     assert bag(decoded) == bag((row[0], (row[1] or "").replace("▁", " ")) for row in odd_rows)
 
 
@@ -37,7 +38,7 @@ def test_null_ids_decode_to_nothing(spark, piece_model):
 
 
 def test_a_model_whose_pieces_span_words_is_refused(odd_docs):
-    processor = SimpleNamespace(vocab_size=lambda: 1, id_to_piece=lambda _: ["▁of▁the"], normalize=lambda text: f"▁{text}")
+    processor = SimpleNamespace(vocab_size=lambda: 1, id_to_piece=lambda _: ["▁of▁the"], normalize="▁{}".format)
     with pytest.raises(ValueError, match="spans two words"):
         encode(odd_docs, SimpleNamespace(processor=processor))
 

@@ -35,7 +35,8 @@ def runs(spark, request, tmp_path_factory, odd_rows):
         "embeddings": [(None, [1.0]), (0, [1.0]), (0, [1.0]), (100, None), (1, [2.0]), (1, [2.0])],
     }
     for name, schema in SCHEMAS.items():
-        with_clashing_columns(frame(spark, [] if is_empty else tables[name], schema)).write.parquet(f"{folder}/{name}.parquet")
+        rows = frame(spark, [] if is_empty else tables[name], schema)
+        with_clashing_columns(rows).write.parquet(f"{folder}/{name}.parquet")
 
     def result_of(query):
         result = query(spark, str(folder))

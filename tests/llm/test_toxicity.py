@@ -62,7 +62,8 @@ def test_every_passage_is_found_and_placed_however_long_the_text(spark, model):
 
 
 def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
-    short, long = in_id_order(score_toxicity(numbered(spark, [f"zorg {prose(0, n)}" for n in (5, 5000)]), model), "score")
+    docs = numbered(spark, [f"zorg {prose(0, n_words)}" for n_words in (5, 5000)])
+    short, long = in_id_order(score_toxicity(docs, model), "score")
     assert short > long
 
 
