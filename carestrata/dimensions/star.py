@@ -47,11 +47,14 @@ class StarSchema:
         _merge_members(self.diagnoses, batch_id, codes, "diagnosis_code", "diagnosis_key")
         self._add_dates(batch_id, visits)
 
+        def with_key(rows: DataFrame, dimension: Table, name: str, key: str) -> DataFrame:
+            found = lookup_join(rows, dimension.read().select(name, key), [name], skew_from=coded)
+            return found.withColumn(key, F.coalesce(key, F.lit(UNKNOWN_KEY)))
+
         coded = visits.withColumn("diagnosis_code", folded("diagnosis_code"))
-        for table, name, key in ((self.patients, "patient_id", "patient_key"), (self.diagnoses, "diagnosis_code", "diagnosis_key")):
-            found = lookup_join(coded, table.read().select(name, key), [name], skew_from=visits)
-            coded = found.withColumn(key, F.coalesce(key, F.lit(UNKNOWN_KEY)))
-        facts = coded.select("visit_id", "patient_key", "diagnosis_key", _date_key(), "total_amount")
+        keyed = with_key(coded, self.diagnoses, "diagnosis_code", "diagnosis_key")
+        keyed = with_key(keyed, self.patients, "patient_id", "patient_key")
+        facts = keyed.select("visit_id", "patient_key", "diagnosis_key", _date_key(), "total_amount")
         return self.facts.append(facts, batch_id)
 
     def check(self) -> None:
@@ -82,7 +85,9 @@ class StarSchema:
         self.dates.append(days.join(self.dates.read(), "date_key", "anti"), batch_id)
 
 
-def _merge_members(table: Table, batch_id: str, members: DataFrame, name: str, key: str, complete: str | None = None) -> None:
+def _merge_members(
+    table: Table, batch_id: str, members: DataFrame, name: str, key: str, complete: str | None = None
+) -> None:
     """Store the members that are new, under the next free keys, and the changed ones under the keys they have.
 
     The member whose ``name`` is null is the unknown one. One that is not ``complete`` replaces nothing.
@@ -96,7 +101,8 @@ def _merge_members(table: Table, batch_id: str, members: DataFrame, name: str, k
         arrived = materialize(members)
         own_name = F.struct(name).alias("_name")
         known = lookup_join(stored.select("*", own_name), arrived.select(own_name), ["_name"], "semi")
-        compared = arrived.select("*", own_name).join(known.select("_name", key, F.struct(*details).alias("_before")), "_name", "left")
+        known = known.select("_name", key, F.struct(*details).alias("_before"))
+        compared = arrived.select("*", own_name).join(known, "_name", "left")
         is_new = F.col("_before").isNull()
         is_changed = ~F.col("_before").eqNullSafe(F.struct(*details)) & (F.col(complete) if complete else F.lit(True))
         pending = materialize(compared.where(is_new | is_changed))

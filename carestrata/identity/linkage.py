@@ -159,7 +159,8 @@ def _equal_in_two_fields(identities: DataFrame, min_probability: float) -> DataF
         .where(F.col("ceiling") >= min_probability)
     )
     plausible = materialize(lookup_join(members, groups, shared, "inner"))
-    pairs = plausible.withColumnRenamed("record", "a").join(plausible.select(*shared, F.col("record").alias("b")), shared)
+    partners = plausible.select(*shared, F.col("record").alias("b"))
+    pairs = plausible.withColumnRenamed("record", "a").join(partners, shared)
     return pairs.where(F.col("a") < F.col("b")).select("a", "b", "ceiling")
 
 

@@ -68,7 +68,8 @@ def parse_patient_json(lines: DataFrame) -> DataFrame:
     mark = F.col("_mark")
     seal = F.concat(F.lit('{"patient_id":"'), mark, F.lit('"}'))
     # Spark would pass a number through a double, so each goes through the parser as a string between marks.
-    shielded = F.regexp_replace(line, _NEXT_JSON_NUMBER, F.concat(F.lit('$1"<'), mark, F.lit("|$2|"), mark, F.lit('>"')))
+    shield = F.concat(F.lit('$1"<'), mark, F.lit("|$2|"), mark, F.lit('>"'))
+    shielded = F.regexp_replace(line, _NEXT_JSON_NUMBER, shield)
     sealed = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, shielded, seal), F.lit("]}"))
     marked = lines.withColumn("_mark", F.xxhash64(line).cast("string"))
     parsed = marked.withColumn("_json", F.from_json(sealed, _SEALED_LINE, _STRICT_JSON))

@@ -69,6 +69,8 @@ def patched_sql(base: str, patches: str, names: Sequence[str], keying: Keying, n
             SELECT *, 0 AS {NUMBER} FROM {base}
             UNION ALL SELECT * EXCEPT ({_EFFECT}) FROM {patches} WHERE {_EFFECT} <> 'remove'
         ) stored
-        ANTI JOIN (SELECT {", ".join(key)}, max({NUMBER}) AS _last FROM {patches} WHERE {_EFFECT} <> 'add' GROUP BY ALL) changed
+        ANTI JOIN (
+            SELECT {", ".join(key)}, max({NUMBER}) AS _last FROM {patches} WHERE {_EFFECT} <> 'add' GROUP BY ALL
+        ) changed
         ON {" AND ".join(f"stored.{name} <=> changed.{name}" for name in key)} AND {NUMBER} < _last
     """

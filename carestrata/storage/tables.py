@@ -184,7 +184,9 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         return True
 
-    def patch(self, batch_id: str, change: Callable[[DataFrame], DataFrame], compact_after: int = COMPACT_AFTER) -> bool:
+    def patch(
+        self, batch_id: str, change: Callable[[DataFrame], DataFrame], compact_after: int = COMPACT_AFTER
+    ) -> bool:
         """Apply the patch ``change(rows)`` to a keyed table. Returns False, and does nothing, for a known batch id.
 
         Only the patch is written, until ``compact_after`` of them have piled up and are folded into the base.

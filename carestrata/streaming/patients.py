@@ -81,7 +81,8 @@ def start_early_visits(
 
     def store(new_patients: DataFrame, new_visits: DataFrame, batch_id: str) -> bool:
         first_loads.patch(batch_id, lambda stored: _earlier_loads(stored, new_patients))
-        return early.patch(batch_id, lambda stored: _early_changes(stored, first_loads.read(), new_patients, new_visits))
+        loads = first_loads.read()
+        return early.patch(batch_id, lambda stored: _early_changes(stored, loads, new_patients, new_visits))
 
     return start_paired_stream(warehouse, EARLY_VISITS, patients, visits, store, every)
 
@@ -118,12 +119,15 @@ def _earlier_loads(stored: DataFrame, new_patients: DataFrame) -> DataFrame:
     return replacing(compared.where(is_new | (F.col("created_at") < F.col("known_at"))), is_new)
 
 
-def _early_changes(stored: DataFrame, first_loads: DataFrame, new_patients: DataFrame, new_visits: DataFrame) -> DataFrame:
+def _early_changes(
+    stored: DataFrame, first_loads: DataFrame, new_patients: DataFrame, new_visits: DataFrame
+) -> DataFrame:
     """The patch with a batch's early visits, and with the stored ones whose patient it loads first."""
     ids = materialize(new_patients.select("patient_id").union(new_visits.select("patient_id")).distinct())
     loads = materialize(concerning(first_loads, ids).toDF("patient_id", "first_load"))
     first_load = F.col("first_load")
-    outdated = lookup_join(stored, loads, PATIENT_KEY, "inner").where(~first_load.eqNullSafe(F.col("patient_loaded_at")))
+    has_moved = ~first_load.eqNullSafe(F.col("patient_loaded_at"))
+    outdated = lookup_join(stored, loads, PATIENT_KEY, "inner").where(has_moved)
     judged = outdated.select(*new_visits.columns, first_load).unionByName(lookup_join(new_visits, loads, PATIENT_KEY))
     status = F.when(first_load.isNull(), "waiting").when(first_load > F.col("created_at"), "resolved")
     still_early = judged.withColumns({"patient_loaded_at": first_load, "status": status}).where(present("status"))

@@ -145,6 +145,7 @@ def test_null_ids_go_around_the_join_when_they_alone_are_hot(spark, tmp_path):
 
 
 def test_the_sum_of_no_amounts_is_null_and_that_of_cancelling_ones_zero(spark, tmp_path):
-    amounts = [("none", None), ("none", None), ("cancel", Decimal("5.10")), ("cancel", Decimal("-5.10")), ("cancel", None)]
-    data_dir = write_inputs(tmp_path, {"raw_visits": [("V", patient, None, None, amount) for patient, amount in amounts]})
+    amounts = {"none": [None, None], "cancel": [Decimal("5.10"), Decimal("-5.10"), None]}
+    visits = [("V", patient, None, None, amount) for patient in amounts for amount in amounts[patient]]
+    data_dir = write_inputs(tmp_path, {"raw_visits": visits})
     assert bag(spend_sum(spark, data_dir)) == bag([("none", None), ("cancel", Decimal("0.00"))])

@@ -16,7 +16,8 @@ def test_every_visit_comes_back_through_keys_that_stay(spark, request, folder, s
     with session_settings(spark, settings):
         result = build_star_schema(spark, data_dir).toArrow()
     keys = {"patient_key": "patient_id", "diagnosis_key": "diagnosis_code", "date_key": "visit_date"}
-    assert_same(result.drop_columns([*keys, "first_patient_key"]), expected(data_dir, "dimensions", "visits_with_members"))
+    wanted = expected(data_dir, "dimensions", "visits_with_members")
+    assert_same(result.drop_columns([*keys, "first_patient_key"]), wanted)
     for key, name in keys.items():
         assert not result[key].null_count
         assert len(bag(result.select([key, name]))) == len(bag(result.select([key]))) == len(bag(result.select([name])))
@@ -29,7 +30,8 @@ def test_every_visit_comes_back_through_keys_that_stay(spark, request, folder, s
 
 def test_a_stopped_load_completes_a_placeholder_once_and_a_stray_fact_fails_the_check(spark, warehouse, monkeypatch):
     def load(batch_id, patients, visits):
-        staged = STG_PATIENTS.apply(frame(spark, patients, RAW_PATIENTS)), STG_VISITS.apply(frame(spark, visits, RAW_VISITS))
+        raw_patients, raw_visits = frame(spark, patients, RAW_PATIENTS), frame(spark, visits, RAW_VISITS)
+        staged = STG_PATIENTS.apply(raw_patients), STG_VISITS.apply(raw_visits)
         return star.load(batch_id, *staged, frame(spark, CODES, DIAGNOSIS_CODES))
 
     def members():

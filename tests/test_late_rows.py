@@ -15,7 +15,7 @@ def test_a_months_estimate_is_the_same_however_many_months_are_listed(spark, sma
 
 def test_estimates_foresee_the_later_loads(spark, medium_dir):
     estimates = tuples(open_month_estimates(spark, medium_dir, date(2025, 1, 1), 6))
-    final = {month: loaded for month, loaded, *_ in tuples(open_month_estimates(spark, medium_dir, date(2026, 1, 1), 18))}
+    final = dict(row[:2] for row in tuples(open_month_estimates(spark, medium_dir, date(2026, 1, 1), 18)))
     for month, _, _, expected_rows in estimates:
         assert expected_rows == pytest.approx(final[month], rel=0.03)
     error, shortfall = (sum(abs(final[row[0]] - row[column]) for row in estimates) for column in (3, 1))

@@ -105,6 +105,7 @@ def test_a_one_patient_batch_writes_only_that_patients_rows(spark, warehouse, tm
 
     land_and_catch_up({name: TABLES[name] for name in sources}, "all.parquet")
     before, published = stored_files(warehouse.root), stored_files(warehouse.analytics.folder)
-    land_and_catch_up({"raw_patients": [("P39", name, "x", None, None, datetime(2024, 6, 1)) for name in "ab"]}, "1.parquet")
+    late_patient = [("P39", name, "x", None, None, datetime(2024, 6, 1)) for name in "ab"]
+    land_and_catch_up({"raw_patients": late_patient}, "one.parquet")
     assert set(written_since(before, warehouse.root, "patient_id")) == {"P39"}
     assert written_since(published, warehouse.analytics.folder, "patient_id")
