@@ -24,10 +24,11 @@ def with_key_filter(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
     ``spark.carestrata.keyFilterWords`` 64-bit words; a crowded filter only lets more rows through.
     """
     n_words = int(rows.sparkSession.conf.get(FILTER_WORDS, str(_DEFAULT_FILTER_WORDS)))
-    key = F.xxhash64(*keys.columns)
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
     word = F.pmod(F.shiftrightunsigned(key, 6 * _BITS_PER_KEY), F.lit(n_words))
     places = [F.shiftrightunsigned(key, 6 * each).bitwiseAND(63).cast("int") for each in range(_BITS_PER_KEY)]
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
+    flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda so_far, flag: so_far.bitwiseOR(flag), flags)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     return joined.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")

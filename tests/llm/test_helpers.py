@@ -37,7 +37,7 @@ def test_bytes_that_are_no_utf8_reach_python_as_replacement_characters(spark):
 @pytest.mark.parametrize(("n_words", "most_passed"), [("1", 3000), ("4096", 320)])
 def test_a_key_filter_passes_every_key_however_crowded(spark, n_words, most_passed):
     keys = frame(spark, [(None,), *((n,) for n in range(0, 3000, 10))], "id long")
-    rows = frame(spark, [(None,), *((n,) for n in range(2999))], "id long")
+    rows = frame(spark, [(None,), *((n,) for n in range(2999))], "id int")
     with session_settings(spark, {FILTER_WORDS: n_words}):
         passed = bag(with_key_filter(rows, "likely", keys).where("likely").select("id"))
     assert bag(keys) <= passed and len(passed) <= most_passed
