@@ -21,8 +21,9 @@ from carestrata.storage.scratch import materialize_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model learnt from their ``labels`` does not reject. Texts without words stay."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """The rows that a model of the folder's labelled documents does not reject. Null texts count as empty."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
