@@ -125,11 +125,14 @@ class _Reader(HTMLParser):
             element = Element(tag, names, self._open[-1].element)
             self.elements.append(element)
         else:
-            if tag == "a":
-                self._end_unclosed_link()
+            if tag == "a" and self._open[-1].tag == "a":
+                self.handle_endtag("a")
             element = self._open[-1].element
             is_code = self._n_open["pre"] or self._n_open["code"]
             is_hidden |= tag in _UNSEEN_TAGS or not (is_code or _FURNITURE_NAMES.isdisjoint(names))
+            # Mere formatting is not followed, so a misplaced end tag of it cannot cut a block.
+            if not (is_hidden or tag in ("a", "code") or self._n_open[tag]):
+                return
         outer = self._open[-1]
         is_link = tag == "a" and any(name == "href" for name, _ in attrs)
         self._open.append(_OpenTag(tag, element, outer.is_hidden or is_hidden, outer.is_link or is_link))
@@ -166,10 +169,6 @@ class _Reader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
 
-    def _end_unclosed_link(self) -> None:
-        if self._open[-1].tag == "a":
-            self.handle_endtag("a")
-
 
 def _names_and_hiding(attributes: dict[str, str | None]) -> tuple[tuple[str, ...], bool]:
     label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))

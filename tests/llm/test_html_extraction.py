@@ -54,11 +54,12 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<article><p>{FIRST}<ul><li>a<li>b</ul><table><tr><td>1<td>2</table></article>", f"{FIRST}\na\nb\n1\n2"),
         (f"<div class='ad'>{FIRST}</div><article><p>Of.</p></article>", "Of."),
         (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
+        ("<b><p>one </b>block<span class='ad'><span>x</span>y</span>.</p>", "one block."),
         (MENU, ""),
         ("no markup", "no markup"),
         ("<div>" * 30_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=lambda text: text[:12],
 )
 def test_blocks_are_cleaned_and_broken_markup_is_tolerated(page, text):
     assert main_text(page) == text
