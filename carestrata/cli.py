@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -253,17 +253,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_out(sql)
 
     warehouse_command("superseded", _superseded)
-    _add_queries(command("query", _query))
+    add_queries(command("query", _query), all_queries())
     return parser
 
 
-def _add_queries(parser: argparse.ArgumentParser) -> None:
-    """One subcommand per query, with an option for each of its parameters."""
+def add_queries(parser: argparse.ArgumentParser, queries: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """One subcommand per query, with an option for each of its parameters. Parsing gives the action as ``run``."""
     names = parser.add_subparsers(required=True, metavar="name")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         added = names.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        added.set_defaults(query=query)
+        added.set_defaults(run=_query, query=query)
         added.add_argument("data_dir")
         _add_out(added)
         for parameter, default in _defaults(query).items():

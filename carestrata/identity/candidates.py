@@ -40,16 +40,17 @@ def close_dates(one: Column, other: Column) -> Column:
 def alike_in_all_fields(identities: DataFrame) -> DataFrame:
     """Each pair of different identities that are equal or close in every field, as their records ``a`` and ``b``."""
     complete = identities.where(present(*IDENTITY))
-    full_names = materialize(complete.select(*_NAMES).distinct())
+    full_names = materialize(complete.groupBy(*_NAMES).count())
     spellings = materialize_steps(lambda: _spellings(full_names))
 
     # Two full names are alike if respelling the first name of one and the last name of the other makes them meet.
     def respelt(field: str, side: str) -> DataFrame:
-        named = full_names.select(*_NAMES, F.struct(*_NAMES).alias(side))
+        named = full_names.select(*_NAMES, F.struct("count", *_NAMES).alias(side))
         return lookup_join(named, spellings.toDF(field, "alike"), [field], "inner").withColumn(field, F.col("alike"))
 
     meeting = lookup_join(respelt("first_name", "one"), respelt("last_name", "other").drop("alike"), _NAMES, "inner")
-    alike = materialize(meeting.where(F.col("one") <= F.col("other")).select("one.*", "other"))
+    # The rarer name asks for the commoner one, which would otherwise be copied for each of its many misspellings.
+    alike = materialize(meeting.where(F.col("one") <= F.col("other")).select("one.*", "other").drop("count"))
 
     # Close dates agree once one part is blanked out, or once day and month are sorted.
     year, month, day = _parts(F.col("birth_date"))
