@@ -44,8 +44,8 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``decisions`` (``doc_id``, ``digest``, ``kept``) reject.
 
-    Of kept rows that are equal in id and text one stays: the first when they are written out as text.
-    Such rows each need a decision; any other row without one stays.
+    Of kept rows that are equal in id and text one stays: the first when their other columns are written out
+    as text. Such rows each need a decision; any other row without one stays.
     """
     exceptions = materialize(
         decisions.groupBy(_row_key(F.col("digest")))
@@ -54,13 +54,12 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     marked = with_key_filter(packed, "concerned", exceptions.select("key.doc_id"))
+    precedence = F.col("row").withField("text", F.col("row.text").isNull()).cast("string")
     survivors = (
         marked.where("concerned")
-        .select(_row_key(text_digest()), "row")
-        .join(exceptions, "key", "left")
-        .where(F.coalesce("kept", F.lit(True)))
-        .groupBy("key")
-        .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+        .groupBy(_row_key(text_digest()))
+        .agg(F.min_by("row", precedence).alias("row"))
+        .join(exceptions.where(~F.col("kept")), "key", "anti")
     )
     return marked.where(~F.col("concerned")).select("row.*").union(survivors.select("row.*"))
 

@@ -82,7 +82,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     n_segments, total_excess, n_words = scanned.where(~F.col("is_toxic")).agg(*sums).first()
     tail = Tail(rate=n_segments / n_words, decay=n_segments / total_excess)
 
-    observed = _with_passages(scanned, tail).select(_evidence(), "is_toxic").toArrow()
+    levels = _with_passages(scanned, tail).groupBy(F.round(_evidence(), 3).alias("evidence"), "is_toxic").count()
+    observed = levels.toArrow().sort_by([("evidence", "ascending"), ("is_toxic", "ascending")])
     return ToxicityModel(lexicon, tail, *_fit_curve(*(column.to_numpy() for column in observed.columns)))
 
 
@@ -165,7 +166,7 @@ def _evidence() -> Column:
     return F.log1p(F.greatest(total, F.array_max(surprises)))
 
 
-def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve. A wide normal prior keeps them finite when the classes part."""
     if not is_toxic.any():
         return 0.0, -np.inf
@@ -173,13 +174,13 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float
 
     def loss(weights: np.ndarray) -> float:
         log_odds = inputs @ weights
-        return (np.logaddexp(0, log_odds) - is_toxic * log_odds).sum() + _PRECISION * weights @ weights / 2
+        return (np.logaddexp(0, log_odds) - is_toxic * log_odds) @ counts + _PRECISION * weights @ weights / 2
 
     weights = np.zeros(2)
     for _ in range(100):
         predicted = np.exp(-np.logaddexp(0, -inputs @ weights))
-        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None]) + _PRECISION * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (is_toxic - predicted) - _PRECISION * weights)
+        curvature = inputs.T @ (inputs * (counts * predicted * (1 - predicted))[:, None]) + _PRECISION * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (is_toxic - predicted)) - _PRECISION * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights = weights + step
