@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from carestrata.catalogue import public_functions
 from carestrata.llm import queries
+from carestrata.llm.__main__ import main
 from carestrata.llm.tables import corpus_sql, read_table
 from carestrata.storage.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, plain_components, plain_links, with_clashing_columns, words
@@ -67,6 +68,11 @@ def test_query_equals_its_statement(spark, medium_dir, name):
         assert_same(QUERIES[name](spark, medium_dir), connection.sql(corpus_sql(name)).to_arrow_table())
 
 
+def test_the_command_line_writes_a_querys_rows(spark, small_dir, tmp_path):
+    main(["page_main_texts", small_dir, "--out", str(tmp_path / "out")])
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag(queries.page_main_texts(spark, small_dir))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, piece_model):
     tables = [read_table(spark, small_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
