@@ -43,6 +43,7 @@ class Element:
     tag: str
     names: tuple[str, ...]
     parent: Element | None
+    classes: str = ""
     n_blocks: int = 0
     n_chars: int = 0
     holds_headline: bool = False
@@ -122,7 +123,7 @@ class _Reader(HTMLParser):
             while (current := self._open[-1].element.tag) == "p" or current in _ENDS.get(tag, ()):
                 self.handle_endtag(current)
             self.end_block()
-            element = Element(tag, names, self._open[-1].element)
+            element = Element(tag, names, self._open[-1].element, dict(attrs).get("class") or "")
             self.elements.append(element)
         else:
             if tag == "a" and self._open[-1].tag == "a":

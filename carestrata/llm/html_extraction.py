@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import sqrt
+from math import inf, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 _INTO_ARTICLE_BOX, _INTO_BOX = 0.8, 0.2
 # What a path outside the article counts for, on a page that marks up an article.
 _OUTSIDE_ARTICLE = 0.05
+# A path counts for half if this much other text parts it from the headline, and for a tenth at the least.
+_HALVING_CHARS, _FAR_FROM_HEADLINE = 300, 0.1
 
 
 @dataclass(eq=False)
@@ -32,6 +34,8 @@ class _Path:
     example: Element
     parent: _Path | None
     n_elements: int = 0
+    n_records: int = 0
+    nearness: float = _FAR_FROM_HEADLINE
     n_blocks: int = 0
     n_chars: int = 0
     link_chars: int = 0
@@ -64,55 +68,77 @@ def extract_main_text(
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html)
-    paths, path_of = _aggregate(elements, blocks)
+    headline = _headline(blocks)
+    paths, path_of = _paths(elements, headline)
+    _aggregate(blocks, path_of, headline)
     _smooth(paths)
     scores = {path: _fuse(path) for path in paths if path.n_chars > path.link_chars}
     least = threshold * max(scores.values(), default=0)
     content = {path for path, score in scores.items() if score >= least}
-    chosen = [place for place, block in enumerate(blocks) if path_of.get(block.element) in content]
-    return "\n".join(blocks[place].text for place in [*_headline(blocks, chosen), *chosen])
+    return "\n".join(block.text for block in blocks if block is headline or path_of.get(block.element) in content)
 
 
-def _aggregate(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], dict[Element, _Path]]:
-    """The paths outside the page's furniture with their totals, parents first, and each element's path."""
+def _headline(blocks: list[Block]) -> Block | None:
+    """The article's top-level heading. Unless it is marked up as such, it is the first that is no link or furniture."""
+    headings = [block for block in blocks if block.element.tag == "h1"]
+    marked = [block for block in headings if block.element.in_article]
+    plain = [block for block in headings if not block.link_chars and not block.element.in_furniture]
+    return next(iter(marked + plain), None)
+
+
+def _paths(elements: list[Element], headline: Block | None) -> tuple[list[_Path], dict[Element, _Path]]:
+    """The paths outside the page's furniture, parents first, and each element's path."""
     by_steps: dict[tuple, _Path] = {}
     path_of: dict[Element, _Path] = {}
     for element in elements:
         if not element.in_furniture:
-            steps = path_of.get(element.parent), element.tag, _qualifier(element)
+            steps = path_of.get(element.parent), element.tag, _qualifier(element, headline)
             path = path_of[element] = by_steps.get(steps) or by_steps.setdefault(steps, _Path(element, steps[0]))
             path.n_elements += 1
-    for block in blocks:
-        if path := path_of.get(block.element):
-            path.n_blocks += 1
-            path.n_chars += len(block.text)
-            path.link_chars += block.link_chars
-            path.n_marks += len(_PUNCTUATION.findall(block.text))
+            path.n_records += element.n_blocks > 1
     return list(by_steps.values()), path_of
 
 
-def _qualifier(element: Element) -> object:
+def _qualifier(element: Element, headline: Block | None) -> object:
     """What tells an element from siblings of its tag. Only their place tells nameless columns apart."""
     if element.tag in PROSE_TAGS or element.tag == "section":
         return None
-    is_region = element.tag == "article" or (not element.names and element.n_blocks > 1)
-    return element if is_region else element.names
+    is_beside_headline = headline and element.parent is headline.element.parent
+    is_column = element.n_blocks > 1 and not element.names and not is_beside_headline
+    stands_alone = is_column or element.holds_headline or element.tag == "article"
+    return element if stands_alone else (element.names, element.classes)
+
+
+def _aggregate(blocks: list[Block], path_of: dict[Element, _Path], headline: Block | None) -> None:
+    chars_since_headline = inf if headline else 0
+    for block in blocks:
+        if block is headline:
+            chars_since_headline = 0
+        if path := path_of.get(block.element):
+            path.n_blocks += 1
+            path.n_chars += len(block.text)
+            path.link_chars += block.link_chars
+            path.n_marks += len(_PUNCTUATION.findall(block.text))
+            path.nearness = max(path.nearness, _HALVING_CHARS / (_HALVING_CHARS + chars_since_headline))
+            chars_since_headline += len(block.text) - block.link_chars if headline else 0
 
 
 def _smooth(paths: list[_Path]) -> None:
     """Lend each path's ratios to the box that holds all its blocks, and from there to the paths inside."""
     box_of: dict[_Path, _Path] = {}
     article_of: dict[_Path, _Path | None] = {}
+    n_records: dict[_Path, int] = {}
     for path in paths:
         tag = path.example.tag
-        is_box = path.n_elements == 1 and tag not in PROSE_TAGS
-        box_of[path] = path if is_box else box_of[path.parent]
+        box_of[path] = path if path.n_elements == 1 and tag not in PROSE_TAGS else box_of[path.parent]
         article_of[path] = path if tag == "article" else article_of.get(path.parent)
+        # Boxes that repeat with several blocks each are records, such as comments, and count one by one.
+        n_records[path] = max(path.n_records, n_records.get(path.parent, 1))
         if path.n_blocks:
             # Halfway between a path's total and its mean per block: many tiny blocks are a menu or a list.
             weight = (1 - path.link_chars / path.n_chars) / sqrt(path.n_blocks)
             for lent_to in filter(None, (path, box_of[path], article_of[path])):
-                lent_to.raise_to(weight * path.n_chars, weight * path.n_marks)
+                lent_to.raise_to(weight * path.n_chars * path.nearness / n_records[path], weight * path.n_marks)
     for path in paths[1:]:
         share = _share_passed_into(path.example)
         path.raise_to(share * path.parent.text_ratio, share * path.parent.mark_ratio)
@@ -128,11 +154,3 @@ def _fuse(path: _Path) -> float:
     own_words = 1 - path.link_chars / path.n_chars
     placement = 1.0 if path.example.in_article else _OUTSIDE_ARTICLE
     return path.text_ratio * (1 + path.mark_ratio) * own_words * placement
-
-
-def _headline(blocks: list[Block], chosen: list[int]) -> list[int]:
-    """The place of the headline, if it stands above the chosen blocks instead of among them."""
-    if not chosen or any(blocks[place].element.tag == "h1" for place in chosen):
-        return []
-    above = ((place, blocks[place].element) for place in range(chosen[0]))
-    return [place for place, each in above if each.tag == "h1" and (each.in_article or not each.in_furniture)][-1:]

@@ -20,6 +20,7 @@ ARTICLE = f"<h1>Harbour open</h1><p>{FIRST}</p><h2>Cost</h2><p>{SECOND}</p><p>So
 WANTED = f"Harbour open\n{FIRST}\nCost\n{SECOND}\nSo.\n{THIRD}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(30)) + "</ul>"
 REMARK = "<p>I was there, and it was cold. Really, very cold!</p>"
+THREAD = f"<div class='c'><b>ann</b>{REMARK * 2}</div>" * 20
 FRAGMENTS = "<p> </p> <li> <td> <tr> <a> <div> </div> <nav> <![ <!-- <? < > & &#x; x. <br>".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
@@ -32,6 +33,8 @@ LAYOUTS = {
     f"<div>{f'<div><b>ann</b>{REMARK}</div>' * 12}</div><div><p>Contact us.</p><p>Imprint.</p></div>",
     "meaningless names": f"<div class='x1'>{MENU}</div><div class='qa'>{ARTICLE}<div class='zz'>Advertisement</div>"
     f"{MENU}</div><div class='kb'>{REMARK}</div>",
+    "numbered names": f"<div class=c1>{REMARK * 2}</div><div class=c2>{ARTICLE}</div><div class=c3>{THREAD}</div>",
+    "one name": f"<div class='c'>{ARTICLE}</div><div class='c'>{THREAD}</div><div class='c'>{REMARK}{MENU}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>Weather: rain.<p>Tides: high.</table>",
     "one form": f"<form><div class='nav'>{MENU}</div><div>{ARTICLE}</div><button>Send it, now.</button></form>",
     "headline apart": f"<article><header><h1>Harbour open</h1><p>By Ann</p></header>"
