@@ -32,6 +32,8 @@ _FURNITURE_NAMES = frozenset(
     "popup promo recommended related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Classes such as "has-sidebar" or "tag-social" describe an element instead of naming it.
+_DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -85,7 +87,7 @@ def _count_upwards(elements: list[Element]) -> None:
 def _mark_downwards(elements: list[Element]) -> None:
     page_chars = elements[0].n_chars
     for element in elements[1:]:
-        # A form around the whole page, or a class such as "has-sidebar", wraps the article instead of flanking it.
+        # A form around the whole page, or a class such as "sidebar-left", wraps the article instead of flanking it.
         wraps_article = element.holds_main or (element.holds_headline and 2 * element.n_chars > page_chars)
         is_named = element.tag == "form" or (element.tag != "main" and not _FURNITURE_NAMES.isdisjoint(element.names))
         is_furniture = element.tag in _FURNITURE_TAGS or (is_named and not wraps_article)
@@ -174,5 +176,5 @@ class _Reader(HTMLParser):
 def _names_and_hiding(attributes: dict[str, str | None]) -> tuple[tuple[str, ...], bool]:
     label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    names = tuple(word.lower() for word in _NAME_WORD.findall(label))
+    names = tuple(word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", label)))
     return names, is_hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -27,7 +27,7 @@ LAYOUTS = {
     f"<section id='comments'><article>{REMARK * 40}</article></section></main>"
     f"<aside>{REMARK}</aside><footer>End.</footer>",
     "named boxes": f"<div class='topMenu'>{MENU}</div><div class='cookie-notice'>We use cookies, sorry.</div>"
-    f"<div class='page has-sidebar'><div class='story'>{ARTICLE}<div class='ad'>Buy now, pay later.</div></div>"
+    f"<div class='page sidebar-left'><div class='story'>{ARTICLE}<div class='ad'>Buy now, pay later.</div></div>"
     f"<div class='sidebar'>{REMARK * 9}</div></div><form><label>Your name, please.</label><input></form>",
     "nameless boxes": f"<div>{MENU}</div><div>Members read more. Join today.</div><div>{ARTICLE}</div>"
     f"<div>{f'<div><b>ann</b>{REMARK}</div>' * 12}</div><div><p>Contact us.</p><p>Imprint.</p></div>",
@@ -58,6 +58,7 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<div class='ad'>{FIRST}</div><article><p>Of.</p></article>", "Of."),
         (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
         ("<b><p>one </b>block<span class='ad'><span>x</span>y</span>.</p>", "one block."),
+        (f"<div class='post has-comments tag-social'><p>{FIRST}</div>", FIRST),
         (MENU, ""),
         ("no markup", "no markup"),
         ("<div>" * 30_000 + "deep", "deep"),
