@@ -29,6 +29,8 @@ MAX_CENTROIDS = 1024
 TUNING_QUERIES = 256
 _ROWS_PER_CELL = 4
 _SHARD_VALUES = 1 << 22
+# Every shard answers a query with k rows, which is only worth it if it holds many times as many.
+_LEAST_ROWS_PER_ANSWER = 400
 _ROUTED = "shard long, is_query boolean, vec_id long, vector array<double>, cells array<long>"
 _FOUND = "query_id long, vec_id long, distance double, cell long"
 
@@ -83,9 +85,11 @@ class Searcher:
         sizes[cells.to_numpy()] = counts.to_numpy()
 
         spark = contenders.sparkSession
-        shard_rows = min(_SHARD_VALUES // self.codebooks.dimensions, sizes.sum() // shuffle_partitions(spark)) + 1
+        n_rows, n_tasks = int(sizes.sum()), shuffle_partitions(spark)
+        wanted_rows = max(n_rows // n_tasks, k * _LEAST_ROWS_PER_ANSWER)
+        self._shard_rows = shard_rows = min(wanted_rows, _SHARD_VALUES // self.codebooks.dimensions) + 1
+        self._n_tasks = min(n_tasks, n_rows // shard_rows + 1)
         self._layout = layout = spark.sparkContext.broadcast(offsets_of(sizes))
-        self._shard_rows = shard_rows
 
         def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -105,7 +109,7 @@ class Searcher:
         k, dimensions = self.k, self.codebooks.dimensions
         found = (
             self._placed.union(self._route(queries, n_cells))
-            .repartition("shard")
+            .repartitionById(self._n_tasks, F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "is_query", F.when(~F.col("is_query"), F.col("cells")))
             .mapInArrow(lambda batches: _rerank(batches, k, dimensions), _FOUND)
         )
@@ -157,7 +161,8 @@ class Searcher:
                     shards, cells = visits(vector)
                     yield _routed(batch.take(np.full(len(shards), row)), shards, True, cells)
 
-        spread = self._distinct(queries).repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+        # A query is small next to the work that it causes, so Spark must not merge these partitions by size.
+        spread = self._distinct(queries).repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("vec_id"))
         return spread.mapInArrow(route, _ROUTED)
 
 
