@@ -25,10 +25,10 @@ from carestrata.session import shuffle_partitions
 from carestrata.storage.scratch import materialize
 
 SAMPLE_VALUES = 1 << 22
+SHARD_VALUES = 1 << 22
 MAX_CENTROIDS = 1024
 TUNING_QUERIES = 256
 _ROWS_PER_CELL = 4
-_SHARD_VALUES = 1 << 22
 # Every shard answers a query with k rows, which is only worth it if it holds many times as many.
 _LEAST_ROWS_PER_ANSWER = 400
 _ROUTED = "shard long, is_query boolean, vec_id long, vector array<double>, cells array<long>"
@@ -68,14 +68,14 @@ def build_index(
 
 
 class Searcher:
-    """An index laid out in shards for finding the ``k`` nearest rows.
+    """An index laid out for finding the ``k`` nearest rows, in shards of up to about ``shard_values`` numbers.
 
     Queries are tables of ``vec_id`` and ``embedding``. Those that could not be indexed find nothing, and of several
     with one id the least vector counts. Rows with the query's own id are no candidates. Repeated rows are separate
     candidates, and ties go to the smaller id.
     """
 
-    def __init__(self, index: MultiIndex, k: int = 10):
+    def __init__(self, index: MultiIndex, k: int = 10, shard_values: int = SHARD_VALUES):
         self.codebooks, self.k = index.codebooks, k
         # Equal vectors tie for every query, so beyond the k + 1 smallest ids none of them can be in any result.
         among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -87,7 +87,7 @@ class Searcher:
         spark = contenders.sparkSession
         n_rows, n_tasks = int(sizes.sum()), shuffle_partitions(spark)
         wanted_rows = max(n_rows // n_tasks, k * _LEAST_ROWS_PER_ANSWER)
-        self._shard_rows = shard_rows = min(wanted_rows, _SHARD_VALUES // self.codebooks.dimensions) + 1
+        self._shard_rows = shard_rows = min(wanted_rows, shard_values // self.codebooks.dimensions) + 1
         self._n_tasks = min(n_tasks, n_rows // shard_rows + 1)
         self._layout = layout = spark.sparkContext.broadcast(offsets_of(sizes))
 

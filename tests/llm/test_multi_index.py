@@ -37,7 +37,7 @@ def test_few_cells_give_the_recall_of_other_queries_in_clustered_data(spark):
     points = 4 * rng.normal(size=(30, 12))[rng.integers(30, size=3000)] + rng.normal(size=(3000, 12))
     rows = list(enumerate(points.tolist()))
     index = build_index(frame(spark, rows, VECTORS), sample_values=12 * 500)
-    searcher = Searcher(index)
+    searcher = Searcher(index, shard_values=12 * 200)
     n_cells = searcher.cells_for_recall(frame(spark, rows[:300], VECTORS), 0.95, tuning_queries=100)
     found = tuples(searcher.search(frame(spark, rows[-100:], VECTORS), n_cells))
     assert index.entries.count() == 3000 and n_cells < index.codebooks.n_cells / 20
@@ -52,7 +52,7 @@ def test_visiting_all_cells_is_exact_with_odd_rows_and_a_hot_vector(spark):
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [math.nan, 1.0, 1.0], [math.inf, 1.0, 1.0], [1.0, 2.0]]
     odd = [(None, [1.0, 2.0, 3.0]), *((-n, vector) for n, vector in enumerate(unusable, 1))]
     vectors = with_clashing_columns(frame(spark, rows + odd, VECTORS))
-    searcher = Searcher(build_index(vectors), k=4)
+    searcher = Searcher(build_index(vectors), k=4, shard_values=9)
     for n_cells in (10**6, None):
         assert bag(searcher.search(vectors, n_cells).drop("cell")) == bag(plain_neighbours(rows, rows[:150], k=4))
 
