@@ -47,35 +47,41 @@ class PieceTrie:
 class Lattice:
     """A node at each byte boundary of each word, and an edge for each piece that fits between two nodes.
 
-    Edges are grouped by how far into their word they start. One step of a recursion then serves all words,
-    and no two edges of a step end at the same node. The trie must hold every single byte.
+    Where no piece spans a boundary, a word falls into stretches whose probabilities multiply. Edges are grouped
+    by how far into their stretch they start. One step of a recursion then serves all stretches, and no two edges
+    of a step end at the same node. The trie must hold every single byte.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
-        data, bounds = utf8_bytes(words)
-        word_of_byte = np.repeat(np.arange(len(words)), np.diff(bounds))
-        starts, lengths, pieces = trie.matches(data, bounds[1:][word_of_byte])
-        depths = starts - bounds[word_of_byte[starts]]
+        data, word_bounds = utf8_bytes(words)
+        word_of_byte = np.repeat(np.arange(len(words)), np.diff(word_bounds))
+        starts, lengths, pieces = trie.matches(data, word_bounds[1:][word_of_byte])
+        opened, closed = (np.bincount(places, minlength=len(data) + 1) for places in (starts + 1, starts + lengths))
+        bounds = np.flatnonzero(np.cumsum(opened - closed) == 0)
+        stretches = np.arange(len(bounds) - 1)
+        stretch_of_edge = np.repeat(stretches, np.diff(bounds))[starts]
+        depths = starts - bounds[stretch_of_edge]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        self._words = word_of_byte[starts[order]]
-        self._tails = starts[order] + self._words
+
+        self._stretches = stretch_of_edge[order]
+        self._tails = starts[order] + self._stretches
         self._heads = self._tails + lengths[order]
         self._pieces = pieces[order]
         self._steps = run_bounds(depths[order])
-        self._firsts = bounds[:-1] + np.arange(len(words))
-        self._lasts = bounds[1:] + np.arange(len(words))
-        self._n_nodes = len(data) + len(words)
+        self._firsts, self._lasts = bounds[:-1] + stretches, bounds[1:] + stretches
+        self._n_nodes = len(data) + len(stretches)
+        self._word_of_stretch, self._n_words = word_of_byte[bounds[:-1]], len(words)
 
     def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probabilities of all its segmentations."""
-        return self._forward(log_probs[self._pieces])[self._lasts]
+        return np.bincount(self._word_of_stretch, self._forward(log_probs[self._pieces])[self._lasts], self._n_words)
 
     def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in these words, each segmentation weighted by its probability."""
         weights = log_probs[self._pieces]
         before, after = self._forward(weights), self._backward(weights)
-        shares = np.exp(before[self._tails] + weights + after[self._heads] - before[self._lasts][self._words])
-        return np.bincount(self._pieces, shares * word_counts[self._words], len(log_probs))
+        shares = np.exp(before[self._tails] + weights + after[self._heads] - before[self._lasts][self._stretches])
+        return np.bincount(self._pieces, shares * word_counts[self._word_of_stretch][self._stretches], len(log_probs))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         sums = np.full(self._n_nodes, -np.inf)

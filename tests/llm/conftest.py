@@ -1,8 +1,13 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from carestrata.llm.piece_encoding import PieceModel
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 
+# The first example pays for lazy imports, so time limits would only make these tests flaky.
+settings.register_profile("repeatable", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def piece_model():

@@ -57,6 +57,13 @@ def test_the_recursions_equal_listing_every_segmentation(found):
     assert lattice.expected_uses(TINY.log_probs, counts) == pytest.approx(plain_uses(dict(zip(found, counts)), probs))
 
 
+def test_a_word_of_a_megabyte_neither_underflows_nor_is_cut():
+    probs = np.exp(TINY.log_probs)
+    repeated = math.log(plain_marginal("xabab", probs) / plain_marginal("", probs))
+    found = Lattice(PieceTrie(PIECES), pa.array(["xabab" * 200_000])).log_marginals(TINY.log_probs)
+    assert found == pytest.approx([200_000 * repeated])
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("broadcast_words", [0, 3])
 def test_scores_equal_a_plain_model_learnt_from_the_marked_rows(spark, broadcast_words):
