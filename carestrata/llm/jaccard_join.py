@@ -33,6 +33,8 @@ THRESHOLD = 0.75
 TILE_SETS = 1024
 # A set weighs one, and one more for each so many shingles, so that tiles of long texts have fewer sets.
 _SHINGLES_PER_WEIGHT = 1024
+# Large tiles save copies only where every part meets every other. The first pass is cut this much finer.
+_FIRST_PASS_CUTS = 16
 
 
 def near_duplicate_classes(
@@ -121,7 +123,7 @@ class _Join:
         inside a bucket's largest class.
         """
         entries = self._unlabelled()
-        pairs = self._strip_pairs(entries)
+        pairs = self._strip_pairs(entries, max(self.tile_sets // _FIRST_PASS_CUTS, 1))
         classes = connected_components(self._links(_diagonal_seats(entries, pairs), True).drop("overlap"))
         large = materialize(pairs.where(F.col("own.parts") > 1).select("bucket").distinct())
         if large.isEmpty():
@@ -132,7 +134,7 @@ class _Join:
         sizes = labelled.groupBy("bucket", "label").count()
         largest = materialize(sizes.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
         entries = lookup_join(labelled, largest, ["bucket"]).withColumn("settled", F.col("label") == F.col("largest"))
-        pairs = self._strip_pairs(entries)
+        pairs = self._strip_pairs(entries, self.tile_sets)
         if pairs.isEmpty():
             return classes
 
@@ -145,7 +147,7 @@ class _Join:
     def all_links(self) -> DataFrame:
         """Each linked pair of nodes once, with its overlap."""
         entries = self._unlabelled()
-        links = self._links(_all_seats(entries, self._strip_pairs(entries)), False)
+        links = self._links(_all_seats(entries, self._strip_pairs(entries, self.tile_sets)), False)
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         return links.select(*ends, "overlap").distinct()
 
@@ -171,16 +173,17 @@ class _Join:
     def _unlabelled(self) -> DataFrame:
         return self.entries.withColumns({"label": F.col("node"), "settled": F.lit(False)})
 
-    def _strip_pairs(self, entries: DataFrame) -> DataFrame:
+    def _strip_pairs(self, entries: DataFrame, part_sets: int) -> DataFrame:
         """The strips that may hold partners, as ``own`` and ``other`` in both orders.
 
-        A strip is one band of one bucket, with its settled sets apart from the others.
+        A strip is one band of one bucket, with its settled sets apart from the others. Its ``parts`` hold
+        about ``part_sets`` sets each.
         """
         weight = F.sum(1 + F.col("size") / _SHINGLES_PER_WEIGHT)
         strip = F.struct(
             "band",
             "settled",
-            F.ceil(weight / self.tile_sets).alias("parts"),
+            F.ceil(weight / part_sets).alias("parts"),
             F.count("*").alias("sets"),
             F.min("size").alias("size"),
             F.max("reach").alias("reach"),
