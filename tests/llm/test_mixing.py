@@ -38,7 +38,8 @@ def test_the_repetition_limit_overrules_the_target():
 def test_every_source_fills_its_quota_with_whole_blocks(spark):
     rng = random.Random(0)
     sources = ["hot"] * 1500 + ["middle"] * 300 + [None] * 60
-    rows = [(n, "", "en", source, rng.randrange(41)) for n, source in enumerate(sources)] + [(-1, "", "en", "void")]
+    rows = [(n, "", "en", source, rng.randrange(41)) for n, source in enumerate(sources)]
+    rows.append((-1, "", "en", "void", None))
     docs, recipe = documents(spark, rows), Recipe(block_tokens=200)
     plan = plan_mixture(docs, recipe, F.col("n_chars"))
     schedule = schedule_mixture(docs, plan, recipe)
