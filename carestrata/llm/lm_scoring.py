@@ -24,7 +24,7 @@ from carestrata.functions.quoting import sql_name
 from carestrata.llm.blocks import blocks, lists, map_texts, offsets_of, slices, text_or_empty
 from carestrata.llm.lattice import Lattice, PieceTrie
 from carestrata.llm.piece_encoding import MARKER, PieceModel
-from carestrata.llm.tokens import most_common, places_in, split_words
+from carestrata.llm.tokens import most_common, split_words
 from carestrata.operators.joins import lookup_join
 from carestrata.storage.scratch import materialize
 
@@ -170,7 +170,7 @@ def _sum_over_tokens(rows: DataFrame, scored: DataFrame, broadcast_words: int) -
 
     def sum_common(texts: pa.Array) -> list:
         words = split_words(texts)
-        places = places_in(words.distinct, common.value["token"])
+        places = words.rows_in(common.value)
         is_rare, owners = (places < 0)[words.codes], words.owners
         values = (common.value[name].take(pa.array(places, mask=places < 0)).fill_null(0).to_numpy() for name in _SUMS)
         sums = [np.bincount(owners, per_word[words.codes], len(texts)) for per_word in values]

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from carestrata.functions.quoting import sql_name
 from carestrata.llm.blocks import blocks, flatten, lists, map_texts, offsets_of, text_or_empty
-from carestrata.llm.tokens import Tokens, most_common, places_in, split_runs, utf8_bytes
+from carestrata.llm.tokens import Tokens, most_common, split_runs, utf8_bytes
 from carestrata.storage.scratch import materialize, scratch_scope
 
 MARKER = "▁"
@@ -119,7 +119,7 @@ def _encoder(docs: DataFrame, model: PieceModel, table_chunks: int) -> Callable[
 
     def join_ids(texts: pa.Array) -> pa.ListArray:
         chunks = _split_chunks(texts)
-        places = places_in(chunks.distinct, table.value["token"])
+        places = chunks.rows_in(table.value)
         is_rare = places < 0
         known_ids = table.value["ids"].take(places[~is_rare]).cast(pa.list_(pa.int32())).chunks
         ids = pa.concat_arrays([*known_ids, _segment(model, chunks.distinct.filter(is_rare))])

@@ -34,6 +34,13 @@ class Tokens:
         """The text that each token belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
+    def rows_in(self, table: pa.Table) -> np.ndarray:
+        """For each distinct token its row in a large table of tokens, or -1. The smaller side is the one hashed."""
+        met = places_in(table["token"], self.distinct)
+        rows = np.full(len(self.distinct), -1)
+        rows[met[met >= 0]] = np.flatnonzero(met >= 0)
+        return rows
+
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of words between ASCII white space; none for null."""
@@ -67,7 +74,7 @@ def split_words(texts: pa.Array) -> Tokens:
     return split_runs(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
-def places_in(tokens: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def places_in(tokens: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """The place of each token among ``known``, or -1."""
     return pc.index_in(tokens, value_set=known).fill_null(-1).to_numpy()
 
