@@ -25,7 +25,7 @@ PRIOR_WEIGHT = 1.0
 MAX_ENTRIES = 100_000
 _STEM_LENGTHS = range(3, 9)
 # One long document in a rare language would otherwise cast all the votes on that language's stems.
-_FEWEST_WITNESSES = 4
+_FEWEST_WITNESSES = 3
 _COUNTS = "token string, uses long, toxic long, witnesses long"
 # Stands for the rest of a word after its stem; no word contains it.
 _GOES_ON = "-"
