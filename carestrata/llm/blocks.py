@@ -50,6 +50,8 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in slices(batch.columns[-1], _BLOCK_BYTES, _ROW_BYTES):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would keep twice what a block needs, out of the executor's memory overhead.
+            pa.default_memory_pool().release_unused()
 
 
 def slices(texts: pa.Array, slice_bytes: int, row_bytes: int = 0) -> Iterator[tuple[int, int]]:
