@@ -17,7 +17,6 @@ of one in 10**11.
 from fractions import Fraction
 from math import log
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
