@@ -36,6 +36,10 @@ _FURNITURE_NAMES = frozenset(
 _DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_EMPTY_COMMENT = re.compile(r"<!---?>")
+# Eight digits are beyond Unicode already, so further ones change nothing.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -64,17 +68,27 @@ class Block:
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements and blocks, both in page order. Missing and stray end tags are tolerated."""
+    """A page's elements and blocks, both in page order. Missing and stray end tags are tolerated.
+
+    As in a browser, a tag or comment that is never closed runs to the end of the page.
+    """
     reader = _Reader()
-    # The standard parser rejects marked sections that it does not know, which browsers skip as comments.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader.feed(_parsable(html))
+    # On closing, the parser would pass such markup off as text, and search the page again for each "<" in it.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     _count_upwards(reader.elements)
     _mark_downwards(reader.elements)
     return reader.elements, reader.blocks
 
 
+def _parsable(html: str) -> str:
+    """The page without the forms that browsers take and the standard parser rejects or misreads."""
+    html = html.replace("<![", "<!-[").replace("--!>", "-->")
+    return _LONG_REFERENCE.sub(r"&#\1", _EMPTY_COMMENT.sub("<!---->", html))
+
+
 def _count_upwards(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         parent = element.parent

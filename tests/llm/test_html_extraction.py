@@ -90,3 +90,26 @@ def test_the_sample_pages_give_their_articles(spark, medium_dir):
 
     pages = tuples(read_table(spark, medium_dir, "pages"))
     assert bag(page_main_texts(spark, medium_dir)) == bag((n, url, article(h), len(article(h))) for n, url, h in pages)
+
+
+@pytest.mark.parametrize(
+    "written, read",
+    [
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="huge reference"),
+        pytest.param(f"&#{'0' * 5000}65;", "A", id="padded reference"),
+        pytest.param(f'<b title="&#{"1" * 5000};">b</b>', "b", id="huge reference in an attribute"),
+        ("<!-->a<!--->b<!-- c --!>d", "abd"),
+    ],
+)
+def test_odd_references_and_comments_are_read_as_in_a_browser(written, read):
+    assert main_text(f"<article><p>Before {written} after.</p></article>") == f"Before {read} after."
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a href='", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_no_text_and_is_read_once(opening):
+    assert main_text("<article><p>The page is cut here." + opening * 100_000) == "The page is cut here."
+
+
+@pytest.mark.parametrize("ending", ["1 <", "AT&T", "a < b"])
+def test_text_at_the_very_end_of_a_page_stays(ending):
+    assert main_text(f"<article><p>It ends with {ending}") == f"It ends with {ending}"
