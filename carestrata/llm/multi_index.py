@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.blocks import flatten, lists, offsets_of, run_bounds
 from carestrata.llm.codebooks import Codebooks
 from carestrata.llm.selection import bounded_sample
+from carestrata.operators.skew import find_hot_keys
 from carestrata.session import shuffle_partitions
 from carestrata.storage.scratch import materialize
 
@@ -77,9 +78,8 @@ class Searcher:
 
     def __init__(self, index: MultiIndex, k: int = 10, shard_values: int = SHARD_VALUES):
         self.codebooks, self.k = index.codebooks, k
-        # Equal vectors tie for every query, so beyond the k + 1 smallest ids none of them can be in any result.
-        among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-        contenders = materialize(index.entries.withColumn("place", among_equals).where(F.col("place") <= k + 1))
+        contenders = materialize(_contenders(index.entries, k))
+        self._repeated_ids = contenders.groupBy("vec_id").agg(F.count("*").alias("own_rows")).where("own_rows > 1")
         cells, counts = contenders.groupBy("cell").count().toArrow().columns
         sizes = np.zeros(self.codebooks.n_cells, np.int64)
         sizes[cells.to_numpy()] = counts.to_numpy()
@@ -103,7 +103,7 @@ class Searcher:
     def search(self, queries: DataFrame, n_cells: int | None) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id``, ``distance`` and ``cell`` of each query's nearest rows.
 
-        A query visits its ``n_cells`` nearest cells, and more until they hold over ``k`` rows. With None it is
+        A query visits its ``n_cells`` nearest cells, and more until they hold ``k`` candidates. With None it is
         compared with all rows, which gives the true neighbours.
         """
         k, dimensions = self.k, self.codebooks.dimensions
@@ -140,14 +140,14 @@ class Searcher:
         """One row per query and shard, with the cells to visit there; no cells stands for all."""
         codebooks, layout, shard_rows, k = self.codebooks, self._layout, self._shard_rows, self.k
 
-        def visits(vector: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        def visits(vector: np.ndarray, own_rows: int) -> tuple[np.ndarray, pa.Array]:
             starts = layout.value
             if n_cells is None:
                 shards = np.arange(ceil(starts[-1] / shard_rows))
                 return shards, lists(np.zeros(len(shards) + 1, np.int64), shards[:0])
             walk = codebooks.cells_by_distance(vector)
             cells = np.fromiter(islice(walk, max(n_cells, 1)), np.int64)
-            while (starts[cells + 1] - starts[cells]).sum() < min(k + 1, starts[-1]):
+            while (starts[cells + 1] - starts[cells]).sum() < min(k + own_rows, starts[-1]):
                 cells = np.append(cells, np.fromiter(islice(walk, len(cells)), np.int64))
             cells = np.sort(cells[starts[cells + 1] > starts[cells]])
             first, end = starts[cells] // shard_rows, (starts[cells + 1] - 1) // shard_rows + 1
@@ -158,14 +158,28 @@ class Searcher:
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, vector in enumerate(_matrix(batch["vector"], codebooks.dimensions)):
-                    shards, cells = visits(vector)
+                    shards, cells = visits(vector, batch["own_rows"][row].as_py() or 1)
                     yield _routed(batch.take(np.full(len(shards), row)), shards, True, cells)
 
+        asking = self._distinct(queries).join(self._repeated_ids, "vec_id", "left")
         # A query is small next to the work that it causes, so Spark must not merge these partitions by size.
-        spread = self._distinct(queries).repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("vec_id"))
+        spread = asking.repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("vec_id"))
         return spread.mapInArrow(route, _ROUTED)
 
 
+def _contenders(entries: DataFrame, k: int) -> DataFrame:
+    """The entries that can be among the ``k`` nearest of any query, so that no group of copies fills a task.
+
+    Equal vectors tie for every query: only their ``k + 1`` smallest ids can be in a result, each up to ``k`` times.
+    """
+    if hot := find_hot_keys(entries, ["vec_id"]):
+        counted = entries.where(hot.matches()).groupBy(*entries.columns).count()
+        repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
+        entries = entries.where(~hot.matches()).union(repeated.select(*entries.columns))
+    among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return entries.withColumn("place", among_equals).where(F.col("place") <= k + 1)
+
+
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     def is_finite(number: Column) -> Column:
         return F.coalesce(F.abs(number) < float("inf"), F.lit(False))

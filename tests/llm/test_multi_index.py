@@ -57,6 +57,17 @@ def test_visiting_all_cells_is_exact_with_odd_rows_and_a_hot_vector(spark):
         assert bag(searcher.search(vectors, n_cells).drop("cell")) == bag(plain_neighbours(rows, rows[:150], k=4))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_row_that_fills_a_third_of_the_table_finds_and_is_found(spark):
+    distinct = list(enumerate(np.random.default_rng(3).normal(size=(200, 4)).tolist()))
+    rows = distinct + [distinct[0]] * 100
+    vectors = frame(spark, rows, VECTORS)
+    searcher = Searcher(build_index(vectors))
+    assert searcher.search(vectors.where("vec_id = 0"), 1).count() == 10
+    found = searcher.search(vectors, None).select("query_id", "rank", "vec_id")
+    assert bag(found) == bag(row[:3] for row in plain_neighbours(rows, distinct))
+
+
 def test_fewer_candidates_than_wanted_are_all_returned(spark):
     vectors = frame(spark, [(0, [1.0]), (1, [3.0]), (2, [-1.0])], VECTORS)
     found = Searcher(build_index(vectors)).search(vectors.where("vec_id = 0"), 1).drop("cell")
