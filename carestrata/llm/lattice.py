@@ -1,14 +1,18 @@
 """All segmentations of many words into the pieces of a vocabulary, summed in log space."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from carestrata.llm.blocks import run_bounds
+from carestrata.llm.blocks import run_bounds, slices
 from carestrata.llm.tokens import utf8_bytes
 
+# The log weight with which every path enters a whole word at its first node, and leaves at its last.
+_CERTAIN = np.zeros(1)
+
 
 class PieceTrie:
     """Distinct byte strings as sorted arrays, so that many places in a text can walk down together."""
@@ -25,6 +29,7 @@ class PieceTrie:
             piece_at[node] = number
         self.steps, self.targets = np.array(sorted(children.items())).T.copy()
         self.piece_at = np.array(piece_at)
+        self.longest = max(map(len, pieces))
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and number of every piece in ``data`` that ends by the limit given for its start."""
@@ -50,14 +55,20 @@ class Lattice:
     Where no piece spans a boundary, a word falls into stretches whose probabilities multiply. Edges are grouped
     by how far into their stretch they start. One step of a recursion then serves all stretches, and no two edges
     of a step end at the same node. The trie must hold every single byte.
+
+    A window of a :class:`LongWord` is a lattice of one word that paths may enter anywhere in its first ``lead``
+    bytes, and leave as soon as they reach its last ``trail`` bytes.
     """
 
-    def __init__(self, trie: PieceTrie, words: pa.Array):
+    def __init__(self, trie: PieceTrie, words: pa.Array, lead: int = 0, trail: int = 0):
         data, word_bounds = utf8_bytes(words)
         word_of_byte = np.repeat(np.arange(len(words)), np.diff(word_bounds))
-        starts, lengths, pieces = trie.matches(data, word_bounds[1:][word_of_byte])
+        edges = trie.matches(data, word_bounds[1:][word_of_byte])
+        starts, lengths, pieces = (each[edges[0] < len(data) - trail] for each in edges) if trail else edges
         opened, closed = (np.bincount(places, minlength=len(data) + 1) for places in (starts + 1, starts + lengths))
-        bounds = np.flatnonzero(np.cumsum(opened - closed) == 0)
+        is_bound = np.cumsum(opened - closed) == 0
+        is_bound[1:-1][:lead] = is_bound[1:-1][len(data) - trail - 1 :] = False
+        bounds = np.flatnonzero(is_bound)
         stretches = np.arange(len(bounds) - 1)
         stretch_of_edge = np.repeat(stretches, np.diff(bounds))[starts]
         depths = starts - bounds[stretch_of_edge]
@@ -70,30 +81,101 @@ class Lattice:
         self._steps = run_bounds(depths[order])
         self._firsts, self._lasts = bounds[:-1] + stretches, bounds[1:] + stretches
         self._n_nodes = len(data) + len(stretches)
+        self._entries, self._exits = slice(lead + 1), slice(-trail - 1, None)
         self._word_of_stretch, self._n_words = word_of_byte[bounds[:-1]], len(words)
 
     def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probabilities of all its segmentations."""
-        return np.bincount(self._word_of_stretch, self._forward(log_probs[self._pieces])[self._lasts], self._n_words)
+        sums = self._forward(log_probs[self._pieces], _CERTAIN)
+        return np.bincount(self._word_of_stretch, sums[self._lasts], self._n_words)
 
     def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in these words, each segmentation weighted by its probability."""
-        weights = log_probs[self._pieces]
-        before, after = self._forward(weights), self._backward(weights)
-        shares = np.exp(before[self._tails] + weights + after[self._heads] - before[self._lasts][self._stretches])
-        return np.bincount(self._pieces, shares * word_counts[self._word_of_stretch][self._stretches], len(log_probs))
+        return self.uses_between(log_probs, word_counts, _CERTAIN, _CERTAIN)[0]
+
+    def carry_forward(self, log_probs: np.ndarray, entering: np.ndarray) -> np.ndarray:
+        """The log weight of the paths that leave at each exit, given that of those ``entering`` at each entry."""
+        sums = self._forward(log_probs[self._pieces], entering)
+        return sums[self._exits] + sums[self._lasts[:-1]].sum()
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
+    def uses_between(
+        self, log_probs: np.ndarray, word_counts: np.ndarray, entering: np.ndarray, onward: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The expected uses, given the log weights of all that precedes each entry and follows each exit.
+
+        Second comes the log weight of all that follows each entry. All three hold only up to a constant.
+        """
+        weights = log_probs[self._pieces]
+        before = self._forward(weights, entering - entering.max())
+        after = self._backward(weights, onward - onward.max())
+        totals = before[self._lasts]
+        totals[-1] = np.logaddexp.reduce(before[self._exits] + after[self._exits])
+        shares = np.exp(before[self._tails] + weights + after[self._heads] - totals[self._stretches])
+        uses = np.bincount(self._pieces, shares * word_counts[self._word_of_stretch][self._stretches], len(log_probs))
+        return uses, after[self._entries]
+
+    def _forward(self, weights: np.ndarray, entering: np.ndarray) -> np.ndarray:
         sums = np.full(self._n_nodes, -np.inf)
         sums[self._firsts] = 0
+        sums[self._entries] = entering
         for start, end in pairwise(self._steps):
             heads = self._heads[start:end]
             sums[heads] = np.logaddexp(sums[heads], sums[self._tails[start:end]] + weights[start:end])
         return sums
 
-    def _backward(self, weights: np.ndarray) -> np.ndarray:
+    def _backward(self, weights: np.ndarray, onward: np.ndarray) -> np.ndarray:
         sums = np.full(self._n_nodes, -np.inf)
         sums[self._lasts] = 0
+        sums[self._exits] = onward
         for end, start in pairwise(self._steps[::-1]):
             np.logaddexp.at(sums, self._tails[start:end], sums[self._heads[start:end]] + weights[start:end])
         return sums
+
+
+class LongWord:
+    """The lattice of one word, of which only a window of about ``window_bytes`` is in memory at a time.
+
+    A lattice takes a few hundred bytes per byte, too much for an encoded file or a book without spaces. Windows
+    overlap by the longest piece and hand on the sums at the nodes there, so no segmentation is lost.
+    """
+
+    def __init__(self, trie: PieceTrie, word: bytes, window_bytes: int):
+        self._trie, self._word = trie, word
+        self._starts = range(0, len(word), max(window_bytes, trie.longest))
+
+    def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.log_marginals`."""
+        return self._carried(log_probs)[-1]
+
+    def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.expected_uses`."""
+        total, onward = np.zeros(len(log_probs)), _CERTAIN
+        for start, entering in reversed(list(zip(self._starts, self._carried(log_probs)))):
+            uses, onward = self._window(start).uses_between(log_probs, word_counts, entering, onward)
+            total += uses
+        return total
+
+    def _carried(self, log_probs: np.ndarray) -> list[np.ndarray]:
+        """The forward sums that enter each window, and last the one that leaves the word."""
+        carried = [_CERTAIN]
+        for start in self._starts:
+            carried.append(self._window(start).carry_forward(log_probs, carried[-1]))
+        return carried
+
+    def _window(self, start: int) -> Lattice:
+        own_bytes, overlap = self._starts.step, self._trie.longest
+        part = self._word[start : start + own_bytes + overlap]
+        lead = min(overlap, len(part)) if start else 0
+        return Lattice(self._trie, pa.array([part]), lead, trail=max(len(part) - own_bytes, 0))
+
+
+def lattices(trie: PieceTrie, words: pa.Array, lattice_bytes: int) -> Iterator[tuple[slice, Lattice | LongWord]]:
+    """Consecutive ranges of ``words`` with their lattices, none of which holds over twice ``lattice_bytes``."""
+    is_long = pc.binary_length(words).to_numpy() > lattice_bytes
+    for start, end in slices(words, lattice_bytes):
+        # A word that is longer than a slice is always the last of its slice.
+        short_end = end - int(is_long[end - 1])
+        if start < short_end:
+            yield slice(start, short_end), Lattice(trie, words[start:short_end])
+        if short_end < end:
+            yield slice(short_end, end), LongWord(trie, words[short_end].as_buffer().to_pybytes(), lattice_bytes)

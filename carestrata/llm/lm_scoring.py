@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import zero_if_null
 from carestrata.functions.quoting import sql_name
-from carestrata.llm.blocks import blocks, lists, map_texts, offsets_of, slices, text_or_empty
-from carestrata.llm.lattice import Lattice, PieceTrie
+from carestrata.llm.blocks import blocks, lists, map_texts, offsets_of, text_or_empty
+from carestrata.llm.lattice import Lattice, LongWord, PieceTrie, lattices
 from carestrata.llm.piece_encoding import MARKER, PieceModel
 from carestrata.llm.tokens import most_common, split_words
 from carestrata.operators.joins import lookup_join
@@ -152,10 +152,8 @@ def _with_marginals(words: DataFrame, unigrams: Unigrams) -> DataFrame:
     return map_texts(words, marginals, "score double", words.columns, column="token")
 
 
-def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-    marked = pc.utf8_replace_slice(words, 0, 0, " ")
-    for start, end in slices(marked, _LATTICE_BYTES):
-        yield slice(start, end), Lattice(trie, marked[start:end])
+def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice | LongWord]]:
+    return lattices(trie, pc.utf8_replace_slice(words, 0, 0, " "), _LATTICE_BYTES)
 
 
 def _is_end(tokens: pa.Array) -> np.ndarray:

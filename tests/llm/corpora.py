@@ -1,14 +1,17 @@
 """Small corpora and plain versions of what the operators compute. All texts are made up for the tests."""
 
+import math
 import random
 import re
 import string
+import struct
 from collections.abc import Iterable, Sequence
 from itertools import combinations, count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.llm.piece_encoding import PieceModel
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -68,6 +71,19 @@ def in_id_order(rows: DataFrame, column: str) -> list:
     return rows.toArrow().sort_by("doc_id")[column].to_pylist()
 
 
+def unigram_model(probs: dict[str, float]) -> PieceModel:
+    """A SentencePiece unigram model of these pieces, written out as a protocol buffer."""
+
+    def first_field(content: bytes) -> bytes:
+        return b"\x0a" + bytes([len(content)]) + content
+
+    def piece(text: str, prob: float, kind: int) -> bytes:
+        return first_field(first_field(text.encode()) + struct.pack("<BfBB", 0x15, math.log(prob), 0x18, kind))
+
+    normal, unknown = 1, 2
+    return PieceModel(piece("<unk>", 1, unknown) + b"".join(piece(*each, normal) for each in probs.items()))
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_ASCII_LOWER))
 

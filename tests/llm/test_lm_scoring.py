@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,11 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carestrata.llm.lattice import Lattice, PieceTrie
+from carestrata.llm.lattice import Lattice, LongWord, PieceTrie, lattices
 from carestrata.llm.lm_scoring import Unigrams, score_documents
 from carestrata.llm.queries import document_likelihoods
 from carestrata.llm.tables import read_table
-from tests.llm.corpora import in_id_order, numbered, prose, words
+from tests.llm.corpora import in_id_order, numbered, prose, unigram_model, words
 from tests.support import tuples
 
 PIECES = (*(bytes([byte]) for byte in range(256)), b" a", b"ab", b"ba", b"aba", b" abab", "é".encode(), "éa".encode())
@@ -64,6 +65,39 @@ def test_a_word_of_a_megabyte_neither_underflows_nor_is_cut():
     assert found == pytest.approx([200_000 * repeated])
 
 
+@given(st.lists(st.text("abéx", max_size=60), min_size=1, max_size=4), st.integers(1, 20))
+def test_windows_give_the_sums_of_the_whole_lattice(found, window_bytes):
+    trie, marked, counts = PieceTrie(PIECES), pa.array([f" {word}" for word in found]), np.arange(1, len(found) + 1)
+    whole, parts = Lattice(trie, marked), list(lattices(trie, marked, window_bytes))
+    marginals = np.concatenate([part.log_marginals(TINY.log_probs) for _, part in parts])
+    uses = sum(part.expected_uses(TINY.log_probs, counts[rows]) for rows, part in parts)
+    assert marginals == pytest.approx(whole.log_marginals(TINY.log_probs))
+    assert uses == pytest.approx(whole.expected_uses(TINY.log_probs, counts))
+
+
+@pytest.mark.parametrize("unit", [b"ab", b"xabab"])
+def test_the_memory_for_a_long_word_does_not_grow_with_it(unit):
+    def peak(n_bytes):
+        word = LongWord(PieceTrie(PIECES), unit * (n_bytes // len(unit)), 1000)
+        tracemalloc.start()
+        try:
+            uses = word.expected_uses(TINY.log_probs, np.ones(1))
+            assert uses[:-1] @ [len(piece) for piece in PIECES] == pytest.approx(n_bytes)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(20_000) < 1.5 * peak(2_000)
+
+
+def test_the_scores_of_a_unigram_model_weigh_its_segmentations(spark):
+    probs = {"▁": 0.3, "a": 0.25, "b": 0.2, "▁a": 0.15, "ab": 0.1 - 1e-9, "z": 1e-9}
+    unigrams = Unigrams.of(unigram_model(probs))
+    empty, word = in_id_order(score_documents(numbered(spark, ["", "AB"]), unigrams, passes=0), "score")
+    paths = [["▁", "a", "b"], ["▁a", "b"], ["▁", "ab"]]
+    assert 10 ** (word - empty) == pytest.approx(sum(math.prod(map(probs.get, path)) for path in paths), rel=1e-5)
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("broadcast_words", [0, 3])
 def test_scores_equal_a_plain_model_learnt_from_the_marked_rows(spark, broadcast_words):

@@ -7,7 +7,7 @@ import pytest
 from carestrata.llm.piece_encoding import chunk_table, decode, encode
 from carestrata.llm.queries import piece_round_trip
 from carestrata.llm.tables import read_table
-from tests.llm.corpora import in_id_order, numbered
+from tests.llm.corpora import in_id_order, numbered, unigram_model
 from tests.support import bag, frame, tuples
 
 
@@ -20,6 +20,12 @@ def test_ids_equal_the_librarys_however_many_chunks_the_table_holds(spark, piece
     assert found == piece_model.processor.encode(texts)
 
 
+def test_a_unigram_model_that_collapses_spaces_gives_the_librarys_ids_too(spark):
+    rng, model = random.Random(1), unigram_model({"▁": 0.3, "a": 0.25, "b": 0.2, "▁a": 0.17, "ab": 0.08})
+    texts = ["".join(rng.choices("  aabx", k=rng.randrange(12))) for _ in range(500)]
+    assert in_id_order(encode(numbered(spark, texts), model, table_chunks=10), "ids") == model.processor.encode(texts)
+
+
 def test_the_table_has_each_distinct_chunk_once(spark, piece_model):
     table = dict(tuples(chunk_table(numbered(spark, ["to be  or to be", "be"]), piece_model)))
     assert table == {chunk: piece_model.processor.encode(chunk) for chunk in ("to", "be", " or")}
