@@ -1,11 +1,12 @@
 """The sentences that public licences and their notices consist of, and the order in which they come."""
 
 _GRANT = (
-    r"(?:licensed|released|distributed|published|available|provided|shared|offered|covered) (?:to you )?(?:under|by)"
-    r" (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    r"(?:licensed|released|distributed|published|available|provided|shared|offered|covered|governed)"
+    r" (?:to you )?(?:under|by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
 _NAMED = rf"(?:{_GRANT}|^license )"
 _VERSION = r"(?:version |v ?)?"
+_MIT_OR = rf"(?:{_NAMED}mit (?:license )?or|dual {_GRANT}mit (?:license )?and) (?:the )?"
 _GNU = r"(?:gnu )?(?:(?P<scope>lesser|library|affero) )?general public license"
 _LATER = r"(?P<later>\+| or (?:at your option )?(?:any )?(?:later|newer))?"
 
@@ -26,6 +27,8 @@ SENTENCES = (
     ("zlib_grant", r"permission is granted to anyone to use this software for any purpose including commercial"),
     ("zlib_origin", r"the origin of this software must not be misrepresented"),
     ("unlicense_grant", r"this is free and unencumbered software released into the public domain"),
+    ("mit_or_apache", rf"{_MIT_OR}apache (?:license )?{_VERSION}2(?:\.0)?"),
+    ("mit_or_gnu", rf"{_MIT_OR}(?:gnu )?gpl(?: ?{_VERSION}(?P<version>[123](?:\.0)?){_LATER})?"),
     ("apache_named", rf"{_NAMED}apache (?:software )?(?:license )?{_VERSION}(?P<version>1\.[01]|2(?:\.0)?)"),
     ("apache_named", r"apache license version (?P<version>2\.0) january 2004"),
     ("apache_compliance", r"you may not use this file except in compliance with the license"),
@@ -50,9 +53,16 @@ SENTENCES = (
     ),
     ("eclipse_named", rf"{_NAMED}(?:eclipse public license|epl) {_VERSION}(?P<version>[12]\.0)"),
     ("mit_named", rf"{_GRANT}(?:mit|expat) license|^(?:the )?mit license(?= mit| copyright|$)|^license mit|under mit$"),
+    ("mit_named", rf"{_GRANT}mit style license"),
     ("isc_named", rf"{_GRANT}isc license|^license isc"),
     ("bsd_named", rf"{_NAMED}bsd (?P<clauses>[234]) clause"),
     ("bsd_named", rf"{_NAMED}(?P<clauses>[234]) clause bsd"),
+    ("bsd_revised", rf"{_NAMED}(?:new|modified|revised) bsd"),
+    ("bsd_simplified", rf"{_NAMED}simplified bsd"),
+    ("bsd_unnumbered", rf"{_GRANT}bsd (?:style )?license|^license bsd"),
+    ("zlib_named", rf"{_GRANT}zlib (?:libpng )?license|^license zlib"),
+    ("unlicense_named", rf"{_NAMED}unlicense"),
+    ("artistic_named", rf"{_NAMED}artistic license(?: {_VERSION}(?P<version>[12](?:\.0)?))?"),
     ("boost_named", rf"{_NAMED}boost software license"),
     ("cc0_named", rf"{_NAMED}(?:creative commons )?(?:cc0|cc zero)|{_NAMED}creative commons zero"),
     (
@@ -83,6 +93,8 @@ RULES = (
     ("MIT", "mit_named? copyright? rights_reserved? mit_grant mit_notice"),
     ("MIT-0", "mit_grant no_warranty"),
     ("MIT", "mit_named"),
+    ("MIT OR Apache-2.0", "mit_or_apache"),
+    ("MIT OR GPL{version}{later}", "mit_or_gnu"),
     ("BSL-1.0", "boost_grant boost_notice"),
     ("BSL-1.0", "boost_named"),
     ("ISC", "isc_grant isc_notice"),
@@ -92,8 +104,14 @@ RULES = (
     ("BSD-3-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
     ("BSD-2-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary no_warranty"),
     ("BSD-{clauses}-Clause", "bsd_named"),
+    ("BSD-3-Clause", "bsd_revised"),
+    ("BSD-2-Clause", "bsd_simplified"),
+    ("LicenseRef-BSD-Style", "rights_reserved? bsd_unnumbered"),
     ("Zlib", "zlib_grant zlib_origin"),
+    ("Zlib", "zlib_named"),
     ("Unlicense", "unlicense_grant"),
+    ("Unlicense", "unlicense_named"),
+    ("Artistic{version}", "artistic_named"),
     ("Apache{version}", "copyright rights_reserved apache_named"),
     ("Apache{version}", "apache_named apache_compliance? apache_copy? no_warranty? apache_permissions?"),
     ("{scope}GPL{version}{later}", "gnu_named no_warranty? gnu_details? gnu_copy?"),

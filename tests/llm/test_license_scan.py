@@ -85,3 +85,24 @@ def test_the_sample_documents_have_the_licences_that_they_name(spark, medium_dir
     texts = tuples(read_table(spark, medium_dir, "documents").select("doc_id", "text"))
     for wording, name in names.items():
         assert {n for n in found if name in found[n]} == {n for n, text in texts if wording in text} != set()
+
+
+def test_file_headers_and_dual_licences_are_named(spark):
+    notices = {
+        "Copyright 2020 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n"
+        "// license that can be found in the LICENSE file.": ["LicenseRef-BSD-Style"],
+        "Use of this source code is governed by an MIT-style license.": ["MIT"],
+        "Dual licensed under the MIT and GPL licenses.": ["MIT OR GPL"],
+        "Dual licensed under the MIT or GPL Version 2 licenses.": ["MIT OR GPL-2.0-only"],
+        "Licensed under the MIT license or the Apache License, Version 2.0.": ["MIT OR Apache-2.0"],
+        "Distributed under the terms of the Modified BSD License.": ["BSD-3-Clause"],
+        "Released under the Simplified BSD licence.": ["BSD-2-Clause"],
+        "License: BSD-3-Clause": ["BSD-3-Clause"],
+        "Released under the Unlicense.": ["Unlicense"],
+        "Licensed under the zlib/libpng license.": ["Zlib"],
+        "Licensed under the Artistic License 2.0.": ["Artistic-2.0"],
+        "This file is not governed by the BSD license.": [],
+        "The film takes some artistic license.": [],
+    }
+    found = in_id_order(find_licenses(numbered(spark, notices)), "licenses")
+    assert [[each["name"] for each in row] for row in found] == list(notices.values())
