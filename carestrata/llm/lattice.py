@@ -15,7 +15,10 @@ _CERTAIN = np.zeros(1)
 
 
 class PieceTrie:
-    """Distinct byte strings as sorted arrays, so that many places in a text can walk down together."""
+    """Distinct byte strings as arrays, so that many places in a text can walk down together.
+
+    A step is a node and a byte. One bit says whether it exists, and the bits before it count off its target.
+    """
 
     def __init__(self, pieces: Sequence[bytes]):
         children: dict[int, int] = {}
@@ -27,7 +30,11 @@ class PieceTrie:
                 if node == len(piece_at):
                     piece_at.append(-1)
             piece_at[node] = number
-        self.steps, self.targets = np.array(sorted(children.items())).T.copy()
+        steps, targets = np.array(sorted(children.items())).T
+        self.targets = targets.copy()
+        self.step_bits = np.zeros(len(piece_at) << 2, np.uint64)
+        np.bitwise_or.at(self.step_bits, steps >> 6, 1 << (steps & 63).astype(np.uint64))
+        self.steps_through = np.cumsum(np.bitwise_count(self.step_bits), dtype=np.int32)
         self.piece_at = np.array(piece_at)
         self.longest = max(map(len, pieces))
 
@@ -38,12 +45,13 @@ class PieceTrie:
         length = 0
         while len(starts):
             steps = nodes << 8 | data[starts + length]
-            places = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
-            goes_on = self.steps[places] == steps
-            starts, nodes, length = starts[goes_on], self.targets[places[goes_on]], length + 1
+            onward = self.step_bits[steps >> 6] >> (steps & 63).view(np.uint64)
+            goes_on = np.flatnonzero((onward & 1).astype(bool))
+            places = self.steps_through[steps[goes_on] >> 6] - np.bitwise_count(onward[goes_on])
+            starts, nodes, length = starts[goes_on], self.targets[places], length + 1
             pieces = self.piece_at[nodes]
-            is_piece = pieces >= 0
-            found.append((starts[is_piece], np.full(is_piece.sum(), length), pieces[is_piece]))
+            whole = np.flatnonzero(pieces >= 0)
+            found.append((starts[whole], np.full(len(whole), length), pieces[whole]))
             has_room = starts + length < limits[starts]
             starts, nodes = starts[has_room], nodes[has_room]
         return tuple(map(np.concatenate, zip(*found)))

@@ -6,7 +6,7 @@ regularization", 2018).
 
 No piece spans two words, so a document's marginal probability is the product of those of its words and of its
 end. Each distinct word of the corpus therefore goes through the lattice once. The most used words are then
-broadcast, and only the rare ones, none of which can be a hot key for long, are joined by a shuffle.
+broadcast, and the rare ones are fetched in bulk by a shuffle (see ``word_sums``).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import zero_if_null
 from carestrata.functions.quoting import sql_name
-from carestrata.llm.blocks import blocks, lists, map_texts, offsets_of, text_or_empty
+from carestrata.llm.blocks import blocks, map_texts, text_or_empty
 from carestrata.llm.lattice import Lattice, LongWord, PieceTrie, lattices
 from carestrata.llm.piece_encoding import MARKER, PieceModel
-from carestrata.llm.tokens import most_common, split_words
-from carestrata.operators.joins import lookup_join
+from carestrata.llm.tokens import split_words
+from carestrata.llm.word_sums import sum_over_words, word_hashes
 from carestrata.storage.scratch import materialize
 
 SMOOTHING = 0.1
@@ -90,12 +90,14 @@ def score_documents(
     base_score = F.log10((F.col("train_uses") + SMOOTHING) / (n_train + SMOOTHING * (n_distinct + 1)))
     scored = materialize(
         _with_marginals(words, unigrams).select(
-            "token", "uses", F.signum("train_uses").alias("n_known"), base_score.alias("base_score"), "score"
+            "token", "uses", "hash", F.signum("train_uses").alias("n_known"), base_score.alias("base_score"), "score"
         )
     )
     carried = [sql_name(name) for name in keep if name.lower() not in _RESULTS]
     rows = docs.select(F.struct(F.lit(n_train).cast("long").alias("train_tokens"), *carried).alias("row"), "text")
-    summed = _sum_over_tokens(rows, scored, broadcast_words).select("row.*", "n_tokens", *_SUMS)
+    end = scored.where(F.col("token") == _END).first() or dict.fromkeys(_SUMS, 0.0)
+    with_end = (F.col("n_words") + 1).alias("n_tokens"), *((F.col(name) + end[name]).alias(name) for name in _SUMS)
+    summed = sum_over_words(rows, scored, _SUMS, broadcast_words).select("row.*", *with_end)
     return summed.withColumn("n_known", F.col("n_known").cast("long")).select(*carried, *_RESULTS)
 
 
@@ -147,9 +149,9 @@ def _with_marginals(words: DataFrame, unigrams: Unigrams) -> DataFrame:
 
     def marginals(tokens: pa.Array) -> list[np.ndarray]:
         logs = np.concatenate([lattice.log_marginals(log_probs) for _, lattice in _lattices(trie, tokens)])
-        return [np.where(_is_end(tokens), log_probs[-1], logs) / log(10)]
+        return [np.where(_is_end(tokens), log_probs[-1], logs) / log(10), word_hashes(tokens)]
 
-    return map_texts(words, marginals, "score double", words.columns, column="token")
+    return map_texts(words, marginals, "score double, hash int", words.columns, column="token")
 
 
 def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice | LongWord]]:
@@ -158,31 +160,3 @@ def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice
 
 def _is_end(tokens: pa.Array) -> np.ndarray:
     return pc.binary_length(tokens).to_numpy() == 0
-
-
-def _sum_over_tokens(rows: DataFrame, scored: DataFrame, broadcast_words: int) -> DataFrame:
-    """``row`` with the number of its text's tokens and the sums of their values in ``scored``."""
-    table = most_common(scored, broadcast_words).select("token", *_SUMS).toArrow().combine_chunks()
-    common = rows.sparkSession.sparkContext.broadcast(table)
-    end = scored.where(F.col("token") == _END).first() or dict.fromkeys(_SUMS, 0.0)
-
-    def sum_common(texts: pa.Array) -> list:
-        words = split_words(texts)
-        places = words.rows_in(common.value)
-        is_rare, owners = (places < 0)[words.codes], words.owners
-        values = (common.value[name].take(pa.array(places, mask=places < 0)).fill_null(0).to_numpy() for name in _SUMS)
-        sums = [np.bincount(owners, per_word[words.codes], len(texts)) for per_word in values]
-        rare = lists(offsets_of(is_rare)[words.bounds], words.distinct.take(words.codes[is_rare]))
-        return [words.counts, *sums, rare]
-
-    results = f"n_words long, {', '.join(f'{name} double' for name in _SUMS)}, rare array<string>"
-    partial = map_texts(rows, sum_common, results, ["row"])
-    partial = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()))
-    rare_words = partial.select("row_no", F.explode("rare").alias("token"))
-    rest = (
-        lookup_join(rare_words, scored.select("token", *_SUMS), ["token"], "inner")
-        .groupBy("row_no")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
-    )
-    totals = {name: F.col(name) + zero_if_null(f"rare_{name}") + end[name] for name in _SUMS}
-    return partial.join(rest, "row_no", "left").withColumns({"n_tokens": F.col("n_words") + 1, **totals})

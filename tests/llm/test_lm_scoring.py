@@ -14,8 +14,9 @@ from carestrata.llm.lattice import Lattice, LongWord, PieceTrie, lattices
 from carestrata.llm.lm_scoring import Unigrams, score_documents
 from carestrata.llm.queries import document_likelihoods
 from carestrata.llm.tables import read_table
+from carestrata.llm.word_sums import word_hashes
 from tests.llm.corpora import in_id_order, numbered, prose, unigram_model, words
-from tests.support import tuples
+from tests.support import shuffled_rows, tuples
 
 PIECES = (*(bytes([byte]) for byte in range(256)), b" a", b"ab", b"ba", b"aba", b" abab", "é".encode(), "éa".encode())
 WEIGHTS = np.random.default_rng(0).random(len(PIECES) + 1) + 0.1
@@ -115,6 +116,26 @@ def test_scores_equal_a_plain_model_learnt_from_the_marked_rows(spark, broadcast
     assert rows[:, 1:-1] == pytest.approx(np.array(plain_base(texts, texts[:4])))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_rare_words_are_not_shuffled_once_per_use(spark):
+    texts = [" ".join(f"w{(n * 7 + place) ** 2 % 4001}" for place in range(5000)) for n in range(40)]
+    rows = []
+
+    def score():
+        rows.extend(sorted(tuples(score_documents(numbered(spark, texts), TINY, passes=0, broadcast_words=0))))
+
+    assert shuffled_rows(spark, score) < 40 * 5000 / 2
+    assert np.array(rows)[:, 1:-1] == pytest.approx(np.array(plain_base(texts, texts)), rel=1e-12)
+
+
+def test_words_with_one_hash_keep_their_own_scores(spark):
+    one, other = f"a{'x' * 63}b", f"b{'x' * 63}a"
+    texts = [f"{one} {one} a a a", f"{other} a\0", "a\0\0 a"]
+    assert len(set(word_hashes(pa.array([one, other, "a", "a\0", "a\0\0"])))) == 2
+    rows = np.array(sorted(tuples(score_documents(numbered(spark, texts), TINY, passes=0))))
+    assert rows[:, 1:-1] == pytest.approx(np.array(plain_base(texts, texts)))
+
+
 def test_learning_raises_the_likelihood_of_held_out_text_but_not_of_noise(spark, piece_model):
     docs = numbered(spark, [prose("held out", 300), "qx7#vw zz9%kj " * 100, *(prose(n, 300) for n in range(300))])
     unigrams = Unigrams.of(piece_model)

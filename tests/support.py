@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results without regard to row order."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -89,6 +90,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stage_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that ``action`` runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    return [engine.statusStore().lastStageAttempt(stage) for stage in {each for job in jobs for each in job.stageIds}]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, action))
+
+
 def stored_files(folder: Folder) -> dict[Path, int]:
     """The Parquet files under a local folder, with the time at which each was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder.uri.removeprefix("file:")).rglob("*.parquet")}
