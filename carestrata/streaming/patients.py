@@ -24,6 +24,8 @@ from carestrata.streaming.runner import start_paired_stream, start_stream
 LIVE_SUMMARY = "live_patient_summary"
 KEY_WARNINGS = "key_warnings"
 EARLY_VISITS = "early_visits"
+# Readers join a table to its patches by its key. By patient alone, one task would get all of a catch-all account.
+_EARLY_KEY = ("patient_id", "created_at")
 
 
 def start_summary(
@@ -77,7 +79,7 @@ def start_early_visits(
     first_loads.create_if_missing(patients.schema, keying=Keying(PATIENT_KEY))
     early = warehouse.analytics.table(EARLY_VISITS)
     schema = StructType([*visits.schema, *columns(patient_loaded_at=MOMENT, status=TEXT)])
-    early.create_if_missing(schema, keying=Keying(PATIENT_KEY))
+    early.create_if_missing(schema, keying=Keying(_EARLY_KEY))
 
     def store(new_patients: DataFrame, new_visits: DataFrame, batch_id: str) -> bool:
         first_loads.patch(batch_id, lambda stored: _earlier_loads(stored, new_patients))
@@ -114,7 +116,7 @@ def key_warnings(keys: DataFrame) -> DataFrame:
 def _earlier_loads(stored: DataFrame, new_patients: DataFrame) -> DataFrame:
     """The patch with the first load times that a batch brings or moves."""
     arrived = materialize(_first_loads(new_patients, PATIENT_KEY))
-    compared = arrived.join(concerning(stored, arrived).toDF("patient_id", "known_at"), "patient_id", "left")
+    compared = arrived.join(_loads_of(stored, arrived).toDF("patient_id", "known_at"), "patient_id", "left")
     is_new = F.col("known_at").isNull()
     return replacing(compared.where(is_new | (F.col("created_at") < F.col("known_at"))), is_new)
 
@@ -124,14 +126,20 @@ def _early_changes(
 ) -> DataFrame:
     """The patch with a batch's early visits, and with the stored ones whose patient it loads first."""
     ids = materialize(new_patients.select("patient_id").union(new_visits.select("patient_id")).distinct())
-    loads = materialize(concerning(first_loads, ids).toDF("patient_id", "first_load"))
+    loads = materialize(_loads_of(first_loads, ids).toDF("patient_id", "first_load"))
     first_load = F.col("first_load")
     has_moved = ~first_load.eqNullSafe(F.col("patient_loaded_at"))
-    outdated = lookup_join(stored, loads, PATIENT_KEY, "inner").where(has_moved)
-    judged = outdated.select(*new_visits.columns, first_load).unionByName(lookup_join(new_visits, loads, PATIENT_KEY))
+    moved = lookup_join(stored, loads, PATIENT_KEY, "inner").where(has_moved)
+    outdated = materialize(moved.select(*new_visits.columns, first_load))
+    judged = outdated.unionByName(lookup_join(new_visits, loads, PATIENT_KEY))
     status = F.when(first_load.isNull(), "waiting").when(first_load > F.col("created_at"), "resolved")
     still_early = judged.withColumns({"patient_loaded_at": first_load, "status": status}).where(present("status"))
-    return adding(still_early).unionByName(removing(outdated.select("patient_id").distinct()), allowMissingColumns=True)
+    return adding(still_early).unionByName(removing(outdated.select(*_EARLY_KEY)), allowMissingColumns=True)
+
+
+def _loads_of(first_loads: DataFrame, patients: DataFrame) -> DataFrame:
+    """The first loads of a stored table of ``patients``, which has no id twice and none that is null."""
+    return lookup_join(first_loads, patients.select(*PATIENT_KEY), PATIENT_KEY, "semi", skew_from=patients)
 
 
 def _first_loads(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:

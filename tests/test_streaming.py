@@ -7,10 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from carestrata.plans.staging import staged_patients
 from carestrata.plans.summary import summary_keys
 from carestrata.schemas import RAW_TABLES
+from carestrata.session import session_settings
 from carestrata.streaming import patients, visits
 from carestrata.streaming.runner import read_landing
 from tests.awkward import awkward_tables
@@ -93,6 +95,26 @@ def test_early_visits_are_resolved_by_load_time_alone(run_with_crash, warehouse,
     assert_same(stored, expected(awkward_dir, "streaming", "early_visits"))
 
 
+def test_no_task_reads_all_early_visits_of_a_catch_all_account(spark, warehouse, tmp_path):
+    loads = [datetime(2024, 1, day, hour) for day in range(1, 21) for hour in range(20)]
+    walk_ins = [(f"V{n}", "P0", None, None, None, moment) for n, moment in enumerate(loads)]
+    arrivals = {
+        "raw_visits": [*walk_ins, ("W", "P1", None, None, None, loads[0])],
+        "raw_patients": [("P1", None, None, None, None, loads[1])],
+    }
+    for name in RAW_TABLES:
+        (tmp_path / name).mkdir()
+    for name, rows in arrivals.items():
+        pq.write_table(arrow_table(rows, RAW_TABLES[name]), tmp_path / name / "rows.parquet")
+        streams = [read_landing(spark, str(tmp_path / each), each) for each in RAW_TABLES]
+        patients.start_early_visits(warehouse, *streams).awaitTermination()
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        early = warehouse.analytics.read(patients.EARLY_VISITS)
+        assert bag(early.select("status")) == {("waiting",): len(walk_ins), ("resolved",): 1}
+        assert max(bag(early.select(F.spark_partition_id())).values()) < len(walk_ins) / 3
+
+
 @pytest.mark.parametrize("start", [patients.start_summary, patients.start_key_checks, patients.start_early_visits])
 def test_a_one_patient_batch_writes_only_that_patients_rows(spark, warehouse, tmp_path, start):
     sources = ["raw_patients"] if start is patients.start_key_checks else list(RAW_TABLES)
