@@ -2,13 +2,18 @@
 
 import random
 from datetime import date, timedelta
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
+from carestrata.identity.candidates import alike_in_all_fields, close_dates, close_names
 from carestrata.identity.linkage import fit_model, link_records
+from carestrata.identity.matching import IDENTITY
 from carestrata.identity.queries import probabilistic_patient_linkage
 from carestrata.schemas import RAW_PATIENTS
-from tests.support import frame, tuples
+from carestrata.session import session_settings
+from tests.support import bag, frame, shuffled_rows, tuples
 
 
 def test_miswritten_duplicates_are_found_and_namesakes_are_not(spark):
@@ -99,6 +104,41 @@ def test_a_crowd_of_namesakes_is_ruled_out_by_its_score_but_its_close_pairs_are_
     assert probabilities(spark, crowd) == {("P00", "Q"): every_pair["P00", "Q"]}
 
 
+def identities(spark, rows):
+    schema = ", ".join(f"{field} string" for field in IDENTITY)
+    return frame(spark, sorted(set(rows)), schema).withColumn("record", F.struct(*IDENTITY))
+
+
+def test_a_common_name_is_not_shuffled_once_for_each_of_its_misspellings(spark):
+    rng = random.Random(2)
+    common, families = (["".join(rng.choices(ascii_lowercase, k=12)) for _ in range(n)] for n in (20, 1000))
+    misspelt = {name[:-1] + letter for name in common for letter in ascii_lowercase} - set(common)
+    people = [(first, last, "19800101") for first in common for last in families]
+    rows, pairs = identities(spark, people + [(first, families[0], "19800101") for first in misspelt]), []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: pairs.extend(alike_in_all_fields(rows).collect())) < 25 * len(people)
+    assert len(pairs) == len(common) * 26 * 25 / 2
+
+
+def test_alike_identities_equal_comparing_all_pairs(spark):
+    rng = random.Random(3)
+
+    def name():
+        return "".join(rng.choices("aaabc", k=rng.randint(2, 5)))
+
+    dates = ["19800102", "19800201", "19080102", "19810102", "19800120", "19801002", "19800103", "19751111"]
+    rows = identities(spark, [(name(), name(), rng.choice(dates)) for _ in range(300)])
+
+    def alike(field, are_close):
+        one, other = F.col("a")[field], F.col("b")[field]
+        return (one == other) | are_close(one, other)
+
+    every = rows.select(F.col("record").alias("a")).crossJoin(rows.select(F.col("record").alias("b"))).where("a < b")
+    in_names = alike("first_name", close_names) & alike("last_name", close_names)
+    wanted = every.where(in_names & alike("birth_date", close_dates)).collect()
+    assert len(wanted) > 300 and bag(alike_in_all_fields(rows).collect()) == bag(wanted)
+
+
 def test_agreement_that_is_rare_by_chance_counts_for_more():
     same, vague = ("exact",) * 4, ("exact", "close", "close", "different")
     random_pairs = {
