stream_visits_before_patient: stop re-reading stored tables

Symptom: Each batch applied the patches of the stored load times and early visits several times over, and wrote the outdated visits to a scratch table that it then read twice.
Evidence: For 3.9 million input rows the query read 21.05 million rows in 66 Parquet scans and 109 stages, with 322 MB of shuffle written and 347 MB read, at 1575 CPU seconds a GB.
Fix: Look up a batch's old and new load times once and build both patches from them. The old time identifies the current visits, so they come from a plain scan and are judged in one pass. Removals stay in files of their own, and load times are now written last so that a replay finds the same moves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1292 -> 962 s, shuffle 3.49 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 7.57 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4913 -> 3130 s, shuffle 24.25 -> 17.38 GB, spill 0.00 -> 0.00 GB, read 50.58 -> 42.60 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1745 -> 1644 MB; with hot keys, at 1 GB of input CPU 1122 -> 775 s, shuffle 3.21 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 7.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -28,14 +28,16 @@ def lookup_join(
     keys: Sequence[str],
     how: Literal["inner", "left", "semi", "anti"] = "left",
     skew_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``lookup`` that has only a few rows per key.
 
     The lookup is broadcast if it is within the session's broadcast limit; otherwise the join is a
     shuffle with the hot keys salted. Where ``rows`` is costly to compute, pass the table it comes from
-    as ``skew_from``, and the hot keys are sampled there. Null keys match nothing.
+    as ``skew_from``, and the hot keys are sampled there. Where they are known, pass them as ``hot``, and
+    nothing is sampled. Null keys match nothing.
     """
-    return reduce(DataFrame.unionByName, lookup_branches(rows, lookup, keys, how, skew_from))
+    return reduce(DataFrame.unionByName, lookup_branches(rows, lookup, keys, how, skew_from, hot))
 
 
 def lookup_branches(
@@ -44,6 +46,7 @@ def lookup_branches(
     keys: Sequence[str],
     how: Literal["inner", "left", "semi", "anti"] = "left",
     skew_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> list[DataFrame]:
     """The result of :func:`lookup_join` in one or two parts that have no key in common.
 
@@ -52,7 +55,8 @@ def lookup_branches(
     """
     if fits_broadcast(lookup):
         return [rows.join(F.broadcast(lookup), list(keys), how)]
-    hot = find_hot_keys(rows if skew_from is None else skew_from, keys)
+    if hot is None:
+        hot = find_hot_keys(rows if skew_from is None else skew_from, keys)
     matchable = rows.where(present(*keys)) if hot.with_nulls else rows
     is_skewed = len(hot.hashes) > len(hot.with_nulls)
     joined = _salted_join(matchable, lookup, hot, how) if is_skewed else matchable.join(lookup, list(keys), how)

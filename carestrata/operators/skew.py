@@ -40,6 +40,9 @@ class HotKeys:
         return F.expr(f"xxhash64({key}) IN ({', '.join(f'{each}L' for each in self.hashes)})")
 
 
+NO_HOT_KEYS = HotKeys((), (), 0)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is too much for one task."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

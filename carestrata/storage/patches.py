@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from carestrata.functions.quoting import sql_name
 from carestrata.schemas import TEXT, columns
+from carestrata.session import session_settings
 
 NUMBER = "_patch"
 _EFFECT = "_effect"
@@ -42,9 +43,25 @@ def replacing(rows: DataFrame, is_new: Column | None = None) -> DataFrame:
     return rows.withColumn(_EFFECT, F.lit("replace") if is_new is None else F.when(is_new, "add").otherwise("replace"))
 
 
-def removing(rows: DataFrame) -> DataFrame:
-    """The part of a patch that removes all earlier rows with the keys of ``rows``."""
-    return rows.withColumn(_EFFECT, F.lit("remove"))
+def removing(rows: DataFrame, stays: Column | None = None) -> DataFrame:
+    """The part of a patch that removes all earlier rows with the keys of ``rows``.
+
+    The rows that are marked as staying take their place.
+    """
+    return rows.withColumn(_EFFECT, F.lit("remove") if stays is None else F.when(stays, "replace").otherwise("remove"))
+
+
+def without_removals(rows: DataFrame) -> DataFrame:
+    """Of base and patch rows, read with :func:`patch_schema`, those that were put into the table."""
+    return rows.where(~F.col(_EFFECT).eqNullSafe("remove")).drop(NUMBER, _EFFECT)
+
+
+def write_patch(rows: DataFrame, uri: str) -> None:
+    """Write a patch with its removals in files of their own, which a scan for the other rows skips."""
+    marked = rows.withColumn("_removes", F.col(_EFFECT) == "remove")
+    # A task sorts all its rows by folder, unless it may open more files than there are folders.
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        marked.write.mode("append").partitionBy("_removes").parquet(uri)
 
 
 def patch_schema(schema: StructType) -> StructType:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from carestrata.functions.quoting import sql_name, sql_text
 from carestrata.schemas import verify_schema
 from carestrata.storage.folders import Folder, OwnFolder, draft_in
-from carestrata.storage.patches import NUMBER, Keying, patch_schema, patched_sql
+from carestrata.storage.patches import NUMBER, Keying, patch_schema, patched_sql, without_removals, write_patch
 from carestrata.storage.scratch import scratch_scope
 
 COMPACT_AFTER = 50
@@ -127,6 +127,14 @@ class Table:
         base, patches = self._scan(schema, version / _BASE), self._scan(patch_schema(schema), version / _ADDED)
         return self.spark.sql(select, base=base, patches=patches)
 
+    def read_written(self) -> DataFrame:
+        """A keyed table's rows, and those that patches have replaced or removed since it was last compacted.
+
+        This is one scan without a join, for a caller who can tell the outdated rows by their values.
+        """
+        version = self._current()
+        return without_removals(self._scan(patch_schema(_Manifest.of(version).schema), version / _ROWS))
+
     def appended_ids(self) -> set[str]:
         """The batches appended to the newest version, which can still be read one by one."""
         return _appended_ids(self._current())
@@ -176,7 +184,10 @@ class Table:
             return False
         verify_schema(self.name, rows.schema, patch_schema(manifest.schema) if manifest.keying else manifest.schema)
         with self._draft() as draft:
-            rows.write.mode("append").parquet(draft.uri)
+            if manifest.keying:
+                write_patch(rows, draft.uri)
+            else:
+                rows.write.mode("append").parquet(draft.uri)
             draft.rename(target)
         if manifest.keying:
             self.register()

@@ -4,7 +4,7 @@ A new row can change results that are already stored, so these jobs keep what th
 patch the patients that each batch concerns.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -12,12 +12,13 @@ from pyspark.sql.types import LongType, StructType
 from carestrata.functions.nulls import present
 from carestrata.incremental.summary import IncrementalSummary, concerning
 from carestrata.operators.joins import lookup_join
+from carestrata.operators.skew import NO_HOT_KEYS
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
 from carestrata.plans.summary import PATIENT_KEY, SUMMARY_KEYS, summary_keys
 from carestrata.schemas import MOMENT, TEXT, columns
 from carestrata.storage.patches import Keying, adding, removing, replacing
-from carestrata.storage.scratch import materialize
-from carestrata.storage.tables import COMPACT_AFTER
+from carestrata.storage.scratch import materialize, scratch_scope
+from carestrata.storage.tables import COMPACT_AFTER, Table
 from carestrata.storage.warehouse import Warehouse
 from carestrata.streaming.runner import start_paired_stream, start_stream
 
@@ -82,9 +83,16 @@ def start_early_visits(
     early.create_if_missing(schema, keying=Keying(_EARLY_KEY))
 
     def store(new_patients: DataFrame, new_visits: DataFrame, batch_id: str) -> bool:
-        first_loads.patch(batch_id, lambda stored: _earlier_loads(stored, new_patients))
-        loads = first_loads.read()
-        return early.patch(batch_id, lambda stored: _early_changes(stored, loads, new_patients, new_visits))
+        if batch_id in first_loads.batch_ids():
+            if batch_id not in early.batch_ids():
+                raise RuntimeError(f"{first_loads.name} has taken batch {batch_id} ahead of {early.name}")
+            return False
+        with scratch_scope():
+            loads = materialize(_batch_loads(first_loads, new_patients, new_visits))
+            is_new = early.patch(batch_id, lambda _: _early_changes(early.read_written(), loads, new_visits))
+            # The load times change last, so a batch that is replayed after a stop finds the same moves.
+            first_loads.patch(batch_id, lambda _: _earlier_loads(loads))
+        return is_new
 
     return start_paired_stream(warehouse, EARLY_VISITS, patients, visits, store, every)
 
@@ -113,34 +121,48 @@ def key_warnings(keys: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_loads(stored: DataFrame, new_patients: DataFrame) -> DataFrame:
+def _batch_loads(first_loads: Table, new_patients: DataFrame, new_visits: DataFrame) -> DataFrame:
+    """The first load time of each registered id in a batch: ``known_at`` before it, and ``first_load`` after it."""
+    loads = new_patients.withColumn("known_at", F.lit(None).cast(MOMENT))
+    if first_loads.batch_ids():
+        # One pass fills the batch's cache. Otherwise both sides of the union would read its files at the same time.
+        new_patients.write.format("noop").mode("append").save()
+        ids = materialize(new_patients.select("patient_id").union(new_visits.select("patient_id")).distinct())
+        # A load time is only ever replaced by an earlier one, so the least that was written is the current one.
+        known = _loads_of(first_loads.read_written(), ids)
+        loads = loads.unionByName(known.withColumn("known_at", F.col("created_at")))
+    earliest = _first_loads(loads, PATIENT_KEY, F.min("known_at").alias("known_at"))
+    return earliest.withColumnRenamed("created_at", "first_load")
+
+
+def _moves(loads: DataFrame) -> DataFrame:
+    return loads.where(~F.col("first_load").eqNullSafe(F.col("known_at")))
+
+
+def _earlier_loads(loads: DataFrame) -> DataFrame:
     """The patch with the first load times that a batch brings or moves."""
-    arrived = materialize(_first_loads(new_patients, PATIENT_KEY))
-    compared = arrived.join(_loads_of(stored, arrived).toDF("patient_id", "known_at"), "patient_id", "left")
-    is_new = F.col("known_at").isNull()
-    return replacing(compared.where(is_new | (F.col("created_at") < F.col("known_at"))), is_new)
+    return replacing(_moves(loads).withColumnRenamed("first_load", "created_at"), F.col("known_at").isNull())
 
 
-def _early_changes(
-    stored: DataFrame, first_loads: DataFrame, new_patients: DataFrame, new_visits: DataFrame
-) -> DataFrame:
+def _early_changes(written: DataFrame, loads: DataFrame, new_visits: DataFrame) -> DataFrame:
     """The patch with a batch's early visits, and with the stored ones whose patient it loads first."""
-    ids = materialize(new_patients.select("patient_id").union(new_visits.select("patient_id")).distinct())
-    loads = materialize(_loads_of(first_loads, ids).toDF("patient_id", "first_load"))
-    first_load = F.col("first_load")
-    has_moved = ~first_load.eqNullSafe(F.col("patient_loaded_at"))
-    moved = lookup_join(stored, loads, PATIENT_KEY, "inner").where(has_moved)
-    outdated = materialize(moved.select(*new_visits.columns, first_load))
-    judged = outdated.unionByName(lookup_join(new_visits, loads, PATIENT_KEY))
+    first_load, is_early = F.col("first_load"), present("status")
     status = F.when(first_load.isNull(), "waiting").when(first_load > F.col("created_at"), "resolved")
-    still_early = judged.withColumns({"patient_loaded_at": first_load, "status": status}).where(present("status"))
-    return adding(still_early).unionByName(removing(outdated.select(*_EARLY_KEY)), allowMissingColumns=True)
+    judgement = {"patient_loaded_at": first_load, "status": status}
+    arrived = lookup_join(new_visits, loads.drop("known_at"), PATIENT_KEY).withColumns(judgement)
+    # Every move rewrites all visits of its patient, so a row that shows an older load time is gone already.
+    is_current = F.col("patient_loaded_at").eqNullSafe(F.col("known_at"))
+    moved = lookup_join(written.drop("status"), _moves(loads), PATIENT_KEY, "inner").where(is_current)
+    # A removal needs only its key.
+    details = {name: F.when(is_early, F.col(name)) for name in written.columns if name not in _EARLY_KEY}
+    outdated = moved.withColumns(judgement).withColumns(details)
+    return adding(arrived.where(is_early)).unionByName(removing(outdated, stays=is_early), allowMissingColumns=True)
 
 
-def _loads_of(first_loads: DataFrame, patients: DataFrame) -> DataFrame:
-    """The first loads of a stored table of ``patients``, which has no id twice and none that is null."""
-    return lookup_join(first_loads, patients.select(*PATIENT_KEY), PATIENT_KEY, "semi", skew_from=patients)
+def _loads_of(first_loads: DataFrame, ids: DataFrame) -> DataFrame:
+    """The written first loads of a stored table of distinct ``ids``. No id has more than one per patch."""
+    return lookup_join(first_loads, ids, PATIENT_KEY, "semi", hot=NO_HOT_KEYS)
 
 
-def _first_loads(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("created_at").alias("created_at"))
+def _first_loads(rows: DataFrame, keys: tuple[str, ...], *further_measures: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("created_at").alias("created_at"), *further_measures)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Beyond this many, Spark forgets skipped stages at once, and their figures cannot be looked up.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }

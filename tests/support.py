@@ -108,6 +108,10 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, action))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stage_metrics(spark, action))
+
+
 def stored_files(folder: Folder) -> dict[Path, int]:
     """The Parquet files under a local folder, with the time at which each was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder.uri.removeprefix("file:")).rglob("*.parquet")}

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from carestrata.schemas import SchemaMismatch
 from carestrata.storage.folders import Folder
@@ -10,7 +11,7 @@ from carestrata.storage.patches import Keying, adding, removing, replacing
 from carestrata.storage.scratch import CHECKPOINT_DIR, materialize, materialize_steps, scratch_folder
 from carestrata.storage.tables import Table
 from carestrata.storage.warehouse import Layer, Warehouse
-from tests.support import bag, failing, frame, stop, tuples
+from tests.support import bag, failing, frame, rows_read, stage_metrics, stop, tuples
 
 
 def ids(rows):
@@ -69,6 +70,17 @@ def test_patches_add_replace_and_remove_by_key_before_and_after_compaction(spark
     assert ids(warehouse.analytics.read("keyed")) == [0]
 
 
+def test_removals_are_stored_apart_without_a_sort_and_skipped_by_a_scan_for_written_rows(spark, warehouse):
+    table, numbers = warehouse.analytics.table("keyed"), spark.range(0, 100, 1, 1)
+    table.replace(numbers, keying=Keying(["id"]))
+    patch = removing(numbers, stays=F.col("id") == 7)
+    stages = stage_metrics(spark, lambda: table.patch("all-but-one", lambda _: patch))
+    assert [stage.peakExecutionMemory() for stage in stages] == [0]
+    assert ids(table.read()) == ids(warehouse.analytics.read("keyed")) == [7]
+    assert ids(table.read_written()) == sorted([*range(100), 7])
+    assert rows_read(spark, table.read_written().collect) == 101
+
+
 def test_a_damaged_table_blocks_no_other_and_can_be_replaced(spark, warehouse):
     for name in ("damaged", "sound"):
         warehouse.raw.table(name).replace(spark.range(2))
