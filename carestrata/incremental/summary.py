@@ -1,10 +1,13 @@
 """A patient summary that is updated from increments and always equals a full rebuild."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import present
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import fits_broadcast, lookup_join
+from carestrata.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from carestrata.plans.summary import (
     PATIENT_KEY,
     SUMMARY_KEYS,
@@ -20,12 +23,13 @@ from carestrata.storage.tables import COMPACT_AFTER, Table
 from carestrata.storage.warehouse import Warehouse
 
 
-def concerning(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows whose patient id, null included, occurs in ``batch``."""
-    # Wrapped in a struct, a null id matches itself like any other.
+def concerning(rows: DataFrame, batch: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The rows whose patient id, null included, occurs in ``batch``. Passing their ``hot`` ids saves a sample."""
+    # Wrapped in a struct, a null id matches itself like any other, and every id keeps its hash.
     key = F.struct("patient_id").alias("_id")
     ids = batch.select("patient_id").distinct().select(key)
-    return lookup_join(rows.select("*", key), ids, ["_id"], "semi").drop("_id")
+    wrapped = None if hot is None else replace(hot, columns=("_id",), with_nulls=())
+    return lookup_join(rows.select("*", key), ids, ["_id"], "semi", hot=wrapped).drop("_id")
 
 
 class IncrementalSummary:
@@ -64,18 +68,22 @@ class IncrementalSummary:
 
     def _recomputed(self, increment_id: str) -> DataFrame:
         """The patch for one increment. Summary rows appear and change, but never go."""
-        patients, totals = self._patients.read(), self._totals.read()
         if not self.table.batch_ids():
-            return adding(summarize_totals(patients, combine_totals(totals, PATIENT_KEY)))
+            return adding(summarize_totals(self._patients.read(), combine_totals(self._totals.read(), PATIENT_KEY)))
 
         def arrived(table: Table) -> DataFrame:
             return table.read(batch_ids=table.appended_ids() & {increment_id})
 
-        new_patients, has_id = arrived(self._patients), present("patient_id")
-        ids = new_patients.select("patient_id").union(arrived(self._totals).select("patient_id")).where(has_id)
+        new_patients, new_totals, has_id = arrived(self._patients), arrived(self._totals), present("patient_id")
+        ids = new_patients.select("patient_id").union(new_totals.select("patient_id")).where(has_id)
         # Rows without an id take no visits, so only the new ones among them need a summary row.
-        keys = concerning(patients.where(has_id), ids).unionByName(new_patients.where(~has_id))
-        return replacing(summarize_totals(keys, combine_totals(concerning(totals, ids), PATIENT_KEY)))
+        old_patients = self._patients.read_without(increment_id).where(has_id)
+        # One sample serves both joins of the patient rows. With few ids the first is a broadcast and needs none.
+        hot = None if fits_broadcast(ids) else find_hot_keys(old_patients.union(new_patients), PATIENT_KEY)
+        keys = concerning(old_patients, ids, hot).unionByName(new_patients)
+        # An id has at most one row of totals per increment.
+        totals = concerning(self._totals.read_without(increment_id), ids, NO_HOT_KEYS).unionByName(new_totals)
+        return replacing(summarize_totals(keys, combine_totals(totals, PATIENT_KEY), hot=hot))
 
     def _compact(self) -> None:
         separate = self._patients.appended_ids() | self._totals.appended_ids()

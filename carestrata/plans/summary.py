@@ -22,6 +22,7 @@ from carestrata.functions.nulls import present
 from carestrata.functions.text import full_name
 from carestrata.operators.checks import check_report, not_null, unique
 from carestrata.operators.joins import fan_out_join, lookup_branches
+from carestrata.operators.skew import HotKeys
 from carestrata.plans.staging import staged_patients, staged_visits
 from carestrata.schemas import TEXT, TOTAL, columns
 
@@ -69,9 +70,14 @@ def combine_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*summed_measures(), F.max("latest_visit_date").alias("latest_visit_date"))
 
 
-def summarize_totals(keys: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The summary from :func:`summary_keys` and :func:`visit_totals`; one summary per value of ``by``."""
-    branches = lookup_branches(keys, totals, [*by, "patient_id"])
+def summarize_totals(
+    keys: DataFrame, totals: DataFrame, by: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """The summary from :func:`summary_keys` and :func:`visit_totals`; one summary per value of ``by``.
+
+    Where the ``hot`` ids among the keys are known, the keys are not sampled for them.
+    """
+    branches = lookup_branches(keys, totals, [*by, "patient_id"], hot=hot)
     return reduce(DataFrame.union, [combine_totals(branch, [*by, *SUMMARY_KEYS]) for branch in branches])
 
 

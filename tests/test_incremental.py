@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from carestrata.incremental import current
 from carestrata.incremental.months import read_months, refresh_months
-from carestrata.incremental.summary import IncrementalSummary
+from carestrata.incremental.summary import IncrementalSummary, concerning
 from carestrata.operators.checks import ChecksFailed
+from carestrata.operators.skew import find_hot_keys
 from carestrata.plans.staging import STG_PATIENTS, STG_VISITS
 from carestrata.schemas import NEW_PATIENTS, NEW_VISITS, RAW_PATIENTS, RAW_VISITS, SchemaMismatch
+from carestrata.session import session_settings
 from carestrata.sources.inputs import read_input
 from carestrata.storage.folders import Folder
 from tests.awkward import awkward_tables
-from tests.support import assert_same, bag, expected, frame, physical_plan, stop, stored_files, written_since
+from tests.support import assert_same, bag, expected, frame, physical_plan, rows_read, stop, stored_files, written_since
 
 TABLES = awkward_tables()
 
@@ -35,6 +37,38 @@ def test_increments_in_any_order_equal_a_full_rebuild(spark, warehouse, awkward_
     assert_same(summary.table.read(), expected(awkward_dir, "plans", "patient_summary"))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_null_repeated_and_hot_ids_and_empty_increments_survive_shuffled_joins(spark, warehouse, awkward_dir):
+    summary = IncrementalSummary(warehouse, compact_after=2)
+    for number, part in enumerate([slice(0, None, 3), slice(0), slice(1, None, 3), slice(2, None, 3)]):
+        summary.apply(str(number), patients(spark, part), visits(spark, part))
+    assert_same(summary.table.read(), expected(awkward_dir, "plans", "patient_summary"))
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_an_increment_reads_stored_totals_once_and_stored_patients_twice(spark, warehouse):
+    def increment(n_ids):
+        ids = [f"P{number}" for number in range(n_ids)]
+        return (
+            STG_PATIENTS.apply(frame(spark, [(each,) for each in ids], RAW_PATIENTS)),
+            STG_VISITS.apply(frame(spark, [("V", each) for each in ids], RAW_VISITS)),
+        )
+
+    summary, n_stored = IncrementalSummary(warehouse), 500
+    summary.apply("start", *increment(n_stored))
+    assert 2 * n_stored <= rows_read(spark, lambda: summary.apply("next", *increment(1))) < 3.1 * n_stored
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("hot_id", ["P0", None])
+def test_an_id_that_is_known_to_be_hot_is_spread_while_its_rows_are_selected(spark, hot_id):
+    rows = frame(spark, [(hot_id, number) for number in range(400)] + [("P1", 0)], "patient_id string, n int")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = concerning(rows, frame(spark, [(hot_id,)], "patient_id string"), find_hot_keys(rows, ["patient_id"]))
+        per_task = bag(found.select(F.spark_partition_id())).values()
+    assert sum(per_task) == 400 and max(per_task) < 400 / 3
+
+
 def test_an_increment_that_stopped_midway_is_completed_later(spark, warehouse, awkward_dir, monkeypatch):
     summary = IncrementalSummary(warehouse, compact_after=2)
     summary.apply("a", patients(spark, slice(0, 100)), visits(spark, slice(0, 200)))
