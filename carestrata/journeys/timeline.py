@@ -1,7 +1,7 @@
 """Each patient's visit days, and the episodes, periods and cohorts that they form.
 
 Visits are first reduced to one row per patient and day or month. However many visits an id has, the
-windows and arrays that follow are then no longer than the calendar.
+windows and arrays that follow are then no longer than the calendar. Episodes need that for hot ids only.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from carestrata.functions.dates import month_of
 from carestrata.functions.measures import share, summed_measures, visit_measures
 from carestrata.functions.nulls import present
+from carestrata.operators.skew import find_hot_keys
 from carestrata.plans.staging import with_known_date
+from carestrata.schemas import TOTAL
 
 DAY = ("patient_id", "visit_date")
 
@@ -30,9 +32,9 @@ def in_date_order(*within: str) -> WindowSpec:
     return Window.partitionBy("patient_id", *within).orderBy(F.unix_date("visit_date"))
 
 
-def days_since_previous() -> Column:
-    """On one row per patient and day: the distance from the previous day, null for the first."""
-    return F.datediff("visit_date", F.lag("visit_date").over(in_date_order()))
+def days_since_previous(order: WindowSpec | None = None) -> Column:
+    """The days since the patient's previous row in date order, null for the first."""
+    return F.datediff("visit_date", F.lag("visit_date").over(order or in_date_order()))
 
 
 def comes_back(days: int, *within: str) -> Column:
@@ -52,17 +54,31 @@ def timeline(visits: DataFrame) -> DataFrame:
 
 
 def episodes(visits: DataFrame, quiet_days: int) -> DataFrame:
-    """Episodes of care: a visit more than ``quiet_days`` after the previous one opens the next."""
-    opens = F.when(days_since_previous() <= quiet_days, 0).otherwise(1)
+    """Episodes of care: a visit more than ``quiet_days`` after the previous one opens the next.
+
+    Few visits share a patient and a day, so totalling the days first costs a shuffle and saves hardly a row.
+    It is done for the ids with more visits than a window keeps in memory. All others are shuffled once.
+    """
+    window_rows = int(visits.sparkSession.conf.get("spark.sql.windowExec.buffer.in.memory.threshold"))
+    hot = find_hot_keys(visits.where(present("patient_id")), ["patient_id"], above=max(window_rows, 1))
+    is_hot = hot.matches() if hot else F.lit(False)
+    single_visits = dated_visits(visits.where(~is_hot)).select(
+        *DAY,
+        present("visit_id").cast("long").alias("total_visits"),
+        F.col("total_amount").cast(TOTAL).alias("total_spent"),
+    )
+    # Ordered by the column itself rather than by its day number, the two windows share one sort.
+    order, gap = in_date_order().orderBy("visit_date"), F.col("gap")
+    opens = F.when(gap <= max(quiet_days, 0), 0).otherwise(1)
     return (
-        patient_days(visits)
-        .withColumn("opens", opens)
-        .withColumn("episode_no", F.sum("opens").over(in_date_order()).cast("int"))
+        single_visits.unionByName(patient_days(visits.where(is_hot)))
+        .withColumn("gap", days_since_previous(order))
+        .withColumn("episode_no", F.sum(opens).over(order).cast("int"))
         .groupBy("patient_id", "episode_no")
         .agg(
             F.min("visit_date").alias("start_date"),
             F.max("visit_date").alias("end_date"),
-            F.count("*").alias("visit_days"),
+            F.count_if(~gap.eqNullSafe(0)).alias("visit_days"),
             *summed_measures(),
         )
     )
